@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.ingest.inference import infer_columns
 from forgelake.ingest.records import bad_records, check_records, good_records
 from forgelake.operators.incremental import append_new
-from forgelake.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity
-from forgelake.session import cached, run_together
+from forgelake.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity, ddl
+from forgelake.session import cached, local_table, run_together
 from forgelake.sources.csv_drops import find_drops, read_drops
 from forgelake.sources.tables import StoredTable
 from forgelake.warehouse.store import Warehouse
@@ -49,6 +49,11 @@ def scan_csv(spark: SparkSession, folder: str, pattern: str, columns: Mapping[st
     return good_records(check_records(drops, columns or infer_columns(drops))).drop("file_date", "header")
 
 
+def loaded_rows(table: StoredTable, entity: Entity) -> DataFrame:
+    """The rows of an entity's raw table. There are none until its first file has arrived."""
+    return table.read() if table.exists() else local_table(table.spark, [], ddl({**entity.columns, "file_date": "date"}))
+
+
 def store_batch(table: StoredTable, batch: DataFrame, entity: Entity, mode: Mode, batch_id: str | None = None) -> None:
     """Bring typed rows into an entity's raw table."""
     if mode is Mode.APPEND:

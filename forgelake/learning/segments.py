@@ -18,6 +18,9 @@ SEGMENTS = 5
 # k-means can settle in a poor optimum, so it is started several times and the tightest result is kept.
 SEEDS = (1, 2, 3)
 
+# The row solver, unlike the block solver, copes with fewer distinct points than segments.
+FIT_SETTINGS = {"solver": "row", "tol": 0.02, "maxIter": 30}
+
 
 def segment(metrics: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each repository's ``segment`` and its ``distance`` from the mean of that segment's members."""
@@ -25,7 +28,7 @@ def segment(metrics: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if points.isEmpty():
         return points.selectExpr("repo_id", "0 AS segment", "0D AS distance")
     vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    starts = (KMeans(k=segments, seed=seed, tol=0.02, maxIter=30, predictionCol="segment") for seed in SEEDS)
+    starts = (KMeans(k=segments, seed=seed, predictionCol="segment", **FIT_SETTINGS) for seed in SEEDS)
     models = run_together(metrics.sparkSession, *(partial(start.fit, vectors) for start in starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 

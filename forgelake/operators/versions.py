@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, matching_rows
+
+# A drop without a date is a history file, which comes before all daily ones.
+_DROP = "coalesce(file_date, DATE '0001-01-01')"
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -38,14 +41,14 @@ def first_drop_rows(rows: DataFrame, keys: Sequence[str], stored: DataFrame | No
     """The rows whose key has no earlier ``file_date``, here or in ``stored``. Null keys all stay."""
     seen = rows.select(*keys, "file_date")
     if stored is not None:
-        seen = seen.unionByName(stored.select(*keys, "file_date"))
-    return _rows_of_drop(rows, seen.groupBy(*keys).agg(F.min("file_date").alias("_drop")), keys)
+        seen = seen.unionByName(matching_rows(stored, rows, keys).select(*keys, "file_date"))
+    return _rows_of_drop(rows, seen.groupBy(*keys).agg(F.expr(f"min({_DROP}) AS _drop")), keys)
 
 
 def last_drop_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key has no later ``file_date``. Null keys all stay."""
-    return _rows_of_drop(rows, rows.groupBy(*keys).agg(F.max("file_date").alias("_drop")), keys)
+    return _rows_of_drop(rows, rows.groupBy(*keys).agg(F.expr(f"max({_DROP}) AS _drop")), keys)
 
 
 def _rows_of_drop(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup_join(rows, chosen, keys).where("_drop IS NULL OR file_date = _drop").select(*rows.columns)
+    return lookup_join(rows, chosen, keys).where(f"_drop IS NULL OR {_DROP} = _drop").select(*rows.columns)

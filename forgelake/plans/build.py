@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.ingest.loader import STRATEGIES, store_batch
+from forgelake.ingest.loader import STRATEGIES, loaded_rows, store_batch
 from forgelake.schemas import ENTITIES
 from forgelake.scoring.metrics import repository_metrics
 from forgelake.scoring.scores import leaderboard
@@ -28,7 +28,7 @@ def raw_from_folder(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def raw_from_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {entity.table: warehouse.table(entity.table).read() for entity in ENTITIES}
+    return {entity.table: loaded_rows(warehouse.table(entity.table), entity) for entity in ENTITIES}
 
 
 def build(spark: SparkSession, data_dir: str, output_dir: str, as_of: date) -> dict[str, DataFrame]:

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.extract.drops import write_drops
-from forgelake.ingest.loader import Mode, load_folder
-from forgelake.schemas import COMMITS, PULL_REQUESTS, REPOSITORIES, ddl
+from forgelake.ingest.loader import Mode, load_folder, loaded_rows
+from forgelake.schemas import COMMITS, PULL_REQUESTS, REPOSITORIES
 from forgelake.scoring.metrics import repository_metrics
 from forgelake.scoring.scores import LEADERBOARD_SIZE, SCORE_COLUMNS, rank_repositories
-from forgelake.session import local_table, run_together
+from forgelake.session import run_together
 from forgelake.timeline import CALENDAR, DropCalendar
 from forgelake.warehouse import cleaning, marts
 from forgelake.warehouse.store import Warehouse
@@ -42,8 +42,8 @@ def _reload(warehouse: Warehouse, folder: str, any_iso_time: bool) -> None:
     reports = load_folder(warehouse, folder, full_refresh=True, strategies=strategies, any_iso_time=any_iso_time)
     for entity, report in zip(SCORED_ENTITIES, reports):
         if report.mode is Mode.SKIP:
-            nothing = local_table(warehouse.spark, [], ddl({**entity.columns, "file_date": "date"}))
-            warehouse.table(entity.table).replace(nothing)
+            table = warehouse.table(entity.table)
+            table.replace(loaded_rows(table, entity).where("false"))
 
 
 def _score(warehouse: Warehouse, as_of: date, delivered: str) -> DataFrame:
