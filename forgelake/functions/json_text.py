@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARKER = "end of document"
 
+# The usual kind of list, which can be read in a single parse.
+_ONLY_STRINGS = r'^\[(?:"(?:[^"\\]++|\\.)*+"[, ]*+)*+\]\z'
+
 
 def _whole_value(text: Column, data_type: str, marker_text: str, marker: Column) -> Column:
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker_text}]")), f"array<{data_type}>", _STRICT)
@@ -36,10 +39,11 @@ def object_text(text: Column) -> Column:
 
 def distinct_strings(text: Column) -> Column:
     """The different strings in a JSON array, decoded. Anything but a valid array has none."""
-    values = F.from_json(text, "array<variant>")
-    strings = F.filter(values, lambda value: F.schema_of_variant(value) == "STRING").cast("array<string>")
-    valid = F.when(array_elements(text).isNotNull(), F.array_distinct(strings))
-    return F.coalesce(valid, F.array().cast("array<string>"))
+    mixed = F.filter(F.from_json(text, "array<variant>"), lambda value: F.schema_of_variant(value) == "STRING")
+    strings = F.when(text.rlike(_ONLY_STRINGS), F.from_json(text, "array<string>")).when(
+        array_elements(text).isNotNull(), mixed.cast("array<string>")
+    )
+    return F.array_distinct(F.coalesce(strings, F.array()))
 
 
 def default_if_absent(value: Column, data_type: str, default: object) -> Column:

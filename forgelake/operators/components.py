@@ -12,9 +12,9 @@ from forgelake.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for each node that an edge (``a``, ``b``) joins to another.
 
-    A component is named by one of its nodes. In each step every node merges into the neighbour with the
-    least hash. That shrinks any graph, a long chain too, by a constant factor, so the number of steps is
-    logarithmic and each costs less than the one before.
+    A component is named by one of its nodes. In each step every node favours the neighbour with the least
+    hash and merges along that choice. A star collapses at once, and any graph, a long chain too, shrinks by a
+    constant factor, so the number of steps is logarithmic and each costs less than the one before.
     """
     remaining = _simplified(edges)
     steps = []
@@ -38,7 +38,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    draw = f"least(struct(xxhash64(a, {seed}), a AS leader), struct(xxhash64(b, {seed}), b AS leader))"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{draw} AS draw")
-    return ends.groupBy("node").agg(F.min("draw")["leader"].alias("leader"))
+    """For each node, its favourite neighbour or that one's favourite, whichever has the lesser hash."""
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, favourite)")
+    draw = F.expr(f"min(struct(xxhash64(favourite, {seed}) AS hash, favourite)) AS draw")
+    favourites = arcs.groupBy("node").agg(draw).select("node", "draw.favourite", "draw")
+    onward = lookup_join(favourites, favourites.selectExpr("node AS favourite", "draw AS next_draw"), ["favourite"])
+    return onward.selectExpr("node", "least(draw, next_draw).favourite AS leader")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import lookup_join, matching_rows, unmatched_rows
+from forgelake.operators.joins import matching_rows, unmatched_rows
 from forgelake.operators.versions import greatest_rows
 from forgelake.sources.tables import StoredTable
 
@@ -51,12 +51,13 @@ def merge_incremental(
 def with_drop_marks(rows: DataFrame, cursor: str) -> DataFrame:
     """Add ``mark``: the greatest ``cursor`` of all rows with an earlier ``file_date``.
 
-    That is the mark which a merge run after every drop would meet. The running maximum is taken over
-    one row per day.
+    That is the mark which a merge run after every drop would meet. There is one mark per day, which
+    bounds both the window and the broadcast.
     """
     earlier = Window.orderBy("file_date").rowsBetween(Window.unboundedPreceding, -1)
     drops = rows.groupBy("file_date").agg(F.max(cursor).alias("latest"))
-    return lookup_join(rows, drops.select("file_date", F.max("latest").over(earlier).alias("mark")), ["file_date"])
+    marks = drops.select("file_date", F.max("latest").over(earlier).alias("mark"))
+    return rows.join(F.broadcast(marks), "file_date", "left")
 
 
 def merge_greatest(table: StoredTable, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
