@@ -46,7 +46,9 @@ def authors_per_period(sketches: DataFrame, period_starts: Mapping[str, date | N
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
     with_totals = per_repository.groupingSets([["period", "repo_id"], ["period"]], "period", "repo_id")
-    return with_totals.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"))
+    # A sketch remembers the order of its input until it is united with another full one, such as itself.
+    orderless = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
+    return with_totals.agg(F.hll_sketch_estimate(orderless).alias("authors"))
 
 
 def close_time_quantiles(pull_requests: DataFrame, repositories: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ _ISO_8601 = (
     r"(?::?(?<minute>[0-5]\d)(?::?(?<second>[0-5]\d)(?:[.,](?<fraction>\d+))?)?)?"
     r"(?<zone>Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?)?\z"
 )
+_EXTENDED_FORM = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
 
 
 def day_of(time: Column | str) -> Column:
@@ -43,10 +44,6 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def written_day(text: Column) -> Column:
     """The day that an ISO 8601 text names, with no shift for its zone; null if the text is not valid."""
     return F.when(text.rlike(_ISO_8601), F.regexp_replace(text, _ISO_8601, "${year}-${month}-${day}").try_cast("date"))
@@ -54,9 +51,11 @@ def written_day(text: Column) -> Column:
 
 def utc_time(text: Column) -> Column:
     """An ISO 8601 text as a UTC time; null if it is not valid. A text without a zone is in UTC."""
-    spelled_out = F.regexp_replace(
-        text, _ISO_8601, "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
-    )
-    with_all_parts = F.regexp_replace(spelled_out, r"(?<=[T:])(?=[:.])", "00")
-    instant = F.regexp_replace(with_all_parts, r"\.\d+\z", "$0Z").try_cast("timestamp")
-    return F.when(text.rlike(_ISO_8601), F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch()))
+
+    def convert(valid: Column) -> Column:
+        extended = F.regexp_replace(valid, _ISO_8601, _EXTENDED_FORM)
+        with_all_parts = F.regexp_replace(extended, r"(?<=[T:])(?=[:.])", "00")
+        instant = F.regexp_replace(with_all_parts, r"\.\d+\z", "$0Z").try_cast("timestamp")
+        return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+    return F.get(F.transform(F.regexp_extract_all(text, F.lit(_ISO_8601), 0), convert), 0)

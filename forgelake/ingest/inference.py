@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.csv_text import field_text, typed_value
+from forgelake.functions.csv_text import typed_value
 from forgelake.ingest.records import with_fields, with_header
 from forgelake.sources.csv_drops import CsvDrops
 
@@ -22,28 +23,29 @@ CANDIDATES = {
 LIKELY_SHARE = Fraction(9, 10)
 
 
-def profile_columns(drops: CsvDrops) -> DataFrame:
+def profile_columns(drops: CsvDrops, per: Sequence[str] = ()) -> DataFrame:
     """One row per header name: in how many files it stands, and the type of its values.
 
     ``inferred_type`` is the first candidate that all values fit. ``likely_type`` is the first that nine
-    tenths fit, and ``misfit_count`` counts the rest. Misshapen records are ignored.
+    tenths fit, and ``misfit_count`` counts the rest. Misshapen records are ignored. ``per`` names columns
+    of the files to keep apart.
     """
     files = with_header(drops.files)
-    fits = (f"bigint({typed_value('text', kind)} IS NOT NULL) AS fits_{name}" for name, kind in CANDIDATES.items())
+    fits = (f"bigint({typed_value('field', kind)} IS NOT NULL) AS fits_{name}" for name, kind in CANDIDATES.items())
     values = (
         with_fields(drops.records, files)
         .where("NOT misshapen")
-        .selectExpr("inline(arrays_zip(header, fields)) AS (column_name, field)")
-        .selectExpr("column_name", f"{field_text('field')} AS text")
-        .where("text IS NOT NULL")
-        .selectExpr("column_name", "1L AS value_count", *fits)
+        .selectExpr(*per, "inline(arrays_zip(header, fields)) AS (column_name, field)")
+        .where("field != ''")
+        .selectExpr(*per, "column_name", "1L AS value_count", *fits)
     )
-    mentions = files.selectExpr("explode(array_distinct(header)) AS column_name", "1L AS file_count")
+    mentions = files.selectExpr(*per, "explode(array_distinct(header)) AS column_name", "1L AS file_count")
     tallies = mentions.unionByName(values, allowMissingColumns=True)
-    counts = tallies.groupBy("column_name").agg(
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in tallies.columns[1:])
+    counts = tallies.groupBy(*per, "column_name").agg(
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in tallies.columns[len(per) + 1 :])
     )
     return counts.selectExpr(
+        *per,
         "column_name",
         "file_count",
         "value_count",

@@ -22,11 +22,7 @@ from forgelake.warehouse.store import Warehouse
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw table's columns and types as its CSV files show them, which reveals schema drift."""
-    profiles = (
-        profile_columns(archived_drops(spark, data_dir, entity)).select(F.lit(entity.table).alias("table_name"), "*")
-        for entity in ENTITIES
-    )
-    return reduce(DataFrame.unionByName, profiles)
+    return profile_columns(archived_drops(spark, data_dir, *ENTITIES), per=["table_name"])
 
 
 def quarantine_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:

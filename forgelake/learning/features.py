@@ -13,6 +13,7 @@ from forgelake.operators.joins import lookup_join
 
 # A group's own record counts for as much as the overall mean once it has this many examples.
 PRIOR_EXAMPLES = 5.0
+STEPS_PER_DEVIATION = 10
 
 
 def words(text: str) -> Column:
@@ -20,23 +21,28 @@ def words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+|\?"), 0)
 
 
-def hash_terms(rows: DataFrame, terms: Column, slots: int, output: str) -> DataFrame:
-    """Add a sparse vector that marks the hashed ``terms`` of each row."""
-    hasher = HashingTF(inputCol="_terms", outputCol=output, numFeatures=slots, binary=True)
-    return hasher.transform(rows.withColumn("_terms", terms)).drop("_terms")
+def with_features(rows: DataFrame, slots: int) -> DataFrame:
+    """Add ``features``, a sparse vector that marks the hashed ``terms`` of each row."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True).transform(rows)
 
 
-def with_track_records(rows: DataFrame, keys: Sequence[str], mean: float) -> DataFrame:
-    """Add ``<key>_record``: how far the mean ``label`` of the row's group lies from the overall ``mean``.
+def with_track_records(rows: DataFrame, keys: Sequence[str], mean: float, deviation: float) -> DataFrame:
+    """Extend ``terms`` by how far the mean ``label`` of each of the row's groups lies from the overall ``mean``.
 
     Only rows with a label count, and a row's own label is left out of its record. Small and unseen groups
-    are drawn towards zero. This stands in for one coefficient per repository or author.
+    are drawn towards zero. A record adds one term for each step away from zero, and so stands in for a
+    coefficient per repository or author.
     """
     surplus = F.col("label") - mean
+    others = or_zero("_examples") - F.col("label").isNotNull().cast("int")
+    record = or_zero((F.col("_surplus") - or_zero(surplus)) / (others + PRIOR_EXAMPLES))
     enriched = rows
     for key in keys:
-        records = rows.groupBy(key).agg(F.sum(surplus).alias("_surplus"), F.count("label").alias("_examples"))
-        others = or_zero("_examples") - F.col("label").isNotNull().cast("int")
-        record = or_zero((F.col("_surplus") - or_zero(surplus)) / (others + PRIOR_EXAMPLES))
-        enriched = lookup_join(enriched, records, [key]).withColumn(f"{key}_record", record).drop("_surplus", "_examples")
+        groups = rows.groupBy(key).agg(F.sum(surplus).alias("_surplus"), F.count("label").alias("_examples"))
+        enriched = (
+            lookup_join(enriched, groups, [key])
+            .withColumn("_steps", F.round(record / deviation * STEPS_PER_DEVIATION).cast("int"))
+            .withColumn("terms", F.expr(f"terms || transform(sequence(0, _steps), step -> '{key}=' || step)"))
+            .select(*rows.columns)
+        )
     return enriched

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.json_text import distinct_strings
-from forgelake.learning.features import hash_terms, words
+from forgelake.learning.features import with_features, words
 from forgelake.learning.outcome import Outcome
 from forgelake.schemas import ISSUES
 from forgelake.sources.scratch import materialize
@@ -30,7 +30,7 @@ def suggest_types(issues: DataFrame, cutoff: date) -> Outcome:
         "if(size(types) = 1, types[0], NULL) AS actual_type",
         f"date(created_at) >= DATE '{cutoff}' AS is_later",
     )
-    examples = hash_terms(materialize(examples, "examples"), F.col("terms"), TERM_SLOTS, "features")
+    examples = with_features(materialize(examples, "examples"), TERM_SLOTS)
     training, later = examples.where("NOT is_later AND actual_type IS NOT NULL"), examples.where("is_later")
 
     indexer = StringIndexer(inputCol="actual_type", outputCol="label").fit(training)

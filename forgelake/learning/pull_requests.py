@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
@@ -19,14 +18,15 @@ from pyspark.sql import functions as F
 from forgelake.functions.dates import day_of
 from forgelake.functions.json_text import distinct_strings
 from forgelake.functions.text import ROBOT_SUFFIX
-from forgelake.learning.features import hash_terms, with_track_records, words
+from forgelake.learning.features import with_features, with_track_records, words
 from forgelake.learning.outcome import Outcome
 from forgelake.schemas import PULL_REQUESTS
 from forgelake.sources.scratch import materialize
 from forgelake.warehouse.cleaning import hours_to_finish
 
+TRACKED = ("repo_full_name", "user_login")
 TERM_SLOTS = 1 << 14
-FIT_SETTINGS = {"maxIter": 25, "tol": 1e-4, "regParam": 0.001, "standardization": False}
+FIT_SETTINGS = {"maxIter": 12, "tol": 1e-4, "regParam": 0.01, "standardization": False}
 
 
 def predict_merges(pull_requests: DataFrame, cutoff: date) -> Outcome:
@@ -94,8 +94,12 @@ def _examples(pull_requests: DataFrame, cutoff: date, actual: Column, label: Col
     )
     rows = materialize(rows, "examples")
     labels = rows.selectExpr(
-        "avg(label) AS mean", "percentile_approx(label, 0.5) AS median", "min(label) AS least", "max(label) AS greatest"
+        "avg(label) AS mean",
+        "stddev_pop(label) AS deviation",
+        "percentile_approx(label, 0.5) AS median",
+        "min(label) AS least",
+        "max(label) AS greatest",
     ).first()
-    rows = with_track_records(rows, ["repo_full_name", "user_login"], labels.mean or 0.0)
-    assembler = VectorAssembler(inputCols=["hashed", "repo_full_name_record", "user_login_record"], outputCol="features")
-    return assembler.transform(hash_terms(rows, F.col("terms"), TERM_SLOTS, "hashed")), labels
+    if labels.least != labels.greatest:
+        rows = materialize(with_track_records(rows, TRACKED, labels.mean, labels.deviation), "features")
+    return with_features(rows, TERM_SLOTS), labels

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.dates import day_of
 from forgelake.functions.text import owner_of
 from forgelake.learning.outcome import Outcome
-from forgelake.operators.joins import lookup_join, matching_rows, unmatched_rows
+from forgelake.operators.joins import lookup_join, matching_rows
 from forgelake.operators.ranking import top_per_group, with_positions
 from forgelake.operators.similarity import most_similar_sets
 from forgelake.session import run_together
@@ -40,12 +40,16 @@ def recommend(activities: DataFrame, cutoff: date, count: int = RECOMMENDATIONS)
     links = materialize(dated.groupBy(*_LINK).agg((day_of(F.min("activity_at")) < cutoff).alias("is_known")), "links")
     known = links.where("is_known").select(*_LINK)
     sizes = known.groupBy("repo_id").agg(F.count("*").alias("people"))
-    popular, neighbours = run_together(
+    popular, overlapping = run_together(
         activities.sparkSession,
         lambda: with_positions(sizes, [F.desc("people"), "repo_id"]),
-        lambda: materialize(_by_overlap(known).unionByName(_by_owner(sizes)), "neighbours"),
+        lambda: _by_overlap(known),
     )
-    picks = materialize(_best_new(known, popular, neighbours, count), "recommendations")
+    offers = _offers(known, popular, overlapping.unionByName(_by_owner(sizes)), count)
+    popularity = F.max("people") / max(known.count(), 1)
+    scores = offers.groupBy(*_LINK).agg((F.sum("pull") + popularity).alias("score"))
+    best = top_per_group(scores.join(known, _LINK, "left_anti"), ["login"], [F.desc("score"), "repo_id"], count)
+    picks = materialize(best.select("login", "position", "repo_id", "score"), "recommendations")
 
     later = matching_rows(matching_rows(links.where("NOT is_known"), known, ["login"]), known, ["repo_id"])
     hits = later.join(picks, _LINK, "left").groupBy("login").agg(F.expr("int(count(position) > 0) AS hit"))
@@ -54,31 +58,29 @@ def recommend(activities: DataFrame, cutoff: date, count: int = RECOMMENDATIONS)
 
 def _by_overlap(known: DataFrame) -> DataFrame:
     similar = most_similar_sets(known.selectExpr("repo_id AS set_id", "login AS member"), NEIGHBOURS)
-    pull = OVERLAP_WEIGHT * F.col("shared") / (F.col("size") + OVERLAP_DAMPING)
-    return similar.select(F.col("set_id").alias("repo_id"), F.col("other_id").alias("candidate"), pull.alias("pull"))
+    pull = f"{OVERLAP_WEIGHT}D * shared / (size + {OVERLAP_DAMPING}) AS pull"
+    return similar.selectExpr("set_id AS repo_id", "other_id AS candidate", "other_size AS people", pull)
 
 
 def _by_owner(sizes: DataFrame) -> DataFrame:
     owned = sizes.withColumn("owner", owner_of("repo_id"))
     totals = owned.groupBy("owner").agg(F.sum("people").alias("total"))
     flagships = top_per_group(owned, ["owner"], [F.desc("people"), "repo_id"], NEIGHBOURS).join(totals, "owner")
-    entry = F.struct(F.col("repo_id").alias("candidate"), (OWNER_WEIGHT * F.col("people") / F.col("total")).alias("pull"))
-    per_owner = flagships.groupBy("owner").agg(F.collect_list(entry).alias("flagships"))
+    entry = f"struct(repo_id AS candidate, people, {OWNER_WEIGHT}D * people / total AS pull)"
+    per_owner = flagships.groupBy("owner").agg(F.expr(f"collect_list({entry}) AS flagships"))
     return lookup_join(owned, per_owner, ["owner"]).select("repo_id", F.inline("flagships"))
 
 
-def _best_new(known: DataFrame, popular: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
-    """Someone with n links finds ``count`` new ones among the n + ``count`` most popular, if any exist."""
+def _offers(known: DataFrame, popular: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
+    """Each person's candidates: the neighbours of their repositories, and the most popular new ones.
+
+    In the order of popularity, the latter stand at the very top or closely after one of the person's own
+    repositories, and no lower than their number of links plus ``count``.
+    """
     degrees = known.groupBy("login").agg(F.count("*").alias("degree"))
-    nearby = (
-        lookup_join(known, degrees, ["login"])
-        .join(neighbours, "repo_id")
-        .selectExpr("login", "candidate AS repo_id", "pull / degree AS score")
-    )
-    places = degrees.selectExpr("login", f"explode(sequence(1L, degree + {count})) AS position")
-    famous = lookup_join(places, popular, ["position"], "inner").select(
-        *_LINK, (F.col("people") / known.agg(F.count("*")).scalar()).alias("score")
-    )
-    scores = nearby.unionByName(famous).groupBy(*_LINK).agg(F.sum("score").alias("score"))
-    best = top_per_group(unmatched_rows(scores, known, _LINK), ["login"], [F.desc("score"), "repo_id"], count)
-    return best.select("login", "position", "repo_id", "score")
+    links = lookup_join(known, degrees, ["login"])
+    nearby = links.join(neighbours, "repo_id").selectExpr("login", "candidate AS repo_id", "people", "pull / degree AS pull")
+    owned_places = lookup_join(links, popular, ["repo_id"]).where(f"position < degree + {count}")
+    starts = owned_places.select("login", "position").union(degrees.selectExpr("login", "0L"))
+    places = starts.selectExpr("login", f"explode(sequence(position + 1, position + {count})) AS position")
+    return nearby.union(lookup_join(places, popular, ["position"], "inner").selectExpr(*_LINK, "people", "0D"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import lookup_join
+from forgelake.operators.ranking import with_positions
 from forgelake.sources.scratch import materialize
 
 
@@ -30,7 +31,7 @@ class Graph:
     def from_links(cls, links: DataFrame) -> Graph:
         ends = links.selectExpr("stack(2, 'person', login, 'repository', repo_id) AS (node_kind, node_id)")
         degrees = ends.groupBy("node_kind", "node_id").agg(F.count("*").alias("degree"))
-        nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()), "nodes")
+        nodes = with_positions(degrees, ["node_kind", "node_id"]).selectExpr(*degrees.columns, "position AS node")
         edges = links
         for kind, name in (("person", "login"), ("repository", "repo_id")):
             numbers = nodes.where(F.col("node_kind") == kind).select("node_id", "node", "degree")

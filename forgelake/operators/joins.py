@@ -1,7 +1,7 @@
 """Joins whose large side may hold a hot key.
 
-None carries a broadcast hint. Adaptive execution broadcasts a side once it has measured it as small,
-and otherwise splits the partitions of hot keys over many tasks.
+A side is broadcast only once it has been measured as small, mostly by adaptive execution, which
+otherwise splits the partitions of hot keys over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.numbers import whole_quotient
 
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_few(summary: DataFrame) -> DataFrame:
+    """Mark a narrow summary for broadcast if it has at most ``BROADCAST_ROWS``; else leave it to be shuffled.
+
+    Adaptive execution would come to the same choice, but only after it had shuffled the large side.
+    """
+    head = summary.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS:
+        return summary
+    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+
 
 def _with_own_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hide from the planner that ``rows`` are already partitioned by ``keys``.

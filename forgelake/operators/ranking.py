@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.numbers import or_zero, whole_quotient
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import broadcast_if_few, lookup_join
 from forgelake.sources.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], groups: Seque
         .agg(F.count("*").alias("size"), F.min("_number").alias("first"))
         .select(*groups, "_slice", (or_zero(before) - F.col("first") + 1).alias("_shift"), total.alias("group_size"))
     )
-    placed = sliced.join(slices, [*groups, "_slice"], "left")
+    placed = sliced.join(broadcast_if_few(slices), [*groups, "_slice"], "left")
     return placed.select(*rows.columns, F.expr("_number + _shift AS position"), "group_size")
 
 
@@ -59,7 +59,7 @@ def with_rank_of_score(rows: DataFrame, score: str, groups: Sequence[str] = ())
         .count()
         .select(*groups, score, (or_zero(higher) + 1).alias("rank"), total.alias("group_size"))
     )
-    return rows.join(ranks, [*groups, score], "left")
+    return rows.join(broadcast_if_few(ranks), [*groups, score], "left")
 
 
 def with_rank_of_value(rows: DataFrame, value: str, identity: str) -> DataFrame:

@@ -19,6 +19,7 @@ from forgelake.scoring.metrics import repository_metrics
 from forgelake.scoring.scores import leaderboard
 from forgelake.session import run_together
 from forgelake.sources.inputs import read_table
+from forgelake.sources.scratch import scratch_scope
 from forgelake.warehouse import cleaning, maintenance, marts
 from forgelake.warehouse.store import LAYER_OF, LAYERS, VIEWS, Warehouse
 
@@ -52,6 +53,7 @@ def refresh(warehouse: Warehouse, delivery: Mapping[str, DataFrame], as_of: date
     transform(warehouse, raw_from_warehouse(warehouse), as_of)
 
 
+@scratch_scope()
 def transform(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date, full_refresh: bool = False) -> None:
     """Merge or rebuild the cleaned tables, extend the history and rebuild the five marts."""
     spark = warehouse.spark
@@ -94,14 +96,20 @@ def open_relations(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: da
 
 
 def _publish_views(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
-    current = cleaning.newest_states(_dated_snapshots(raw["raw_repositories"]), "snapshot_date")
     views = {
-        "stg_repositories": cleaning.clean_repositories(current, as_of),
+        "stg_repositories": cleaning.clean_repositories(_current_states(raw["raw_repositories"]), as_of),
         "stg_issues": cleaning.clean_issues(raw["raw_issues"]),
     }
     return {name: warehouse.publish_view(name, rows) for name, rows in views.items()}
 
 
+def _current_states(repositories: DataFrame) -> DataFrame:
+    """Rows loaded from CSV files may disagree within a day, which takes a costlier comparison to settle."""
+    if "file_date" not in repositories.columns:
+        return cleaning.active_repositories(repositories)
+    return cleaning.newest_states(_dated_snapshots(repositories), "snapshot_date")
+
+
 def _dated_snapshots(repositories: DataFrame) -> DataFrame:
     """Date the rows of CSV files that lack ``snapshot_date`` by their file, else by their last update."""
     if "file_date" not in repositories.columns:

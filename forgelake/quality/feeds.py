@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,12 +13,17 @@ from forgelake.operators.incremental import past_mark, with_drop_marks
 from forgelake.schemas import PULL_REQUESTS, Entity
 
 
-def describe_drops(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Volume, null keys, new and known keys and freshness of each drop of one raw table.
+def describe_drops(tables: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Volume, null keys, new and known keys and freshness of each drop of the given raw tables.
 
     Rows are first reduced to one per key and drop, and all rows with a null in the key to one per drop,
-    so neither window sees more rows in a group than there are days.
+    so no window sees more rows in a group than there are days.
     """
+    drops = reduce(DataFrame.unionByName, (_count_drops(rows, entity) for entity, rows in tables.items()))
+    return drops.withColumn("mark_after", F.max("max_cursor").over(Window.partitionBy("table_name").orderBy("drop_date")))
+
+
+def _count_drops(rows: DataFrame, entity: Entity) -> DataFrame:
     has_key = " AND ".join(f"{name} IS NOT NULL" for name in entity.keys)
     deliveries = rows.groupBy(
         *(F.expr(f"if({has_key}, {name}, NULL) AS {name}") for name in entity.keys),
@@ -33,8 +41,7 @@ def describe_drops(rows: DataFrame, entity: Entity) -> DataFrame:
             F.expr("max(cursor) AS max_cursor"),
         )
     )
-    mark_after = F.max("max_cursor").over(Window.orderBy("drop_date"))
-    return drops.select(F.lit(entity.table).alias("table_name"), "*", mark_after.alias("mark_after"))
+    return drops.select(F.lit(entity.table).alias("table_name"), "*")
 
 
 def commits_behind_mark(commits: DataFrame) -> DataFrame:

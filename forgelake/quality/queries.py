@@ -78,8 +78,7 @@ def check_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, null keys, new and known keys and freshness of every drop of every raw table."""
-    statistics = (feeds.describe_drops(read_table(spark, data_dir, entity.table), entity) for entity in ENTITIES)
-    return reduce(DataFrame.unionByName, statistics)
+    return feeds.describe_drops({entity: read_table(spark, data_dir, entity.table) for entity in ENTITIES})
 
 
 def late_commits_missed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.ranking import equal_bucket, top_per_group, with_positions, with_rank_of_score
@@ -114,8 +114,9 @@ def leaderboard(
 ) -> DataFrame:
     """The ``size`` highest scores. Whoever outranks a leader is a leader, so only they need ranking."""
     leaders = with_scores(metric_buckets(metrics, directions)).orderBy(F.desc("points"), "repo_id").limit(size)
-    rank = F.rank().over(Window.orderBy(F.desc("points"))).cast("bigint")
-    return leaders.withColumn("repo_rank", rank).select(*SCORE_COLUMNS)
+    board = leaders.agg(F.expr("sort_array(collect_list(struct(-points AS deficit, *))) AS board"))
+    ranked = board.selectExpr("board", "inline(board)").selectExpr("*", "array_position(board.points, points) AS repo_rank")
+    return ranked.select(*SCORE_COLUMNS)
 
 
 def leaders_per_group(metrics: DataFrame, group: str, size: int = LEADERBOARD_SIZE) -> DataFrame:

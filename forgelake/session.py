@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A warehouse run generates several hundred classes, and recurring runs and streams reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     **SKEW_SETTINGS,
 }
 
@@ -43,7 +46,7 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent jobs at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,10 +50,18 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def create_temporary(self, label: str) -> str:
-        """Create a new, uniquely named subfolder that lasts until the application ends."""
+    def create_temporary(self, label: str) -> tuple[str, Callable[[], None]]:
+        """Create a uniquely named subfolder that lasts until the application ends.
+
+        Returns its path, and a function that removes it sooner.
+        """
         name = f"{label}-{uuid4().hex}"
         created = self._child(name)
         self._fs.mkdirs(created)
         self._fs.deleteOnExit(created)
-        return f"{self.path}/{name}"
+
+        def remove() -> None:
+            self._fs.delete(created, True)
+            self._fs.cancelDeleteOnExit(created)
+
+        return f"{self.path}/{name}", remove

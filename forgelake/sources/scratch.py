@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.sources.files import Folder, escape_glob
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,8 +26,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that all executors share and that lasts until the application ends."""
-    return Folder(spark, _shared_folder(spark)).create_temporary(label)
+    """A new, empty folder that all executors share. It lasts for the current scope, else for the application."""
+    path, remove = Folder(spark, _shared_folder(spark)).create_temporary(label)
+    if scope := _scope.get():
+        scope.callback(remove)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for work whose results are stored elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

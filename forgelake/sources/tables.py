@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from forgelake.operators.joins import matching_rows, unmatched_rows
 from forgelake.sources.files import Folder, escape_glob
+from forgelake.sources.scratch import materialize, scratch_scope
 
 REMEMBERED_BATCHES = 1000
 
@@ -95,13 +96,16 @@ class StoredTable:
         in_use = {basename(path) for path in self.read().inputFiles()} if self.exists() else set()
         return [path for path in self._folder.glob("rows-*/*.parquet") if basename(path) not in in_use]
 
+    @scratch_scope()
     def _paths_without(self, version: _Version, outdated: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Find the outdated keys by reading key columns only, then rewrite the files that hold any."""
         stored = self._scan(version.schema, version.paths)
         located = stored.select(*keys, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
-        touched = {row[0] for row in matching_rows(located, outdated, keys).select("_file").distinct().collect()}
+        found = materialize(matching_rows(located, outdated, keys), "outdated")
+        touched = {row[0] for row in found.select("_file").distinct().collect()}
         if not touched:
             return version.paths
-        survivors = unmatched_rows(self._scan(version.schema, sorted(touched)), outdated, keys)
+        survivors = unmatched_rows(self._scan(version.schema, sorted(touched)), found, keys)
         files = ("/".join(path.split("/")[-2:]) for path in stored.inputFiles())
         return [*sorted(set(files) - touched), self._write(survivors)]
 

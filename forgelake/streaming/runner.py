@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forgelake.session import cached
+from forgelake.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class StreamRun:
 
         def run(batch: DataFrame, number: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(batch) as rows:
-                handle(rows, f"{stream_id}/{number}")
+            with scratch_scope():
+                handle(batch, f"{stream_id}/{number}")
 
         return self.writer(stream).foreachBatch(run).start()
