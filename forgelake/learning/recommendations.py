@@ -40,18 +40,19 @@ def recommend(activities: DataFrame, cutoff: date, count: int = RECOMMENDATIONS)
     links = materialize(dated.groupBy(*_LINK).agg((day_of(F.min("activity_at")) < cutoff).alias("is_known")), "links")
     known = links.where("is_known").select(*_LINK)
     sizes = known.groupBy("repo_id").agg(F.count("*").alias("people"))
-    popular, overlapping = run_together(
+    degrees, popular, overlapping = run_together(
         activities.sparkSession,
+        lambda: materialize(known.groupBy("login").agg(F.count("*").alias("degree")), "degrees"),
         lambda: with_positions(sizes, [F.desc("people"), "repo_id"]),
         lambda: _by_overlap(known),
     )
-    offers = _offers(known, popular, overlapping.unionByName(_by_owner(sizes)), count)
+    offers = _offers(known, degrees, popular, overlapping.unionByName(_by_owner(popular)), count)
     popularity = F.max("people") / max(known.count(), 1)
     scores = offers.groupBy(*_LINK).agg((F.sum("pull") + popularity).alias("score"))
     best = top_per_group(scores.join(known, _LINK, "left_anti"), ["login"], [F.desc("score"), "repo_id"], count)
     picks = materialize(best.select("login", "position", "repo_id", "score"), "recommendations")
 
-    later = matching_rows(matching_rows(links.where("NOT is_known"), known, ["login"]), known, ["repo_id"])
+    later = matching_rows(matching_rows(links.where("NOT is_known"), degrees, ["login"]), popular, ["repo_id"])
     hits = later.join(picks, _LINK, "left").groupBy("login").agg(F.expr("int(count(position) > 0) AS hit"))
     return Outcome(picks, hits.agg(F.count("*").alias("judged"), F.avg("hit").alias("hit_rate")).first().asDict())
 
@@ -71,13 +72,12 @@ def _by_owner(sizes: DataFrame) -> DataFrame:
     return lookup_join(owned, per_owner, ["owner"]).select("repo_id", F.inline("flagships"))
 
 
-def _offers(known: DataFrame, popular: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
+def _offers(known: DataFrame, degrees: DataFrame, popular: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
     """Each person's candidates: the neighbours of their repositories, and the most popular new ones.
 
     In the order of popularity, the latter stand at the very top or closely after one of the person's own
     repositories, and no lower than their number of links plus ``count``.
     """
-    degrees = known.groupBy("login").agg(F.count("*").alias("degree"))
     links = lookup_join(known, degrees, ["login"])
     nearby = links.join(neighbours, "repo_id").selectExpr("login", "candidate AS repo_id", "people", "pull / degree AS pull")
     owned_places = lookup_join(links, popular, ["repo_id"]).where(f"position < degree + {count}")

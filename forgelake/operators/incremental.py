@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import matching_rows, unmatched_rows
+from forgelake.operators.joins import matching_rows, on_days_of, unmatched_rows
 from forgelake.operators.versions import greatest_rows
+from forgelake.sources.scratch import materialize
 from forgelake.sources.tables import StoredTable
 
 
@@ -66,3 +67,14 @@ def merge_greatest(table: StoredTable, batch: DataFrame, keys: Sequence[str], or
     if table.exists():
         candidates = candidates.unionByName(matching_rows(table.read(), candidates, keys))
     table.upsert(greatest_rows(candidates, keys, order), keys)
+
+
+def append_and_gather(table: StoredTable, batch: DataFrame, keys: Sequence[str], day: str, batch_id: str) -> DataFrame:
+    """Append ``batch`` and return all stored rows, old and new, of its keys, so that these can be recounted.
+
+    ``day`` is one of the keys. Rows are stored in its order, and only the days of the batch are read back.
+    """
+    if table.batch_ids() in ([], [batch_id]):
+        return table.append(batch.sortWithinPartitions(day), batch_id).read()
+    batch = materialize(batch.sortWithinPartitions(day), "batch")
+    return matching_rows(on_days_of(table.append(batch, batch_id).read(), batch, day), batch, keys)

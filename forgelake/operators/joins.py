@@ -67,11 +67,6 @@ def on_days_of(rows: DataFrame, other: DataFrame, day: str) -> DataFrame:
     return rows.where(f"{day} IN ({', '.join(days)})" if days else "false")
 
 
-def matching_rows_by_day(rows: DataFrame, other: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """:func:`matching_rows` for keys that include a ``day``, reading only the days concerned."""
-    return matching_rows(on_days_of(rows, other, day), other, keys)
-
-
 def join_valid_version(
     events: DataFrame,
     versions: DataFrame,

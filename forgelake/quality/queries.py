@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -10,16 +11,26 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.checks import orphan_rows, repeated_keys, unaccepted_values
 from forgelake.plans.build import build
-from forgelake.quality import feeds, suite
-from forgelake.schemas import ENTITIES, ISSUES, PULL_REQUESTS
+from forgelake.quality import feeds, profiles, suite
+from forgelake.schemas import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, Entity
 from forgelake.sources.inputs import read_table
-from forgelake.timeline import AS_OF
+from forgelake.timeline import AS_OF, CALENDAR, DropCalendar
 from forgelake.warehouse.cleaning import clean_issues
 from forgelake.warehouse.marts import FACT_KEYS
 from forgelake.warehouse.models import Models
 from forgelake.warehouse.store import Warehouse
 
 
+def _of_each_table(
+    spark: SparkSession, data_dir: str, entities: Sequence[Entity], examine: Callable[[DataFrame, Entity], DataFrame]
+) -> DataFrame:
+    findings = (
+        examine(read_table(spark, data_dir, entity.table), entity).select(F.lit(entity.table).alias("table_name"), "*")
+        for entity in entities
+    )
+    return reduce(DataFrame.unionByName, findings)
+
+
 def run_data_tests(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build the warehouse, run all 33 data tests on it and report the failures of each."""
     warehouse = Warehouse.temporary(spark)
@@ -51,13 +62,12 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw pull request and issue states other than ``open`` and ``closed``, and how far each has spread."""
     spread = (F.count_distinct("repo_full_name").alias("repo_count"), F.min("file_date").alias("first_file_date"))
-    findings = (
-        unaccepted_values(read_table(spark, data_dir, name), "state", suite.ACCEPTED_STATES, *spread).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in (PULL_REQUESTS.table, ISSUES.table)
+    return _of_each_table(
+        spark,
+        data_dir,
+        [PULL_REQUESTS, ISSUES],
+        lambda rows, _: unaccepted_values(rows, "state", suite.ACCEPTED_STATES, *spread),
     )
-    return reduce(DataFrame.unionByName, findings)
 
 
 def check_fact_relationships(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -95,3 +105,42 @@ def reconcile_pull_request_feeds(spark: SparkSession, data_dir: str) -> DataFram
     """Per repository, the gaps between the pull request feed and the pull requests in the issue feed."""
     models = Models(spark, data_dir)
     return feeds.compare_pull_request_feeds(models.raw_pull_requests, models.raw_issues)
+
+
+def table_stats(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The size and freshness of each raw table, and how many of its rows are dated after their own drop."""
+    return _of_each_table(spark, data_dir, ENTITIES, lambda rows, entity: profiles.freshness(rows, entity, as_of))
+
+
+def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and blank values in every column of every raw table."""
+    return _of_each_table(spark, data_dir, ENTITIES, lambda rows, _: profiles.missing_values(rows))
+
+
+def delivery_lag(spark: SparkSession, data_dir: str, calendar: DropCalendar = CALENDAR) -> DataFrame:
+    """How late commits, pull requests and issues first arrive, to choose how far back a merge must look."""
+    delays = _of_each_table(
+        spark,
+        data_dir,
+        [COMMITS, PULL_REQUESTS, ISSUES],
+        lambda rows, entity: profiles.arrival_delays(rows, entity, calendar.history_end),
+    )
+    return profiles.with_share_arrived(delays)
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins and repository names spelled in several ways, which the marts count as different ones."""
+    models = Models(spark, data_dir)
+    mentions = (
+        models.raw_commits.select("repo_full_name", "author_login"),
+        models.raw_pull_requests.select("repo_full_name", "user_login"),
+        models.raw_issues.select("repo_full_name", "user_login"),
+        models.raw_repositories.select("full_name", F.lit(None)),
+    )
+    names = reduce(DataFrame.union, mentions).toDF("repository", "login").unpivot([], None, "name_kind", "name")
+    return profiles.spelling_variants(names)
+
+
+def snapshot_gaps(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The days on which repositories had no snapshot. One that is still missing is scored on stale counters."""
+    return profiles.missing_snapshots(read_table(spark, data_dir, "raw_repositories"), as_of)

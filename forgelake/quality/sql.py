@@ -1,6 +1,7 @@
 """What the quality queries return, in plain DuckDB SQL over the input tables. The tests compare the two."""
 
 from forgelake.plans.sql import RELATIONS
+from forgelake.schemas import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS
 from forgelake.warehouse.sql import DIM_REPOSITORY, FACT_REPO_ACTIVITY, IS_PULL_REQUEST
 
 _KEYS = [
@@ -123,3 +124,54 @@ FULL JOIN (SELECT DISTINCT repo_full_name, issue_number AS n, true AS listed FRO
 USING (repo_full_name, n)
 WHERE n IS NOT NULL GROUP BY ALL
 """
+
+TABLE_STATS = " UNION ALL ".join(
+    f"""SELECT '{entity.table}' AS table_name, count(*) AS row_count, max({entity.cursor}) AS max_cursor,
+               count(*) FILTER ({entity.cursor} >= {entity.drop_date} + 1) AS future_rows,
+               max({entity.drop_date}) AS last_drop, DATE '2026-02-10' - last_drop AS days_since_drop
+        FROM {entity.table}"""
+    for entity in ENTITIES
+)
+
+COLUMN_COMPLETENESS = " UNION ALL ".join(
+    f"""SELECT '{entity.table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+               count(*) - count({name}) AS null_rows, count(*) FILTER ({name}::VARCHAR SIMILAR TO ' *') AS blank_rows
+        FROM {entity.table}"""
+    for entity in ENTITIES
+    for name in entity.table_columns
+)
+
+_DELAYS = " UNION ALL ".join(
+    f"""SELECT '{entity.table}' AS table_name, min(file_date) - min({entity.cursor})::DATE AS days_late
+        FROM {entity.table} WHERE {entity.keys[-1]} IS NOT NULL
+        GROUP BY {", ".join(entity.keys)} HAVING min(file_date) > '2025-12-31'"""
+    for entity in (COMMITS, PULL_REQUESTS, ISSUES)
+)
+DELIVERY_LAG = f"""
+SELECT DISTINCT *, count(*) OVER (PARTITION BY table_name, days_late) AS key_count,
+       cume_dist() OVER (PARTITION BY table_name ORDER BY days_late) AS share_arrived
+FROM ({_DELAYS}) WHERE days_late IS NOT NULL
+"""
+
+NAME_VARIANTS = """
+WITH mentions (repository, login) AS (
+    SELECT repo_full_name, author_login FROM raw_commits
+    UNION ALL SELECT repo_full_name, user_login FROM raw_pull_requests
+    UNION ALL SELECT repo_full_name, user_login FROM raw_issues
+    UNION ALL SELECT full_name, NULL FROM raw_repositories)
+SELECT name_kind, name,
+       first(name) OVER (PARTITION BY name_kind, lower(trim(name, ' ')) ORDER BY count(*) DESC, name) AS usual_name,
+       count(*) AS row_count
+FROM (SELECT unnest(['repository', 'login']) AS name_kind, unnest([repository, login]) AS name FROM mentions)
+GROUP BY name_kind, name QUALIFY name != usual_name
+"""
+
+SNAPSHOT_GAPS = """
+WITH expected AS (
+    SELECT full_name, unnest(generate_series(min(snapshot_date), DATE '2026-02-10', INTERVAL 1 DAY))::DATE AS d
+    FROM raw_repositories GROUP BY full_name)
+SELECT e.full_name, min(d) AS gap_start, max(d) AS gap_end, count(*) AS missing_days,
+       max(d) = '2026-02-10' AS still_missing
+FROM expected e ASOF JOIN raw_repositories r ON e.full_name = r.full_name AND d >= snapshot_date
+WHERE d != snapshot_date GROUP BY e.full_name, snapshot_date
+"""

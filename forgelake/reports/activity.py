@@ -11,6 +11,8 @@ from forgelake.functions.dates import day_of
 from forgelake.functions.numbers import or_zero, safe_ratio
 from forgelake.timeline import RECENT_DAYS
 
+_CHANGES = ("commits", "prs", "authors")
+
 
 def rollup_by_language(activity: DataFrame, repositories: DataFrame, calendar: DataFrame) -> DataFrame:
     """The daily fact summed by language, year and month, with subtotals named by ``grain``.
@@ -52,7 +54,7 @@ def trailing_activity(repositories: DataFrame, commits: DataFrame, pull_requests
     # A repository's map holds at most one entry for each of the 92 days on which something can change.
     by_day = (
         changes.groupBy("repo_id", "activity_date")
-        .agg(F.struct(*(F.sum(name).alias(name) for name in ("commits", "prs", "authors"))).alias("change"))
+        .agg(F.struct(*(F.sum(name).alias(name) for name in _CHANGES)).alias("change"))
         .groupBy("repo_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("activity_date", "change"))).alias("changes"))
     )
@@ -63,19 +65,21 @@ def trailing_activity(repositories: DataFrame, commits: DataFrame, pull_requests
         .select("repo_id", "activity_date", F.try_element_at("changes", "activity_date").alias("change"))
     )
 
-    def trailing(name: str, first_row: int) -> Column:
-        days = Window.partitionBy("repo_id").orderBy("activity_date").rowsBetween(first_row, Window.currentRow)
-        return or_zero(F.sum(f"change.{name}").over(days))
+    days = Window.partitionBy("repo_id").orderBy("activity_date")
+    running = series.withColumns({f"{name}_so_far": or_zero(F.sum(f"change.{name}").over(days)) for name in _CHANGES})
+
+    def trailing(name: str, length: int) -> Column:
+        return F.col(f"{name}_so_far") - F.lag(f"{name}_so_far", length, 0).over(days)
 
-    return series.select(
+    return running.select(
         "repo_id",
         "activity_date",
         or_zero("change.commits").alias("commits"),
         or_zero("change.prs").alias("prs_opened"),
-        trailing("commits", -6).alias("commits_7d"),
-        trailing("commits", -RECENT_DAYS).alias("commits_31d"),
-        trailing("prs", -RECENT_DAYS).alias("prs_opened_31d"),
-        trailing("authors", Window.unboundedPreceding).alias("authors_31d"),
+        trailing("commits", 7).alias("commits_7d"),
+        trailing("commits", RECENT_DAYS + 1).alias("commits_31d"),
+        trailing("prs", RECENT_DAYS + 1).alias("prs_opened_31d"),
+        F.col("authors_so_far").alias("authors_31d"),
     ).where(F.col("activity_date") >= first_shown)
 
 

@@ -13,7 +13,7 @@ that was cut off therefore stays alone and does not swallow its neighbours.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, fields
 from itertools import groupby
 
 import numpy as np
@@ -31,17 +31,22 @@ BROADCAST_SPLITS = 500_000
 
 _OPENS_QUOTE = rf'^(?:{FIELD},)*+"{INSIDE_QUOTES}\z'
 _CLOSES_QUOTE = rf'^{INSIDE_QUOTES}"(?:,{FIELD})*+\r?\z'
+_IN_WHOLE_RECORD = """CASE WHEN line BETWEEN top AND bottom THEN line BETWEEN first AND last
+    ELSE raise_error('CSV files or the settings for splitting them changed while they were being read') END"""
 
 
 @dataclass
 class _Split:
-    """Lines ``first`` to ``last`` hold whole records. Those before belong to ``head`` and those after to ``tail``.
+    """Of the lines ``top`` to ``bottom``, those from ``first`` to ``last`` hold whole records.
 
-    A record is named by its first line. Before ``first`` with no ``head`` stands only the file's header.
+    The lines before belong to the record ``head`` and those after to ``tail``, each named by its first
+    line. Without a ``head``, only the file's header can come before.
     """
 
     split: int
     source: int
+    top: int
+    bottom: int
     first: int
     last: int
     head: int | None = None
@@ -62,7 +67,7 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[list[tuple[
         splits += _trace_records(source, of_file)
 
     placed = _join_splits(lines, splits)
-    whole = placed.where("line BETWEEN first AND last")
+    whole = placed.where(_IN_WHOLE_RECORD)
     has_line_breaks = any(summary.first_odd for summary in summaries)
     records = _join_lines(whole) if has_line_breaks else whole.select("source", "text")
     if any(split.tail is not None for split in splits):
@@ -95,8 +100,8 @@ def _summarize_splits(lines: DataFrame) -> list[Row]:
         return f"aggregate(odd_lines, {begins_open}, (open, odd) -> odd.opens AND NOT (open AND odd.closes))"
 
     splits = lines.groupBy("path", "offset", "split").agg(
-        F.expr("min(line) AS first"),
-        F.expr("max(line) AS last"),
+        F.expr("min(line) AS top"),
+        F.expr("max(line) AS bottom"),
         F.expr("min_by(if(offset = 0, text, NULL), line) AS header"),
         F.expr("sort_array(collect_list(if(odd, struct(line, opens, closes), NULL))) AS odd_lines"),
     )
@@ -112,7 +117,7 @@ def _summarize_splits(lines: DataFrame) -> list[Row]:
 
 def _trace_records(source: int, summaries: Sequence[Row]) -> list[_Split]:
     """Follow one file's splits to find the records that run from one into a later one."""
-    splits = [_Split(summary.split, source, summary.first, summary.last) for summary in summaries]
+    splits = [_Split(each.split, source, each.top, each.bottom, first=each.top, last=each.bottom) for each in summaries]
     splits[0].first += 1
     opened_in = None
     for index, summary in enumerate(summaries):
@@ -132,11 +137,11 @@ def _trace_records(source: int, summaries: Sequence[Row]) -> list[_Split]:
 
 def _join_splits(lines: DataFrame, splits: Sequence[_Split]) -> DataFrame:
     """Attach to each line what is known of its split, keeping the lines of a split together and in order."""
-    schema = "split bigint, source bigint, first bigint, last bigint, head bigint, tail bigint"
+    schema = ", ".join(f"{field.name} bigint" for field in fields(_Split))
     known = local_table(lines.sparkSession, [astuple(split) for split in splits], schema)
     if len(splits) <= BROADCAST_SPLITS:
-        return lines.join(F.broadcast(known), "split")
-    return lines.join(known, "split").repartition("split").sortWithinPartitions("split", "line")
+        return lines.join(F.broadcast(known), "split", "left")
+    return lines.join(known, "split", "left").repartition("split").sortWithinPartitions("split", "line")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

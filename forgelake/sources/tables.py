@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from forgelake.operators.joins import matching_rows, unmatched_rows
 from forgelake.sources.files import Folder, escape_glob
-from forgelake.sources.scratch import materialize, scratch_scope
+from forgelake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 REMEMBERED_BATCHES = 1000
 
@@ -44,9 +44,18 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> StoredTable:
+        """A new table in scratch space."""
+        return cls(spark, scratch_folder(spark, "table"))
+
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def batch_ids(self) -> list[str]:
+        """The ids of the latest writes that carried one, oldest first."""
+        return self._current().batches
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned frame."""
         version = self._current()

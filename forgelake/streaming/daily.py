@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.functions.dates import date_key, day_of
-from forgelake.operators.joins import matching_rows_by_day
+from forgelake.operators.incremental import append_and_gather
 from forgelake.sources.tables import StoredTable
 from forgelake.streaming.runner import StreamRun
 from forgelake.warehouse.cleaning import clean_commits
@@ -23,9 +23,8 @@ def count_daily_commits(commits: DataFrame, seen: StoredTable, daily: StoredTabl
     )
 
     def recount(batch: DataFrame, batch_id: str) -> None:
-        seen.append(batch.sortWithinPartitions("activity_date"), batch_id)
         days = (
-            matching_rows_by_day(seen.read(), batch, FACT_KEYS, "activity_date")
+            append_and_gather(seen, batch, FACT_KEYS, "activity_date", batch_id)
             .groupBy(*FACT_KEYS)
             .agg(
                 date_key("activity_date").alias("date_id"),

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.operators.incremental import merge_greatest
-from forgelake.operators.joins import matching_rows_by_day
 from forgelake.scoring.metrics import repository_metrics
 from forgelake.scoring.scores import leaderboard
 from forgelake.session import run_together
 from forgelake.sources.tables import StoredTable
 from forgelake.streaming.runner import StreamRun
 from forgelake.warehouse.cleaning import clean_commits, clean_pull_requests
-from forgelake.warehouse.marts import FACT_KEYS, activity_from_tallies, combine_tallies, daily_tallies
+from forgelake.warehouse.maintenance import extend_activity
 
 
 def track_leaderboard(
@@ -36,17 +35,12 @@ def track_leaderboard(
     spark = board.spark
     states, tallies, activity = (StoredTable(spark, f"{state_dir}/{name}") for name in ("states", "tallies", "activity"))
 
-    def update_states(batch: DataFrame) -> None:
-        merge_greatest(states, _part(batch, "snapshot"), ["repo_id"], ["snapshot_date"])
-
-    def update_activity(batch: DataFrame, batch_id: str) -> None:
-        new = daily_tallies(_part(batch, "commit"), _part(batch, "pull_request")).where("activity_date IS NOT NULL")
-        tallies.append(new.sortWithinPartitions("activity_date"), batch_id)
-        affected = matching_rows_by_day(tallies.read(), new, FACT_KEYS, "activity_date")
-        activity.upsert(activity_from_tallies(combine_tallies(affected)), FACT_KEYS, batch_id)
-
     def update(batch: DataFrame, batch_id: str) -> None:
-        run_together(spark, partial(update_states, batch), partial(update_activity, batch, batch_id))
+        run_together(
+            spark,
+            lambda: merge_greatest(states, _part(batch, "snapshot"), ["repo_id"], ["snapshot_date"]),
+            lambda: extend_activity(activity, tallies, _part(batch, "commit"), _part(batch, "pull_request"), batch_id),
+        )
         metrics = repository_metrics(states.read().where("NOT archived"), activity.read(), as_of)
         board.replace(leaderboard(metrics), batch_id)
 

@@ -1,14 +1,16 @@
-"""Keeping the stored cleaned tables and the repository history current."""
+"""Keeping the stored cleaned tables, the repository history and the daily fact current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from forgelake.operators.history import changed_versions, extend_history
-from forgelake.operators.incremental import merge_incremental
+from forgelake.operators.incremental import append_and_gather, merge_incremental, past_mark, stored_mark
+from forgelake.operators.versions import greatest_rows
 from forgelake.schemas import COMMITS, PULL_REQUESTS
 from forgelake.sources.tables import StoredTable
 from forgelake.warehouse.cleaning import clean_commits, clean_pull_requests
+from forgelake.warehouse.marts import FACT_KEYS, activity_from_tallies, combine_tallies, daily_tallies
 
 _HISTORY_COLUMNS = {"key": "full_name", "updated": "updated_at", "taken": "snapshot_date"}
 
@@ -18,6 +20,17 @@ def merge_commits(table: StoredTable, raw: DataFrame, full_refresh: bool = False
     merge_incremental(table, clean_commits(raw), ["commit_sha"], COMMITS.cursor, full_refresh)
 
 
+def merge_delivered_commits(table: StoredTable, raw: DataFrame) -> None:
+    """Clean and merge the commits of all drops after the latest stored one, whenever they were written.
+
+    Each commit is kept once per repository, as last delivered, so late rows, wrong clocks and forks lose
+    nothing. A drop must be complete when it is merged.
+    """
+    keys = ["repo_id", "commit_sha"]
+    new = clean_commits(raw, keep=["file_date"]).where(past_mark("file_date", stored_mark(table, "file_date")))
+    table.upsert(greatest_rows(new, keys, ["file_date", "author_date"]), keys)
+
+
 def merge_pull_requests(table: StoredTable, raw: DataFrame, full_refresh: bool = False) -> None:
     """Clean and merge the pull requests created after the latest stored one."""
     merge_incremental(table, clean_pull_requests(raw), PULL_REQUESTS.keys, PULL_REQUESTS.cursor, full_refresh)
@@ -31,3 +44,15 @@ def extend_repository_history(table: StoredTable, snapshots: DataFrame) -> None:
 def repository_versions(snapshots: DataFrame) -> DataFrame:
     """The whole history that ``snapshots`` give, without storing it."""
     return changed_versions(snapshots, **_HISTORY_COLUMNS)
+
+
+def extend_activity(
+    fact: StoredTable, tallies: StoredTable, commits: DataFrame, pull_requests: DataFrame, batch_id: str
+) -> None:
+    """Add a batch of cleaned rows to the daily fact, recounting only the repository-days that it touches.
+
+    ``tallies`` keeps the counts per author, without which a late commit could not tell if its author is new.
+    """
+    new = daily_tallies(commits, pull_requests).dropna(subset=list(FACT_KEYS))
+    affected = append_and_gather(tallies, new, FACT_KEYS, "activity_date", batch_id)
+    fact.upsert(activity_from_tallies(combine_tallies(affected)), FACT_KEYS, batch_id)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from forgelake.operators.incremental import merge_greatest
 from forgelake.schemas import PULL_REQUESTS
 from forgelake.sources.inputs import known_at_each_run, new_at_each_run, read_table
-from forgelake.timeline import AS_OF, CALENDAR
+from forgelake.sources.tables import StoredTable
+from forgelake.timeline import AS_OF, CALENDAR, RUN_DATES
 from forgelake.warehouse import maintenance
-from forgelake.warehouse.cleaning import DELIVERY_ORDER
+from forgelake.warehouse.cleaning import DELIVERY_ORDER, clean_commits, clean_pull_requests
 from forgelake.warehouse.marts import date_dimension
 from forgelake.warehouse.models import Models
 from forgelake.warehouse.store import Warehouse
@@ -46,6 +47,14 @@ def merge_commits_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def merge_commits_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row per repository and commit, from merges that advance on the drop date and so miss nothing."""
+    table = Warehouse.temporary(spark).table("stg_commits")
+    for known in known_at_each_run(read_table(spark, data_dir, "raw_commits")):
+        maintenance.merge_delivered_commits(table, known)
+    return table.read()
+
+
 def merge_pull_requests_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned pull requests after the recurring runs, each merging only those created since."""
     table = Warehouse.temporary(spark).table("stg_pull_requests")
@@ -90,3 +99,13 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily fact: commits, authors, pull requests and close time per repository and day."""
     return Warehouse.temporary(spark).publish_table("fact_repo_activity", Models(spark, data_dir).fact_repo_activity)
+
+
+def extend_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated rows of the daily fact, kept current by the recurring runs without ever being rebuilt."""
+    fact, tallies = StoredTable.temporary(spark), StoredTable.temporary(spark)
+    batches = (new_at_each_run(read_table(spark, data_dir, name)) for name in ("raw_commits", "raw_pull_requests"))
+    for run_date, commits, pull_requests in zip(RUN_DATES, *batches):
+        cleaned = (clean_commits(commits), clean_pull_requests(pull_requests))
+        maintenance.extend_activity(fact, tallies, *cleaned, batch_id=run_date.isoformat())
+    return fact.read()

@@ -57,6 +57,13 @@ MERGE_PULL_REQUESTS_INCREMENTAL = merged_in_three_runs(
     DELIVERED_PULL_REQUESTS, "repo_full_name, pr_number", "created_at"
 )
 
+MERGE_COMMITS_BY_DELIVERY = f"""
+SELECT * FROM ({DELIVERED_COMMITS})
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY repo_id, commit_sha
+    ORDER BY file_date DESC, author_date DESC, author_login DESC, committer_date DESC, message DESC)
+"""
+
 MERGE_PULL_REQUESTS_LATEST = """
 SELECT * FROM raw_pull_requests WHERE pr_number IS NOT NULL
 QUALIFY 1 = row_number() OVER (
@@ -127,6 +134,7 @@ def daily_activity_of(commits: str, pull_requests: str) -> str:
 
 
 FACT_REPO_ACTIVITY = daily_activity_of(STG_COMMITS, STG_PULL_REQUESTS)
+EXTEND_FACT_INCREMENTAL = f"SELECT * FROM ({FACT_REPO_ACTIVITY}) WHERE activity_date IS NOT NULL"
 
 PERSON_ACTIVITIES = """
 SELECT * FROM (SELECT author_login, repo_full_name, author_date FROM raw_commits

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from forgelake.ingest.loader import Mode, load_folder, scan_csv
 from forgelake.schemas import COMMITS, ISSUES, PULL_REQUESTS
@@ -58,6 +59,14 @@ def test_broken_quotes_do_not_swallow_neighbours(spark, tmp_path, set_conf, spli
     assert records_of(spark, tmp_path) == records
 
 
+def test_a_changed_cut_fails_instead_of_losing_records(spark, tmp_path, set_conf):
+    (tmp_path / "drop.csv").write_text("n\n" + "1\n" * 50)
+    records = read_drops(spark, find_drops(spark, tmp_path, "*.csv")).records
+    set_conf("spark.sql.files.maxPartitionBytes", 40)
+    with pytest.raises(PySparkException, match="changed while"):
+        records.collect()
+
+
 def test_headers_align_by_name_and_types_are_inferred(spark, tmp_path):
     (tmp_path / "one.csv").write_text("﻿a,b\n1,True\n", encoding="utf-8")
     (tmp_path / "two.csv").write_text('B,"A",it\'s\nfalse,2.5,2026-01-05T08:30:00Z\n')

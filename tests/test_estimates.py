@@ -7,8 +7,9 @@ import pytest
 from forgelake.estimates import queries, sketches
 from forgelake.scoring.scores import BUCKET_OF
 from forgelake.scoring.sql import BASE_METRICS
+from forgelake.warehouse.models import Models
 from forgelake.warehouse.sql import DIM_REPOSITORY, STG_COMMITS, STG_PULL_REQUESTS
-from tests.support import run_sql
+from tests.support import bag, run_sql
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
@@ -34,6 +35,15 @@ def test_distinct_authors(spark, data_dir):
     assert estimates == pytest.approx(truth, rel=0.03, abs=1)
 
 
+def test_author_estimates_ignore_repeats_and_order(spark, large_dir):
+    commits = Models(spark, large_dir).stg_commits
+    once, twice = (
+        bag(sketches.authors_per_period(sketches.daily_author_sketches(rows).repartition(parts), {"all": None}))
+        for rows, parts in ((commits, 1), (commits.union(commits), 7))
+    )
+    assert once == twice
+
+
 def test_close_time_quantiles(spark, data_dir):
     truth = exact(
         data_dir,

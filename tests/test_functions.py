@@ -76,8 +76,8 @@ def test_json_must_be_valid_as_a_whole(spark):
 
 
 def test_lists_give_their_distinct_strings(spark):
-    lists = ['["b", "\\u00e9", "b"]', '["a", 1, null, ["c"]]', '["cut", "off', None]
-    assert evaluate(spark, json_text.distinct_strings(F.col("x")), lists) == [["b", "é"], ["a"], [], []]
+    lists = ['["b", "\\u00e9", "b"]', '["a", 1, null, ["c"]]', '["cut", "off', '["a",]', '["a" "b"]', None]
+    assert evaluate(spark, json_text.distinct_strings(F.col("x")), lists) == [["b", "é"], ["a"], [], [], [], []]
 
 
 def test_csv_fields_follow_strict_quoting(spark):

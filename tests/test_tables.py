@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.history import extend_history
 from forgelake.operators.incremental import append_new, merge_greatest, merge_incremental
-from forgelake.session import local_table
-from forgelake.sources.scratch import materialize, scratch_folder
+from forgelake.session import local_table, run_together
+from forgelake.sources.scratch import materialize, scratch_folder, scratch_scope
 from forgelake.sources.tables import StoredTable
 from tests.support import Stopped, bag, values
 
@@ -125,6 +125,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert spark.conf.get("spark.checkpoint.dir") in stored
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: scratch_folder(spark, "inside"))
+    assert [Path(path.removeprefix("file:")).exists() for path in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
