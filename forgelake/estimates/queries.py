@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from forgelake.estimates import sketches
 from forgelake.functions.text import login_or_placeholder
 from forgelake.scoring.queries import base_metrics
-from forgelake.sources.scratch import scratch_folder
 from forgelake.sources.tables import StoredTable
 from forgelake.timeline import AS_OF, RECENT_DAYS
 from forgelake.warehouse.models import Models
@@ -20,7 +19,7 @@ def approx_active_contributors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Distinct commit authors in the last week, the last month and ever, from stored daily sketches."""
-    table = StoredTable(spark, output_dir or scratch_folder(spark, "author-sketches"))
+    table = StoredTable(spark, output_dir)
     table.replace(sketches.daily_author_sketches(Models(spark, data_dir).stg_commits))
     starts = {"week": as_of - timedelta(days=6), "month": as_of - timedelta(days=RECENT_DAYS), "all": None}
     return sketches.authors_per_period(table.read(), starts)

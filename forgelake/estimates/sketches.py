@@ -5,8 +5,9 @@ Each task sums up its own rows, and only the summaries are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +56,11 @@ def close_time_quantiles(pull_requests: DataFrame, repositories: DataFrame) -> D
     """The median and tail of hours to close, per language and (with a null ``language``) overall."""
     finished = pull_requests.selectExpr("repo_full_name AS repo_id", "time_to_close_hours AS hours").dropna()
     quantiles = F.percentile_approx("hours", list(CLOSE_TIME_QUANTILES.values()), QUANTILE_ACCURACY)
+    named = (quantiles[n].alias(name) for n, name in enumerate(CLOSE_TIME_QUANTILES))
     return (
         lookup_join(finished, repositories.select("repo_id", "language"), ["repo_id"], "inner")
         .rollup("language")
-        .agg(F.count("*").alias("value_count"), *(quantiles[n].alias(name) for n, name in enumerate(CLOSE_TIME_QUANTILES)))
+        .agg(F.count("*").alias("value_count"), *named)
     )
 
 
@@ -82,13 +84,16 @@ def frequent_values(rows: DataFrame, dimensions: Mapping[str, Column], share: fl
 
 def approximate_scores(metrics: DataFrame) -> DataFrame:
     """Buckets and scores from estimated decile boundaries, with no sort. Equal values share a bucket."""
-    values = [f"coalesce(double({comparable(metric)}), double('-inf')) AS {metric}" for metric in BUCKET_OF]
-    numbers = materialize(metrics.selectExpr("repo_id", *values), "metrics")
+    values = (F.coalesce(comparable(metric).cast("double"), F.lit(-inf)).alias(metric) for metric in BUCKET_OF)
+    numbers = materialize(metrics.select("repo_id", *values), "metrics")
     # Just past each tenth lies the least value of the tenths above it.
     tenths = [n / BUCKETS + 1e-9 for n in range(1, BUCKETS)]
     boundaries = numbers.agg(*(F.percentile_approx(metric, tenths, QUANTILE_ACCURACY) for metric in BUCKET_OF)).first()
-    buckets = (
-        " + ".join(["1L", *(f"int({metric} < double('{boundary!r}'))" for boundary in of_metric or [])]) + f" AS {name}"
-        for (metric, name), of_metric in zip(BUCKET_OF.items(), boundaries)
-    )
-    return with_scores(numbers.selectExpr("repo_id", *buckets)).select("repo_id", *BUCKET_OF.values(), "score_global")
+    buckets = map(_bucket_among, BUCKET_OF, boundaries)
+    return with_scores(numbers.select("repo_id", *buckets)).select("repo_id", *BUCKET_OF.values(), "score_global")
+
+
+def _bucket_among(metric: str, boundaries: Sequence[float] | None) -> Column:
+    """One more than the number of boundaries above the metric."""
+    above = (f"int({metric} < double('{boundary!r}'))" for boundary in boundaries or ())
+    return F.expr(" + ".join(["1L", *above])).alias(BUCKET_OF[metric])

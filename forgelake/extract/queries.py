@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelake.extract.audit import cut_listings, troubled_requests
 from forgelake.extract.drops import write_drops, write_history
-from forgelake.extract.responses import troubled_requests
 from forgelake.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity
 from forgelake.sources.inputs import read_table
 from forgelake.sources.scratch import scratch_folder
@@ -51,3 +51,8 @@ def extract_daily_files(
 def audit_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that failed or came back broken. Those not recovered leave a gap in the extract."""
     return troubled_requests(read_table(spark, data_dir, "api_responses"))
+
+
+def incomplete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commit, pull request and issue listings with missing pages or a full last page, to be fetched again."""
+    return cut_listings(read_table(spark, data_dir, "api_responses"))

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.evaluation import once
-from forgelake.functions.json_text import array_elements, default_if_absent, object_text
+from forgelake.functions.json_text import default_if_absent, parse_object, parse_objects
 from forgelake.functions.text import UNLINKED_LOGIN
 from forgelake.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity
 
@@ -51,16 +50,14 @@ _PULL_REQUEST_PAYLOAD = f"{_TICKET_PAYLOAD}, merged_at string, draft variant, re
 _ISSUE_PAYLOAD = f"{_TICKET_PAYLOAD}, pull_request variant"
 
 
-def _payloads(responses: DataFrame, entity: Entity, schema: str) -> DataFrame:
+def _payloads(responses: DataFrame, entity: Entity, fields: str) -> DataFrame:
     """One row per object in the entity's good responses, with the declared keys as columns."""
-    body = F.col("body")
-    objects = F.array_compact(F.array(object_text(body))) if entity is REPOSITORIES else array_elements(body)
-    return (
-        responses.where((F.col("endpoint") == entity.name) & (F.col("http_status") == HTTP_OK))
-        .select("repo_full_name", "fetched_at", F.explode(objects).alias("text"))
-        .select("repo_full_name", "fetched_at", once(F.from_json("text", schema)).alias("payload"))
-        .select("repo_full_name", "fetched_at", "payload.*")
-    )
+    if entity is REPOSITORIES:
+        objects = F.array_compact(F.array(parse_object(F.col("body"), fields)))
+    else:
+        objects = parse_objects(F.col("body"), fields)
+    answered = responses.where((F.col("endpoint") == entity.name) & (F.col("http_status") == HTTP_OK))
+    return answered.select("repo_full_name", "fetched_at", F.inline(objects))
 
 
 def _as_rows(payloads: DataFrame, entity: Entity, derived: dict[str, Column]) -> DataFrame:
@@ -140,27 +137,3 @@ FLATTEN = {
     PULL_REQUESTS: flatten_pull_requests,
     ISSUES: flatten_issues,
 }
-
-
-def troubled_requests(responses: DataFrame) -> DataFrame:
-    """The requests of a day that met an HTTP error or a broken body, and whether another try succeeded.
-
-    Bodies are judged where they are read. Only a digest is shuffled, to count repeated responses once.
-    """
-    body = F.col("body")
-    is_object = F.col("endpoint") == REPOSITORIES.name
-    intact = F.when(is_object, object_text(body).isNotNull()).otherwise(array_elements(body).isNotNull())
-    outcome = F.when(F.col("http_status") != HTTP_OK, "error").when(intact, "good").otherwise("broken")
-    request = ["repo_full_name", "endpoint", "page_no"]
-    return (
-        responses.select(*request, "fetched_at", "http_status", F.sha2(body, 256), outcome.alias("outcome"))
-        .distinct()
-        .groupBy(*request, F.to_date("fetched_at").alias("fetch_date"))
-        .agg(
-            F.count("*").alias("responses"),
-            F.expr("count_if(outcome = 'error') AS http_errors"),
-            F.expr("count_if(outcome = 'broken') AS broken_bodies"),
-            F.expr("bool_or(outcome = 'good') AS recovered"),
-        )
-        .where("http_errors + broken_bodies > 0")
-    )

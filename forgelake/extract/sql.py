@@ -108,3 +108,14 @@ FROM (SELECT DISTINCT *, {_BODY_KIND} IS NOT DISTINCT FROM if(endpoint = 'reposi
       FROM api_responses)
 GROUP BY ALL HAVING http_errors + broken_bodies > 0
 """
+
+INCOMPLETE_LISTINGS = f"""
+SELECT repo_full_name, endpoint, fetch_date, last_page,
+       last_page - count(DISTINCT page_no) FILTER (n IS NOT NULL) AS missing_pages,
+       count(*) FILTER (page_no = last_page AND n >= 100) > 0 AS ends_full
+FROM (SELECT *, fetched_at::DATE AS fetch_date,
+             if(http_status = 200 AND {_BODY_KIND} = 'ARRAY', try(json_array_length(body)), NULL) AS n,
+             max(page_no) OVER (PARTITION BY repo_full_name, endpoint, fetch_date) AS last_page
+      FROM api_responses WHERE endpoint != 'repositories' AND page_no > 0)
+GROUP BY repo_full_name, endpoint, fetch_date, last_page HAVING missing_pages > 0 OR ends_full
+"""

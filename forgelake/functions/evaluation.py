@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def once(value: Column) -> Column:
     parsed document means parsing it many times. It never does so with the output of a generator.
     """
     return F.explode_outer(F.array(value))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` within one expression, evaluating ``value`` once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]

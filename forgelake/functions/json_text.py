@@ -1,8 +1,8 @@
 """Strict reading of JSON text.
 
-Spark's parser stops after the first value and forgives some non-standard syntax, so on its own it
-would accept a damaged document. Here a document is parsed as the first element of an array whose
-second and last element is a marker: the marker is only reached if the whole text is one valid value.
+Spark's parser stops after the first value, forgives some non-standard syntax and keeps what it could read
+of a damaged document. Here a document is parsed inside an envelope that ends with a marker, and counts
+only if the parser reaches that marker without an error.
 """
 
 from __future__ import annotations
@@ -10,38 +10,57 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = "end of document"
+from forgelake.functions.evaluation import with_value
 
-# The usual kind of list, which can be read in a single parse.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+
+# The usual kind of list, which needs no look at the type of each element.
 _ONLY_STRINGS = r'^\[(?:"(?:[^"\\]++|\\.)*+"[, ]*+)*+\]\z'
 
 
-def _whole_value(text: Column, data_type: str, marker_text: str, marker: Column) -> Column:
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker_text}]")), f"array<{data_type}>", _STRICT)
+def _whole_value(text: Column, data_type: str) -> Column:
+    """The text as ``data_type``; null unless all of it is one valid value of that type."""
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"end_of_envelope":true}'))
+    parsed = F.from_json(envelope, f"values array<{data_type}>, end_of_envelope boolean, damage string", _STRICT)
 
-    def checked(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1) == marker), F.get(pair, 0))
+    def sole_value(read: Column) -> Column:
+        intact = read["end_of_envelope"] & read["damage"].isNull() & (F.size(read["values"]) == 1)
+        return F.when(intact, F.get(read["values"], 0))
 
-    # Passing the parsed value through a lambda names it, so that the text is parsed only once.
-    return F.transform(F.array(parsed), checked)[0]
+    return with_value(parsed, sole_value)
 
 
 def array_elements(text: Column) -> Column:
     """The elements of a JSON array, each as text; null unless the whole text is a valid array."""
-    return _whole_value(text, "array<string>", f'["{_MARKER}"]', F.array(F.lit(_MARKER)))
+    return _whole_value(text, "array<string>")
 
 
 def object_text(text: Column) -> Column:
     """The text of a JSON object; null unless the whole text is a valid object."""
-    return F.when(text.rlike(r"^\s*\{"), _whole_value(text, "string", f'"{_MARKER}"', F.lit(_MARKER)))
+    return F.when(text.rlike(r"^\s*\{"), _whole_value(text, "string"))
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """A JSON object as a struct of the declared ``fields``; null unless the whole text is a valid object.
+
+    A value that does not fit its declared type becomes null. Only a document with such a value is parsed twice.
+    """
+    return F.coalesce(_whole_value(text, f"struct<{fields}>"), F.from_json(object_text(text), fields))
+
+
+def parse_objects(text: Column, fields: str) -> Column:
+    """A JSON array with each element read as by :func:`parse_object`; null unless it is a valid array."""
+    one_by_one = F.transform(array_elements(text), lambda element: F.from_json(element, fields))
+    return F.coalesce(_whole_value(text, f"array<struct<{fields}>>"), one_by_one)
 
 
 def distinct_strings(text: Column) -> Column:
     """The different strings in a JSON array, decoded. Anything but a valid array has none."""
     mixed = F.filter(F.from_json(text, "array<variant>"), lambda value: F.schema_of_variant(value) == "STRING")
-    strings = F.when(text.rlike(_ONLY_STRINGS), F.from_json(text, "array<string>")).when(
-        array_elements(text).isNotNull(), mixed.cast("array<string>")
+    strings = (
+        F.when(text == "[]", F.array())
+        .when(text.rlike(_ONLY_STRINGS), F.from_json(text, "array<string>"))
+        .when(array_elements(text).isNotNull(), mixed.cast("array<string>"))
     )
     return F.array_distinct(F.coalesce(strings, F.array()))
 

@@ -1,4 +1,7 @@
-"""Named queries that examine the archived CSV drops of a data folder, or load its raw rows in batches."""
+"""Named queries that examine the archived CSV drops of a data folder, or load its raw rows in batches.
+
+Tables are stored in the warehouse at ``output_dir``, or in scratch space if none is given.
+"""
 
 from __future__ import annotations
 
@@ -25,10 +28,11 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(archived_drops(spark, data_dir, *ENTITIES), per=["table_name"])
 
 
-def quarantine_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_csv_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the CSV records that do not fit their header or their declared types."""
-    rejects = (bad_records(check_records(archived_drops(spark, data_dir, entity), entity.columns)) for entity in ENTITIES)
-    return Warehouse.temporary(spark).quarantine("csv_records").replace(reduce(DataFrame.unionByName, rejects)).read()
+    checked = (check_records(archived_drops(spark, data_dir, entity), entity.columns) for entity in ENTITIES)
+    rejects = reduce(DataFrame.unionByName, map(bad_records, checked))
+    return Warehouse(spark, output_dir).quarantine("csv_records").replace(rejects).read()
 
 
 def _with_other_names(spark: SparkSession, data_dir: str, entity: Entity, names: Sequence[str]) -> DataFrame:
@@ -57,23 +61,23 @@ def resolve_pull_request_columns(spark: SparkSession, data_dir: str) -> DataFram
     return cleaned.selectExpr("file_name", "* EXCEPT (file_name)")
 
 
-def _load_in_batches(spark: SparkSession, data_dir: str, entity: Entity, mode: Mode) -> DataFrame:
-    table = Warehouse.temporary(spark).table(entity.table)
-    for run_date, batch in zip(RUN_DATES, new_at_each_run(read_table(spark, data_dir, entity.table))):
+def _load_in_batches(warehouse: Warehouse, data_dir: str, entity: Entity, mode: Mode) -> DataFrame:
+    table = warehouse.table(entity.table)
+    for run_date, batch in zip(RUN_DATES, new_at_each_run(read_table(warehouse.spark, data_dir, entity.table))):
         store_batch(table, batch, entity, mode, batch_id=run_date.isoformat())
     return table.read()
 
 
-def load_commits_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_commits_append_new(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw commit table after the recurring loads, each adding only the commits not stored yet."""
-    return _load_in_batches(spark, data_dir, COMMITS, Mode.APPEND)
+    return _load_in_batches(Warehouse(spark, output_dir), data_dir, COMMITS, Mode.APPEND)
 
 
-def load_issues_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_issues_append_new(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw issue table after the recurring loads, each adding only new pairs of repository and number."""
-    return _load_in_batches(spark, data_dir, ISSUES, Mode.APPEND)
+    return _load_in_batches(Warehouse(spark, output_dir), data_dir, ISSUES, Mode.APPEND)
 
 
-def load_pull_requests_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_pull_requests_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw pull request table after the recurring loads, each replacing the rows whose key it holds."""
-    return _load_in_batches(spark, data_dir, PULL_REQUESTS, Mode.UPSERT)
+    return _load_in_batches(Warehouse(spark, output_dir), data_dir, PULL_REQUESTS, Mode.UPSERT)

@@ -37,10 +37,7 @@ def collaboration_groups(links: DataFrame) -> DataFrame:
 
 def fork_groups(commits: DataFrame) -> DataFrame:
     """The repositories that share commits with another, each with its family and how much it shares."""
-    holdings = commits.select("repo_id", "commit_sha").distinct()
-    holders = holdings.groupBy("commit_sha").agg(F.min("repo_id").alias("anchor"), F.count("*").alias("holders"))
-    anchors = holders.where("holders > 1")
-    ties = materialize(lookup_join(holdings, anchors, ["commit_sha"]).groupBy("repo_id", "anchor").count(), "ties")
+    ties = materialize(_commits_per_anchor(commits.select("repo_id", "commit_sha")), "ties")
     repositories = ties.groupBy("repo_id").agg(
         F.sum("count").alias("commits"), F.expr("sum(if(anchor IS NULL, 0, count)) AS shared_commits")
     )
@@ -49,3 +46,17 @@ def fork_groups(commits: DataFrame) -> DataFrame:
     return lookup_join(members, families, ["component"]).select(
         "repo_id", "family_id", "family_size", "commits", "shared_commits"
     )
+
+
+def _commits_per_anchor(holdings: DataFrame) -> DataFrame:
+    """The ``count`` of each repository's distinct commits by their ``anchor``, which is null for unshared ones.
+
+    Nearly every commit has one holder. Those are counted off after a single shuffle, and only the rest are joined.
+    """
+    holders = holdings.groupBy("commit_sha").agg(F.min("repo_id").alias("anchor"), F.max("repo_id").alias("last"))
+    shared_sha = F.when(F.col("anchor") != F.col("last"), F.col("commit_sha")).alias("commit_sha")
+    counted = materialize(holders.groupBy("anchor", shared_sha).count(), "holders")
+    unshared = counted.where("commit_sha IS NULL").selectExpr("anchor AS repo_id", "count")
+    anchors = counted.where("commit_sha IS NOT NULL").drop("count")
+    shared = lookup_join(holdings, anchors, ["commit_sha"], "inner").distinct().groupBy("repo_id", "anchor").count()
+    return shared.unionByName(unshared, allowMissingColumns=True)

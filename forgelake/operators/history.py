@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import matching_rows
 from forgelake.sources.tables import StoredTable
 
 
@@ -46,6 +45,11 @@ def changed_versions(
 
 
 def extend_history(table: StoredTable, snapshots: DataFrame, key: str, updated: str, taken: str) -> None:
-    """Close and open versions in a stored history. Snapshots that it has seen change nothing."""
-    open_versions = matching_rows(table.read().where("valid_to IS NULL"), snapshots, [key]) if table.exists() else None
-    table.upsert(changed_versions(snapshots, key, updated, taken, open_versions), [key, "valid_from"])
+    """Close and open versions in a stored history. Snapshots that it has seen change nothing.
+
+    Closed versions are stored apart from the open ones, and are never written again.
+    """
+    is_open = "valid_to IS NULL"
+    open_versions = table.read().where(is_open) if table.exists() else None
+    changed = changed_versions(snapshots, key, updated, taken, open_versions)
+    table.partitioned_by(is_open).upsert(changed, [key, "valid_from"])

@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.joins import matching_rows, on_days_of, unmatched_rows
 from forgelake.operators.versions import greatest_rows
-from forgelake.sources.scratch import materialize
+from forgelake.sources.scratch import materialize, scratch_scope
 from forgelake.sources.tables import StoredTable
 
 
+@scratch_scope()
 def append_new(table: StoredTable, batch: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> None:
     """Add the rows whose key is not stored yet. Stored rows never change.
 
     Rows that share a new key all stay. Rows with a null key are always added, so only ``batch_id``
     keeps a repeated load from adding them again.
     """
-    table.append(unmatched_rows(batch, table.read(), keys) if table.exists() else batch, batch_id)
+    if table.exists():
+        # Few keys of a batch are known already. Finding those first spares its full rows the shuffle.
+        known = materialize(matching_rows(table.read().select(*keys), batch, keys), "known-keys")
+        batch = unmatched_rows(batch, known, keys)
+    table.append(batch, batch_id)
 
 
 def stored_mark(table: StoredTable, cursor: str) -> Column:
@@ -41,12 +46,13 @@ def merge_incremental(
     """Upsert the source rows that are later than everything stored.
 
     This reads little, at a price: late, undated and changed old rows are left out until the next
-    ``full_refresh``.
+    ``full_refresh``. Most rows that get replaced are undated ones, so these are stored apart from the rest.
     """
     if full_refresh:
         table.replace(source)
     else:
-        table.upsert(source.where(past_mark(cursor, stored_mark(table, cursor))), keys)
+        newer = source.where(past_mark(cursor, stored_mark(table, cursor)))
+        table.partitioned_by(f"`{cursor}` IS NULL").upsert(newer, keys)
 
 
 def with_drop_marks(rows: DataFrame, cursor: str) -> DataFrame:

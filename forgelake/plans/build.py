@@ -21,18 +21,20 @@ from forgelake.session import run_together
 from forgelake.sources.inputs import read_table
 from forgelake.sources.scratch import scratch_scope
 from forgelake.warehouse import cleaning, maintenance, marts
-from forgelake.warehouse.store import LAYER_OF, LAYERS, VIEWS, Warehouse
+from forgelake.warehouse.store import LAYER_OF, Warehouse, publish_view
 
 
 def raw_from_folder(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw tables of a data folder."""
     return {entity.table: read_table(spark, data_dir, entity.table) for entity in ENTITIES}
 
 
 def raw_from_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The raw tables as loaded into a warehouse. One that has not been loaded yet is empty."""
     return {entity.table: loaded_rows(warehouse.table(entity.table), entity) for entity in ENTITIES}
 
 
-def build(spark: SparkSession, data_dir: str, output_dir: str, as_of: date) -> dict[str, DataFrame]:
+def build(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date) -> dict[str, DataFrame]:
     """Build everything from the raw tables of a data folder and return all relations by name."""
     warehouse, raw = Warehouse(spark, output_dir), raw_from_folder(spark, data_dir)
     transform(warehouse, raw, as_of, full_refresh=True)
@@ -53,54 +55,56 @@ def refresh(warehouse: Warehouse, delivery: Mapping[str, DataFrame], as_of: date
     transform(warehouse, raw_from_warehouse(warehouse), as_of)
 
 
-@scratch_scope()
 def transform(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date, full_refresh: bool = False) -> None:
-    """Merge or rebuild the cleaned tables, extend the history and rebuild the five marts."""
-    spark = warehouse.spark
-    snapshots = _dated_snapshots(raw["raw_repositories"])
-    commit_table, pull_request_table = warehouse.table("stg_commits"), warehouse.table("stg_pull_requests")
-    repositories = _publish_views(warehouse, raw, as_of)["stg_repositories"]
+    """Update the models and extend the repository history, which even a full refresh keeps."""
+    history, snapshots = warehouse.table("snap_repositories"), _dated_snapshots(raw["raw_repositories"])
+    run_together(
+        warehouse.spark,
+        lambda: update_models(warehouse, raw, as_of, full_refresh),
+        lambda: maintenance.extend_repository_history(history, snapshots),
+    )
 
-    def publish_calendar() -> None:
-        run_date = snapshots.agg(F.max("snapshot_date")).first()[0]
-        warehouse.publish_table("dim_date", marts.date_dimension(spark, run_date))
 
+@scratch_scope()
+def update_models(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date, full_refresh: bool = False) -> None:
+    """Merge or rebuild the cleaned tables, then rebuild the five marts from the published cleaned layer."""
+    commit_table, pull_request_table = warehouse.table("stg_commits"), warehouse.table("stg_pull_requests")
+    snapshots = _dated_snapshots(raw["raw_repositories"])
+    repositories = _publish_cleaned_views(raw, as_of)["stg_repositories"]
     dimension, *_ = run_together(
-        spark,
+        warehouse.spark,
         lambda: warehouse.publish_table("dim_repository", marts.repository_dimension(repositories)),
+        lambda: warehouse.publish_table("dim_date", marts.calendar_of_snapshots(snapshots)),
         lambda: maintenance.merge_commits(commit_table, raw["raw_commits"], full_refresh),
         lambda: maintenance.merge_pull_requests(pull_request_table, raw["raw_pull_requests"], full_refresh),
-        publish_calendar,
     )
-    commits = warehouse.publish_view("stg_commits", commit_table.read())
-    pull_requests = warehouse.publish_view("stg_pull_requests", pull_request_table.read())
+    commits = publish_view("stg_commits", commit_table.read())
+    pull_requests = publish_view("stg_pull_requests", pull_request_table.read())
 
     def publish_fact_and_leaderboard() -> None:
         activity = warehouse.publish_table("fact_repo_activity", marts.daily_activity(commits, pull_requests))
         warehouse.publish_table("scoring_repositories", leaderboard(repository_metrics(dimension, activity, as_of)))
 
     run_together(
-        spark,
+        warehouse.spark,
         publish_fact_and_leaderboard,
         lambda: warehouse.publish_table("dim_contributor", marts.contributor_dimension(commits, pull_requests)),
-        lambda: maintenance.extend_repository_history(warehouse.table("snap_repositories"), snapshots),
     )
 
 
 def open_relations(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
-    """All relations of a built warehouse by name. They can then be queried in SQL too."""
-    stored = (name for name in LAYER_OF if name not in VIEWS and name not in LAYERS["bronze"])
-    tables = {**raw, **{name: warehouse.table(name).read() for name in stored}}
-    published = {name: warehouse.publish_view(name, rows) for name, rows in tables.items()}
-    return {**published, **_publish_views(warehouse, raw, as_of)}
+    """All relations that a warehouse has so far, by name. They can then be queried in SQL too."""
+    tables = {name: warehouse.table(name) for name in LAYER_OF if name not in raw}
+    stored = {**raw, **{name: table.read() for name, table in tables.items() if table.exists()}}
+    return {name: publish_view(name, rows) for name, rows in stored.items()} | _publish_cleaned_views(raw, as_of)
 
 
-def _publish_views(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
+def _publish_cleaned_views(raw: Mapping[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
     views = {
         "stg_repositories": cleaning.clean_repositories(_current_states(raw["raw_repositories"]), as_of),
         "stg_issues": cleaning.clean_issues(raw["raw_issues"]),
     }
-    return {name: warehouse.publish_view(name, rows) for name, rows in views.items()}
+    return {name: publish_view(name, rows) for name, rows in views.items()}
 
 
 def _current_states(repositories: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from forgelake.warehouse.store import Warehouse
 SCORED_ENTITIES = (REPOSITORIES, COMMITS, PULL_REQUESTS)
 
 
-def score_csv_folder(spark: SparkSession, folder: str, output_dir: str, as_of: date) -> DataFrame:
+def score_csv_folder(spark: SparkSession, folder: str, output_dir: str | None, as_of: date) -> DataFrame:
     """Load a folder of drops afresh, store the marts and the leaderboard, and return all scores."""
     warehouse = Warehouse(spark, output_dir)
     _reload(warehouse, folder, any_iso_time=False)
@@ -27,10 +27,11 @@ def score_csv_folder(spark: SparkSession, folder: str, output_dir: str, as_of: d
 
 
 def score_api_responses(
-    responses: DataFrame, output_dir: str, as_of: date, calendar: DropCalendar = CALENDAR
+    responses: DataFrame, output_dir: str | None, as_of: date, calendar: DropCalendar = CALENDAR
 ) -> DataFrame:
     """Extract the drops to ``output_dir/drops``, then go on as for any folder. Times may carry an offset."""
-    warehouse, folder = Warehouse(responses.sparkSession, output_dir), f"{output_dir}/drops"
+    warehouse = Warehouse(responses.sparkSession, output_dir)
+    folder = f"{warehouse.root}/drops"
     write_drops(responses, folder, calendar, SCORED_ENTITIES)
     _reload(warehouse, folder, any_iso_time=True)
     return _score(warehouse, as_of, delivered="snapshot_date")
@@ -47,6 +48,7 @@ def _reload(warehouse: Warehouse, folder: str, any_iso_time: bool) -> None:
 
 
 def _score(warehouse: Warehouse, as_of: date, delivered: str) -> DataFrame:
+    """Model and rank the raw tables. ``delivered`` names the date that tells a repository's newest row."""
     repositories, commits, pull_requests = (warehouse.table(entity.table).read() for entity in SCORED_ENTITIES)
     current = cleaning.clean_repositories(cleaning.newest_states(repositories, delivered), as_of)
     fact = marts.daily_activity(cleaning.clean_commits(commits), cleaning.clean_pull_requests(pull_requests))

@@ -10,14 +10,15 @@ from forgelake.plans.build import build, raw_from_folder, refresh
 from forgelake.plans.leaderboards import score_api_responses
 from forgelake.session import local_table, run_together
 from forgelake.sources.inputs import known_at_each_run, new_at_each_run, read_table
-from forgelake.sources.scratch import scratch_folder
 from forgelake.timeline import AS_OF, RUN_DATES
 from forgelake.warehouse.store import LAYER_OF, VIEWS, Warehouse
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Build and publish the cleaned layer, the history and the marts, and list them with their row counts."""
-    relations = build(spark, data_dir, output_dir or scratch_folder(spark, "warehouse"), as_of)
+    relations = build(spark, data_dir, output_dir, as_of)
     published = [name for name, layer in LAYER_OF.items() if layer != "bronze"]
     counts = run_together(spark, *(relations[name].count for name in published))
     listing = [(name, LAYER_OF[name], "view" if name in VIEWS else "table", n) for name, n in zip(published, counts)]
@@ -26,7 +27,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def refresh_warehouse_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the recurring refresh once for each run date, and return the daily fact that it leaves."""
-    warehouse = Warehouse(spark, output_dir or scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, output_dir)
     raw = raw_from_folder(spark, data_dir)
     batches = {"raw_repositories": known_at_each_run(raw.pop("raw_repositories"), "snapshot_date")}
     batches |= {name: new_at_each_run(rows) for name, rows in raw.items()}
@@ -40,4 +41,4 @@ def api_to_leaderboard(
 ) -> DataFrame:
     """Extract, load, clean, model and rank the landed API responses, and return every repository's score."""
     responses = read_table(spark, data_dir, "api_responses")
-    return score_api_responses(responses, output_dir or scratch_folder(spark, "warehouse"), as_of)
+    return score_api_responses(responses, output_dir, as_of)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.operators.checks import orphan_rows, repeated_keys, unaccepted_values
-from forgelake.plans.build import build
+from forgelake.plans.build import open_relations, raw_from_folder, update_models
 from forgelake.quality import feeds, profiles, suite
 from forgelake.schemas import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, Entity
 from forgelake.sources.inputs import read_table
@@ -31,11 +31,11 @@ def _of_each_table(
     return reduce(DataFrame.unionByName, findings)
 
 
-def run_data_tests(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Build the warehouse, run all 33 data tests on it and report the failures of each."""
-    warehouse = Warehouse.temporary(spark)
-    relations = build(spark, data_dir, warehouse.root, as_of)
-    return suite.run_suite(relations, warehouse.test_failures()).report()
+def run_data_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+    """Build the models, run all 33 data tests on them and report the failures of each."""
+    warehouse, raw = Warehouse(spark, output_dir), raw_from_folder(spark, data_dir)
+    update_models(warehouse, raw, as_of, full_refresh=True)
+    return suite.run_suite(open_relations(warehouse, raw, as_of), warehouse.test_failures()).report()
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

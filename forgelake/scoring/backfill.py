@@ -8,12 +8,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.scoring.metrics import repository_metrics
+from forgelake.scoring.metrics import repository_metrics, scored_activity
 from forgelake.scoring.scores import rank_repositories
+from forgelake.session import local_table
 from forgelake.sources.tables import StoredTable
 from forgelake.timeline import RECENT_DAYS
 from forgelake.warehouse.cleaning import active_repositories, clean_commits, clean_pull_requests
-from forgelake.warehouse.marts import daily_activity
 
 
 def _known_on(rows: DataFrame, drop_date: str, dates: Sequence[date]) -> DataFrame:
@@ -27,14 +27,12 @@ def scores_on_dates(
 ) -> DataFrame:
     """Score and rank all repositories on each date, in a single pass over the raw tables."""
     per = ["as_of"]
-    # Only recent commits affect a score, so older ones are not even read.
+    # Unlike the start of each date's own window, this one is a constant that the scan can filter on.
     oldest = F.lit(min(dates) - timedelta(days=RECENT_DAYS)).cast("timestamp_ntz")
-    recent_commits = _known_on(commits.where(F.col("author_date") >= oldest), "file_date", dates).where(
-        F.to_date("author_date") >= F.date_sub("as_of", RECENT_DAYS)
-    )
-    activity = daily_activity(
-        clean_commits(recent_commits, keep=per),
+    activity = scored_activity(
+        clean_commits(_known_on(commits.where(F.col("author_date") >= oldest), "file_date", dates), keep=per),
         clean_pull_requests(_known_on(pull_requests, "file_date", dates), keep=per),
+        F.col("as_of"),
         per,
     )
     repositories = active_repositories(_known_on(snapshots, "snapshot_date", dates), per).withColumnsRenamed(
@@ -47,9 +45,10 @@ def scores_on_dates(
 def backfill_scores(
     table: StoredTable, snapshots: DataFrame, commits: DataFrame, pull_requests: DataFrame, dates: Sequence[date]
 ) -> None:
-    """Store the scores of ``dates`` in place of any stored for them. Other dates stay as they are."""
-    rerun = table.spark.range(1).select(F.explode(F.lit(list(dates))).alias("as_of"))
-    table.upsert(scores_on_dates(snapshots, commits, pull_requests, dates), ["as_of"], replacing=rerun)
+    """Store the scores of ``dates`` in place of any stored for them. The files of other dates are not touched."""
+    scores = scores_on_dates(snapshots, commits, pull_requests, dates)
+    rerun = local_table(table.spark, [(day,) for day in dates], "as_of date")
+    table.partitioned_by("as_of").upsert(scores, ["as_of"], replacing=rerun)
 
 
 def with_previous_rank(scores: DataFrame, days: int = 7) -> DataFrame:

@@ -8,8 +8,29 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.dates import day_of
 from forgelake.functions.numbers import or_zero, safe_ratio
 from forgelake.timeline import RECENT_DAYS
+from forgelake.warehouse.marts import as_activity_parts, daily_tallies
+
+
+def _first_recent_day(as_of: date | Column) -> Column:
+    return F.date_sub(F.lit(as_of), RECENT_DAYS)
+
+
+def scored_activity(
+    commits: DataFrame, pull_requests: DataFrame, as_of: date | Column, per: Sequence[str] = ()
+) -> DataFrame:
+    """A stand-in for the daily fact that gives the same metrics, for when no fact is stored.
+
+    Old commits affect no score, so the scan leaves them out. Old pull requests count only in lifetime
+    totals, so they are all tallied on one day.
+    """
+    first_day = _first_recent_day(as_of)
+    recent_commits = commits.where(F.col("author_date") >= first_day.cast("timestamp_ntz"))
+    tallied_on = F.greatest(day_of("created_at"), F.date_sub(first_day, 1))
+    dated = pull_requests.where("created_at IS NOT NULL").withColumn("created_at", tallied_on)
+    return as_activity_parts(daily_tallies(recent_commits, dated, per))
 
 
 def repository_metrics(
@@ -25,7 +46,7 @@ def repository_metrics(
     ``avg_pr_close_hours`` is the plain mean of the daily means. Recent and lifetime figures come from one
     pass over the fact. ``per`` names further keys of both inputs; ``keep`` carries dimension columns along.
     """
-    is_recent = F.col("activity_date") >= F.date_sub(F.lit(as_of), RECENT_DAYS)
+    is_recent = F.col("activity_date") >= _first_recent_day(as_of)
 
     def recent(column: str) -> Column:
         return F.when(is_recent, F.col(column))

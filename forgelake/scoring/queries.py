@@ -1,31 +1,36 @@
-"""Named queries that score and rank the repositories of a data folder."""
+"""Named queries that score and rank the repositories of a data folder.
+
+Those that store their result do so under ``output_dir``, or in scratch space if none is given.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.scoring import backfill, scores
-from forgelake.scoring.metrics import repository_metrics
-from forgelake.sources.scratch import scratch_folder
+from forgelake.scoring.metrics import repository_metrics, scored_activity
 from forgelake.sources.tables import StoredTable
 from forgelake.timeline import AS_OF
 from forgelake.warehouse.models import Models
 from forgelake.warehouse.store import Warehouse
 
 
-def base_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def base_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF, keep: Sequence[str] = ()) -> DataFrame:
     """The inputs of each active repository's score: popularity, recent activity and merge record."""
     models = Models(spark, data_dir, as_of)
-    return repository_metrics(models.dim_repository, models.fact_repo_activity, as_of)
+    activity = scored_activity(models.stg_commits, models.stg_pull_requests, as_of)
+    return repository_metrics(models.dim_repository, activity, as_of, keep=keep)
 
 
-def scoring_repositories(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def scoring_repositories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The stored leaderboard: the ten repositories with the highest weighted decile score."""
     leaders = scores.leaderboard(base_metrics(spark, data_dir, as_of))
-    return Warehouse.temporary(spark).publish_table("scoring_repositories", leaders)
+    return Warehouse(spark, output_dir).publish_table("scoring_repositories", leaders)
 
 
 def rank_all_repositories(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -44,17 +49,22 @@ def rank_repositories_best_first(
     return scores.rank_repositories(base_metrics(spark, data_dir, as_of), directions).select(*scores.SCORE_COLUMNS)
 
 
+def score_tie_ranges(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every repository's score beside the lowest and highest that another order among ties could give it."""
+    return scores.score_ranges(base_metrics(spark, data_dir, as_of))
+
+
 def leaderboard_by_language(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One leaderboard per programming language, each repository scored against its own language only."""
-    models = Models(spark, data_dir, as_of)
-    metrics = repository_metrics(models.dim_repository, models.fact_repo_activity, as_of, keep=["language"])
+    metrics = base_metrics(spark, data_dir, as_of, keep=["language"])
     return scores.leaders_per_group(metrics, "language").withColumnRenamed("group_size", "language_repos")
 
 
-def leaderboard_backfill(spark: SparkSession, data_dir: str, as_of: date = AS_OF, weeks: int = 6) -> DataFrame:
+def leaderboard_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF, weeks: int = 6
+) -> DataFrame:
     """Scores and ranks for each of the past weeks as they were known then, with the rank a week earlier."""
-    models = Models(spark, data_dir)
-    table = StoredTable(spark, scratch_folder(spark, "score-history"))
+    models, table = Models(spark, data_dir), StoredTable(spark, output_dir)
     dates = [as_of - timedelta(weeks=n) for n in range(weeks)]
     backfill.backfill_scores(table, models.raw_repositories, models.raw_commits, models.raw_pull_requests, dates)
     return backfill.with_previous_rank(table.read())

@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.numbers import or_zero
+from forgelake.operators.joins import lookup_join
 from forgelake.operators.ranking import equal_bucket, top_per_group, with_positions, with_rank_of_score
 from forgelake.sources.scratch import materialize
 
@@ -40,9 +42,16 @@ COMPONENTS = {
 
 # Every score is a whole number of sixths. Ranking on that number keeps equal scores equal.
 POINTS_PER_UNIT = 6
+POINTS_PER_BUCKET = {
+    name: POINTS_PER_UNIT * percent // (BUCKETS * len(columns))
+    for columns, percent in COMPONENTS.values()
+    for name in columns
+}
 
 SCORE_COLUMNS = ("repo_id", *COMPONENTS, "score_global", "repo_rank")
 
+_SORT_KEY = ("metric", "late", "whole", "real")
+
 
 @dataclass(frozen=True)
 class Direction:
@@ -56,49 +65,51 @@ LARGEST_FIRST = {metric: Direction(descending=True, nulls_first=False) for metri
 BEST_LAST = {metric: Direction(descending=metric == "avg_pr_close_hours", nulls_first=True) for metric in BUCKET_OF}
 
 
-def comparable(metric: str) -> str:
-    """SQL for a metric as it is compared. The last digits of a mean depend on the order of summation."""
-    return f"round({metric}, 6)" if metric == "avg_pr_close_hours" else metric
+def comparable(metric: str) -> Column:
+    """A metric as it is compared. The last digits of a mean depend on the order of summation."""
+    return F.round(metric, 6) if metric == "avg_pr_close_hours" else F.col(metric)
 
 
-def _sort_key(number: int, metric: str, data_type: str, direction: Direction) -> str:
-    """SQL for a struct that sorts ascending in the wanted order. Counts stay integers to stay exact."""
-    value = comparable(metric)
+def _sort_key(number: int, metric: str, data_type: str, direction: Direction) -> Column:
+    """A struct of ``_SORT_KEY`` that sorts ascending in the wanted order. Counts stay integers to stay exact."""
+    value = or_zero(comparable(metric))
     if data_type == "double":
-        whole, real = "0L", f"-{value}" if direction.descending else value
+        whole, real = F.lit(0), -value if direction.descending else value
     else:
-        whole, real = f"bigint({'~' if direction.descending else ''}{value})", "0D"
-    late = f"{metric} IS NOT NULL" if direction.nulls_first else f"{metric} IS NULL"
-    return f"struct({number} AS metric, {late} AS late, {whole} AS whole, {real} AS real)"
+        whole, real = F.bitwise_not(value) if direction.descending else value, F.lit(0.0)
+    late = F.col(metric).isNull() != direction.nulls_first
+    parts = (F.lit(number), late, whole.cast("bigint"), real)
+    return F.struct(*(part.alias(name) for part, name in zip(parts, _SORT_KEY)))
+
+
+def _metric_positions(metrics: DataFrame, directions: Mapping[str, Direction], groups: Sequence[str] = ()) -> DataFrame:
+    """One row per repository and ``metric`` number with its ``position``. One distributed sort serves all metrics."""
+    types = dict(metrics.dtypes)
+    keys = F.array(*(_sort_key(n, metric, types[metric], directions[metric]) for n, metric in enumerate(BUCKET_OF)))
+    stacked = metrics.select(*groups, "repo_id", F.inline(keys))
+    return with_positions(stacked, order=[*_SORT_KEY[1:], "repo_id"], groups=[*groups, "metric"])
+
+
+def _bucket_at(position: str) -> Column:
+    return equal_bucket(F.col(position), F.col("group_size"), BUCKETS)
 
 
 def metric_buckets(
     metrics: DataFrame, directions: Mapping[str, Direction] = LARGEST_FIRST, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Each repository's exact decile for every metric within its group. Ties go by ``repo_id``.
-
-    The metrics are stacked, so that one distributed sort serves all seven orders.
-    """
-    types = dict(metrics.dtypes)
-    keys = (_sort_key(n, metric, types[metric], directions[metric]) for n, metric in enumerate(BUCKET_OF))
-    stacked = metrics.selectExpr(*groups, "repo_id", f"inline(array({', '.join(keys)}))")
-    placed = with_positions(stacked, ["late", "whole", "real", "repo_id"], [*groups, "metric"])
-    return (
-        placed.withColumn("bucket", equal_bucket(F.col("position"), F.col("group_size"), BUCKETS))
-        .groupBy(*groups, "repo_id")
-        .agg(*(F.expr(f"max(if(metric = {n}, bucket, NULL)) AS {name}") for n, name in enumerate(BUCKET_OF.values())))
-    )
+    """Each repository's exact decile for every metric within its group. Ties go by ``repo_id``."""
+    buckets = (F.expr(f"max(if(metric = {n}, bucket, NULL)) AS {name}") for n, name in enumerate(BUCKET_OF.values()))
+    placed = _metric_positions(metrics, directions, groups).withColumn("bucket", _bucket_at("position"))
+    return placed.groupBy(*groups, "repo_id").agg(*buckets)
 
 
 def with_scores(buckets: DataFrame) -> DataFrame:
     """Add the four component scores and ``score_global``, each from 10 to 100, and the exact ``points``."""
-    scores, points = [], []
-    for name, (columns, percent) in COMPONENTS.items():
-        total, most = f"({' + '.join(columns)})", BUCKETS * len(columns)
-        scores.append(f"{total} * 100D / {most} AS {name}")
-        points.append(f"{total} * {POINTS_PER_UNIT * percent // most}")
-    scored = buckets.selectExpr("*", *scores, f"{' + '.join(points)} AS points")
-    return scored.withColumn("score_global", F.col("points") / POINTS_PER_UNIT)
+    components = {
+        name: sum(map(F.col, columns)) * 100.0 / (BUCKETS * len(columns)) for name, (columns, _) in COMPONENTS.items()
+    }
+    points = sum(F.col(name) * worth for name, worth in POINTS_PER_BUCKET.items())
+    return buckets.withColumns({**components, "points": points, "score_global": points / POINTS_PER_UNIT})
 
 
 def rank_repositories(
@@ -114,8 +125,9 @@ def leaderboard(
 ) -> DataFrame:
     """The ``size`` highest scores. Whoever outranks a leader is a leader, so only they need ranking."""
     leaders = with_scores(metric_buckets(metrics, directions)).orderBy(F.desc("points"), "repo_id").limit(size)
-    board = leaders.agg(F.expr("sort_array(collect_list(struct(-points AS deficit, *))) AS board"))
-    ranked = board.selectExpr("board", "inline(board)").selectExpr("*", "array_position(board.points, points) AS repo_rank")
+    best_first = leaders.agg(F.expr("sort_array(collect_list(struct(-points AS deficit, *))) AS board"))
+    first_with_these_points = F.array_position("board.points", F.col("points"))
+    ranked = best_first.select("board", F.inline("board")).withColumn("repo_rank", first_with_these_points)
     return ranked.select(*SCORE_COLUMNS)
 
 
@@ -123,3 +135,17 @@ def leaders_per_group(metrics: DataFrame, group: str, size: int = LEADERBOARD_SI
     """One leaderboard per value of ``group``, each scored as if no other repositories existed."""
     ranked = rank_repositories(metrics, groups=[group])
     return top_per_group(ranked, [group], ["repo_rank", "repo_id"], size).select(group, *SCORE_COLUMNS, "group_size")
+
+
+def score_ranges(metrics: DataFrame, directions: Mapping[str, Direction] = LARGEST_FIRST) -> DataFrame:
+    """Each repository's score, and the scores it would have if it came first, or last, in all its ties.
+
+    Equal values can straddle buckets, and their order by name then decides. A wide range means that a score
+    says more about a repository's name than about its figures.
+    """
+    placed = _metric_positions(metrics, directions)
+    ties = placed.groupBy(*_SORT_KEY).agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    worth = F.lit([POINTS_PER_BUCKET[name] for name in BUCKET_OF.values()])[F.col("metric")]
+    variants = {"score_global": "position", "score_lowest": "first", "score_highest": "last"}
+    totals = ((F.sum(worth * _bucket_at(place)) / POINTS_PER_UNIT).alias(name) for name, place in variants.items())
+    return lookup_join(placed, ties, _SORT_KEY).groupBy("repo_id").agg(*totals)

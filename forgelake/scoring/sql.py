@@ -74,6 +74,18 @@ ALL_SCORES = f"SELECT {_SCORES} FROM ({_ranked()})"
 SCORING_REPOSITORIES = f"{ALL_SCORES} ORDER BY repo_rank, repo_id LIMIT 10"
 RANK_REPOSITORIES_BEST_FIRST = f"SELECT {_SCORES} FROM ({_ranked(best_last=True)})"
 
+_POINTS = " UNION ALL ".join(
+    f"""SELECT repo_id, points, min(points) OVER ties AS fewest, max(points) OVER ties AS most
+        FROM (SELECT *, {sixths} * ntile(10) OVER (ORDER BY {metric} DESC NULLS LAST, repo_id) AS points FROM metrics)
+        WINDOW ties AS (PARTITION BY {metric})"""
+    for metric, sixths in zip(_METRIC_OF.values(), (4, 4, 4, 9, 9, 18, 12))
+)
+SCORE_TIE_RANGES = f"""
+WITH metrics AS ({BASE_METRICS})
+SELECT repo_id, sum(points) / 6 AS score_global, sum(fewest) / 6 AS score_lowest, sum(most) / 6 AS score_highest
+FROM ({_POINTS}) GROUP BY repo_id
+"""
+
 LEADERBOARD_BY_LANGUAGE = f"""
 SELECT language, {_SCORES}, count(*) OVER (PARTITION BY language) AS language_repos
 FROM ({_ranked(within="PARTITION BY language")})

@@ -26,10 +26,17 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern, sorted."""
-        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
-        return sorted(status.getPath().toString() for status in found)
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last file that :meth:`glob` would give, without fetching all the others."""
+        found = self._matches(pattern)
+        return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

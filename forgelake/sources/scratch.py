@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.sources.files import Folder, escape_glob
 
+# A write option for folders that nobody polls for a success marker.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -49,5 +52,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**NO_MARKER).parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))

@@ -8,21 +8,25 @@ A job that stops before that moment has changed nothing. Each table takes one wr
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from posixpath import basename
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelake.operators.joins import matching_rows, unmatched_rows
+from forgelake.session import local_table
 from forgelake.sources.files import Folder, escape_glob
-from forgelake.sources.scratch import materialize, scratch_folder, scratch_scope
+from forgelake.sources.scratch import NO_MARKER, materialize, scratch_folder, scratch_scope
 
 REMEMBERED_BATCHES = 1000
 
+# The end of a data file's path, from the subfolder of its write on.
+_RELATIVE_PATH = r"rows-[0-9a-f]{32}/.*"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -33,21 +37,24 @@ class _Version:
 
 
 class StoredTable:
-    """A table under ``path``.
+    """A table under ``path``, or in scratch space if there is none.
 
     A write may carry a ``batch_id``. A write whose id the table has seen is skipped, which lets a
     stopped job start again from the top without adding anything twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | None = None, partition: str | None = None):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self._folder = Folder(spark, path or scratch_folder(spark, "table"))
+        self._partition = partition
         self.path = self._folder.path
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> StoredTable:
-        """A new table in scratch space."""
-        return cls(spark, scratch_folder(spark, "table"))
+    def partitioned_by(self, expression: str) -> StoredTable:
+        """The same table, written with separate files for each value of a SQL expression that gives a flag or a date.
+
+        Keeping the rows that may yet be replaced apart from the settled ones lets an upsert leave the latter alone.
+        """
+        return StoredTable(self.spark, self.path, expression)
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -102,27 +109,30 @@ class StoredTable:
 
     def unused_files(self) -> list[str]:
         """Files left by earlier versions and stopped jobs, for a retention job to remove between runs."""
-        in_use = {basename(path) for path in self.read().inputFiles()} if self.exists() else set()
-        return [path for path in self._folder.glob("rows-*/*.parquet") if basename(path) not in in_use]
+        in_use = set(map(_relative, self.read().inputFiles())) if self.exists() else set()
+        return [path for path in self._folder.glob("rows-*/{,*=*/}*.parquet") if _relative(path) not in in_use]
 
     @scratch_scope()
     def _paths_without(self, version: _Version, outdated: DataFrame, keys: Sequence[str]) -> list[str]:
         """Find the outdated keys by reading key columns only, then rewrite the files that hold any."""
         stored = self._scan(version.schema, version.paths)
-        located = stored.select(*keys, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
+        located = stored.select(*keys, _file_id("_metadata.file_path"))
         found = materialize(matching_rows(located, outdated, keys), "outdated")
-        touched = {row[0] for row in found.select("_file").distinct().collect()}
+        files = [_relative(path) for path in stored.inputFiles()]
+        listing = local_table(self.spark, [(file,) for file in files], "path string").select("path", _file_id("path"))
+        touched = {file.path for file in matching_rows(listing, found, ["_file"]).collect()}
         if not touched:
             return version.paths
-        survivors = unmatched_rows(self._scan(version.schema, sorted(touched)), found, keys)
-        files = ("/".join(path.split("/")[-2:]) for path in stored.inputFiles())
-        return [*sorted(set(files) - touched), self._write(survivors)]
+        rewritten = self._write(unmatched_rows(self._scan(version.schema, sorted(touched)), found, keys))
+
+        broken_up = set(map(_subfolder, touched))
+        intact = [path for path in version.paths if _subfolder(path) not in broken_up]
+        spared = [file for file in files if _subfolder(file) in broken_up and file not in touched]
+        return [*intact, *spared, rewritten]
 
     def _current(self) -> _Version:
-        published = self._folder.glob("versions/*.json")
-        if not published:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"versions/{basename(published[-1])}")))
+        latest = self._folder.last_name("versions/*.json")
+        return _Version(**json.loads(self._folder.read_text(f"versions/{latest}"))) if latest else _Version()
 
     def _publish(self, previous: _Version, schema: dict, paths: list[str], batch_id: str | None) -> None:
         batches = previous.batches if batch_id is None else [*previous.batches, batch_id]
@@ -131,14 +141,30 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         name = f"rows-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}")
+        writer = rows.write
+        if self._partition:
+            writer = rows.withColumn("_partition", F.expr(self._partition)).write.partitionBy("_partition")
+        writer.options(**NO_MARKER).parquet(f"{self.path}/{name}")
         return name
 
     def _scan(self, schema: dict, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema))
+        reader = self.spark.read.schema(StructType.fromJson(schema)).option("recursiveFileLookup", True)
         return reader.parquet(*(escape_glob(f"{self.path}/{path}") for path in paths))
 
 
+def _relative(file_path: str) -> str:
+    return re.search(_RELATIVE_PATH, file_path).group()
+
+
+def _file_id(file_path: str) -> Column:
+    """A number to shuffle in place of a long path. A collision would cost one needless rewrite and nothing else."""
+    return F.xxhash64(F.substring_index(file_path, "/", -2)).alias("_file")
+
+
+def _subfolder(relative_path: str) -> str:
+    return relative_path.partition("/")[0]
+
+
 def _aligned(rows: DataFrame, schema: dict) -> DataFrame:
     stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(schema)}
     if dict(rows.dtypes) != stored:

@@ -17,6 +17,7 @@ FACT_KEYS = ("repo_id", "activity_date")
 
 
 def repository_dimension(repositories: DataFrame) -> DataFrame:
+    """One row per cleaned repository. Owner and name come from the id, since the raw ones may be missing."""
     return repositories.select(
         "repo_id",
         name_of("repo_id").alias("repo_name"),
@@ -60,7 +61,7 @@ def contributor_dimension(
 
 
 def date_dimension(spark: SparkSession, as_of: date | None, years: int = CALENDAR_YEARS) -> DataFrame:
-    """Every day of the ``years`` up to and including ``as_of``, in ascending order."""
+    """Every day of the ``years`` up to and including ``as_of``, in ascending order in a single partition."""
     last = F.lit(as_of).cast("date")
     day = F.col("full_date")
     days = spark.range(1, numPartitions=1).select(
@@ -77,14 +78,19 @@ def date_dimension(spark: SparkSession, as_of: date | None, years: int = CALENDA
         F.date_format(day, "MMMM").alias("month_name"),
         day_of_week(day).isin(0, 6).alias("is_weekend"),
         F.quarter(day).cast("bigint").alias("quarter"),
-    ).orderBy(day)
+    ).sortWithinPartitions(day)
+
+
+def calendar_of_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The date dimension up to the run date, which is the day of the latest repository snapshot."""
+    return date_dimension(snapshots.sparkSession, snapshots.agg(F.max("snapshot_date")).first()[0])
 
 
 def daily_tallies(commits: DataFrame, pull_requests: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Counts per repository, day and commit author, from which the daily fact is summed.
 
-    Tallies of separate batches can be put together by a union. With the author in the key, the busiest
-    day of the busiest repository is still spread over many tasks.
+    All pull requests of a repository and day share the one tally that has no author. With the author in the
+    key, the busiest day of the busiest repository is still spread over many tasks.
     """
     written = commits.select(*per, "repo_id", day_of("author_date").alias("activity_date"), "author_login")
     opened = pull_requests.select(
@@ -98,31 +104,40 @@ def daily_tallies(commits: DataFrame, pull_requests: DataFrame, per: Sequence[st
         written.unionByName(opened, allowMissingColumns=True)
         .groupBy(*per, *FACT_KEYS, "author_login")
         .agg(
-            F.count("author_login").alias("commits"),
-            F.count("is_merged").alias("opened"),
-            F.count_if("is_merged").alias("merged"),
-            F.count("time_to_close_hours").alias("finished"),
-            F.sum("time_to_close_hours").alias("hours"),
+            F.count("author_login").alias("commits_count"),
+            F.count("is_merged").alias("prs_opened"),
+            F.count_if("is_merged").alias("prs_merged"),
+            F.count("time_to_close_hours").alias("prs_finished"),
+            F.sum("time_to_close_hours").alias("close_hours"),
         )
     )
 
 
-def activity_from_tallies(tallies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def as_activity_parts(tallies: DataFrame) -> DataFrame:
+    """Tallies with the measures of the daily fact. Sums and means over them equal those over the fact."""
+    return tallies.withColumns(
+        {
+            "unique_committers": F.col("author_login").isNotNull().cast("bigint"),
+            "avg_pr_close_hours": F.try_divide("close_hours", "prs_finished"),
+        }
+    )
+
+
+def activity_from_tallies(tallies: DataFrame) -> DataFrame:
     """The daily fact from tallies that hold each author once per repository and day.
 
     Rows without a day or a repository leave a trace, a row with zero counts, but count nowhere.
     """
     placed = F.col("repo_id").isNotNull() & F.col("activity_date").isNotNull()
-    counts = {
-        "commits_count": F.sum("commits"),
-        "unique_committers": F.count("author_login"),
-        "prs_opened": F.sum("opened"),
-        "prs_merged": F.sum("merged"),
-    }
-    return tallies.groupBy(*per, *FACT_KEYS).agg(
-        date_key("activity_date").alias("date_id"),
-        *(or_zero(F.when(placed, count)).alias(name) for name, count in counts.items()),
-        F.when(placed, F.try_divide(F.sum("hours"), F.sum("finished"))).alias("avg_pr_close_hours"),
+    counts = ("commits_count", "unique_committers", "prs_opened", "prs_merged")
+    return (
+        as_activity_parts(tallies)
+        .groupBy(*FACT_KEYS)
+        .agg(
+            date_key("activity_date").alias("date_id"),
+            *(or_zero(F.when(placed, F.sum(name))).alias(name) for name in counts),
+            F.when(placed, F.max("avg_pr_close_hours")).alias("avg_pr_close_hours"),
+        )
     )
 
 
@@ -132,10 +147,10 @@ def combine_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in tallies.columns if name not in keys))
 
 
-def daily_activity(commits: DataFrame, pull_requests: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def daily_activity(commits: DataFrame, pull_requests: DataFrame) -> DataFrame:
     """One row per repository and day with a commit or a new pull request.
 
     A merge and its close time belong to the day on which the pull request was created. Both inputs go
     through one aggregation, so there is no join.
     """
-    return activity_from_tallies(daily_tallies(commits, pull_requests, per), per)
+    return activity_from_tallies(daily_tallies(commits, pull_requests))

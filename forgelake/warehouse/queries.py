@@ -1,109 +1,111 @@
-"""Named queries that each build one relation of the warehouse from a data folder."""
+"""Named queries that each build one relation of the warehouse from a data folder.
+
+Tables are stored in the warehouse at ``output_dir``, or in scratch space if none is given.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgelake.operators.incremental import merge_greatest
 from forgelake.schemas import PULL_REQUESTS
 from forgelake.sources.inputs import known_at_each_run, new_at_each_run, read_table
-from forgelake.sources.tables import StoredTable
 from forgelake.timeline import AS_OF, CALENDAR, RUN_DATES
 from forgelake.warehouse import maintenance
 from forgelake.warehouse.cleaning import DELIVERY_ORDER, clean_commits, clean_pull_requests
-from forgelake.warehouse.marts import date_dimension
+from forgelake.warehouse.marts import calendar_of_snapshots
 from forgelake.warehouse.models import Models
-from forgelake.warehouse.store import Warehouse
+from forgelake.warehouse.store import Warehouse, publish_view
 
 
 def stg_repositories(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The current state of each unarchived repository, with defaults and age, published as a view."""
-    return Warehouse.temporary(spark).publish_view("stg_repositories", Models(spark, data_dir, as_of).stg_repositories)
+    return publish_view("stg_repositories", Models(spark, data_dir, as_of).stg_repositories)
 
 
-def stg_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_commits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All commits that have a sha, cleaned and stored."""
-    return Warehouse.temporary(spark).publish_table("stg_commits", Models(spark, data_dir).stg_commits)
+    return Warehouse(spark, output_dir).publish_table("stg_commits", Models(spark, data_dir).stg_commits)
 
 
-def stg_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_pull_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All numbered pull requests with their state and hours to close, cleaned and stored."""
-    return Warehouse.temporary(spark).publish_table("stg_pull_requests", Models(spark, data_dir).stg_pull_requests)
+    return Warehouse(spark, output_dir).publish_table("stg_pull_requests", Models(spark, data_dir).stg_pull_requests)
 
 
 def stg_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true issues of the issue feed with their hours to close, published as a view."""
-    return Warehouse.temporary(spark).publish_view("stg_issues", Models(spark, data_dir).stg_issues)
+    return publish_view("stg_issues", Models(spark, data_dir).stg_issues)
 
 
-def merge_commits_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_commits_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaned commits after the recurring runs, each merging only what is newer than the stored rows."""
-    table = Warehouse.temporary(spark).table("stg_commits")
+    table = Warehouse(spark, output_dir).table("stg_commits")
     for known in known_at_each_run(read_table(spark, data_dir, "raw_commits")):
         maintenance.merge_commits(table, known)
     return table.read()
 
 
-def merge_commits_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_commits_by_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One cleaned row per repository and commit, from merges that advance on the drop date and so miss nothing."""
-    table = Warehouse.temporary(spark).table("stg_commits")
+    table = Warehouse(spark, output_dir).table("delivered_commits", layer="silver")
     for known in known_at_each_run(read_table(spark, data_dir, "raw_commits")):
         maintenance.merge_delivered_commits(table, known)
     return table.read()
 
 
-def merge_pull_requests_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_pull_requests_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaned pull requests after the recurring runs, each merging only those created since."""
-    table = Warehouse.temporary(spark).table("stg_pull_requests")
+    table = Warehouse(spark, output_dir).table("stg_pull_requests")
     for known in known_at_each_run(read_table(spark, data_dir, "raw_pull_requests")):
         maintenance.merge_pull_requests(table, known)
     return table.read()
 
 
-def merge_pull_requests_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_pull_requests_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One current row per pull request, kept up to date as it closes and reopens."""
-    table = Warehouse.temporary(spark).table("raw_pull_requests")
+    table = Warehouse(spark, output_dir).table("current_pull_requests", layer="silver")
     for batch in new_at_each_run(read_table(spark, data_dir, "raw_pull_requests")):
         merge_greatest(table, batch, PULL_REQUESTS.keys, DELIVERY_ORDER)
     return table.read()
 
 
-def snap_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+def snap_repositories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The type-2 history of repositories: started from the history drop, then extended by the daily ones."""
-    table = Warehouse.temporary(spark).table("snap_repositories")
+    table = Warehouse(spark, output_dir).table("snap_repositories")
     snapshots = read_table(spark, data_dir, "raw_repositories")
     for batch in new_at_each_run(snapshots, "snapshot_date", [CALENDAR.history_end, CALENDAR.last_day]):
         maintenance.extend_repository_history(table, batch)
     return table.read()
 
 
-def dim_repository(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def dim_repository(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """The repository dimension: one stored row per active repository."""
-    return Warehouse.temporary(spark).publish_table("dim_repository", Models(spark, data_dir, as_of).dim_repository)
+    return Warehouse(spark, output_dir).publish_table("dim_repository", Models(spark, data_dir, as_of).dim_repository)
 
 
-def dim_contributor(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_contributor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The contributor dimension: one stored row per author of a commit or pull request."""
-    return Warehouse.temporary(spark).publish_table("dim_contributor", Models(spark, data_dir).dim_contributor)
+    return Warehouse(spark, output_dir).publish_table("dim_contributor", Models(spark, data_dir).dim_contributor)
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored calendar of the five years up to the latest repository snapshot."""
-    run_date = read_table(spark, data_dir, "raw_repositories").agg(F.max("snapshot_date")).first()[0]
-    return Warehouse.temporary(spark).publish_table("dim_date", date_dimension(spark, run_date))
+def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored calendar of the five years up to the latest repository snapshot, in ascending order."""
+    calendar = calendar_of_snapshots(read_table(spark, data_dir, "raw_repositories"))
+    return Warehouse(spark, output_dir).publish_table("dim_date", calendar)
 
 
-def fact_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_repo_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored daily fact: commits, authors, pull requests and close time per repository and day."""
-    return Warehouse.temporary(spark).publish_table("fact_repo_activity", Models(spark, data_dir).fact_repo_activity)
+    return Warehouse(spark, output_dir).publish_table("fact_repo_activity", Models(spark, data_dir).fact_repo_activity)
 
 
-def extend_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_fact_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The dated rows of the daily fact, kept current by the recurring runs without ever being rebuilt."""
-    fact, tallies = StoredTable.temporary(spark), StoredTable.temporary(spark)
+    warehouse = Warehouse(spark, output_dir)
+    fact, tallies = warehouse.table("daily_activity", layer="gold"), warehouse.table("daily_tallies", layer="silver")
     batches = (new_at_each_run(read_table(spark, data_dir, name)) for name in ("raw_commits", "raw_pull_requests"))
     for run_date, commits, pull_requests in zip(RUN_DATES, *batches):
         cleaned = (clean_commits(commits), clean_pull_requests(pull_requests))

@@ -17,34 +17,34 @@ LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 VIEWS = ("stg_repositories", "stg_issues")
 
 
+def publish_view(name: str, rows: DataFrame) -> DataFrame:
+    """Give ``rows`` a name in SQL without storing them."""
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
 class Warehouse:
-    """Tables under ``root/<layer>/<name>``. What is published can also be queried by name in SQL."""
+    """Tables under ``root/<layer>/<name>``. What is published can also be queried by name in SQL.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root)
+    Without a ``root`` the warehouse starts empty, in scratch space, and lasts until the application ends.
+    """
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = str(root or scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{LAYER_OF[name]}/{name}")
+    def table(self, name: str, layer: str | None = None) -> StoredTable:
+        """A table of ``LAYERS``, or any other in the given ``layer``."""
+        return StoredTable(self.spark, f"{self.root}/{layer or LAYER_OF[name]}/{name}")
 
     def quarantine(self, name: str) -> StoredTable:
         """The records that could not be loaded into the named raw table."""
-        return StoredTable(self.spark, f"{self.root}/quarantine/{name}")
+        return self.table(name, layer="quarantine")
 
     def test_failures(self) -> StoredTable:
         """The rows that violated a data test in its last run."""
-        return StoredTable(self.spark, f"{self.root}/audit/test_failures")
-
-    def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` a name without storing them."""
-        rows.createOrReplaceTempView(name)
-        return rows
+        return self.table("test_failures", layer="audit")
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table as a whole and return its stored rows."""
-        return self.publish_view(name, self.table(name).replace(rows).read())
+        return publish_view(name, self.table(name).replace(rows).read())

@@ -5,8 +5,9 @@ import json
 from collections import Counter
 from datetime import date
 
+from forgelake.extract.audit import cut_listings, troubled_requests
 from forgelake.extract.drops import with_bucket, write_drops
-from forgelake.extract.responses import flatten_commits, flatten_issues, flatten_repositories, troubled_requests
+from forgelake.extract.responses import flatten_commits, flatten_issues, flatten_repositories
 from forgelake.schemas import COMMITS
 from forgelake.timeline import DropCalendar
 from tests.support import bag, frame
@@ -76,3 +77,12 @@ def test_the_audit_tells_gaps_from_recovered_requests(spark):
     assert bag(audit.select("endpoint", "responses", "http_errors", "broken_bodies", "recovered")) == Counter(
         [("commits", 2, 1, 0, True), ("issues", 2, 0, 2, False)]
     )
+
+
+def test_listings_are_cut_by_a_skipped_page_or_a_full_last_one(spark):
+    pages = {"commits": {1: [{}, {}], 3: [{}]}, "issues": {1: [{}, {}]}, "pull_requests": {1: [{}, {}], 2: []}}
+    landed = [{**response(name, body), "page_no": n} for name, listing in pages.items() for n, body in listing.items()]
+    cut = cut_listings(frame(spark, "api_responses", *landed), page_size=2)
+    assert bag(cut.select("endpoint", "last_page", "missing_pages", "ends_full")) == Counter(
+        [("commits", 3, 1, False), ("issues", 1, 0, True)]
+    )

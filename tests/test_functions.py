@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import UTC, date, datetime
 
 import pytest
@@ -75,6 +77,26 @@ def test_json_must_be_valid_as_a_whole(spark):
     assert evaluate(spark, F.size(json_text.array_elements(F.col("x"))), [" [ ]\n", '[{"a": 1, "a": 2}, 3]']) == [0, 2]
 
 
+def test_a_page_is_accepted_exactly_if_the_standard_library_accepts_it(spark):
+    # The page and its random damage are made up for the test.
+    page = '[{"n": 1, "user": {"login": "ada"}, "tags": [{"a": "b"}], "x": [true, null]}, {"n": "odd"}, {"user": null}]'
+    pick = random.Random(7)
+
+    def damaged():
+        start = pick.randrange(len(page))
+        return page[:start] + pick.choice(["", *'[]{},:"\\ x1']) + page[start + pick.choice([0, 1, 1, 9]) :]
+
+    def length(document):
+        try:
+            return len(json.loads(document))
+        except ValueError:
+            return None
+
+    pages = [damaged() for _ in range(3000)]
+    parsed = json_text.parse_objects(F.col("x"), "n bigint, user struct<login: variant>, tags array<struct<a: string>>")
+    assert evaluate(spark, F.array_size(parsed), pages) == [length(document) for document in pages]
+
+
 def test_lists_give_their_distinct_strings(spark):
     lists = ['["b", "\\u00e9", "b"]', '["a", 1, null, ["c"]]', '["cut", "off', '["a",]', '["a" "b"]', None]
     assert evaluate(spark, json_text.distinct_strings(F.col("x")), lists) == [["b", "é"], ["a"], [], [], [], []]
