@@ -14,15 +14,23 @@ from forgelake.catalog import named_queries
 from forgelake.extract.drops import write_drops, write_history
 from forgelake.ingest.loader import STRATEGIES, Mode, load_folder
 from forgelake.plans.build import open_relations, raw_from_folder, raw_from_warehouse, transform
+from forgelake.plans.leaderboards import score_csv_folder
 from forgelake.quality.suite import run_suite
 from forgelake.schemas import ENTITIES
 from forgelake.session import build_session
 from forgelake.sources.inputs import read_table
+from forgelake.streaming.loads import append_csv_drops
+from forgelake.streaming.runner import StreamRun
 from forgelake.timeline import CALENDAR, DropCalendar
-from forgelake.warehouse.store import LAYER_OF, Warehouse
+from forgelake.warehouse.store import LAYER_OF, Warehouse, publish_view
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+_APPENDED = {entity.name: entity for entity, mode in STRATEGIES.items() if mode is Mode.APPEND}
+
+# The options of the query command that are passed on, each with the words for it in an error.
+_QUERY_OPTIONS = {"as_of": "as-of date", "output_dir": "folder to store in"}
+
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flatten landed API responses into CSV drops."""
@@ -39,10 +47,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV drops into the raw tables."""
     strategies = {entity: Mode.UPSERT if entity.name in args.upsert else mode for entity, mode in STRATEGIES.items()}
     warehouse = Warehouse(spark, args.warehouse)
-    for report in load_folder(warehouse, args.drop_folder, args.full_refresh, args.run_id, strategies, args.any_iso_time):
+    reports = load_folder(warehouse, args.drop_folder, args.full_refresh, args.run_id, strategies, args.any_iso_time)
+    for report in reports:
         print(f"{report.table_name}: {report.mode}, {report.file_count} files, {report.row_count} rows stored")
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load one entity's CSV drops as a stream, which reads only the files that are new."""
+    entity, warehouse = _APPENDED[args.entity], Warehouse(spark, args.warehouse)
+    table, quarantine = warehouse.table(entity.table), warehouse.quarantine(entity.table)
+    run = StreamRun(f"{warehouse.root}/checkpoints/{entity.table}", args.every)
+    stream = append_csv_drops(spark, args.drop_folder, entity, table, quarantine, run, any_iso_time=args.any_iso_time)
+    stream.awaitTermination()
+
+
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the cleaned layer, the history and the marts up to date, and show the leaderboard."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -50,6 +68,12 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse.table("scoring_repositories").read().show(truncate=False)
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of CSV drops afresh, and score and rank all its repositories."""
+    scores = score_csv_folder(spark, args.drop_folder, args.warehouse, args.as_of, args.any_iso_time)
+    _deliver(scores.orderBy("repo_rank", "repo_id"), args)
+
+
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data tests. The exit status is 1 if any fails."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -64,7 +88,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     open_relations(warehouse, _raw_tables(warehouse, args), args.as_of)
     if warehouse.test_failures().exists():
-        warehouse.publish_view("test_failures", warehouse.test_failures().read())
+        publish_view("test_failures", warehouse.test_failures().read())
     _deliver(spark.sql(args.statement), args)
 
 
@@ -78,9 +102,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
     query = named_queries()[args.name]
-    if args.as_of and "as_of" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} takes no as-of date")
-    _deliver(query(spark, args.data_dir, **({"as_of": args.as_of} if args.as_of else {})), args)
+    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name))}
+    for name in options:
+        if name not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} takes no {_QUERY_OPTIONS[name]}")
+    _deliver(query(spark, args.data_dir, **options), args)
 
 
 def _raw_tables(warehouse: Warehouse, args: argparse.Namespace) -> dict[str, DataFrame]:
@@ -100,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Command, *positional: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         added.set_defaults(run=run)
         for argument in positional:
             added.add_argument(argument)
@@ -115,29 +143,40 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "drop_folder", "warehouse")
     load.add_argument("--run-id", help="give a restarted load the id of the stopped one")
     load.add_argument("--upsert", nargs="*", default=[], choices=[entity.name for entity in ENTITIES])
-    load.add_argument("--any-iso-time", action="store_true", help="accept times with offsets and fractions")
+
+    watch = command("watch", _watch, "drop_folder", "warehouse")
+    watch.add_argument("entity", choices=list(_APPENDED))
+    watch.add_argument("--every", help="keep looking for files at this interval, such as '10 minutes'")
 
     build = command("transform", _transform, "warehouse")
+    score = command("score", _score, "drop_folder", "warehouse")
     test = command("test", _test, "warehouse")
     sql = command("sql", _sql, "warehouse", "statement")
     command("compact", _compact, "warehouse")
+
     query = command("query", _query)
-    query.add_argument("name", choices=list(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {run.__doc__}" for name, run in named_queries().items())
+    query.add_argument("name", choices=list(named_queries()), metavar="name", help="one of the queries below")
     query.add_argument("data_dir")
     query.add_argument("--as-of", type=date.fromisoformat)
+    query.add_argument("--store", dest="output_dir", help="keep the query's tables here; a stream resumes from them")
 
+    for loading in (load, watch, score):
+        loading.add_argument("--any-iso-time", action="store_true", help="accept times with offsets and fractions")
     for rebuilding in (load, build):
         rebuilding.add_argument("--full-refresh", action="store_true", help="rebuild instead of adding")
     for modelling in (build, test, sql):
         modelling.add_argument("--raw", metavar="DATA_DIR", help="take the raw tables from a data folder")
-        modelling.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
-    for reading in (sql, query):
+    for dated in (build, score, test, sql):
+        dated.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="today if unset")
+    for reading in (score, sql, query):
         reading.add_argument("--output", help="write the result to this new Parquet folder")
         reading.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("forgelake").setLevel(logging.INFO)

@@ -21,7 +21,8 @@ def _object_count() -> Column:
     """How many objects a response delivers; null if it failed or its body is broken."""
     body = F.col("body")
     single = F.when(parse_object(body, _NO_KEYS).isNotNull(), 1)
-    count = F.when(F.col("endpoint") == REPOSITORIES.name, single).otherwise(F.array_size(parse_objects(body, _NO_KEYS)))
+    listed = F.array_size(parse_objects(body, _NO_KEYS))
+    count = F.when(F.col("endpoint") == REPOSITORIES.name, single).otherwise(listed)
     return F.when(F.col("http_status") == HTTP_OK, count)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from forgelake.extract.responses import FLATTEN
 from forgelake.functions.dates import written_day
 from forgelake.functions.evaluation import once
 from forgelake.schemas import ENTITIES, REPOSITORIES, Entity
-from forgelake.session import cached, local_table, run_together
-from forgelake.sources.csv_export import export_csv, read_export
+from forgelake.session import local_table, run_together
+from forgelake.sources.csv_export import count_exported, export_csv, read_export
 from forgelake.sources.files import Folder
 from forgelake.timeline import CALENDAR, HISTORY, DropCalendar
 
@@ -60,18 +61,24 @@ def write_drops(
     """
     spark = responses.sparkSession
     counts = run_together(spark, *(partial(_write_entity, responses, entity, folder, calendar) for entity in entities))
-    manifest = [(entity.name, *entry) for entity, of_entity in zip(entities, counts) for entry in of_entity.items()]
+    manifest = [
+        (entity.name, bucket, rows_by_file.get(entity.file_name(bucket), 0))
+        for entity, rows_by_file in zip(entities, counts)
+        for bucket in calendar.buckets
+    ]
     return local_table(spark, manifest, "entity string, bucket string, row_count bigint")
 
 
 def _write_entity(responses: DataFrame, entity: Entity, folder: str, calendar: DropCalendar) -> dict[str, int]:
-    target = Folder(responses.sparkSession, f"{folder}/{entity.name}")
-    with cached(with_bucket(FLATTEN[entity](responses), entity, calendar)) as rows:
-        counts = dict(rows.groupBy("bucket").count().collect())
-        # Rebalancing gathers a small day into one file and cuts the large history into many.
-        named = rows.withColumn("file_name", F.format_string(entity.file_name("%s"), "bucket"))
-        export_csv(named.hint("rebalance", "file_name"), target.path, list(entity.columns), split_by=["file_name"])
-    for bucket in calendar.buckets:
-        if bucket not in counts:
-            target.create_text(f"file_name={entity.file_name(bucket)}/part-00000.csv", ",".join(entity.columns) + "\n")
-    return {bucket: counts.get(bucket, 0) for bucket in calendar.buckets}
+    """Write all drops of an entity in one pass, and count the records that each of them then holds."""
+    spark = responses.sparkSession
+    target = Folder(spark, f"{folder}/{entity.name}")
+    rows = with_bucket(FLATTEN[entity](responses), entity, calendar)
+    named = rows.withColumn("file_name", F.format_string(entity.file_name("%s"), "bucket"))
+    # Rebalancing gathers a small day into one file and cuts the large history into many.
+    export_csv(named.hint("rebalance", "file_name"), target.path, list(entity.columns), split_by=["file_name"])
+
+    expected = {f"file_name={entity.file_name(bucket)}" for bucket in calendar.buckets}
+    for quiet_drop in expected - set(map(basename, target.glob("file_name=*"))):
+        target.create_text(f"{quiet_drop}/part-00000.csv", ",".join(entity.columns) + "\n")
+    return dict(count_exported(spark, target.path, list(entity.columns), "file_name").collect())

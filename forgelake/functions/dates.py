@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,20 @@ _EXTENDED_FORM = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction
 
 
 def day_of(time: Column | str) -> Column:
+    """The UTC day of a time."""
     return F.to_date(time)
 
 
+def start_of(day: date | Column) -> Column:
+    """A day's first instant. A scan can filter on a time compared with it, but not on the day of a time."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
+def within_days(time: str, first_day: date, last_day: date) -> Column:
+    """Whether a time falls on one of the two days or between them."""
+    return (F.col(time) >= start_of(first_day)) & (F.col(time) < start_of(last_day + timedelta(days=1)))
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Signed number of midnights crossed."""
     return F.datediff(end, start).cast("bigint")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, with null counting as 0."""
     return F.coalesce(value, F.lit(0))
 
 

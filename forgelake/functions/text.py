@@ -21,6 +21,7 @@ def truthy(flag: str) -> Column:
 
 
 def login_or_placeholder(login: str) -> Column:
+    """The login, with null replaced by ``MISSING_LOGIN``."""
     return F.coalesce(login, F.lit(MISSING_LOGIN))
 
 
@@ -31,6 +32,7 @@ def is_person(login: str) -> Column:
 
 
 def owner_of(repo_id: str) -> Column:
+    """The piece before the first slash, or all of an id without one."""
     return F.split_part(repo_id, F.lit("/"), F.lit(1))
 
 

@@ -34,6 +34,8 @@ STRATEGIES = {REPOSITORIES: Mode.REPLACE, COMMITS: Mode.APPEND, PULL_REQUESTS: M
 
 
 class LoadReport(NamedTuple):
+    """What one run did to a table, how many drops it saw, and how many rows the table holds afterwards."""
+
     table_name: str
     mode: Mode
     file_count: int
@@ -51,7 +53,9 @@ def scan_csv(spark: SparkSession, folder: str, pattern: str, columns: Mapping[st
 
 def loaded_rows(table: StoredTable, entity: Entity) -> DataFrame:
     """The rows of an entity's raw table. There are none until its first file has arrived."""
-    return table.read() if table.exists() else local_table(table.spark, [], ddl({**entity.columns, "file_date": "date"}))
+    if table.exists():
+        return table.read()
+    return local_table(table.spark, [], ddl({**entity.columns, "file_date": "date"}))
 
 
 def store_batch(table: StoredTable, batch: DataFrame, entity: Entity, mode: Mode, batch_id: str | None = None) -> None:
@@ -83,7 +87,8 @@ def load_folder(
         paths = find_drops(warehouse.spark, folder, entity.file_name("*"))
         mode = _choose_mode(bool(paths), table.exists(), full_refresh, strategies[entity])
         if mode is not Mode.SKIP:
-            with cached(check_records(read_drops(warehouse.spark, paths), entity.columns, any_iso_time).drop("header")) as checked:
+            drops = read_drops(warehouse.spark, paths)
+            with cached(check_records(drops, entity.columns, any_iso_time).drop("header")) as checked:
                 warehouse.quarantine(entity.table).replace(bad_records(checked), run_id)
                 store_batch(table, good_records(checked).select(*entity.columns, "file_date"), entity, mode, run_id)
         return LoadReport(entity.table, mode, len(paths), table.read().count() if table.exists() else 0)

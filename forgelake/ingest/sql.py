@@ -48,7 +48,8 @@ _JUDGED_RECORDS = f"""
 SELECT *, CASE WHEN misshapen THEN 'shape' WHEN bad_column IS NOT NULL THEN 'type' END AS reason
 FROM ({_SPLIT_RECORDS}) LEFT JOIN (
     SELECT file_name, record_text, arg_min(column_name, place) AS bad_column
-    FROM ({_CELLS}) JOIN (VALUES {_DECLARED}) AS declared (table_name, column_name, kind) USING (table_name, column_name)
+    FROM ({_CELLS}) JOIN (VALUES {_DECLARED}) AS declared (table_name, column_name, kind)
+    USING (table_name, column_name)
     WHERE v IS NOT NULL AND NOT CASE kind {" ".join(f"WHEN '{kind}' THEN {fits}" for kind, fits in _FITS.items())} END
     GROUP BY ALL
 ) USING (file_name, record_text)
@@ -81,7 +82,8 @@ WITH headers AS (
     FROM (SELECT table_name, file_name, unnest(header) AS column_name FROM ({TABLE_FILES})) GROUP BY ALL),
 tallies AS (
     SELECT table_name, column_name, count(*) AS n,
-           [{", ".join(f"{{'kind': '{kind}', 'fit': count(*) FILTER ({fits})}}" for kind, fits in _FITS.items())}] AS kinds
+           [{", ".join(f"{{'kind': '{kind}', 'fit': count(*) FILTER ({fits})}}" for kind, fits in _FITS.items())}]
+               AS kinds
     FROM ({_CELLS}) WHERE v IS NOT NULL GROUP BY table_name, column_name)
 SELECT table_name, column_name, file_count, ifnull(n, 0) AS value_count,
        ifnull(list_filter(kinds, lambda k: k.fit = n)[1].kind, 'string') AS inferred_type,
@@ -103,7 +105,8 @@ SELECT file_name, pr_number, created_at, merged_at, closed_at, if(closed_at IS N
        merged_at IS NOT NULL AS is_merged, draft AS is_draft,
        datediff('hour', created_at, ifnull(merged_at, closed_at)) AS time_to_close_hours,
        {_from_first_present("user_login", "author_login", "login")} AS user_login,
-       {_from_first_present("repo_full_name", "full_name", otherwise="owner_login || '/' || repo_name")} AS repo_full_name
+       {_from_first_present("repo_full_name", "full_name", otherwise="owner_login || '/' || repo_name")}
+           AS repo_full_name
 FROM ({good_records(PULL_REQUESTS, "author_login", "login", "full_name", "owner_login", "repo_name")})
 WHERE pr_number IS NOT NULL
 """

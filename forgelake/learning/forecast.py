@@ -9,11 +9,11 @@ just past, given only what had been delivered when each of them began.
 from __future__ import annotations
 
 from datetime import date, timedelta
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.dates import start_of
 from forgelake.learning.outcome import Outcome
 from forgelake.sources.scratch import materialize
 
@@ -43,6 +43,21 @@ def forecast_commits(commits: DataFrame, week_start: date) -> Outcome:
     return Outcome(forecasts.select("repo_id", "predicted_commits", "actual_commits"), quality.first().asDict())
 
 
+def _first_deliveries(commits: DataFrame, week_start: date) -> DataFrame:
+    """When each commit was first ``delivered``, with its ``week``: 0 is the one to forecast, -1 the one before.
+
+    Weeks too old to be counted only show that a repository is known, so they are reduced to one row before the shuffle.
+    """
+    too_old = -(PAST_WEEKS + TRIAL_WEEKS + 1)
+    week = F.greatest(F.floor(F.datediff("author_date", F.lit(week_start)) / 7), F.lit(too_old))
+    return (
+        commits.where(F.col("sha").isNotNull() & (F.col("author_date") < start_of(week_start + timedelta(weeks=1))))
+        .withColumns({"repo_id": F.col("repo_full_name"), "week": week, "sha": F.when(week > too_old, F.col("sha"))})
+        .groupBy("repo_id", "week", "sha")
+        .agg(F.min("file_date").alias("delivered"))
+    )
+
+
 def _weekly_counts(commits: DataFrame, week_start: date) -> DataFrame:
     """Per known repository: its ``past`` weeks, latest first, the ``trials`` and the ``actual_commits``."""
 
@@ -54,10 +69,8 @@ def _weekly_counts(commits: DataFrame, week_start: date) -> DataFrame:
 
     trials = ", ".join(f"struct({past(week)}, {count(week, 0)} AS outcome)" for week in range(-TRIAL_WEEKS, 0))
     return (
-        commits.where("sha IS NOT NULL AND author_date IS NOT NULL")
-        .groupBy("repo_full_name", "sha", F.floor(F.datediff("author_date", F.lit(week_start)) / 7).alias("week"))
-        .agg(F.min("file_date").alias("delivered"))
-        .groupBy(F.col("repo_full_name").alias("repo_id"))
+        _first_deliveries(commits, week_start)
+        .groupBy("repo_id")
         .agg(
             F.expr(past(0)),
             F.expr(f"array({trials}) AS trials"),
@@ -69,6 +82,7 @@ def _weekly_counts(commits: DataFrame, week_start: date) -> DataFrame:
 
 
 def _level(decay: float) -> str:
+    """SQL for the level of the weeks in ``past``."""
     weights = [decay**n for n in range(PAST_WEEKS)]
     average = " + ".join(f"past[{n}] * {weight / sum(weights)}D" for n, weight in enumerate(weights))
     return f"least({average}, {SILENCE_FACTOR} * (past[0] + 1))"
@@ -77,13 +91,13 @@ def _level(decay: float) -> str:
 def _best_settings(weeks: DataFrame) -> tuple[float, float, float]:
     """Try all settings in one pass, which leaves one row of total error for each."""
     levels = ", ".join(f"struct({decay}D AS decay, {_level(decay)} AS level)" for decay in DECAYS)
-    lines = ", ".join(f"struct({growth}D AS growth, {offset}D AS offset)" for growth, offset in product(GROWTHS, OFFSETS))
     settings = ["decay", "growth", "offset"]
     errors = (
         weeks.select(F.inline("trials"))
         .where("array_max(past) > 0")
         .selectExpr("outcome", f"inline(array({levels}))")
-        .selectExpr("*", f"inline(array({lines}))")
+        .withColumn("growth", F.explode(F.lit(list(GROWTHS))))
+        .withColumn("offset", F.explode(F.lit(list(OFFSETS))))
         .groupBy(*settings)
         .agg(F.expr("round(sum(abs(greatest(growth * level - offset, 0) - outcome)), 3) AS error"))
     )

@@ -16,29 +16,26 @@ from forgelake.schemas import ISSUES
 from forgelake.sources.scratch import materialize
 
 TYPE_PREFIX = "type: "
-TERM_SLOTS = 1 << 16
 SMOOTHING = 0.5
 
+# The model holds a weight per type and slot. With very many types it gets fewer slots, and so never exceeds 64 MB.
+TERM_SLOTS = 1 << 16
+MODEL_WEIGHTS = 1 << 23
+
 
 def suggest_types(issues: DataFrame, cutoff: date) -> Outcome:
     """The ``predicted_type`` of each issue created from ``cutoff`` on, learned from earlier ones with one type."""
-    types = F.filter(distinct_strings(F.col("labels")), lambda label: label.startswith(TYPE_PREFIX))
-    dated = issues.where("created_at IS NOT NULL").withColumns({"types": types, "words": words("title")})
-    examples = dated.selectExpr(
-        *ISSUES.keys,
-        "concat(words, transform(words, (word, n) -> concat(coalesce(get(words, n - 1), ''), ' ', word))) AS terms",
-        "if(size(types) = 1, types[0], NULL) AS actual_type",
-        f"date(created_at) >= DATE '{cutoff}' AS is_later",
-    )
-    examples = with_features(materialize(examples, "examples"), TERM_SLOTS)
-    training, later = examples.where("NOT is_later AND actual_type IS NOT NULL"), examples.where("is_later")
-
-    indexer = StringIndexer(inputCol="actual_type", outputCol="label").fit(training)
-    commonest_first = F.lit(indexer.labels).cast("array<string>")
-    if len(indexer.labels) > 1:
-        later = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(training)).transform(later)
+    examples = materialize(_examples(issues, cutoff), "examples")
+    is_training = ~F.col("is_later") & F.col("actual_type").isNotNull()
+    indexer = StringIndexer(inputCol="actual_type", outputCol="label").fit(examples.where(is_training))
+    types = indexer.labels
+    if len(types) > 1:
+        examples = with_features(examples, min(TERM_SLOTS, MODEL_WEIGHTS // len(types)))
+        model = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(examples.where(is_training)))
+        later = model.transform(examples.where("is_later"))
     else:
-        later = later.withColumn("prediction", F.lit(0))
+        later = examples.where("is_later").withColumn("prediction", F.lit(0))
+    commonest_first = F.lit(types).cast("array<string>")
     predicted = F.get(commonest_first, F.col("prediction").cast("int"))
     predictions = materialize(later.select(*ISSUES.keys, predicted.alias("predicted_type"), "actual_type"), "types")
 
@@ -49,3 +46,16 @@ def suggest_types(issues: DataFrame, cutoff: date) -> Outcome:
         F.avg((actual == F.get(commonest_first, 0)).cast("int")).alias("accuracy_of_commonest"),
     )
     return Outcome(predictions, quality.first().asDict())
+
+
+def _examples(issues: DataFrame, cutoff: date) -> DataFrame:
+    """Dated issues with the ``terms`` of their title, and their ``actual_type`` if they have exactly one."""
+    types = F.filter(distinct_strings(F.col("labels")), lambda label: label.startswith(TYPE_PREFIX))
+    word_pairs = "transform(words, (word, n) -> concat(coalesce(get(words, n - 1), ''), ' ', word))"
+    dated = issues.where("created_at IS NOT NULL").withColumns({"types": types, "words": words("title")})
+    return dated.selectExpr(
+        *ISSUES.keys,
+        f"concat(words, {word_pairs}) AS terms",
+        "if(size(types) = 1, types[0], NULL) AS actual_type",
+        f"date(created_at) >= DATE '{cutoff}' AS is_later",
+    )

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from forgelake.session import local_table
+from forgelake.sources.tables import StoredTable
+
 logger = logging.getLogger(__name__)
 
 
@@ -17,7 +20,12 @@ class Outcome:
     predictions: DataFrame
     quality: dict[str, float | None]
 
-    def reported(self, job: str) -> DataFrame:
-        """Log the quality and hand on the predictions."""
+    def reported(self, job: str, output_dir: str | None = None) -> DataFrame:
+        """Log the quality and hand on the predictions. Given an ``output_dir``, store both there as tables."""
         logger.info("Held-out quality of %s: %s", job, self.quality)
-        return self.predictions
+        if output_dir is None:
+            return self.predictions
+        spark = self.predictions.sparkSession
+        figures = local_table(spark, list(self.quality.items()), "measure string, value double")
+        StoredTable(spark, f"{output_dir}/quality").replace(figures)
+        return StoredTable(spark, f"{output_dir}/predictions").replace(self.predictions).read()

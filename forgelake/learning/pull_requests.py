@@ -39,10 +39,7 @@ def predict_merges(pull_requests: DataFrame, cutoff: date) -> Outcome:
         later, probability = model.transform(later), vector_to_array("probability")[1]
     else:
         probability = F.lit(0.5 if labels.mean is None else labels.mean)
-    predictions = materialize(
-        later.select(*PULL_REQUESTS.keys, probability.alias("merge_probability"), F.col("actual").alias("was_merged")),
-        "merge-predictions",
-    )
+    predictions = _beside_actual(later, probability.alias("merge_probability"), "was_merged")
 
     decided = predictions.selectExpr("merge_probability", "double(was_merged) AS label").dropna()
     judged, kinds = decided.agg(F.count("*"), F.count_distinct("label")).first()
@@ -61,10 +58,7 @@ def predict_hours(pull_requests: DataFrame, cutoff: date) -> Outcome:
         estimate = F.least(F.greatest("prediction", F.lit(labels.least)), F.lit(labels.greatest))
     else:
         estimate = F.lit(labels.mean or 0.0)
-    predictions = materialize(
-        later.select(*PULL_REQUESTS.keys, F.expm1(estimate).alias("predicted_hours"), F.col("actual").alias("actual_hours")),
-        "hour-predictions",
-    )
+    predictions = _beside_actual(later, F.expm1(estimate).alias("predicted_hours"), "actual_hours")
 
     actual = F.log1p("actual_hours")
     quality = predictions.agg(
@@ -75,6 +69,12 @@ def predict_hours(pull_requests: DataFrame, cutoff: date) -> Outcome:
     return Outcome(predictions, quality.first().asDict())
 
 
+def _beside_actual(examples: DataFrame, prediction: Column, actual_name: str) -> DataFrame:
+    """The predictions with what really happened, stored so that they are judged and returned as the same rows."""
+    rows = examples.select(*PULL_REQUESTS.keys, prediction, F.col("actual").alias(actual_name))
+    return materialize(rows, "predictions")
+
+
 def _examples(pull_requests: DataFrame, cutoff: date, actual: Column, label: Column) -> tuple[DataFrame, Row]:
     """Dated pull requests with their ``features``, and a summary of the labels. Only earlier ones have a label."""
     is_later = day_of("created_at") >= cutoff

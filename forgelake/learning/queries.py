@@ -1,4 +1,7 @@
-"""Named queries that train on a data folder and predict. Each logs its quality on the held-out rows."""
+"""Named queries that train on a data folder and predict.
+
+Each prediction job logs its quality on the held-out rows, and stores it with the predictions in ``output_dir``.
+"""
 
 from __future__ import annotations
 
@@ -19,19 +22,25 @@ TRAINING_CUTOFF = date(2026, 1, 15)
 FORECAST_WEEK = date(2026, 2, 1)
 
 
-def predict_pull_request_merge(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_pull_request_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """How likely each newer pull request is to be merged, learned from the earlier ones."""
-    return predict_merges(Models(spark, data_dir).latest_pull_requests, cutoff).reported("merge prediction")
+    return predict_merges(Models(spark, data_dir).latest_pull_requests, cutoff).reported("merges", output_dir)
 
 
-def predict_close_hours(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_close_hours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """How many hours each newer pull request will take to be merged or closed."""
-    return predict_hours(Models(spark, data_dir).latest_pull_requests, cutoff).reported("close time prediction")
+    return predict_hours(Models(spark, data_dir).latest_pull_requests, cutoff).reported("close times", output_dir)
 
 
-def classify_issue_type(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def classify_issue_type(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """A type label for each newer issue, suggested from its title."""
-    return suggest_types(Models(spark, data_dir).latest_issues, cutoff).reported("issue type suggestion")
+    return suggest_types(Models(spark, data_dir).latest_issues, cutoff).reported("issue types", output_dir)
 
 
 def segment_repositories(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -39,11 +48,15 @@ def segment_repositories(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return segment(base_metrics(spark, data_dir, as_of))
 
 
-def recommend_repositories(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def recommend_repositories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Five repositories for each contributor that they have not worked on yet."""
-    return recommend(Models(spark, data_dir).person_activities, cutoff).reported("repository recommendation")
+    return recommend(Models(spark, data_dir).person_activities, cutoff).reported("recommendations", output_dir)
 
 
-def forecast_weekly_commits(spark: SparkSession, data_dir: str, week_start: date = FORECAST_WEEK) -> DataFrame:
+def forecast_weekly_commits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, week_start: date = FORECAST_WEEK
+) -> DataFrame:
     """Each repository's commits in the coming week, forecast from its history."""
-    return forecast_commits(Models(spark, data_dir).raw_commits, week_start).reported("commit forecast")
+    return forecast_commits(Models(spark, data_dir).raw_commits, week_start).reported("the forecast", output_dir)

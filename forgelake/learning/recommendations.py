@@ -58,12 +58,14 @@ def recommend(activities: DataFrame, cutoff: date, count: int = RECOMMENDATIONS)
 
 
 def _by_overlap(known: DataFrame) -> DataFrame:
+    """For each repository, the candidates that share the most of its people, and how strongly each pulls."""
     similar = most_similar_sets(known.selectExpr("repo_id AS set_id", "login AS member"), NEIGHBOURS)
     pull = f"{OVERLAP_WEIGHT}D * shared / (size + {OVERLAP_DAMPING}) AS pull"
     return similar.selectExpr("set_id AS repo_id", "other_id AS candidate", "other_size AS people", pull)
 
 
 def _by_owner(sizes: DataFrame) -> DataFrame:
+    """For each repository, its owner's largest ones as candidates. Each pulls by its share of the owner's people."""
     owned = sizes.withColumn("owner", owner_of("repo_id"))
     totals = owned.groupBy("owner").agg(F.sum("people").alias("total"))
     flagships = top_per_group(owned, ["owner"], [F.desc("people"), "repo_id"], NEIGHBOURS).join(totals, "owner")
@@ -79,7 +81,9 @@ def _offers(known: DataFrame, degrees: DataFrame, popular: DataFrame, neighbours
     repositories, and no lower than their number of links plus ``count``.
     """
     links = lookup_join(known, degrees, ["login"])
-    nearby = links.join(neighbours, "repo_id").selectExpr("login", "candidate AS repo_id", "people", "pull / degree AS pull")
+    nearby = links.join(neighbours, "repo_id").selectExpr(
+        "login", "candidate AS repo_id", "people", "pull / degree AS pull"
+    )
     owned_places = lookup_join(links, popular, ["repo_id"]).where(f"position < degree + {count}")
     starts = owned_places.select("login", "position").union(degrees.selectExpr("login", "0L"))
     places = starts.selectExpr("login", f"explode(sequence(position + 1, position + {count})) AS position")

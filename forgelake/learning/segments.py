@@ -40,8 +40,10 @@ def segment(metrics: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 def _standardised(metrics: DataFrame) -> DataFrame:
     """The logarithm of each feature, scaled to mean 0 and standard deviation 1. A constant feature is 0."""
-    logarithms = materialize(metrics.selectExpr("repo_id", *(f"log1p(greatest({n}, 0)) AS {n}" for n in FEATURES)), "features")
-    moments = logarithms.selectExpr(*(f"struct(avg({n}), stddev_pop({n}), min({n}) < max({n}))" for n in FEATURES)).first()
+    logged = (F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in FEATURES)
+    logarithms = materialize(metrics.select("repo_id", *logged), "features")
+    summaries = (F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES)
+    moments = logarithms.agg(*summaries).first()
     scaled = {
         name: (F.col(name) - mean) / deviation if varies else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(FEATURES, moments)

@@ -17,6 +17,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
+    """The rows without a value in ``column``."""
     return rows.where(F.col(column).isNull())
 
 

@@ -46,6 +46,7 @@ def most_similar_sets(memberships: DataFrame, count: int, hub_degree: int = HUB_
 
 
 def _meetings(links: DataFrame, partners: DataFrame) -> DataFrame:
+    """One row for each member that a set of ``links`` shares with another set among the ``partners``."""
     others = partners.selectExpr("member", "set_id AS other_id", "size AS other_size")
     return links.join(others, "member").where("set_id != other_id").select(*_PAIR)
 
@@ -56,8 +57,8 @@ def _worthwhile_partners(hubs: DataFrame, count: int, longest_trail: int) -> Dat
     Trails are compared up to ``longest_trail`` hubs. Memberships further down are all kept.
     """
     leading = top_per_group(hubs, ["set_id"], [F.desc("degree"), "member"], longest_trail)
-    trails = leading.withColumn("trail", F.collect_list("member").over(Window.partitionBy("set_id").orderBy("position")))
-    smallest = top_per_group(trails, ["trail"], ["size", "set_id"], count + 1)
+    trail = F.collect_list("member").over(Window.partitionBy("set_id").orderBy("position"))
+    smallest = top_per_group(leading.withColumn("trail", trail), ["trail"], ["size", "set_id"], count + 1)
     return smallest.select(*hubs.columns).union(unmatched_rows(hubs, leading, ["set_id", "member"]))
 
 

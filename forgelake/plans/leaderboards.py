@@ -19,10 +19,12 @@ from forgelake.warehouse.store import Warehouse
 SCORED_ENTITIES = (REPOSITORIES, COMMITS, PULL_REQUESTS)
 
 
-def score_csv_folder(spark: SparkSession, folder: str, output_dir: str | None, as_of: date) -> DataFrame:
+def score_csv_folder(
+    spark: SparkSession, folder: str, output_dir: str | None, as_of: date, any_iso_time: bool = False
+) -> DataFrame:
     """Load a folder of drops afresh, store the marts and the leaderboard, and return all scores."""
     warehouse = Warehouse(spark, output_dir)
-    _reload(warehouse, folder, any_iso_time=False)
+    _reload(warehouse, folder, any_iso_time)
     return _score(warehouse, as_of, delivered="file_date")
 
 

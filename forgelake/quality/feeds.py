@@ -20,7 +20,8 @@ def describe_drops(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     so no window sees more rows in a group than there are days.
     """
     drops = reduce(DataFrame.unionByName, (_count_drops(rows, entity) for entity, rows in tables.items()))
-    return drops.withColumn("mark_after", F.max("max_cursor").over(Window.partitionBy("table_name").orderBy("drop_date")))
+    so_far = Window.partitionBy("table_name").orderBy("drop_date")
+    return drops.withColumn("mark_after", F.max("max_cursor").over(so_far))
 
 
 def _count_drops(rows: DataFrame, entity: Entity) -> DataFrame:

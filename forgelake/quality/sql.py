@@ -85,7 +85,8 @@ DROP_STATISTICS = """
 WITH deliveries (table_name, drop_date, k, latest) AS (
     SELECT 'raw_repositories', snapshot_date, full_name, updated_at FROM raw_repositories
     UNION ALL SELECT 'raw_commits', file_date, sha, author_date FROM raw_commits
-    UNION ALL SELECT 'raw_pull_requests', file_date, repo_full_name || '#' || pr_number, created_at FROM raw_pull_requests
+    UNION ALL SELECT 'raw_pull_requests', file_date, repo_full_name || '#' || pr_number, created_at
+              FROM raw_pull_requests
     UNION ALL SELECT 'raw_issues', file_date, repo_full_name || '#' || issue_number, created_at FROM raw_issues)
 SELECT table_name, drop_date, count(*) AS row_count, count(*) - count(k) AS null_key_rows,
        count(DISTINCT k) FILTER (first_seen = drop_date) AS new_keys,

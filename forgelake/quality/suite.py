@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -14,6 +15,8 @@ from forgelake.operators.joins import unmatched_rows
 from forgelake.session import local_table
 from forgelake.sources.tables import StoredTable
 
+logger = logging.getLogger(__name__)
+
 ACCEPTED_STATES = ("open", "closed")
 
 # The tested columns, as relation.column.
@@ -53,16 +56,19 @@ def finished_before_created(pull_requests: DataFrame) -> DataFrame:
 
 
 def more_merged_than_opened(activity: DataFrame) -> DataFrame:
+    """The repositories for which the daily fact counts more merged pull requests than opened ones."""
     totals = activity.groupBy("repo_id").agg(F.sum("prs_opened").alias("opened"), F.sum("prs_merged").alias("merged"))
     return totals.where("merged > opened")
 
 
 def false_leaders(scores: DataFrame) -> DataFrame:
     """The rows of rank 1 that do not have the highest score."""
-    return scores.where((F.col("repo_rank") == 1) & (F.col("score_global") < scores.agg(F.max("score_global")).scalar()))
+    highest = scores.agg(F.max("score_global")).scalar()
+    return scores.where((F.col("repo_rank") == 1) & (F.col("score_global") < highest))
 
 
 def unscored_repositories(repositories: DataFrame, scores: DataFrame) -> DataFrame:
+    """The repositories of the dimension that have no row among the ``scores``."""
     return unmatched_rows(repositories.select("repo_id"), scores, ["repo_id"])
 
 
@@ -99,9 +105,11 @@ class SuiteResult:
 
     @property
     def passed(self) -> bool:
+        """Whether every test passed."""
         return not any(self.failures.values())
 
     def report(self) -> DataFrame:
+        """One row per test, with its number of failures."""
         rows = [(name, count, count == 0) for name, count in self.failures.items()]
         return local_table(self.violations.sparkSession, rows, "test_name string, failures bigint, passed boolean")
 
@@ -115,4 +123,5 @@ def run_suite(relations: Mapping[str, DataFrame], evidence: StoredTable) -> Suit
     )
     violations = evidence.replace(reduce(DataFrame.union, labelled)).read()
     counts = dict(violations.groupBy("test_name").count().collect())
+    logger.info("%d of %d data tests failed", len(counts), len(tests))
     return SuiteResult({name: counts.get(name, 0) for name in tests}, violations)

@@ -7,10 +7,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.dates import day_of
+from forgelake.functions.dates import day_of, start_of, within_days
 from forgelake.functions.numbers import or_zero, safe_ratio
+from forgelake.functions.text import ROBOT_SUFFIX, is_person
 from forgelake.timeline import RECENT_DAYS
 
+# A spike lies this many standard deviations above the mean of the days before it.
+SPIKE_DEVIATIONS = 4
+BASELINE_DAYS = 28
+
 _CHANGES = ("commits", "prs", "authors")
 
 
@@ -46,8 +51,7 @@ def trailing_activity(repositories: DataFrame, commits: DataFrame, pull_requests
     first_needed = first_shown - timedelta(days=RECENT_DAYS)
 
     def needed(rows: DataFrame, time: str) -> DataFrame:
-        start, end = (F.lit(day).cast("timestamp_ntz") for day in (first_needed, as_of + timedelta(days=1)))
-        return rows.where((F.col(time) >= start) & (F.col(time) < end)).withColumn("activity_date", day_of(time))
+        return rows.where(within_days(time, first_needed, as_of)).withColumn("activity_date", day_of(time))
 
     opened = needed(pull_requests, "created_at").selectExpr("repo_full_name AS repo_id", "activity_date", "1L AS prs")
     changes = _commit_changes(needed(commits, "author_date")).unionByName(opened, allowMissingColumns=True)
@@ -106,3 +110,41 @@ def punch_card(commits: DataFrame) -> DataFrame:
     )
     # A repository has at most 168 cells.
     return cells.withColumn("share", F.col("commits") / F.sum("commits").over(Window.partitionBy("repo_id")))
+
+
+def spikes(commits: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The days on which a repository had far more distinct commits than in the four weeks before.
+
+    Idle days count as zero. One is added to the variance, so that a few commits after a silence are no spike.
+    The commits must be complete from ``first_day`` on, and the first four weeks serve only as a baseline.
+    """
+    days = (
+        commits.withColumn("activity_date", day_of("author_date"))
+        .where(within_days("author_date", first_day, last_day))
+        .groupBy("repo_id", "activity_date")
+        .agg(F.count_distinct("commit_sha").alias("commits"))
+    )
+    before = Window.partitionBy("repo_id").orderBy(F.unix_date("activity_date")).rangeBetween(-BASELINE_DAYS, -1)
+    mean, mean_square = (or_zero(F.sum(F.pow("commits", power)).over(before)) / BASELINE_DAYS for power in (1, 2))
+    deviations = (F.col("commits") - mean) / F.sqrt(mean_square - mean * mean + 1)
+    return (
+        days.withColumns({"usual_commits": mean, "deviations": deviations})
+        .where(F.col("activity_date") >= first_day + timedelta(days=BASELINE_DAYS))
+        .where(F.col("deviations") > SPIKE_DEVIATIONS)
+    )
+
+
+def by_author_kind(commits: DataFrame, as_of: date) -> DataFrame:
+    """Per repository, the recent commits that its score counts, split among people, robots and placeholders."""
+    human, robot = is_person("author_login"), F.col("author_login").endswith(ROBOT_SUFFIX)
+    return (
+        commits.where(F.col("author_date") >= start_of(as_of - timedelta(days=RECENT_DAYS)))
+        .groupBy("repo_id")
+        .agg(
+            F.count("*").alias("recent_commits"),
+            F.count_if(human).alias("by_people"),
+            F.count_if(robot).alias("by_robots"),
+            F.count_if(~human & ~robot).alias("unattributed"),
+        )
+        .withColumn("robot_share", F.col("by_robots") / F.col("recent_commits"))
+    )

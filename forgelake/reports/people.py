@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.dates import day_of, week_start
+from forgelake.functions.dates import day_of, week_start, within_days
 from forgelake.functions.numbers import or_zero
 from forgelake.functions.text import is_person
 
@@ -16,7 +16,7 @@ def weekly_retention(activities: DataFrame, first_day: date, last_day: date) ->
     """For the people who were first active in a week, how many were active in each week after it."""
     # A person's set holds at most one entry for each week of the period.
     people = (
-        activities.where(day_of("activity_at").between(first_day, last_day))
+        activities.where(within_days("activity_at", first_day, last_day))
         .groupBy("login")
         .agg(F.collect_set(week_start("activity_at")).alias("weeks"))
     )

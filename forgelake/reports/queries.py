@@ -25,8 +25,9 @@ def repository_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def commits_at_repository_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commit with the stars, language and archived flag that its repository had at that moment."""
     models = Models(spark, data_dir)
-    state = ("full_name", "updated_at", "snapshot_date", "stargazers_count", "language", "archived")
-    return repositories.commits_with_version(models.stg_commits, repository_versions(models.raw_repositories.select(*state)))
+    state = ("full_name", "updated_at", "snapshot_date", *repositories.VERSION_ATTRIBUTES)
+    history = repository_versions(models.raw_repositories.select(*state))
+    return repositories.commits_with_version(models.stg_commits, history)
 
 
 def owner_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +58,33 @@ def commit_punch_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.punch_card(Models(spark, data_dir).stg_commits)
 
 
+def commit_spikes(spark: SparkSession, data_dir: str, calendar: DropCalendar = CALENDAR) -> DataFrame:
+    """The days with a burst of commits, such as an import or a rewritten history, that can distort a score."""
+    return activity.spikes(Models(spark, data_dir).stg_commits, calendar.history_start, calendar.last_day)
+
+
+def robot_commit_share(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How much of each repository's scored activity comes from robots and from authors without an account."""
+    return activity.by_author_kind(Models(spark, data_dir).stg_commits, as_of)
+
+
 def pull_request_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes and exact close-time percentiles of pull requests per repository and month."""
     return tickets.cycle_times(Models(spark, data_dir).latest_pull_requests)
 
 
+def pull_request_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Per language, the share of pull requests still open after each number of days, counting those not yet closed."""
+    models = Models(spark, data_dir, as_of)
+    return tickets.survival_by_language(models.latest_pull_requests, models.dim_repository, as_of)
+
+
+def newcomer_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each repository merges the pull requests of newcomers as often and as fast as those of others."""
+    models = Models(spark, data_dir)
+    return tickets.newcomer_outcomes(models.latest_pull_requests, models.person_activities)
+
+
 def issue_responsiveness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many of each repository's issues get closed, how fast, and how old the open ones are."""
     return tickets.responsiveness(Models(spark, data_dir).latest_issues, as_of)

@@ -17,6 +17,7 @@ from forgelake.timeline import CALENDAR, DropCalendar
 from forgelake.warehouse.cleaning import active_repositories
 
 WATCHED_ATTRIBUTES = ("description", "language", "license_name", "default_branch", "archived")
+VERSION_ATTRIBUTES = ("stargazers_count", "language", "archived")
 
 
 def growth(snapshots: DataFrame, as_of: date) -> DataFrame:
@@ -59,7 +60,7 @@ def attribute_changes(snapshots: DataFrame) -> DataFrame:
 def commits_with_version(commits: DataFrame, history: DataFrame, calendar: DropCalendar = CALENDAR) -> DataFrame:
     """Each distinct dated commit with the state that the type-2 history gives its repository at that time."""
     events = commits.where("author_date IS NOT NULL").select("repo_id", "commit_sha", "author_date").distinct()
-    versions = history.selectExpr("full_name AS repo_id", "valid_from", "valid_to", "stargazers_count", "language", "archived")
+    versions = history.selectExpr("full_name AS repo_id", "valid_from", "valid_to", *VERSION_ATTRIBUTES)
     span = (calendar.history_start, calendar.last_day)
     return join_valid_version(events, versions, "repo_id", "author_date", span).drop("valid_to")
 

@@ -108,6 +108,49 @@ FROM (SELECT repo_id, day_of_week, hour_of_day,
       FROM ({STG_COMMITS}) WHERE author_date IS NOT NULL GROUP BY ALL)
 """
 
+COMMIT_SPIKES = f"""
+WITH days AS (
+    SELECT repo_id, author_date::DATE AS activity_date, count(DISTINCT commit_sha) AS commits
+    FROM ({STG_COMMITS}) GROUP BY ALL)
+SELECT this.repo_id, this.activity_date, this.commits, ifnull(sum(past.commits), 0) / 28 AS usual_commits,
+       (this.commits - usual_commits) / sqrt(ifnull(sum(past.commits ** 2), 0) / 28 - usual_commits ** 2 + 1)
+           AS deviations
+FROM days this LEFT JOIN days past
+  ON past.repo_id = this.repo_id AND this.activity_date - past.activity_date BETWEEN 1 AND 28
+WHERE this.activity_date BETWEEN '2025-10-29' AND '2026-02-10'
+GROUP BY this.repo_id, this.activity_date, this.commits HAVING deviations > 4
+"""
+
+ROBOT_COMMIT_SHARE = f"""
+SELECT repo_id, count(*) AS recent_commits, count(*) FILTER (NOT robot AND NOT placeholder) AS by_people,
+       count(*) FILTER (robot) AS by_robots, count(*) FILTER (placeholder) AS unattributed,
+       avg(robot::INT) AS robot_share
+FROM (SELECT *, author_login LIKE '%[bot]' AS robot, author_login IN ('unknown', 'Unknown') AS placeholder
+      FROM ({STG_COMMITS}))
+WHERE author_date >= '2026-01-11' GROUP BY repo_id
+"""
+
+PULL_REQUEST_SURVIVAL = f"""
+WITH spells AS (
+    SELECT language, ifnull(ifnull(merged_at, closed_at) < '2026-02-11', false) AS ended,
+           if(ended, ifnull(merged_at, closed_at)::DATE, DATE '2026-02-10') - pr.created_at::DATE AS lasted
+    FROM ({MERGE_PULL_REQUESTS_LATEST}) pr JOIN ({DIM_REPOSITORY}) ON repo_id = repo_full_name)
+SELECT *, product(1 - finished / at_risk) OVER (PARTITION BY language ORDER BY age_days) AS share_open
+FROM (SELECT language, age_days, count(*) AS at_risk, count(*) FILTER (ended AND lasted = age_days) AS finished
+      FROM (SELECT DISTINCT language, lasted AS age_days FROM spells) JOIN spells USING (language)
+      WHERE age_days BETWEEN 0 AND lasted GROUP BY language, age_days)
+"""
+
+NEWCOMER_PULL_REQUESTS = f"""
+SELECT repo_full_name AS repo_id, is_newcomer, count(*) AS prs, count(h) AS finished,
+       count(merged_at) / nullif(count(h), 0) AS merge_ratio, avg(h) FILTER (h >= 0) AS mean_hours
+FROM (SELECT *, datediff('hour', created_at, ifnull(merged_at, closed_at)) AS h,
+             NOT EXISTS (FROM ({PERSON_ACTIVITIES}) WHERE login = user_login AND repo_id = repo_full_name
+                                                      AND activity_at < created_at::DATE) AS is_newcomer
+      FROM ({MERGE_PULL_REQUESTS_LATEST}))
+WHERE created_at IS NOT NULL AND user_login IN (SELECT login FROM ({PERSON_ACTIVITIES})) GROUP BY ALL
+"""
+
 PULL_REQUEST_CYCLE_TIMES = f"""
 SELECT * EXCLUDE (sorted), list_avg(sorted) AS mean_hours, sorted[(len(sorted) + 1) // 2] AS median_hours,
        sorted[(9 * len(sorted) + 9) // 10] AS p90_hours
@@ -173,7 +216,8 @@ GROUP BY cohort_week, w, cohort_size
 """
 
 CONTRIBUTOR_STREAKS = f"""
-WITH RECURSIVE days AS (SELECT DISTINCT login, activity_at::DATE AS d FROM ({PERSON_ACTIVITIES}) WHERE d <= '2026-02-10'),
+WITH RECURSIVE
+days AS (SELECT DISTINCT login, activity_at::DATE AS d FROM ({PERSON_ACTIVITIES}) WHERE d <= '2026-02-10'),
 runs (login, first_day, d) AS (
     SELECT login, d, d FROM days this WHERE NOT EXISTS (FROM days WHERE login = this.login AND d = this.d - 1)
     UNION ALL

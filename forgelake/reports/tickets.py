@@ -146,3 +146,48 @@ def citations(commits: DataFrame, pull_requests: DataFrame, issues: DataFrame) -
         "CASE is_pull_request WHEN true THEN 'pull_request' WHEN false THEN 'issue' ELSE 'missing' END AS target_kind",
         "target_created_at",
     )
+
+
+def survival_by_language(pull_requests: DataFrame, repositories: DataFrame, as_of: date) -> DataFrame:
+    """The Kaplan-Meier ``share_open`` of each language's pull requests at the end of each day of their age.
+
+    A mean close time leaves out the slowest pull requests, since those are still open. Here each of them
+    counts as ``at_risk`` up to the age that it has on ``as_of``. The windows see one row per day of age.
+    """
+    ended_on = day_of(F.coalesce("merged_at", "closed_at"))
+    spells = pull_requests.select(
+        F.col("repo_full_name").alias("repo_id"),
+        days_between("created_at", F.least(ended_on, F.lit(as_of))).alias("age_days"),
+        (ended_on <= as_of).alias("has_ended"),
+    ).where("age_days >= 0")
+    ages = (
+        lookup_join(spells, repositories.select("repo_id", "language"), ["repo_id"], "inner")
+        .groupBy("language", "age_days")
+        .agg(F.count("*").alias("leaving"), F.count_if("has_ended").alias("finished"))
+    )
+    language = Window.partitionBy("language")
+    at_risk = F.sum("leaving").over(language.orderBy(F.desc("age_days")))
+    share_open = F.product(1 - F.col("finished") / F.col("at_risk")).over(language.orderBy("age_days"))
+    steps = ages.select("language", "age_days", at_risk.alias("at_risk"), "finished")
+    return steps.withColumn("share_open", share_open)
+
+
+def newcomer_outcomes(pull_requests: DataFrame, activities: DataFrame) -> DataFrame:
+    """Per repository, how the pull requests of newcomers fare beside those of people who were there before.
+
+    A pull request is a newcomer's if it was created on the day of its author's first activity in the repository.
+    """
+    link = ["repo_id", "login"]
+    first_days = activities.groupBy(*link).agg(day_of(F.min("activity_at")).alias("first_day"))
+    authored = pull_requests.withColumnsRenamed({"repo_full_name": "repo_id", "user_login": "login"})
+    hours = hours_to_finish()
+    return (
+        lookup_join(authored.where("created_at IS NOT NULL"), first_days, link, "inner")
+        .groupBy("repo_id", (day_of("created_at") == F.col("first_day")).alias("is_newcomer"))
+        .agg(
+            F.count("*").alias("prs"),
+            F.count(hours).alias("finished"),
+            F.try_divide(F.count("merged_at"), F.count(hours)).alias("merge_ratio"),
+            F.avg(F.when(hours >= 0, hours)).alias("mean_hours"),
+        )
+    )

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelake.functions.dates import start_of
 from forgelake.scoring.metrics import repository_metrics, scored_activity
 from forgelake.scoring.scores import rank_repositories
 from forgelake.session import local_table
@@ -28,7 +29,7 @@ def scores_on_dates(
     """Score and rank all repositories on each date, in a single pass over the raw tables."""
     per = ["as_of"]
     # Unlike the start of each date's own window, this one is a constant that the scan can filter on.
-    oldest = F.lit(min(dates) - timedelta(days=RECENT_DAYS)).cast("timestamp_ntz")
+    oldest = start_of(min(dates) - timedelta(days=RECENT_DAYS))
     activity = scored_activity(
         clean_commits(_known_on(commits.where(F.col("author_date") >= oldest), "file_date", dates), keep=per),
         clean_pull_requests(_known_on(pull_requests, "file_date", dates), keep=per),

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.dates import day_of
+from forgelake.functions.dates import day_of, start_of
 from forgelake.functions.numbers import or_zero, safe_ratio
 from forgelake.timeline import RECENT_DAYS
 from forgelake.warehouse.marts import as_activity_parts, daily_tallies
@@ -27,7 +27,7 @@ def scored_activity(
     totals, so they are all tallied on one day.
     """
     first_day = _first_recent_day(as_of)
-    recent_commits = commits.where(F.col("author_date") >= first_day.cast("timestamp_ntz"))
+    recent_commits = commits.where(F.col("author_date") >= start_of(first_day))
     tallied_on = F.greatest(day_of("created_at"), F.date_sub(first_day, 1))
     dated = pull_requests.where("created_at IS NOT NULL").withColumn("created_at", tallied_on)
     return as_activity_parts(daily_tallies(recent_commits, dated, per))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from forgelake.schemas import ddl
@@ -12,7 +13,7 @@ from forgelake.sources.files import escape_glob
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
+_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def as_csv_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,9 +41,16 @@ def export_csv(rows: DataFrame, path: str, columns: Sequence[str], split_by: Seq
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back as the rows, of the given schema, that it was written from."""
     types = {column.name: column.dataType.simpleString() for column in schema}
-    lists = {column.name for column in schema if isinstance(column.dataType, ArrayType)}
-    as_written = ddl({name: "string" if name in lists else data_type for name, data_type in types.items()})
-    fields = spark.read.schema(as_written).options(**READ_OPTIONS).csv(escape_glob(path))
-    return fields.selectExpr(
-        *(f"from_json(`{name}`, '{kind}') AS `{name}`" if name in lists else f"`{name}`" for name, kind in types.items())
-    )
+    lists = [column.name for column in schema if isinstance(column.dataType, ArrayType)]
+    fields = read_fields(spark, path, types | dict.fromkeys(lists, "string"))
+    return fields.withColumns({name: F.from_json(name, types[name]) for name in lists})
+
+
+def count_exported(spark: SparkSession, path: str, columns: Sequence[str], split_by: str) -> DataFrame:
+    """The ``count`` of the records in each part of an export that was split by one column."""
+    return read_fields(spark, path, dict.fromkeys([*columns, split_by], "string")).groupBy(split_by).count()
+
+
+def read_fields(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The records of an export under the given names and types. One that does not fit is an error."""
+    return spark.read.schema(ddl(columns)).options(**_READ_OPTIONS).csv(escape_glob(path))

@@ -33,7 +33,8 @@ def track_leaderboard(
     reflects one consistent position in all of them.
     """
     spark = board.spark
-    states, tallies, activity = (StoredTable(spark, f"{state_dir}/{name}") for name in ("states", "tallies", "activity"))
+    states = StoredTable(spark, f"{state_dir}/states")
+    tallies, activity = StoredTable(spark, f"{state_dir}/tallies"), StoredTable(spark, f"{state_dir}/activity")
 
     def update(batch: DataFrame, batch_id: str) -> None:
         run_together(
@@ -58,4 +59,5 @@ def track_leaderboard(
 
 
 def _part(batch: DataFrame, name: str) -> DataFrame:
+    """The rows of a batch that came from one of the three streams."""
     return batch.where(f"{name} IS NOT NULL").select(f"{name}.*")

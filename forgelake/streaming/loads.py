@@ -15,10 +15,10 @@ from forgelake.extract.responses import FLATTEN
 from forgelake.ingest.records import bad_records, check_records, good_records
 from forgelake.operators.incremental import past_mark, stored_mark, with_drop_marks
 from forgelake.operators.versions import first_drop_rows, last_drop_rows
-from forgelake.schemas import PULL_REQUESTS, Entity, ddl
+from forgelake.schemas import PULL_REQUESTS, Entity
 from forgelake.session import cached
 from forgelake.sources.csv_drops import drop_glob, read_drops
-from forgelake.sources.csv_export import READ_OPTIONS, WRITE_OPTIONS, as_csv_fields
+from forgelake.sources.csv_export import WRITE_OPTIONS, as_csv_fields, read_fields
 from forgelake.sources.files import escape_glob
 from forgelake.sources.tables import StoredTable
 from forgelake.streaming.runner import StreamRun
@@ -40,8 +40,8 @@ def extract_to_csv(
 
 def read_extracted(spark: SparkSession, entity: Entity, folder: str) -> DataFrame:
     """The rows of all finished batches of :func:`extract_to_csv`, as text, each with its ``bucket``."""
-    fields = spark.read.schema(ddl(dict.fromkeys(entity.columns, "string"))).options(**READ_OPTIONS).csv(folder)
-    return fields.select(F.regexp_extract("_metadata.file_path", r"bucket=([^/]+)/[^/]+$", 1).alias("bucket"), *entity.columns)
+    bucket = F.regexp_extract("_metadata.file_path", r"bucket=([^/]+)/[^/]+$", 1).alias("bucket")
+    return read_fields(spark, folder, dict.fromkeys(entity.columns, "string")).select(bucket, *entity.columns)
 
 
 def append_csv_drops(
@@ -52,6 +52,7 @@ def append_csv_drops(
     quarantine: StoredTable,
     run: StreamRun,
     files_per_batch: int | None = None,
+    any_iso_time: bool = False,
 ) -> StreamingQuery:
     """Load each new CSV file once, appending the records whose key no earlier drop has brought.
 
@@ -64,7 +65,7 @@ def append_csv_drops(
 
     def load(files: DataFrame, batch_id: str) -> None:
         drops = read_drops(spark, [file.path for file in files.collect()])
-        with cached(check_records(drops, entity.columns).drop("header")) as checked:
+        with cached(check_records(drops, entity.columns, any_iso_time).drop("header")) as checked:
             quarantine.append(bad_records(checked), batch_id)
             rows = good_records(checked).select(*entity.columns, "file_date")
             table.append(first_drop_rows(rows, entity.keys, table.read() if table.exists() else None), batch_id)

@@ -22,6 +22,7 @@ _SLOTS_PER_DAY = 24 * 60 // PAUSE_MINUTES
 
 
 def _slot(time: str) -> Column:
+    """The number of a time's slot, counted from 1970."""
     minute_of_day = f"(hour({time}) * 60 + minute({time}))"
     return F.expr(f"unix_date(date({time})) * {_SLOTS_PER_DAY}L + {minute_of_day} div {PAUSE_MINUTES}")
 
@@ -51,7 +52,8 @@ def _affected_spans(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     spans = batch.groupBy("login", "slot").agg(F.min("author_date").alias("first"), F.max("author_date").alias("last"))
     spans = spans.selectExpr("login", "first", "last", "false AS is_stored")
     if stored is not None:
-        spans = spans.union(matching_rows(stored, batch, ["login"]).selectExpr("login", "session_start", "session_end", "true"))
+        of_same_people = matching_rows(stored, batch, ["login"])
+        spans = spans.union(of_same_people.selectExpr("login", "session_start", "session_end", "true"))
     in_order = Window.partitionBy("login").orderBy("first", "is_stored")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = reach.isNull() | (F.col("first") > reach + F.expr(f"INTERVAL {PAUSE_MINUTES} MINUTES"))
@@ -65,6 +67,7 @@ def _affected_spans(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 
 def _count_sessions(spans: DataFrame, seen: DataFrame) -> DataFrame:
+    """The sessions that the spans make up, counted from all commits seen in their slots."""
     slots = spans.select("login", "session_start", F.explode(F.sequence(_slot("first"), _slot("last"))).alias("slot"))
     days = spans.selectExpr("explode(sequence(date(first), date(last))) AS day")
     return (

@@ -11,9 +11,11 @@ from datetime import date, datetime, timedelta
 
 from forgelake.schemas import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity
 
-REPOSITORY_NAMES = [f"owner{n % 4}/repo{n}" for n in range(18)] + ["Owner0/repo0", "noslash", "a/b/c", "é/🚀", "é/￮"]
+REPOSITORY_NAMES = [f"owner{n % 4}/repo{n}" for n in range(18)]
+REPOSITORY_NAMES += ["Owner0/repo0", "noslash", "a/b/c", "é/🚀", "é/￮"]
 LOGINS = [f"dev{n}" for n in range(40)] + [None, "", "unknown", "Unknown", "helper[bot]", "dev1 ", "DEV1", "noslash"]
-DROP_DATES = [date(2025, 12, 31), *(date(2026, 1, n) for n in (1, 6, 11, 12, 31)), *(date(2026, 2, n) for n in (1, 3, 10))]
+DROP_DATES = [date(2025, 12, 31), *(date(2026, 1, n) for n in (1, 6, 11, 12, 31))]
+DROP_DATES += [date(2026, 2, n) for n in (1, 3, 10)]
 EVENT_DAYS = [
     *DROP_DATES,
     *(date(2025, 9, 30), date(2025, 10, 1), date(2025, 11, 2), date(2025, 12, 11), date(2025, 12, 12)),
@@ -27,7 +29,8 @@ LISTS = [None, "", "[]", '["x"]', '["x", "y", "x"]', '["z", "\\u00e9", "y"]', '[
 LISTS += ['["x", 1, null, ["y"], ""]', '{"x": 1}', '["type: defect"]', '["type: docs", "y"]']
 API_TIMES = [None, "", "n/a", "2025", "2025-11-31T10:00:00Z", "2025-12-01T25:00:00Z", "2025-12-31T23:30:00-08:00"]
 API_TIMES += ["2026-01-01T00:20:00+09:00", "2026-01-10T23:59:59.5-00:30", "2026-01-20", "2026-02-11T00:00:00Z"]
-MISFITS = ["n/a", " 1", "1.5", "+1", "9" * 19, "-0", "TRUE", "2026-02-30", "2026-01-05T24:00:00Z", "2026-01-05 08:30:00"]
+MISFITS = ["n/a", " 1", "1.5", "+1", "9" * 19, "-0", "TRUE"]
+MISFITS += ["2026-02-30", "2026-01-05T24:00:00Z", "2026-01-05 08:30:00"]
 OTHER_NAMES = {
     "license_name": [["license_spdx_id"], ["license", "license_key"], ["license_key", "license_name"]],
     "user_login": [["login", "author_login"], ["login"]],
@@ -151,6 +154,11 @@ class AwkwardData:
         needs_quotes = any(character in text for character in ',"\r\n') or self.chance(0.05)
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
+    def csv_record(self, entity: Entity, header: list[str], day: date) -> str:
+        text = ",".join(self.csv_field(column, entity.columns.get(column, "bigint"), day) for column in header)
+        damaged = ("", text + ",", text + '"', '"' + text, text + "\nx", text + "\r", text[: len(text) // 2])
+        return self.pick(*damaged) if self.chance(0.1) else text
+
     def csv_archive(self) -> tuple[list[dict], list[dict]]:
         files, records = [], []
         for entity in ENTITIES:
@@ -159,9 +167,8 @@ class AwkwardData:
             drops |= dict.fromkeys([f"{entity.table}.csv", f"{entity.file_name('old')}.bak"], DROP_DATES[0])
             for name, day in drops.items():
                 header = self.header(entity)
-                files.append({"file_name": name, "file_date": day, "header_line": self.pick(str, str.upper)(",".join(header))})
+                header_line = self.pick(str, str.upper)(",".join(header))
+                files.append({"file_name": name, "file_date": day, "header_line": header_line})
                 for _ in range(self.pick(0, 8, 14, 20)):
-                    text = ",".join(self.csv_field(column, entity.columns.get(column, "bigint"), day) for column in header)
-                    damaged = ("", text + ",", text + '"', '"' + text, text + "\nx", text + "\r", text[: len(text) // 2])
-                    records.append({"file_name": name, "record_text": self.pick(*damaged) if self.chance(0.1) else text})
+                    records.append({"file_name": name, "record_text": self.csv_record(entity, header, day)})
         return files, [*records, {"file_name": COMMITS.file_name("unlisted"), "record_text": "x"}]

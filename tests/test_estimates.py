@@ -76,13 +76,15 @@ def test_heavy_hitters(spark, data_dir):
 
 
 def test_a_frequent_value_is_found_among_more_values_than_are_tracked(spark):
-    rows = spark.range(400_000).selectExpr("CASE WHEN id % 500 = 0 THEN 'in' WHEN id % 1001 = 1 THEN 'out' ELSE string(id) END AS k")
+    value = "CASE WHEN id % 500 = 0 THEN 'in' WHEN id % 1001 = 1 THEN 'out' ELSE string(id) END"
+    rows = spark.range(400_000).selectExpr(f"{value} AS k")
     found = sketches.frequent_values(rows, {"k": rows.k}, 0.002).collect()
     assert [(row.key_value, row.estimated_rows) for row in found] == [("in", pytest.approx(800, abs=200))]
 
 
 def test_approximate_deciles(spark, data_dir):
-    metrics = run_sql(data_dir, f"SELECT * REPLACE (round(avg_pr_close_hours, 6) AS avg_pr_close_hours) FROM ({BASE_METRICS})")
+    rounded = "round(avg_pr_close_hours, 6) AS avg_pr_close_hours"
+    metrics = run_sql(data_dir, f"SELECT * REPLACE ({rounded}) FROM ({BASE_METRICS})")
     scored = {row.repo_id: row for row in queries.approx_repository_scores(spark, data_dir).collect()}
     names = metrics["repo_id"].to_pylist()
     assert sorted(scored) == sorted(names)
@@ -91,7 +93,8 @@ def test_approximate_deciles(spark, data_dir):
         ascending, slack = sorted(numbers), len(names) // 1000
         for name, number in zip(names, numbers):
             greater = len(names) - bisect_right(ascending, number)
-            assert 10 * (greater - slack) // len(names) <= scored[name][bucket] - 1 <= 10 * (greater + slack) // len(names)
+            lowest, highest = (10 * (greater + error) // len(names) + 1 for error in (-slack, slack))
+            assert lowest <= scored[name][bucket] <= highest
         assert len({(number, scored[name][bucket]) for name, number in zip(names, numbers)}) == len(set(numbers))
     for row in scored.values():
         assert row.score_global == sum(weight * bucket for weight, bucket in zip((4, 4, 4, 9, 9, 18, 12), row[1:])) / 6

@@ -28,7 +28,8 @@ def commits_written(*times):
 def test_defaults_apply_to_absent_keys_but_not_to_null_ones(spark):
     absent = {"name": "absent", "license": None}
     null = {"name": "null", "size": None, "archived": None, "topics": None, "license": {"spdx_id": None}}
-    rows = flatten_repositories(frame(spark, "api_responses", *(response("repositories", doc) for doc in (absent, null))))
+    responses = (response("repositories", document) for document in (absent, null))
+    rows = flatten_repositories(frame(spark, "api_responses", *responses))
     assert sorted(rows.select("name", "size", "archived", "topics", "license_name").collect()) == [
         ("absent", 0, False, [], "Unknown"),
         ("null", None, None, None, None),
@@ -42,7 +43,10 @@ def test_a_message_is_cut_by_code_points_and_loses_line_feeds_only(spark):
 
 
 def test_only_a_top_level_key_marks_a_pull_request(spark):
-    page = [{"number": 1, "pull_request": None}, {"number": 2, "linked": {"pull_request": {}}, "title": '"pull_request"'}]
+    page = [
+        {"number": 1, "pull_request": None},
+        {"number": 2, "linked": {"pull_request": {}}, "title": '"pull_request"'},
+    ]
     rows = flatten_issues(frame(spark, "api_responses", response("issues", page)))
     assert dict(rows.select("issue_number", "is_pull_request").collect()) == {1: True, 2: False}
 
@@ -50,18 +54,22 @@ def test_only_a_top_level_key_marks_a_pull_request(spark):
 def test_an_odd_element_does_not_cost_the_page(spark):
     page = '[7, null, {"number": "many", "title": "odd"}, {"number": 1, "number": 2, "title": "twice"}]'
     rows = flatten_issues(frame(spark, "api_responses", response("issues", page)))
-    assert bag(rows.select("issue_number", "title")) == Counter([(None, None), (None, None), (None, "odd"), (2, "twice")])
+    assert bag(rows.select("issue_number", "title")) == Counter(
+        [(None, None), (None, None), (None, "odd"), (2, "twice")]
+    )
 
 
 def test_rows_go_by_the_day_as_written(spark):
-    times = ["2026-01-07", "2026-01-08", "2026-01-10T23:30:00-08:00", "2026-01-11T00:10:00+09:00", "2026-01-13", None, "?"]
+    times = ["2026-01-07", "2026-01-08", "2026-01-10T23:30:00-08:00", "2026-01-11T00:10:00+09:00", "2026-01-13"]
+    times += [None, "?"]
     rows = with_bucket(flatten_commits(frame(spark, "api_responses", commits_written(*times))), COMMITS, SHORT_CALENDAR)
     assert dict(rows.select("sha", "bucket").collect()) == {**dict.fromkeys("1256", "history"), "3": "2026-01-11"}
 
 
 def test_every_day_is_delivered_and_a_rerun_replaces_it(spark, tmp_path):
     for day in ("2026-01-12", "2026-01-11"):
-        manifest = write_drops(frame(spark, "api_responses", commits_written(day, day)), tmp_path, SHORT_CALENDAR, [COMMITS])
+        responses = frame(spark, "api_responses", commits_written(day, day))
+        manifest = write_drops(responses, tmp_path, SHORT_CALENDAR, [COMMITS])
     counts = {"history": 0, "2026-01-11": 2, "2026-01-12": 0}
     assert dict(manifest.select("bucket", "row_count").collect()) == counts
     for bucket, count in counts.items():

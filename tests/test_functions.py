@@ -10,7 +10,8 @@ from forgelake.session import local_table
 
 
 def evaluate(spark, expression, inputs):
-    return [row[0] for row in local_table(spark, [(value,) for value in inputs], "x string").select(expression).collect()]
+    rows = local_table(spark, [(value,) for value in inputs], "x string")
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 @pytest.mark.parametrize(

@@ -29,7 +29,8 @@ def test_merge_probabilities_separate_merged_from_rejected(spark, large_dir):
     expected = f"SELECT repo_full_name, pr_number, {decided} {LATER_PULL_REQUESTS}"
     assert_matches_sql(outcome.predictions.drop("merge_probability"), large_dir, expected)
     merged, rejected = (
-        np.array(values(outcome.predictions.where(fate), "merge_probability")) for fate in ("was_merged", "NOT was_merged")
+        np.array(values(outcome.predictions.where(fate), "merge_probability"))
+        for fate in ("was_merged", "NOT was_merged")
     )
     area = (merged[:, None] > rejected).mean()
     assert area > 0.7
@@ -39,7 +40,8 @@ def test_merge_probabilities_separate_merged_from_rejected(spark, large_dir):
 def test_close_hours_beat_the_median(spark, large_dir):
     outcome = predict_hours(Models(spark, large_dir).latest_pull_requests, TRAINING_CUTOFF)
     hours = "datediff('hour', created_at, ifnull(merged_at, closed_at))"
-    expected = f"SELECT repo_full_name, pr_number, if({hours} >= 0, {hours}, NULL) AS actual_hours {LATER_PULL_REQUESTS}"
+    actual = f"if({hours} >= 0, {hours}, NULL) AS actual_hours"
+    expected = f"SELECT repo_full_name, pr_number, {actual} {LATER_PULL_REQUESTS}"
     assert_matches_sql(outcome.predictions.drop("predicted_hours"), large_dir, expected)
     logarithms = np.log1p(outcome.predictions.select("predicted_hours", "actual_hours").dropna().collect())
     error = np.abs(logarithms[:, 0] - logarithms[:, 1]).mean()
@@ -53,7 +55,9 @@ def test_a_prediction_does_not_see_the_outcome(spark, awkward_dir, predict):
     is_earlier = F.to_date("created_at") < TRAINING_CUTOFF
     secrets = ("state", "updated_at", "closed_at", "merged_at", "comments", "review_comments", "file_date")
     blind = latest.withColumns({name: F.when(is_earlier, F.col(name)) for name in secrets})
-    seeing, unseeing = ({r[:2]: r[2] for r in predict(rows, TRAINING_CUTOFF).predictions.collect()} for rows in (latest, blind))
+    seeing, unseeing = (
+        {row[:2]: row[2] for row in predict(rows, TRAINING_CUTOFF).predictions.collect()} for rows in (latest, blind)
+    )
     assert seeing and seeing == pytest.approx(unseeing)
     assert all(0 <= value < math.inf for value in seeing.values())
 
@@ -105,7 +109,8 @@ def test_segments_are_tight_and_distances_exact(spark, large_dir):
 
 @pytest.mark.parametrize("count", [1, 3])
 def test_identical_repositories_form_one_segment(spark, count):
-    metrics = spark.range(count).selectExpr("string(id) AS repo_id", *(f"if(id = 0, NULL, -id) AS {n}" for n in FEATURES))
+    null_or_negative = (f"if(id = 0, NULL, -id) AS {name}" for name in FEATURES)
+    metrics = spark.range(count).selectExpr("string(id) AS repo_id", *null_or_negative)
     assert {row[1:] for row in segment(metrics).collect()} == {(0, 0.0)}
 
 
@@ -153,7 +158,9 @@ def test_the_forecast_beats_repeating_last_week(spark, large_dir):
 def test_the_forecast_uses_known_rows_only(spark, sample_dir):
     commits = Models(spark, sample_dir).raw_commits
     known = commits.where((F.col("file_date") < FORECAST_WEEK) & (F.to_date("author_date") < FORECAST_WEEK))
-    full, blind = (forecast_commits(rows, FORECAST_WEEK).predictions.drop("actual_commits") for rows in (commits, known))
+    full, blind = (
+        forecast_commits(rows, FORECAST_WEEK).predictions.drop("actual_commits") for rows in (commits, known)
+    )
     assert dict(full.collect()) == dict(blind.collect())
 
 

@@ -39,9 +39,11 @@ def test_similar_sets_equal_brute_force_despite_hubs(spark, seed, hub_degree):
     sets = {f"s{n}": {m for m in range(90) if pick.random() < 0.8 / (m + 1)} for n in range(150)}
     expected = []
     for name, members in sets.items():
-        scored = [(-len(members & o) / len(members | o), other) for other, o in sets.items() if other != name and members & o]
+        partners = {other: theirs for other, theirs in sets.items() if other != name and members & theirs}
+        scored = [(-len(members & theirs) / len(members | theirs), other) for other, theirs in partners.items()]
         expected += [(name, place, other, -score) for place, (score, other) in enumerate(sorted(scored)[:3], start=1)]
-    rows = local_table(spark, [(name, m) for name, members in sets.items() for m in members], "set_id string, member int")
+    memberships = [(name, member) for name, members in sets.items() for member in members]
+    rows = local_table(spark, memberships, "set_id string, member int")
     found = most_similar_sets(rows, 3, hub_degree)
     assert bag(found.select("set_id", "position", "other_id", "jaccard")) == Counter(expected)
 

@@ -37,7 +37,9 @@ def test_a_stopped_build_restarts_and_publishes_every_relation(spark, awkward_di
     with pytest.raises(Stopped):
         build(spark, awkward_dir, tmp_path, AS_OF)
     build(spark, awkward_dir, tmp_path, AS_OF)
-    checks = (partial(assert_matches_sql, spark.table(name), awkward_dir, sql) for name, (_, _, sql) in RELATIONS.items())
+    checks = (
+        partial(assert_matches_sql, spark.table(name), awkward_dir, sql) for name, (_, _, sql) in RELATIONS.items()
+    )
     run_together(spark, *checks)
 
 

@@ -17,7 +17,11 @@ from tests.support import assert_matches_sql, bag, values
 def three_repositories(spark):
     schema = """repo_id string, stargazers_count bigint, forks_count bigint, watchers_count bigint,
                 recent_commits bigint, recent_contributors bigint, avg_pr_close_hours double, pr_merge_ratio double"""
-    rows = [("o/a", 300, 30, 30, 9, 5, 2.0, 0.9), ("o/b", 200, 20, 20, 4, 2, 10.0, 0.5), ("o/c", 100, 10, 10, 0, 0, None, 0.0)]
+    rows = [
+        ("o/a", 300, 30, 30, 9, 5, 2.0, 0.9),
+        ("o/b", 200, 20, 20, 4, 2, 10.0, 0.5),
+        ("o/c", 100, 10, 10, 0, 0, None, 0.0),
+    ]
     return local_table(spark, rows, schema)
 
 

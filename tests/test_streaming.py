@@ -16,6 +16,8 @@ from forgelake.streaming.loads import append_csv_drops, upsert_drops
 from forgelake.streaming.runner import StreamRun
 from tests.support import arrow_table, assert_matches_sql, bag, values
 
+SCORED_TABLES = ["raw_repositories", "raw_commits", "raw_pull_requests"]
+
 
 def in_date_order(data_dir, name):
     rows = pq.read_table(f"{data_dir}/{name}.parquet")
@@ -45,10 +47,12 @@ def land(inbox, name, rows):
         ("stream_daily_activity", ["raw_commits"], in_any_order, "result", False),
         ("stream_commit_sessions", ["raw_commits"], in_any_order, "result", False),
         ("stream_commit_sessions", ["raw_commits"], in_any_order, "result", True),
-        ("stream_leaderboard", ["raw_repositories", "raw_commits", "raw_pull_requests"], in_any_order, "activity", False),
+        ("stream_leaderboard", SCORED_TABLES, in_any_order, "activity", False),
     ],
 )
-def test_a_stream_resumes_after_a_stop(spark, awkward_dir, tmp_path, stop_once, name, tables, arrival, stop_at, after_publishing):
+def test_a_stream_resumes_after_a_stop(
+    spark, awkward_dir, tmp_path, stop_once, name, tables, arrival, stop_at, after_publishing
+):
     query, inbox, output = getattr(queries, name), str(tmp_path / "inbox"), str(tmp_path / "output")
 
     def deliver_and_run(step):
@@ -87,12 +91,14 @@ def test_a_running_stream_takes_one_file_at_a_time(spark, awkward_dir, tmp_path,
 
 def test_a_late_commit_bridges_two_sessions(spark, tmp_path):
     def sessions_after(*times):
-        rows = [{"repo_full_name": "o/r", "sha": t, "author_login": "ada", "author_date": f"2026-01-05 {t}"} for t in times]
+        shared = {"repo_full_name": "o/r", "author_login": "ada"}
+        rows = [{**shared, "sha": time, "author_date": f"2026-01-05 {time}"} for time in times]
         land(tmp_path, "raw_commits", arrow_table("raw_commits", rows))
         sessions = queries.stream_commit_sessions(spark, str(tmp_path), str(tmp_path / "output"))
         return sorted((f"{s.session_start:%H:%M}", f"{s.session_end:%H:%M}", s.commits) for s in sessions.collect())
 
-    assert sessions_after("10:00", "11:00", "11:30:01") == [("10:00", "10:00", 1), ("11:00", "11:00", 1), ("11:30", "11:30", 1)]
+    apart = [("10:00", "10:00", 1), ("11:00", "11:00", 1), ("11:30", "11:30", 1)]
+    assert sessions_after("10:00", "11:00", "11:30:01") == apart
     assert sessions_after("10:30", "10:00") == [("10:00", "11:00", 3), ("11:30", "11:30", 1)]
 
 
@@ -111,7 +117,8 @@ def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path, stop_once):
     inbox.mkdir()
 
     def run():
-        append_csv_drops(spark, inbox, COMMITS, out.result, out.table("bad"), out.run, files_per_batch=1).awaitTermination()
+        stream = append_csv_drops(spark, inbox, COMMITS, out.result, out.table("bad"), out.run, files_per_batch=1)
+        stream.awaitTermination()
 
     # The records, the misshapen one too, are made up for the test.
     (inbox / "raw_commits_history.csv").write_text("sha,message\na,first\n")

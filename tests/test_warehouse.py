@@ -11,7 +11,8 @@ AS_OF = date(2026, 2, 10)
 
 
 def commits(spark, *rows):
-    return cleaning.clean_commits(frame(spark, "raw_commits", *({"repo_full_name": "o/r", "sha": "a", **r} for r in rows)))
+    raw = frame(spark, "raw_commits", *({"repo_full_name": "o/r", "sha": "a", **row} for row in rows))
+    return cleaning.clean_commits(raw)
 
 
 def pull_requests(spark, *rows):
