@@ -5,6 +5,7 @@ _ISO_TIME = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]
 
 
 def written_day(time: str) -> str:
+    """The day that a valid ISO 8601 text names."""
     return f"if(regexp_full_match({time}, '{_ISO_TIME}'), try_cast({time}[:10] AS DATE), NULL)"
 
 

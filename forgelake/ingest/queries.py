@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgelake.ingest.inference import profile_columns
 from forgelake.ingest.loader import Mode, store_batch

@@ -52,4 +52,4 @@ def extend_history(table: StoredTable, snapshots: DataFrame, key: str, updated:
     is_open = "valid_to IS NULL"
     open_versions = table.read().where(is_open) if table.exists() else None
     changed = changed_versions(snapshots, key, updated, taken, open_versions)
-    table.partitioned_by(is_open).upsert(changed, [key, "valid_from"])
+    table.partitioned_by(is_open).upsert(changed, [key, "valid_from"], among=is_open)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,12 +75,25 @@ def merge_greatest(table: StoredTable, batch: DataFrame, keys: Sequence[str], or
     table.upsert(greatest_rows(candidates, keys, order), keys)
 
 
-def append_and_gather(table: StoredTable, batch: DataFrame, keys: Sequence[str], day: str, batch_id: str) -> DataFrame:
-    """Append ``batch`` and return all stored rows, old and new, of its keys, so that these can be recounted.
+@scratch_scope()
+def extend_daily_summary(
+    summary: StoredTable,
+    details: StoredTable,
+    batch: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    batch_id: str,
+) -> None:
+    """Append ``batch`` to ``details``, then ``summarize`` all details of its keys again, old and new.
 
-    ``day`` is one of the keys. Rows are stored in its order, and only the days of the batch are read back.
+    This keeps distinct counts exact however late a row comes. The last of the ``keys`` is a day. Details are
+    stored in its order, and both tables are searched only on the days of the batch.
     """
-    if table.batch_ids() in ([], [batch_id]):
-        return table.append(batch.sortWithinPartitions(day), batch_id).read()
+    day = keys[-1]
+    if details.batch_ids() in ([], [batch_id]):
+        summary.replace(summarize(details.append(batch.sortWithinPartitions(day), batch_id).read()), batch_id)
+        return
     batch = materialize(batch.sortWithinPartitions(day), "batch")
-    return matching_rows(on_days_of(table.append(batch, batch_id).read(), batch, day), batch, keys)
+    on_its_days = on_days_of(batch, day)
+    affected = matching_rows(details.append(batch, batch_id).read().where(on_its_days), batch, keys)
+    summary.upsert(summarize(affected), keys, batch_id, among=on_its_days)

@@ -57,14 +57,14 @@ def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return _filter_by_keys(rows, other, keys, "left_anti")
 
 
-def on_days_of(rows: DataFrame, other: DataFrame, day: str) -> DataFrame:
-    """The rows whose ``day`` occurs in ``other``.
+def on_days_of(other: DataFrame, day: str) -> Column:
+    """Whether a row's ``day`` occurs in ``other``.
 
-    The days, of which the calendar allows only so many, become constants in a filter. A scan of stored
+    The days, of which the calendar allows only so many, become constants in the condition. A scan of stored
     rows can then skip the row groups of all other days.
     """
     days = [f"DATE '{row[0]}'" for row in other.selectExpr(f"string({day})").distinct().collect() if row[0]]
-    return rows.where(f"{day} IN ({', '.join(days)})" if days else "false")
+    return F.expr(f"{day} IN ({', '.join(days)})" if days else "false")
 
 
 def join_valid_version(

@@ -32,6 +32,7 @@ REFRESH_WAREHOUSE_INCREMENTAL = with_tables(
 
 
 def newest_repositories(rows: str, delivered: str) -> str:
+    """Each named repository's latest row among the given ones."""
     return f"""
     SELECT * FROM ({rows}) WHERE full_name IS NOT NULL
     QUALIFY 1 = row_number() OVER (

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from forgelake.schemas import ddl
-from forgelake.sources.files import escape_glob
+from forgelake.sources.files import Folder, escape_glob
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -33,9 +34,16 @@ def as_csv_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, path: str, columns: Sequence[str], split_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as a folder of CSV parts, each with the header, in place of an earlier export."""
-    fields = as_csv_fields(rows, [*columns, *split_by])
-    fields.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*split_by).csv(path)
+    """Write ``rows`` as a folder of CSV parts, each with the header, in place of an earlier export.
+
+    It is an error if ``path`` holds anything else, so a mistaken path cannot cost anyone their files.
+    """
+    target = Folder(rows.sparkSession, path)
+    own = ("part-", "_SUCCESS", "_temporary", *(f"{name}=" for name in split_by))
+    if target.is_file() or not all(basename(entry).startswith(own) for entry in target.glob("*")):
+        raise FileExistsError(f"{path} is not an earlier export, so it will not be replaced")
+    writer = as_csv_fields(rows, [*columns, *split_by]).write.options(**WRITE_OPTIONS).partitionBy(*split_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

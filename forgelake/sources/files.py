@@ -29,6 +29,10 @@ class Folder:
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
 
+    def is_file(self) -> bool:
+        """Whether a plain file stands where the folder should be."""
+        return self._fs.isFile(self._hadoop_path(self.path))
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern, sorted."""
         return [status.getPath().toString() for status in self._matches(pattern)]

@@ -7,10 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from forgelake.schemas import TABLES, ddl
 from forgelake.session import SKEW_SETTINGS, set_defaults
-from forgelake.sources.files import escape_glob
+from forgelake.sources.files import Folder, escape_glob
 from forgelake.timeline import RUN_DATES
 
 
@@ -20,14 +21,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Unlike Spark's default, it also takes a file whose own date is over a week old."""
+    set_defaults(spark, SKEW_SETTINGS)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read one table as a stream of its files, oldest first, with its declared schema."""
-    set_defaults(spark, SKEW_SETTINGS)
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not Folder(spark, data_dir).glob(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+    pattern = f"{escape_glob(str(data_dir))}/{{{name}.parquet}}"
+    return file_stream(spark, ddl(TABLES[name]), files_per_batch).parquet(pattern)
 
 
 def known_at_each_run(

@@ -88,11 +88,17 @@ class StoredTable:
         return self
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], batch_id: str | None = None, replacing: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        batch_id: str | None = None,
+        replacing: DataFrame | None = None,
+        among: Column | str = "true",
     ) -> StoredTable:
         """Take out the stored rows whose key is in ``replacing`` (by default, in ``rows``) and add ``rows``.
 
-        A null key matches nothing. Only the files that hold a replaced key are written again.
+        A null key matches nothing. Only the files that hold a replaced key are written again. ``among`` is a
+        condition that all replaced rows are known to meet, and lets the search for them skip the rest.
         """
         version = self._current()
         if not version.number:
@@ -100,7 +106,8 @@ class StoredTable:
         if batch_id not in version.batches:
             added = self._write(_aligned(rows, version.schema))
             outdated = self._scan(version.schema, [added]) if replacing is None else replacing
-            self._publish(version, version.schema, [*self._paths_without(version, outdated, keys), added], batch_id)
+            kept = self._paths_without(version, outdated, keys, among)
+            self._publish(version, version.schema, [*kept, added], batch_id)
         return self
 
     def compact(self) -> StoredTable:
@@ -113,10 +120,12 @@ class StoredTable:
         return [path for path in self._folder.glob("rows-*/{,*=*/}*.parquet") if _relative(path) not in in_use]
 
     @scratch_scope()
-    def _paths_without(self, version: _Version, outdated: DataFrame, keys: Sequence[str]) -> list[str]:
+    def _paths_without(
+        self, version: _Version, outdated: DataFrame, keys: Sequence[str], among: Column | str
+    ) -> list[str]:
         """Find the outdated keys by reading key columns only, then rewrite the files that hold any."""
         stored = self._scan(version.schema, version.paths)
-        located = stored.select(*keys, _file_id("_metadata.file_path"))
+        located = stored.where(among).select(*keys, _file_id("_metadata.file_path"))
         found = materialize(matching_rows(located, outdated, keys), "outdated")
         files = [_relative(path) for path in stored.inputFiles()]
         listing = local_table(self.spark, [(file,) for file in files], "path string").select("path", _file_id("path"))

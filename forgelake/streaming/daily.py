@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.functions.dates import date_key, day_of
-from forgelake.operators.incremental import append_and_gather
+from forgelake.operators.incremental import extend_daily_summary
 from forgelake.sources.tables import StoredTable
 from forgelake.streaming.runner import StreamRun
 from forgelake.warehouse.cleaning import clean_commits
@@ -23,16 +23,15 @@ def count_daily_commits(commits: DataFrame, seen: StoredTable, daily: StoredTabl
     )
 
     def recount(batch: DataFrame, batch_id: str) -> None:
-        days = (
-            append_and_gather(seen, batch, FACT_KEYS, "activity_date", batch_id)
-            .groupBy(*FACT_KEYS)
-            .agg(
-                date_key("activity_date").alias("date_id"),
-                F.count_distinct("commit_sha").alias("commits_count"),
-                F.count_distinct("author_login").alias("unique_committers"),
-                F.max("author_date").alias("last_commit_at"),
-            )
-        )
-        daily.upsert(days, FACT_KEYS, batch_id)
+        extend_daily_summary(daily, seen, batch, _count_days, FACT_KEYS, batch_id)
 
     return run.for_each_batch(dated, recount)
+
+
+def _count_days(commits: DataFrame) -> DataFrame:
+    return commits.groupBy(*FACT_KEYS).agg(
+        date_key("activity_date").alias("date_id"),
+        F.count_distinct("commit_sha").alias("commits_count"),
+        F.count_distinct("author_login").alias("unique_committers"),
+        F.max("author_date").alias("last_commit_at"),
+    )

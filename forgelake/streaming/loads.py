@@ -20,6 +20,7 @@ from forgelake.session import cached
 from forgelake.sources.csv_drops import drop_glob, read_drops
 from forgelake.sources.csv_export import WRITE_OPTIONS, as_csv_fields, read_fields
 from forgelake.sources.files import escape_glob
+from forgelake.sources.inputs import file_stream
 from forgelake.sources.tables import StoredTable
 from forgelake.streaming.runner import StreamRun
 from forgelake.timeline import CALENDAR, DropCalendar
@@ -58,9 +59,9 @@ def append_csv_drops(
 
     The stream carries only the names of the files. Each is then read under its own header.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if table.exists() and not run.is_resumed(spark):
+        raise ValueError(f"{table.path} was not loaded by this stream, which would add the same drops again")
+    reader = file_stream(spark, _FILE_LISTING, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
     arrivals = reader.load(f"{escape_glob(str(folder))}/{drop_glob(entity.file_name('*'))}").select("path")
 
     def load(files: DataFrame, batch_id: str) -> None:

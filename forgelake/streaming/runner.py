@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forgelake.sources.files import Folder
 from forgelake.sources.scratch import scratch_scope
 
 
@@ -21,7 +22,12 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
+    def is_resumed(self, spark: SparkSession) -> bool:
+        """Whether the stream has begun a batch before."""
+        return Folder(spark, self.checkpoint).last_name("offsets/*") is not None
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer with this run's checkpoint and trigger, still in need of a sink."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger)
 

@@ -71,7 +71,7 @@ def _count_sessions(spans: DataFrame, seen: DataFrame) -> DataFrame:
     slots = spans.select("login", "session_start", F.explode(F.sequence(_slot("first"), _slot("last"))).alias("slot"))
     days = spans.selectExpr("explode(sequence(date(first), date(last))) AS day")
     return (
-        lookup_join(on_days_of(seen, days, "day"), slots.distinct(), ["login", "slot"], "inner")
+        lookup_join(seen.where(on_days_of(days, "day")), slots.distinct(), ["login", "slot"], "inner")
         .groupBy("login", "session_start")
         .agg(
             F.max("author_date").alias("session_end"),

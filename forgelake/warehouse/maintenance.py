@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forgelake.operators.history import changed_versions, extend_history
-from forgelake.operators.incremental import append_and_gather, merge_incremental, past_mark, stored_mark
+from forgelake.operators.incremental import extend_daily_summary, merge_incremental, past_mark, stored_mark
 from forgelake.operators.versions import greatest_rows
 from forgelake.schemas import COMMITS, PULL_REQUESTS
 from forgelake.sources.tables import StoredTable
 from forgelake.warehouse.cleaning import clean_commits, clean_pull_requests
-from forgelake.warehouse.marts import FACT_KEYS, activity_from_tallies, combine_tallies, daily_tallies
+from forgelake.warehouse.marts import FACT_KEYS, activity_from_batches, daily_tallies
 
 _HISTORY_COLUMNS = {"key": "full_name", "updated": "updated_at", "taken": "snapshot_date"}
 
@@ -54,5 +54,4 @@ def extend_activity(
     ``tallies`` keeps the counts per author, without which a late commit could not tell if its author is new.
     """
     new = daily_tallies(commits, pull_requests).dropna(subset=list(FACT_KEYS))
-    affected = append_and_gather(tallies, new, FACT_KEYS, "activity_date", batch_id)
-    fact.upsert(activity_from_tallies(combine_tallies(affected)), FACT_KEYS, batch_id)
+    extend_daily_summary(fact, tallies, new, activity_from_batches, FACT_KEYS, batch_id)

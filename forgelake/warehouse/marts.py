@@ -141,10 +141,11 @@ def activity_from_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def combine_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up the tallies of several batches."""
+def activity_from_batches(tallies: DataFrame) -> DataFrame:
+    """The daily fact from the tallies of several batches, in which an author's day may recur."""
     keys = [*FACT_KEYS, "author_login"]
-    return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in tallies.columns if name not in keys))
+    sums = (F.sum(name).alias(name) for name in tallies.columns if name not in keys)
+    return activity_from_tallies(tallies.groupBy(*keys).agg(*sums))
 
 
 def daily_activity(commits: DataFrame, pull_requests: DataFrame) -> DataFrame:

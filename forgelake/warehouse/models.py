@@ -15,6 +15,8 @@ from forgelake.warehouse import cleaning, marts
 
 @dataclass
 class Models:
+    """Each property is the relation of that name, as a full build on ``as_of`` would give it."""
+
     spark: SparkSession
     data_dir: str
     as_of: date = AS_OF

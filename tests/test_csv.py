@@ -108,6 +108,15 @@ def test_an_export_reads_back_exactly_and_replaces_the_last(spark, tmp_path):
     assert sorted(read_export(spark, str(tmp_path / "out.csv"), rows.schema).collect()) == sorted(given)
 
 
+@pytest.mark.parametrize("foreign", ["out.csv", "out.csv/raw_commits_2026-01-01.csv"])
+def test_an_export_never_replaces_other_files(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("kept")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path / "out.csv"), ["id"])
+    assert (tmp_path / foreign).read_text() == "kept"
+
+
 def test_an_export_has_fixed_columns(spark, tmp_path):
     rows = local_table(spark, [('say "hi"', True, "extra")], "b string, a boolean, z string")
     export_csv(rows, str(tmp_path / "out.csv"), ["a", "missing", "b"])

@@ -13,6 +13,7 @@ from forgelake.plans.queries import api_to_leaderboard, refresh_warehouse_increm
 from forgelake.plans.sql import API_TO_LEADERBOARD, REFRESH_WAREHOUSE_INCREMENTAL, RELATIONS
 from forgelake.quality.suite import run_suite
 from forgelake.session import run_together
+from forgelake.sources.tables import StoredTable
 from forgelake.timeline import AS_OF
 from forgelake.warehouse.store import Warehouse
 from tests.support import Stopped, assert_matches_sql, values, write_data_folder
@@ -106,3 +107,29 @@ def test_a_named_query_runs_from_the_command_line(spark, awkward_dir, capsys):
     assert "longest_streak" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="no as-of date"):
         main(["query", "bus_factor", awkward_dir, "--as-of", "2026-01-12"], spark)
+
+
+def test_a_named_query_stores_its_tables_where_it_is_told(spark, awkward_dir, tmp_path):
+    assert main(["query", "forecast_weekly_commits", awkward_dir, "--store", str(tmp_path)], spark) == 0
+    quality = dict(StoredTable(spark, tmp_path / "quality").read().collect())
+    assert quality["judged"] == StoredTable(spark, tmp_path / "predictions").read().count() > 0
+
+
+def test_watching_adds_new_drops_only_and_refuses_a_table_of_the_loader(spark, tmp_path):
+    drops, watched, loaded = (tmp_path / name for name in ("drops", "watched", "loaded"))
+    drops.mkdir()
+    for day, shas in (("2026-01-01", "a\n"), ("2026-01-02", "a\nb\n")):
+        (drops / f"raw_commits_{day}.csv").write_text(f"sha\n{shas}")
+        assert main(["watch", str(drops), str(watched), "commits"], spark) == 0
+    assert values(Warehouse(spark, watched).table("raw_commits").read(), "sha") == ["a", "b"]
+
+    main(["load", str(drops), str(loaded)], spark)
+    with pytest.raises(ValueError, match="not loaded by this stream"):
+        main(["watch", str(drops), str(loaded), "commits"], spark)
+
+
+def test_a_folder_without_activity_files_can_be_scored(spark, tmp_path, capsys):
+    (tmp_path / "raw_repositories_history.csv").write_text("full_name,archived\no/kept,False\no/gone,True\n")
+    assert main(["score", str(tmp_path), str(tmp_path / "warehouse")], spark) == 0
+    shown = capsys.readouterr().out
+    assert "o/kept" in shown and "o/gone" not in shown

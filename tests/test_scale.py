@@ -3,14 +3,16 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from forgelake.catalog import named_queries
+from forgelake.ingest.records import check_records
 from forgelake.operators import joins
 from forgelake.operators.incremental import past_mark, stored_mark
 from forgelake.operators.ranking import top_per_group
+from forgelake.schemas import REPOSITORIES
 from forgelake.scoring.queries import base_metrics, leaderboard_by_language
 from forgelake.scoring.sql import LEADERBOARD_BY_LANGUAGE
+from forgelake.sources.csv_drops import archived_drops
 from forgelake.warehouse.models import Models
 from tests.support import assert_matches_sql, executed_plan
 
@@ -56,6 +58,18 @@ def test_scoring_reads_no_free_text(spark, sample_dir):
     assert not re.search("message|title|description|labels|topics", " ".join(scans))
 
 
+def test_scoring_skips_old_commits_at_the_scan(spark, sample_dir, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    assert "GreaterThanOrEqual(author_date,2026-01-11" in executed_plan(base_metrics(spark, sample_dir))
+
+
+def test_checking_the_widest_records_stays_small_enough_to_be_compiled(spark, sample_dir, set_conf, capsys):
+    # The JVM interprets a method of more than 8,000 bytes, which would halve the speed of every load.
+    set_conf("spark.sql.adaptive.enabled", False)
+    check_records(archived_drops(spark, sample_dir, REPOSITORIES), REPOSITORIES.columns).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_the_mark_of_a_merge_reaches_the_scan(spark, sample_dir, table, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     commits = Models(spark, sample_dir).stg_commits

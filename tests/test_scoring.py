@@ -44,6 +44,12 @@ def test_directions_can_put_the_busy_repository_first(three_repositories):
     assert leaders.select("repo_id", "score_global").collect() == [("o/a", 30), ("o/b", 20)]
 
 
+def test_a_tie_widens_the_range_of_a_score(three_repositories):
+    assert all(row[1] == row[2] == row[3] for row in scores.score_ranges(three_repositories).collect())
+    tied = scores.score_ranges(three_repositories.withColumn("pr_merge_ratio", F.lit(0.0)))
+    assert sorted(tied.collect()) == [("o/a", 13, 13, 17), ("o/b", 17, 15, 19), ("o/c", 30, 26, 30)]
+
+
 def test_huge_counts_that_differ_by_one_keep_their_order(three_repositories):
     huge = three_repositories.withColumn("stargazers_count", F.lit(2**63 - 1) - F.col("recent_contributors"))
     assert dict(scores.metric_buckets(huge).select("repo_id", "rank_stars").collect()) == {"o/c": 1, "o/b": 2, "o/a": 3}
@@ -76,6 +82,8 @@ def test_rerunning_a_date_replaces_only_that_date(spark, awkward_dir, table):
     first, second = date(2026, 1, 6), date(2026, 1, 13)
     backfill_scores(table, models.raw_repositories, *activity, [first, second])
     kept = bag(table.read().where(F.col("as_of") == first))
+    kept_files = {path for path in table.read().inputFiles() if str(first) in path}
     assert set(values(table.read(), "as_of")) == {first, second}
     backfill_scores(table, models.raw_repositories.where("false"), *activity, [second])
     assert bag(table.read()) == kept
+    assert set(table.read().inputFiles()) == kept_files

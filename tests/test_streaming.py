@@ -137,3 +137,17 @@ def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path, stop_once):
         [("a", "first"), ("b", "two\nlines"), ("b", "same drop"), (None, "keyless"), ("c", "new")]
     )
     assert values(out.table("bad").read(), "record_text") == ["too,many,fields"]
+
+
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    for number in (0, 1):
+        land(tmp_path, "raw_issues", arrow_table("raw_issues", [{"repo_full_name": "o/r", "issue_number": number}]))
+        if number:
+            os.utime(tmp_path / "raw_issues.parquet" / "part-1.parquet", (1e9, 1e9))
+        issues = queries.stream_upsert_issues(spark, str(tmp_path), str(tmp_path / "output"))
+    assert values(issues, "issue_number") == [0, 1]
+
+
+def test_a_stream_of_a_missing_table_fails_at_once(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table raw_issues"):
+        stream_table(spark, tmp_path, "raw_issues")

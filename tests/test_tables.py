@@ -54,6 +54,23 @@ def test_an_upsert_rewrites_only_the_files_with_a_replaced_key(table, rows):
     assert untouched < set(table.read().inputFiles())
 
 
+def test_settled_rows_in_their_own_partition_are_not_rewritten(table, rows):
+    split = table.partitioned_by("value IS NULL")
+    before = set(split.replace(rows((1, 1), (2, None), (3, None))).read().inputFiles())
+    after = set(split.upsert(rows((2, 2)), ["key"]).read().inputFiles())
+    assert bag(table.read()) == Counter([(1, 1), (2, 2), (3, None)])
+    assert len(before) == 2 and len(before & after) == len(table.unused_files()) == 1
+
+
+def test_of_two_writers_at_once_the_later_fails(table, rows, monkeypatch):
+    table.replace(rows((1, 1)))
+    rival, write = StoredTable(table.spark, table.path), table._write
+    monkeypatch.setattr(table, "_write", lambda batch: rival.append(rows((2, 2))) and write(batch))
+    with pytest.raises(FileExistsError):
+        table.append(rows((3, 3)))
+    assert values(table.read(), "key") == [1, 2]
+
+
 def test_a_reader_keeps_its_version(table, rows):
     before = table.replace(rows((1, 1))).read()
     table.upsert(rows((1, 2)), ["key"])
