@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.catalog import named_queries
 from forgelake.extract.drops import write_drops, write_history
 from forgelake.ingest.loader import STRATEGIES, Mode, load_folder
+from forgelake.ingest.records import Leniency
 from forgelake.plans.build import open_relations, raw_from_folder, raw_from_warehouse, transform
 from forgelake.plans.leaderboards import score_csv_folder
 from forgelake.quality.suite import run_suite
 from forgelake.schemas import ENTITIES
 from forgelake.session import build_session
-from forgelake.sources.inputs import read_table
+from forgelake.sources.inputs import read_for_parsing
 from forgelake.streaming.loads import append_csv_drops
 from forgelake.streaming.runner import StreamRun
 from forgelake.timeline import CALENDAR, DropCalendar
@@ -34,7 +35,7 @@ _QUERY_OPTIONS = {"as_of": "as-of date", "output_dir": "folder to store in"}
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flatten landed API responses into CSV drops."""
-    responses = read_table(spark, args.data_dir, "api_responses")
+    responses = read_for_parsing(spark, args.data_dir, "api_responses")
     calendar = DropCalendar(args.history_end, args.history_days, args.daily_days)
     if args.history_only:
         for entity in ENTITIES:
@@ -47,7 +48,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV drops into the raw tables."""
     strategies = {entity: Mode.UPSERT if entity.name in args.upsert else mode for entity, mode in STRATEGIES.items()}
     warehouse = Warehouse(spark, args.warehouse)
-    reports = load_folder(warehouse, args.drop_folder, args.full_refresh, args.run_id, strategies, args.any_iso_time)
+    reports = load_folder(warehouse, args.drop_folder, args.full_refresh, args.run_id, strategies, _leniency(args))
     for report in reports:
         print(f"{report.table_name}: {report.mode}, {report.file_count} files, {report.row_count} rows stored")
 
@@ -57,7 +58,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     entity, warehouse = _APPENDED[args.entity], Warehouse(spark, args.warehouse)
     table, quarantine = warehouse.table(entity.table), warehouse.quarantine(entity.table)
     run = StreamRun(f"{warehouse.root}/checkpoints/{entity.table}", args.every)
-    stream = append_csv_drops(spark, args.drop_folder, entity, table, quarantine, run, any_iso_time=args.any_iso_time)
+    stream = append_csv_drops(spark, args.drop_folder, entity, table, quarantine, run, leniency=_leniency(args))
     stream.awaitTermination()
 
 
@@ -70,7 +71,7 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV drops afresh, and score and rank all its repositories."""
-    scores = score_csv_folder(spark, args.drop_folder, args.warehouse, args.as_of, args.any_iso_time)
+    scores = score_csv_folder(spark, args.drop_folder, args.warehouse, args.as_of, _leniency(args))
     _deliver(scores.orderBy("repo_rank", "repo_id"), args)
 
 
@@ -109,6 +110,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(query(spark, args.data_dir, **options), args)
 
 
+def _leniency(args: argparse.Namespace) -> Leniency:
+    return Leniency(args.any_iso_time, args.other_names)
+
+
 def _raw_tables(warehouse: Warehouse, args: argparse.Namespace) -> dict[str, DataFrame]:
     return raw_from_folder(warehouse.spark, args.raw) if args.raw else raw_from_warehouse(warehouse)
 
@@ -163,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for loading in (load, watch, score):
         loading.add_argument("--any-iso-time", action="store_true", help="accept times with offsets and fractions")
+        loading.add_argument("--other-names", action="store_true", help="accept columns such as license_key or login")
     for rebuilding in (load, build):
         rebuilding.add_argument("--full-refresh", action="store_true", help="rebuild instead of adding")
     for modelling in (build, test, sql):

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.extract.audit import cut_listings, troubled_requests
 from forgelake.extract.drops import write_drops, write_history
 from forgelake.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity
-from forgelake.sources.inputs import read_table
+from forgelake.sources.inputs import read_for_parsing
 from forgelake.sources.scratch import scratch_folder
 from forgelake.timeline import CALENDAR, DropCalendar
 
 
 def _history(spark: SparkSession, data_dir: str, entity: Entity, output_dir: str | None) -> DataFrame:
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = read_for_parsing(spark, data_dir, "api_responses")
     return write_history(responses, entity, output_dir or scratch_folder(spark, "drops"))
 
 
@@ -44,15 +44,15 @@ def extract_daily_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: DropCalendar = CALENDAR
 ) -> DataFrame:
     """Write the history drop and every daily drop of all four entities, and return their row counts."""
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = read_for_parsing(spark, data_dir, "api_responses")
     return write_drops(responses, output_dir or scratch_folder(spark, "drops"), calendar)
 
 
 def audit_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that failed or came back broken. Those not recovered leave a gap in the extract."""
-    return troubled_requests(read_table(spark, data_dir, "api_responses"))
+    return troubled_requests(read_for_parsing(spark, data_dir, "api_responses"))
 
 
 def incomplete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit, pull request and issue listings with missing pages or a full last page, to be fetched again."""
-    return cut_listings(read_table(spark, data_dir, "api_responses"))
+    return cut_listings(read_for_parsing(spark, data_dir, "api_responses"))

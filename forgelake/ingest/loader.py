@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.ingest.inference import infer_columns
-from forgelake.ingest.records import bad_records, check_records, good_records
+from forgelake.ingest.records import STRICT, Leniency, bad_records, check_entity, check_records, good_records
 from forgelake.operators.incremental import append_new
 from forgelake.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity, ddl
 from forgelake.session import cached, local_table, run_together
@@ -74,7 +74,7 @@ def load_folder(
     full_refresh: bool = False,
     run_id: str | None = None,
     strategies: Mapping[Entity, Mode] = STRATEGIES,
-    any_iso_time: bool = False,
+    leniency: Leniency = STRICT,
 ) -> list[LoadReport]:
     """Read all drops of each entity in ``strategies``, store the good records and quarantine the bad.
 
@@ -87,8 +87,7 @@ def load_folder(
         paths = find_drops(warehouse.spark, folder, entity.file_name("*"))
         mode = _choose_mode(bool(paths), table.exists(), full_refresh, strategies[entity])
         if mode is not Mode.SKIP:
-            drops = read_drops(warehouse.spark, paths)
-            with cached(check_records(drops, entity.columns, any_iso_time).drop("header")) as checked:
+            with cached(check_entity(read_drops(warehouse.spark, paths), entity, leniency)) as checked:
                 warehouse.quarantine(entity.table).replace(bad_records(checked), run_id)
                 store_batch(table, good_records(checked).select(*entity.columns, "file_date"), entity, mode, run_id)
         return LoadReport(entity.table, mode, len(paths), table.read().count() if table.exists() else 0)

@@ -5,20 +5,19 @@ Tables are stored in the warehouse at ``output_dir``, or in scratch space if non
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.ingest.inference import profile_columns
 from forgelake.ingest.loader import Mode, store_batch
-from forgelake.ingest.records import bad_records, check_records, good_records
+from forgelake.ingest.records import Leniency, bad_records, check_entity, good_records
 from forgelake.schemas import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity
 from forgelake.sources.csv_drops import archived_drops
 from forgelake.sources.inputs import new_at_each_run, read_table
 from forgelake.timeline import AS_OF, RUN_DATES
-from forgelake.warehouse import layouts
 from forgelake.warehouse.cleaning import clean_pull_requests, clean_repositories
+from forgelake.warehouse.layouts import OPTIONAL_REPOSITORY_COLUMNS
 from forgelake.warehouse.store import Warehouse
 
 
@@ -29,34 +28,32 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_csv_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the CSV records that do not fit their header or their declared types."""
-    checked = (check_records(archived_drops(spark, data_dir, entity), entity.columns) for entity in ENTITIES)
+    checked = (check_entity(archived_drops(spark, data_dir, entity), entity) for entity in ENTITIES)
     rejects = reduce(DataFrame.unionByName, map(bad_records, checked))
     return Warehouse(spark, output_dir).quarantine("csv_records").replace(rejects).read()
 
 
-def _with_other_names(spark: SparkSession, data_dir: str, entity: Entity, names: Sequence[str]) -> DataFrame:
-    columns = {**dict.fromkeys(names, "string"), **entity.columns}
-    return good_records(check_records(archived_drops(spark, data_dir, entity), columns))
+def _under_any_name(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    return good_records(check_entity(archived_drops(spark, data_dir, entity), entity, Leniency(other_names=True)))
 
 
 def resolve_repository_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned repository records, with the licence taken from whichever column their file offers."""
-    records = _with_other_names(spark, data_dir, REPOSITORIES, layouts.LICENSE_NAMES)
-    return clean_repositories(records, AS_OF, keep=["file_name", "license_source"]).select(
+    records = _under_any_name(spark, data_dir, REPOSITORIES).withColumnRenamed("license_source", "taken_from")
+    return clean_repositories(records, AS_OF, keep=["file_name", "taken_from"]).selectExpr(
         "file_name",
         "repo_id",
         "updated_at",
         "language",
-        "license_source",
+        "taken_from AS license_source",
         "license_name",
-        *layouts.OPTIONAL_REPOSITORY_COLUMNS,
+        *OPTIONAL_REPOSITORY_COLUMNS,
     )
 
 
 def resolve_pull_request_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned pull request records, with author and repository found under the names their file uses."""
-    names = [*layouts.LOGIN_NAMES, *layouts.REPOSITORY_NAMES, *layouts.REPOSITORY_HALVES]
-    cleaned = clean_pull_requests(_with_other_names(spark, data_dir, PULL_REQUESTS, names), keep=["file_name"])
+    cleaned = clean_pull_requests(_under_any_name(spark, data_dir, PULL_REQUESTS), keep=["file_name"])
     return cleaned.selectExpr("file_name", "* EXCEPT (file_name)")
 
 

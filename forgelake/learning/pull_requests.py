@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +22,7 @@ from forgelake.functions.text import ROBOT_SUFFIX
 from forgelake.learning.features import with_features, with_track_records, words
 from forgelake.learning.outcome import Outcome
 from forgelake.schemas import PULL_REQUESTS
-from forgelake.sources.scratch import materialize
+from forgelake.sources.scratch import in_new_session, materialize
 from forgelake.warehouse.cleaning import hours_to_finish
 
 TRACKED = ("repo_full_name", "user_login")
@@ -35,8 +36,8 @@ def predict_merges(pull_requests: DataFrame, cutoff: date) -> Outcome:
     examples, labels = _examples(pull_requests, cutoff, merged, merged.cast("double"))
     later = examples.where("is_later")
     if labels.least != labels.greatest:
-        model = LogisticRegression(**FIT_SETTINGS).fit(examples.where("label IS NOT NULL"))
-        later, probability = model.transform(later), vector_to_array("probability")[1]
+        later = _fit_and_predict(LogisticRegression(**FIT_SETTINGS), examples)
+        probability = vector_to_array("probability")[1]
     else:
         probability = F.lit(0.5 if labels.mean is None else labels.mean)
     predictions = _beside_actual(later, probability.alias("merge_probability"), "was_merged")
@@ -53,8 +54,7 @@ def predict_hours(pull_requests: DataFrame, cutoff: date) -> Outcome:
     examples, labels = _examples(pull_requests, cutoff, hours, F.log1p(hours))
     later = examples.where("is_later")
     if labels.least != labels.greatest:
-        model = LinearRegression(solver="l-bfgs", **FIT_SETTINGS).fit(examples.where("label IS NOT NULL"))
-        later = model.transform(later)
+        later = _fit_and_predict(LinearRegression(solver="l-bfgs", **FIT_SETTINGS), examples)
         estimate = F.least(F.greatest("prediction", F.lit(labels.least)), F.lit(labels.greatest))
     else:
         estimate = F.lit(labels.mean or 0.0)
@@ -69,6 +69,17 @@ def predict_hours(pull_requests: DataFrame, cutoff: date) -> Outcome:
     return Outcome(predictions, quality.first().asDict())
 
 
+def _fit_and_predict(estimator: Estimator, examples: DataFrame) -> DataFrame:
+    """The later ones of the stored ``examples``, with the predictions of a model fitted to those with a label.
+
+    A fitted model holds on to the session that trained it, and Spark 4.1 cannot send a session to executors once
+    it has observed metrics. So training gets a session of its own.
+    """
+    training = in_new_session(examples).where("label IS NOT NULL")
+    model = estimator.fit(with_features(training, TERM_SLOTS))
+    return model.transform(with_features(examples.where("is_later"), TERM_SLOTS))
+
+
 def _beside_actual(examples: DataFrame, prediction: Column, actual_name: str) -> DataFrame:
     """The predictions with what really happened, stored so that they are judged and returned as the same rows."""
     rows = examples.select(*PULL_REQUESTS.keys, prediction, F.col("actual").alias(actual_name))
@@ -76,7 +87,7 @@ def _beside_actual(examples: DataFrame, prediction: Column, actual_name: str) ->
 
 
 def _examples(pull_requests: DataFrame, cutoff: date, actual: Column, label: Column) -> tuple[DataFrame, Row]:
-    """Dated pull requests with their ``features``, and a summary of the labels. Only earlier ones have a label."""
+    """The dated pull requests, stored with their ``terms``, and a summary of the labels of the earlier ones."""
     is_later = day_of("created_at") >= cutoff
     traits = F.array(
         F.format_string("draft=%s", "draft"),
@@ -102,4 +113,4 @@ def _examples(pull_requests: DataFrame, cutoff: date, actual: Column, label: Col
     ).first()
     if labels.least != labels.greatest:
         rows = materialize(with_track_records(rows, TRACKED, labels.mean, labels.deviation), "features")
-    return with_features(rows, TERM_SLOTS), labels
+    return rows, labels

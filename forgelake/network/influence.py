@@ -1,18 +1,28 @@
-"""PageRank on the undirected graph of people and repositories."""
+"""PageRank on the undirected graph of people and repositories.
+
+Values only ever cross from one side of the graph to the other. So each step sends from one side alone, but
+carries the values of two successive iterations. That moves half as many rows as sending both ways.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.numbers import whole_quotient
 from forgelake.network.graph import Graph
+from forgelake.session import run_together
 from forgelake.sources.scratch import materialize
 
 DAMPING = 0.85
 ITERATIONS = 20
-ITERATIONS_PER_JOB = 5
+STEPS_PER_JOB = 5
 NEIGHBOURS_PER_ROW = 1024
 
+_DIRECTIONS = (("person", "repository"), ("repository", "person"))
+
 
 def page_rank(graph: Graph, iterations: int = ITERATIONS, neighbours_per_row: int = NEIGHBOURS_PER_ROW) -> DataFrame:
     """Every node with its ``degree`` and its ``influence`` after a fixed number of iterations.
@@ -21,23 +31,42 @@ def page_rank(graph: Graph, iterations: int = ITERATIONS, neighbours_per_row: in
     those rows, so a hub is served by many tasks, and what arrives is summed before the shuffle.
     """
     even_share = 1 / max(graph.nodes.count(), 1)
-    last_salt = f"(degree - 1) div {neighbours_per_row}"
-    directed = graph.edges.selectExpr(
-        "stack(2, person, person_degree, repository, repository, repository_degree, person) AS (node, degree, other)"
+    salts = whole_quotient(F.col("degree") - 1, neighbours_per_row) + 1
+    adjacencies = run_together(
+        graph.nodes.sparkSession, *(partial(_adjacency, graph.edges, *sides, salts) for sides in _DIRECTIONS)
     )
-    salted = directed.groupBy("node", F.expr(f"pmod(xxhash64(other), {last_salt} + 1) AS salt"))
-    adjacency = materialize(salted.agg(F.collect_list("other").alias("neighbours")), "adjacency")
 
-    values = graph.nodes.select("node", "degree", F.lit(even_share).alias("influence"))
-    gathered = ((1 - DAMPING) * even_share + DAMPING * F.sum("share")).alias("influence")
-    for iteration in range(iterations):
-        if iteration and iteration % ITERATIONS_PER_JOB == 0:
+    # After n steps, the side that was reached last holds iteration n as `current` and n - 1 as `previous`.
+    people = graph.nodes.where("node_kind = 'person'")
+    values = people.withColumns({"previous": F.lit(None).cast("double"), "current": F.lit(even_share)})
+    for step in range(1, iterations + 1):
+        values = _cross_over(values, adjacencies[(step - 1) % 2], salts, even_share)
+        if step % STEPS_PER_JOB == 0 or step == iterations:
             values = materialize(values, "influence")
-        values = (
-            values.selectExpr("node", f"explode(sequence(0L, {last_salt})) AS salt", "influence / degree AS share")
-            .join(adjacency, ["node", "salt"])
-            .selectExpr("explode(neighbours) AS node", "share")
-            .groupBy("node")
-            .agg(F.count("*").alias("degree"), gathered)
+    opposite = _cross_over(values, adjacencies[iterations % 2], salts, even_share)
+    influences = values.selectExpr("node", "current AS influence").union(opposite.select("node", "previous"))
+    return graph.nodes.join(influences, "node").drop("node")
+
+
+def _adjacency(edges: DataFrame, side: str, other_side: str, salts: Column) -> DataFrame:
+    """The ``neighbours`` of each ``node`` of one side, in one stored row per ``salt``."""
+    arcs = edges.selectExpr(f"{side} AS node", f"{side}_degree AS degree", f"{other_side} AS neighbour")
+    salted = arcs.groupBy("node", F.pmod(F.xxhash64("neighbour"), salts).alias("salt"))
+    return materialize(salted.agg(F.collect_list("neighbour").alias("neighbours")), "adjacency")
+
+
+def _cross_over(values: DataFrame, adjacency: DataFrame, salts: Column, even_share: float) -> DataFrame:
+    """Both values of the other side, one iteration on. What follows from no value at all is the starting one."""
+    names = ("previous", "current")
+    shares = ((F.col(name) / F.col("degree")).alias(name) for name in names)
+    teleported = (1 - DAMPING) * even_share
+    return (
+        values.select("node", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), *shares)
+        .join(adjacency, ["node", "salt"])
+        .select(F.explode("neighbours").alias("node"), *names)
+        .groupBy("node")
+        .agg(
+            F.count("*").alias("degree"),
+            *(F.coalesce(teleported + DAMPING * F.sum(name), F.lit(even_share)).alias(name) for name in names),
         )
-    return graph.nodes.join(values.drop("degree"), "node").drop("node")
+    )

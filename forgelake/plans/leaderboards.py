@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.extract.drops import write_drops
 from forgelake.ingest.loader import Mode, load_folder, loaded_rows
+from forgelake.ingest.records import STRICT, Leniency
 from forgelake.schemas import COMMITS, PULL_REQUESTS, REPOSITORIES
 from forgelake.scoring.metrics import repository_metrics
 from forgelake.scoring.scores import LEADERBOARD_SIZE, SCORE_COLUMNS, rank_repositories
@@ -20,11 +21,11 @@ SCORED_ENTITIES = (REPOSITORIES, COMMITS, PULL_REQUESTS)
 
 
 def score_csv_folder(
-    spark: SparkSession, folder: str, output_dir: str | None, as_of: date, any_iso_time: bool = False
+    spark: SparkSession, folder: str, output_dir: str | None, as_of: date, leniency: Leniency = STRICT
 ) -> DataFrame:
     """Load a folder of drops afresh, store the marts and the leaderboard, and return all scores."""
     warehouse = Warehouse(spark, output_dir)
-    _reload(warehouse, folder, any_iso_time)
+    _reload(warehouse, folder, leniency)
     return _score(warehouse, as_of, delivered="file_date")
 
 
@@ -35,14 +36,14 @@ def score_api_responses(
     warehouse = Warehouse(responses.sparkSession, output_dir)
     folder = f"{warehouse.root}/drops"
     write_drops(responses, folder, calendar, SCORED_ENTITIES)
-    _reload(warehouse, folder, any_iso_time=True)
+    _reload(warehouse, folder, Leniency(any_iso_time=True))
     return _score(warehouse, as_of, delivered="snapshot_date")
 
 
-def _reload(warehouse: Warehouse, folder: str, any_iso_time: bool) -> None:
+def _reload(warehouse: Warehouse, folder: str, leniency: Leniency) -> None:
     """Make the raw tables mirror the folder: an entity without files gets an empty table."""
     strategies = dict.fromkeys(SCORED_ENTITIES, Mode.REPLACE)
-    reports = load_folder(warehouse, folder, full_refresh=True, strategies=strategies, any_iso_time=any_iso_time)
+    reports = load_folder(warehouse, folder, full_refresh=True, strategies=strategies, leniency=leniency)
     for entity, report in zip(SCORED_ENTITIES, reports):
         if report.mode is Mode.SKIP:
             table = warehouse.table(entity.table)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.plans.build import build, raw_from_folder, refresh
 from forgelake.plans.leaderboards import score_api_responses
 from forgelake.session import local_table, run_together
-from forgelake.sources.inputs import known_at_each_run, new_at_each_run, read_table
+from forgelake.sources.inputs import known_at_each_run, new_at_each_run, read_for_parsing
 from forgelake.timeline import AS_OF, RUN_DATES
 from forgelake.warehouse.store import LAYER_OF, VIEWS, Warehouse
 
@@ -40,5 +40,5 @@ def api_to_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Extract, load, clean, model and rank the landed API responses, and return every repository's score."""
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = read_for_parsing(spark, data_dir, "api_responses")
     return score_api_responses(responses, output_dir, as_of)

@@ -33,6 +33,10 @@ class Folder:
         """Whether a plain file stands where the folder should be."""
         return self._fs.isFile(self._hadoop_path(self.path))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern, sorted."""
         return [status.getPath().toString() for status in self._matches(pattern)]

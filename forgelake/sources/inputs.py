@@ -14,6 +14,10 @@ from forgelake.session import SKEW_SETTINGS, set_defaults
 from forgelake.sources.files import Folder, escape_glob
 from forgelake.timeline import RUN_DATES
 
+# The usual size of a Parquet row group, and the least compressed text that is worth a task of its own.
+ROW_GROUP_BYTES = 128 << 20
+LEAST_TASK_BYTES = 512 << 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
@@ -21,6 +25,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of texts that cost far more to parse than to move.
+
+    A scan gives each row group to one task. A table that may have fewer row groups than there are cores is
+    therefore dealt out evenly first. A larger one is parsed where it is read.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    files = len(rows.inputFiles())
+    if files >= cores:
+        return rows
+    size = Folder(spark, f"{data_dir}/{name}.parquet").size()
+    tasks = min(cores, size // LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > max(files, size // ROW_GROUP_BYTES) else rows
+
+
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files. Unlike Spark's default, it also takes a file whose own date is over a week old."""
     set_defaults(spark, SKEW_SETTINGS)
@@ -32,9 +51,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read one table as a stream of its files, oldest first, with its declared schema."""
     if not Folder(spark, data_dir).glob(f"{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = f"{escape_glob(str(data_dir))}/{{{name}.parquet}}"
-    return file_stream(spark, ddl(TABLES[name]), files_per_batch).parquet(pattern)
+    reader, path = file_stream(spark, ddl(TABLES[name]), files_per_batch), f"{data_dir}/{name}.parquet"
+    if Folder(spark, path).is_file():
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+    return reader.option("basePath", path).parquet(escape_glob(path))
 
 
 def known_at_each_run(

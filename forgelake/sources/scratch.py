@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +55,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     rows.write.mode("append").options(**NO_MARKER).parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def in_new_session(materialized: DataFrame) -> DataFrame:
+    """A result of :func:`materialize`, opened again in a fresh session of the same application."""
+    files = (escape_glob(unquote(uri)) for uri in materialized.inputFiles())
+    return materialized.sparkSession.newSession().read.schema(materialized.schema).parquet(*files)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.extract.drops import with_bucket
 from forgelake.extract.responses import FLATTEN
-from forgelake.ingest.records import bad_records, check_records, good_records
+from forgelake.ingest.records import STRICT, Leniency, bad_records, check_entity, good_records
 from forgelake.operators.incremental import past_mark, stored_mark, with_drop_marks
 from forgelake.operators.versions import first_drop_rows, last_drop_rows
 from forgelake.schemas import PULL_REQUESTS, Entity
@@ -53,7 +53,7 @@ def append_csv_drops(
     quarantine: StoredTable,
     run: StreamRun,
     files_per_batch: int | None = None,
-    any_iso_time: bool = False,
+    leniency: Leniency = STRICT,
 ) -> StreamingQuery:
     """Load each new CSV file once, appending the records whose key no earlier drop has brought.
 
@@ -66,7 +66,7 @@ def append_csv_drops(
 
     def load(files: DataFrame, batch_id: str) -> None:
         drops = read_drops(spark, [file.path for file in files.collect()])
-        with cached(check_records(drops, entity.columns, any_iso_time).drop("header")) as checked:
+        with cached(check_entity(drops, entity, leniency)) as checked:
             quarantine.append(bad_records(checked), batch_id)
             rows = good_records(checked).select(*entity.columns, "file_date")
             table.append(first_drop_rows(rows, entity.keys, table.read() if table.exists() else None), batch_id)

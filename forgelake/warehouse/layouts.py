@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.text import make_repo_id
+from forgelake.schemas import PULL_REQUESTS, REPOSITORIES
 
 # The names under which a column may arrive, in order of preference.
 LICENSE_NAMES = ("license_name", "license_spdx_id", "license_key", "license")
@@ -63,3 +64,10 @@ def with_pull_request_columns(rows: DataFrame) -> DataFrame:
             "repo_full_name": _first_offered(rows, repository),
         }
     )
+
+
+# For the entities that have any: all names to look for, and how to choose among them.
+OTHER_NAMES = {
+    REPOSITORIES: (LICENSE_NAMES, with_repository_columns),
+    PULL_REQUESTS: ((*LOGIN_NAMES, *REPOSITORY_NAMES, *REPOSITORY_HALVES), with_pull_request_columns),
+}

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from forgelake.ingest.loader import Mode, load_folder, scan_csv
+from forgelake.ingest.records import Leniency
 from forgelake.schemas import COMMITS, ISSUES, PULL_REQUESTS
 from forgelake.session import local_table
 from forgelake.sources import csv_lines
@@ -146,6 +147,25 @@ def test_the_loader_chooses_modes_and_quarantines(spark, tmp_path):
     assert values(warehouse.table("raw_commits").read(), "sha") == [None, "a", "a", "d"]
 
 
+def test_a_lenient_load_takes_other_names_and_offsets(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    files = {
+        "history": "owner_login,repo_name,LOGIN,created_at\no,r,ada,\n",
+        "2026-01-01": "full_name,user_login,login,created_at\no/s,,bo,2026-01-01T00:20:00+09:00\n",
+    }
+    for bucket, text in files.items():
+        (tmp_path / PULL_REQUESTS.file_name(bucket)).write_text(text)
+
+    def loaded(leniency):
+        load_folder(warehouse, tmp_path, full_refresh=True, leniency=leniency)
+        return bag(warehouse.table("raw_pull_requests").read().select("repo_full_name", "user_login", "created_at"))
+
+    assert loaded(Leniency()) == Counter([(None, None, None)])
+    assert loaded(Leniency(any_iso_time=True, other_names=True)) == Counter(
+        [("o/r", "ada", None), ("o/s", None, datetime(2025, 12, 31, 15, 20))]
+    )
+
+
 def test_a_stopped_load_is_finished_by_a_restart(spark, tmp_path, stop_once):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     (tmp_path / "raw_commits_history.csv").write_text("sha,message\n,keyless\n")

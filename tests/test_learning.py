@@ -2,10 +2,11 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from forgelake.learning import queries
@@ -62,6 +63,25 @@ def test_a_prediction_does_not_see_the_outcome(spark, awkward_dir, predict):
     assert all(0 <= value < math.inf for value in seeing.values())
 
 
+def test_planted_signals_carry_over_to_later_pull_requests(spark):
+    def pull_request(number):
+        created, is_easy = datetime(2026, 1, 1 + number % 27), number % 2 == 0
+        ended = created + timedelta(hours=2 if is_easy else 200)
+        traits = {"title": "Fix typo" if is_easy else "Rewrite all", "labels": [None, "[", '["x"]'][number % 3]}
+        times = {"created_at": created, "closed_at": ended, "merged_at": ended if is_easy else None}
+        return {"repo_full_name": f"o/r{number % 7}", "pr_number": number, **traits, **times}
+
+    rows = frame(spark, "raw_pull_requests", *map(pull_request, range(400)), {"pr_number": 400})
+    assert predict_merges(rows, TRAINING_CUTOFF).quality["area_under_roc"] > 0.99
+    assert predict_hours(rows, TRAINING_CUTOFF).quality["mean_log_error"] < 0.2
+
+
+def test_models_work_in_a_session_that_has_observed_metrics(spark, awkward_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert not queries.predict_pull_request_merge(session, awkward_dir).isEmpty()
+
+
 def test_predictions_exist_with_nothing_or_one_outcome_to_learn_from(spark):
     rows = frame(
         spark,
@@ -107,6 +127,12 @@ def test_segments_are_tight_and_distances_exact(spark, large_dir):
     assert (found.distance**2).mean() < 1.5
 
 
+def test_five_planted_sizes_become_the_five_segments(spark):
+    sizes = (f"nullif(bigint(pow(20, id % 5)) - 1 + id % 2, 0) AS {name}" for name in FEATURES)
+    found = segment(spark.range(200).selectExpr("id AS repo_id", *sizes)).collect()
+    assert len({(row.repo_id % 5, row.segment) for row in found}) == len({row.segment for row in found}) == 5
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_identical_repositories_form_one_segment(spark, count):
     null_or_negative = (f"if(id = 0, NULL, -id) AS {name}" for name in FEATURES)
@@ -164,6 +190,19 @@ def test_the_forecast_uses_known_rows_only(spark, sample_dir):
     assert dict(full.collect()) == dict(blind.collect())
 
 
+def test_a_steady_repository_is_forecast_to_stay_steady(spark):
+    def commit(repository, sha, day):
+        written = day and datetime.combine(day, time(12))
+        return {"repo_full_name": repository, "sha": sha, "author_date": written, "file_date": day or date(2026, 1, 1)}
+
+    days = [FORECAST_WEEK + timedelta(days=n) for n in range(-100, 9)]
+    steady = [commit("o/steady", f"{day}/{n}", day) for day in days for n in range(2)]
+    odd = [commit("o/steady", None, days[99]), commit("o/undated", "a", None), commit("o/new", "b", FORECAST_WEEK)]
+    rows = frame(spark, "raw_commits", *steady, *steady[-40:], *odd, commit("o/ancient", "c", date(1970, 1, 1)))
+    forecasts = forecast_commits(rows, FORECAST_WEEK).predictions
+    assert sorted(forecasts.collect()) == [("o/ancient", 0, 0), ("o/steady", pytest.approx(14), 14)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

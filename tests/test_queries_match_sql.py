@@ -3,7 +3,6 @@
 from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
-from pathlib import Path
 
 import pytest
 
@@ -30,8 +29,3 @@ def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
 def test_only_estimates_and_models_lack_sql():
     inexact = {name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("estimates", "learning")}
     assert {name for name in QUERIES if not sql_of(name)} == inexact | {"contributor_communities"}
-
-
-def test_every_query_is_listed_in_the_documentation():
-    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from forgelake.catalog import named_queries
+from forgelake.extract.sql import AUDIT_API_RESPONSES
 from forgelake.ingest.records import check_records
 from forgelake.operators import joins
 from forgelake.operators.incremental import past_mark, stored_mark
@@ -12,6 +13,7 @@ from forgelake.operators.ranking import top_per_group
 from forgelake.schemas import REPOSITORIES
 from forgelake.scoring.queries import base_metrics, leaderboard_by_language
 from forgelake.scoring.sql import LEADERBOARD_BY_LANGUAGE
+from forgelake.sources import inputs
 from forgelake.sources.csv_drops import archived_drops
 from forgelake.warehouse.models import Models
 from tests.support import assert_matches_sql, executed_plan
@@ -70,6 +72,15 @@ def test_checking_the_widest_records_stays_small_enough_to_be_compiled(spark, sa
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
 
 
+@pytest.mark.parametrize(("row_group_bytes", "is_dealt_out"), [(1 << 30, True), (1, False)])
+def test_only_a_table_of_few_row_groups_is_dealt_out(spark, sample_dir, monkeypatch, row_group_bytes, is_dealt_out):
+    monkeypatch.setattr(inputs, "LEAST_TASK_BYTES", 1)
+    monkeypatch.setattr(inputs, "ROW_GROUP_BYTES", row_group_bytes)
+    audit = named_queries()["audit_api_responses"](spark, sample_dir)
+    assert ("RoundRobin" in executed_plan(audit)) == is_dealt_out
+    assert_matches_sql(audit, sample_dir, AUDIT_API_RESPONSES)
+
+
 def test_the_mark_of_a_merge_reaches_the_scan(spark, sample_dir, table, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     commits = Models(spark, sample_dir).stg_commits

@@ -151,3 +151,10 @@ def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
 def test_a_stream_of_a_missing_table_fails_at_once(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table raw_issues"):
         stream_table(spark, tmp_path, "raw_issues")
+
+
+def test_a_table_partitioned_by_drop_date_keeps_that_column(spark, awkward_dir, tmp_path):
+    for rows in in_date_order(awkward_dir, "raw_issues"):
+        pq.write_to_dataset(rows, tmp_path / "raw_issues.parquet", partition_cols=["file_date"])
+        issues = queries.stream_upsert_issues(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_matches_sql(issues, awkward_dir, sql.STREAM_UPSERT_ISSUES)
