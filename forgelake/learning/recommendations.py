@@ -1,8 +1,11 @@
 """Recommending repositories to people with a nearest-neighbour model.
 
 A score estimates where a person turns next: to a repository whose people overlap with those of one of
-theirs, to another of the same owner, or to one that is simply popular. Each link leads to a fixed number
-of candidates, so the work grows with the links and not with people times repositories.
+theirs, to another of the same owner, or to one that is simply popular.
+
+Every repository is eligible. One that is no nearest neighbour of a person's repositories is scored by its
+popularity alone, so the best of those can be read off the order of popularity. The result is thus the exact
+top of the model's scores, and the work grows with the links and not with people times repositories.
 """
 
 from __future__ import annotations

@@ -77,11 +77,13 @@ def _merges(flows: DataFrame, link_count: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace each merged community in ``column`` by the one that it joined."""
     moved = lookup_join(rows, merges.select(F.col("source").alias(column), "target"), [column])
     return moved.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
 
 
 def _describe(members: DataFrame) -> DataFrame:
+    """Give each member the name and the size of its community."""
     communities = members.groupBy("community").agg(
         F.expr("min(struct(node_kind = 'person', -degree, node_id)).node_id AS community_id"),
         F.expr("count_if(node_kind = 'person') AS community_people"),

@@ -29,6 +29,7 @@ class Graph:
 
     @classmethod
     def from_links(cls, links: DataFrame) -> Graph:
+        """The graph of distinct pairs of ``login`` and ``repo_id``."""
         ends = links.selectExpr("stack(2, 'person', login, 'repository', repo_id) AS (node_kind, node_id)")
         degrees = ends.groupBy("node_kind", "node_id").agg(F.count("*").alias("degree"))
         nodes = with_positions(degrees, ["node_kind", "node_id"]).selectExpr(*degrees.columns, "position AS node")

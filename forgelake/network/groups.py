@@ -15,6 +15,7 @@ from forgelake.sources.scratch import materialize
 
 
 def _with_component(repositories: DataFrame, ties: DataFrame) -> DataFrame:
+    """Add the ``component`` that the ties to anchors put each repository in. Without a tie it is its own."""
     components = connected_components(ties.selectExpr("repo_id AS a", "anchor AS b")).toDF("repo_id", "component")
     labelled = repositories.join(components, "repo_id", "left")
     return materialize(labelled.withColumn("component", F.coalesce("component", "repo_id")), "components")

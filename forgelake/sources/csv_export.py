@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +38,8 @@ def export_csv(rows: DataFrame, path: str, columns: Sequence[str], split_by: Seq
     It is an error if ``path`` holds anything else, so a mistaken path cannot cost anyone their files.
     """
     target = Folder(rows.sparkSession, path)
-    own = ("part-", "_SUCCESS", "_temporary", *(f"{name}=" for name in split_by))
-    if target.is_file() or not all(basename(entry).startswith(own) for entry in target.glob("*")):
+    own = ",".join(["part-*", "_SUCCESS", "_temporary", *(f"{name}=*" for name in split_by)])
+    if target.is_file() or target.count("*") > target.count(f"{{{own}}}"):
         raise FileExistsError(f"{path} is not an earlier export, so it will not be replaced")
     writer = as_csv_fields(rows, [*columns, *split_by]).write.options(**WRITE_OPTIONS).partitionBy(*split_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(path)

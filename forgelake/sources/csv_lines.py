@@ -77,6 +77,7 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[list[tuple[
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each numbered ``line`` with its ``split``, and whether it is ``odd`` and ``opens`` or ``closes`` a quote."""
     # Both passes must cut the files alike. By default that depends on how many executors are alive.
     set_defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
     text = spark.read.text([escape_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
@@ -176,6 +177,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
 
 def _join_across_splits(placed: DataFrame) -> DataFrame:
+    """The records that cross the border of a split. Each group holds the lines of one record."""
     pieces = placed.withColumn("record", F.expr("CASE WHEN line < first THEN head WHEN line > last THEN tail END"))
     text = F.expr(r"array_join(sort_array(collect_list(struct(line, text))).text, '\n') AS text")
     return pieces.where("record IS NOT NULL").groupBy("source", "record").agg(text).drop("record")

@@ -41,12 +41,17 @@ class Folder:
         """The full paths that match a pattern, sorted."""
         return [status.getPath().toString() for status in self._matches(pattern)]
 
+    def count(self, pattern: str) -> int:
+        """How many paths match a pattern."""
+        return len(self._matches(pattern))
+
     def last_name(self, pattern: str) -> str | None:
         """The name of the last file that :meth:`glob` would give, without fetching all the others."""
         found = self._matches(pattern)
         return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -49,7 +49,7 @@ def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None =
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read one table as a stream of its files, oldest first, with its declared schema."""
-    if not Folder(spark, data_dir).glob(f"{name}.parquet"):
+    if not Folder(spark, data_dir).count(f"{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
     reader, path = file_stream(spark, ddl(TABLES[name]), files_per_batch), f"{data_dir}/{name}.parquet"
     if Folder(spark, path).is_file():

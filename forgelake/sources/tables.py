@@ -57,6 +57,7 @@ class StoredTable:
         return StoredTable(self.spark, self.path, expression)
 
     def exists(self) -> bool:
+        """Whether the table has been written, if only with no rows."""
         return self._current().number > 0
 
     def batch_ids(self) -> list[str]:

@@ -32,6 +32,7 @@ class StreamFolder:
         self.result = self.table("result")
 
     def table(self, name: str) -> StoredTable:
+        """A table of the stream, such as its state."""
         return StoredTable(self.spark, f"{self.path}/{name}")
 
 

@@ -24,7 +24,7 @@ class StreamRun:
 
     def is_resumed(self, spark: SparkSession) -> bool:
         """Whether the stream has begun a batch before."""
-        return Folder(spark, self.checkpoint).last_name("offsets/*") is not None
+        return Folder(spark, self.checkpoint).count("offsets/*") > 0
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer with this run's checkpoint and trigger, still in need of a sink."""
