@@ -23,6 +23,7 @@ from forgelake.sources.files import Folder, escape_glob
 from forgelake.sources.scratch import NO_MARKER, materialize, scratch_folder, scratch_scope
 
 REMEMBERED_BATCHES = 1000
+SMALL_FILE_BYTES = 16 << 20
 
 # The end of a data file's path, from the subfolder of its write on.
 _RELATIVE_PATH = r"rows-[0-9a-f]{32}/.*"
@@ -111,9 +112,15 @@ class StoredTable:
             self._publish(version, version.schema, [*kept, added], batch_id)
         return self
 
-    def compact(self) -> StoredTable:
-        """Rewrite the many small files of frequent loads as few large ones."""
-        return self.replace(self.read().hint("rebalance"))
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> StoredTable:
+        """Rewrite the many small files of frequent loads as few large ones. Other files stay as they are."""
+        version = self._current()
+        paths = self.read().where(F.col("_metadata.file_size") < small_bytes).select("_metadata.file_path")
+        small = {_relative(file.file_path) for file in paths.distinct().collect()}
+        if len(small) > 1:
+            merged = self._scan(version.schema, sorted(small)).hint("rebalance")
+            self._publish(version, version.schema, self._swap(version, small, merged), None)
+        return self
 
     def unused_files(self) -> list[str]:
         """Files left by earlier versions and stopped jobs, for a retention job to remove between runs."""
@@ -128,17 +135,19 @@ class StoredTable:
         stored = self._scan(version.schema, version.paths)
         located = stored.where(among).select(*keys, _file_id("_metadata.file_path"))
         found = materialize(matching_rows(located, outdated, keys), "outdated")
-        files = [_relative(path) for path in stored.inputFiles()]
-        listing = local_table(self.spark, [(file,) for file in files], "path string").select("path", _file_id("path"))
-        touched = {file.path for file in matching_rows(listing, found, ["_file"]).collect()}
+        files = local_table(self.spark, [(_relative(path),) for path in stored.inputFiles()], "path string")
+        holding = matching_rows(files.select("path", _file_id("path")), found, ["_file"])
+        touched = {file.path for file in holding.collect()}
         if not touched:
             return version.paths
-        rewritten = self._write(unmatched_rows(self._scan(version.schema, sorted(touched)), found, keys))
+        return self._swap(version, touched, unmatched_rows(self._scan(version.schema, sorted(touched)), found, keys))
 
-        broken_up = set(map(_subfolder, touched))
+    def _swap(self, version: _Version, files: set[str], rows: DataFrame) -> list[str]:
+        """The paths of ``version`` with ``rows`` written in place of ``files``. Untouched subfolders stay one path."""
+        broken_up = set(map(_subfolder, files))
         intact = [path for path in version.paths if _subfolder(path) not in broken_up]
-        spared = [file for file in files if _subfolder(file) in broken_up and file not in touched]
-        return [*intact, *spared, rewritten]
+        others = self._scan(version.schema, [path for path in version.paths if _subfolder(path) in broken_up])
+        return [*intact, *sorted(set(map(_relative, others.inputFiles())) - files), self._write(rows)]
 
     def _current(self) -> _Version:
         latest = self._folder.last_name("versions/*.json")

@@ -93,6 +93,13 @@ def test_compaction_keeps_the_rows_and_names_the_leftovers(table, rows):
     assert {Path(path).name for path in table.unused_files()} == small_files
 
 
+def test_compaction_leaves_large_files_alone(table, rows):
+    (large,) = table.append(rows(*((key, key) for key in range(5000)))).read().inputFiles()
+    table.append(rows((-1, 0))).append(rows((-2, 0))).compact(small_bytes=5000)
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 2
+    assert values(table.read(), "key") == list(range(-2, 5000))
+
+
 def test_paths_may_hold_spaces_and_pattern_characters(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path / "my [first] table")
     table.replace(rows((1, 1), (2, 1))).upsert(rows((1, 2)), ["key"])
