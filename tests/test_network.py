@@ -33,7 +33,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert groups_of(found) == [list(range(301)), list(range(1000, 1200))]
 
 
-@pytest.mark.parametrize(("seed", "hub_degree"), [(1, 2), (2, 5), (3, 32)])
+@pytest.mark.parametrize(("seed", "hub_degree"), [(1, 2), (2, 5), (3, 32), (4, 90), (5, 150)])
 def test_similar_sets_equal_brute_force_despite_hubs(spark, seed, hub_degree):
     pick = random.Random(seed)
     sets = {f"s{n}": {m for m in range(90) if pick.random() < 0.8 / (m + 1)} for n in range(150)}
