@@ -20,12 +20,12 @@ _CHANGES = ("commits", "prs", "authors")
 
 
 def rollup_by_language(activity: DataFrame, repositories: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The daily fact summed by language, year and month, with subtotals named by ``grain``.
+    """The daily fact, or the events behind it, summed by language, year and month, with subtotals named by ``grain``.
 
-    The fact is reduced to months before it meets the repositories and before the subtotals multiply it.
+    Activity is reduced to months before it meets the repositories and before the subtotals multiply it.
     """
     monthly = (
-        activity.join(calendar, "date_id")
+        activity.join(calendar, F.col("activity_date") == F.col("full_date"))
         .groupBy("repo_id", "year", "month")
         .agg(
             F.sum("commits_count").alias("commits"),

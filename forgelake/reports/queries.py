@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.reports import activity, people, repositories, tickets
 from forgelake.timeline import AS_OF, CALENDAR, DropCalendar
 from forgelake.warehouse.maintenance import repository_versions
+from forgelake.warehouse.marts import activity_events
 from forgelake.warehouse.models import Models
 
 
@@ -44,7 +45,8 @@ def topic_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The daily fact by language, year and month, with subtotals."""
     models = Models(spark, data_dir, as_of)
-    return activity.rollup_by_language(models.fact_repo_activity, models.dim_repository, models.dim_date)
+    events = activity_events(models.stg_commits, models.stg_pull_requests)
+    return activity.rollup_by_language(events, models.dim_repository, models.dim_date)
 
 
 def rolling_activity(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.dates import day_of, start_of
 from forgelake.functions.numbers import or_zero, safe_ratio
 from forgelake.timeline import RECENT_DAYS
-from forgelake.warehouse.marts import as_activity_parts, daily_tallies
+from forgelake.warehouse.marts import activity_events, as_activity_parts, daily_tallies
 
 
 def _first_recent_day(as_of: date | Column) -> Column:
@@ -30,7 +30,7 @@ def scored_activity(
     recent_commits = commits.where(F.col("author_date") >= start_of(first_day))
     tallied_on = F.greatest(day_of("created_at"), F.date_sub(first_day, 1))
     dated = pull_requests.where("created_at IS NOT NULL").withColumn("created_at", tallied_on)
-    return as_activity_parts(daily_tallies(recent_commits, dated, per))
+    return as_activity_parts(daily_tallies(activity_events(recent_commits, dated, per), per))
 
 
 def repository_metrics(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +15,10 @@ from forgelake.sources.tables import StoredTable
 from forgelake.streaming.runner import StreamRun
 from forgelake.warehouse.cleaning import clean_commits, clean_pull_requests
 from forgelake.warehouse.maintenance import extend_activity
+from forgelake.warehouse.marts import activity_events
+
+# What a score needs to know of a repository.
+_STATE = "full_name AS repo_id, snapshot_date, stargazers_count AS stars_count, forks_count, watchers_count, archived"
 
 
 def track_leaderboard(
@@ -40,24 +43,17 @@ def track_leaderboard(
         run_together(
             spark,
             lambda: merge_greatest(states, _part(batch, "snapshot"), ["repo_id"], ["snapshot_date"]),
-            lambda: extend_activity(activity, tallies, _part(batch, "commit"), _part(batch, "pull_request"), batch_id),
+            lambda: extend_activity(activity, tallies, _part(batch, "event"), batch_id),
         )
         metrics = repository_metrics(states.read().where("NOT archived"), activity.read(), as_of)
         board.replace(leaderboard(metrics), batch_id)
 
-    parts = (
-        snapshots.selectExpr(
-            """struct(full_name AS repo_id, snapshot_date, stargazers_count AS stars_count,
-                      forks_count, watchers_count, archived) AS snapshot"""
-        ),
-        clean_commits(commits).selectExpr("struct(repo_id, author_login, author_date) AS commit"),
-        clean_pull_requests(pull_requests).selectExpr(
-            "struct(repo_full_name, created_at, is_merged, time_to_close_hours) AS pull_request"
-        ),
-    )
-    return run.for_each_batch(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), update)
+    changes = snapshots.selectExpr(f"struct({_STATE}) AS snapshot")
+    events = activity_events(clean_commits(commits), clean_pull_requests(pull_requests))
+    both = changes.unionByName(events.selectExpr("struct(*) AS event"), allowMissingColumns=True)
+    return run.for_each_batch(both, update)
 
 
 def _part(batch: DataFrame, name: str) -> DataFrame:
-    """The rows of a batch that came from one of the three streams."""
+    """The snapshots or the events of a batch."""
     return batch.where(f"{name} IS NOT NULL").select(f"{name}.*")

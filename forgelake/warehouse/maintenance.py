@@ -10,7 +10,7 @@ from forgelake.operators.versions import greatest_rows
 from forgelake.schemas import COMMITS, PULL_REQUESTS
 from forgelake.sources.tables import StoredTable
 from forgelake.warehouse.cleaning import clean_commits, clean_pull_requests
-from forgelake.warehouse.marts import FACT_KEYS, activity_from_batches, daily_tallies
+from forgelake.warehouse.marts import FACT_KEYS, daily_fact, daily_tallies
 
 _HISTORY_COLUMNS = {"key": "full_name", "updated": "updated_at", "taken": "snapshot_date"}
 
@@ -46,12 +46,10 @@ def repository_versions(snapshots: DataFrame) -> DataFrame:
     return changed_versions(snapshots, **_HISTORY_COLUMNS)
 
 
-def extend_activity(
-    fact: StoredTable, tallies: StoredTable, commits: DataFrame, pull_requests: DataFrame, batch_id: str
-) -> None:
-    """Add a batch of cleaned rows to the daily fact, recounting only the repository-days that it touches.
+def extend_activity(fact: StoredTable, tallies: StoredTable, events: DataFrame, batch_id: str) -> None:
+    """Add a batch of activity events to the daily fact, recounting only the repository-days that it touches.
 
     ``tallies`` keeps the counts per author, without which a late commit could not tell if its author is new.
     """
-    new = daily_tallies(commits, pull_requests).dropna(subset=list(FACT_KEYS))
-    extend_daily_summary(fact, tallies, new, activity_from_batches, FACT_KEYS, batch_id)
+    new = daily_tallies(events.dropna(subset=list(FACT_KEYS)))
+    extend_daily_summary(fact, tallies, new, daily_fact, FACT_KEYS, batch_id)

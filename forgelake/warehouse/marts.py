@@ -14,6 +14,7 @@ from forgelake.functions.text import MISSING_LOGIN, name_of, owner_of
 
 CALENDAR_YEARS = 5
 FACT_KEYS = ("repo_id", "activity_date")
+ADDITIVE_MEASURES = ("commits_count", "prs_opened", "prs_merged", "prs_finished", "close_hours")
 
 
 def repository_dimension(repositories: DataFrame) -> DataFrame:
@@ -86,31 +87,34 @@ def calendar_of_snapshots(snapshots: DataFrame) -> DataFrame:
     return date_dimension(snapshots.sparkSession, snapshots.agg(F.max("snapshot_date")).first()[0])
 
 
-def daily_tallies(commits: DataFrame, pull_requests: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Counts per repository, day and commit author, from which the daily fact is summed.
+def activity_events(commits: DataFrame, pull_requests: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per commit and per pull request, with its day and its share of the ``ADDITIVE_MEASURES``.
 
-    All pull requests of a repository and day share the one tally that has no author. With the author in the
-    key, the busiest day of the busiest repository is still spread over many tasks.
+    A merge and its close time belong to the day on which the pull request was created. Only commits have an author.
     """
-    written = commits.select(*per, "repo_id", day_of("author_date").alias("activity_date"), "author_login")
+    written = commits.select(
+        *per, "repo_id", day_of("author_date").alias("activity_date"), "author_login", F.lit(1).alias("commits_count")
+    )
     opened = pull_requests.select(
         *per,
         F.col("repo_full_name").alias("repo_id"),
         day_of("created_at").alias("activity_date"),
-        "is_merged",
-        "time_to_close_hours",
-    )
-    return (
-        written.unionByName(opened, allowMissingColumns=True)
-        .groupBy(*per, *FACT_KEYS, "author_login")
-        .agg(
-            F.count("author_login").alias("commits_count"),
-            F.count("is_merged").alias("prs_opened"),
-            F.count_if("is_merged").alias("prs_merged"),
-            F.count("time_to_close_hours").alias("prs_finished"),
-            F.sum("time_to_close_hours").alias("close_hours"),
-        )
+        F.lit(1).alias("prs_opened"),
+        F.col("is_merged").cast("int").alias("prs_merged"),
+        F.col("time_to_close_hours").isNotNull().cast("int").alias("prs_finished"),
+        F.col("time_to_close_hours").alias("close_hours"),
     )
+    return written.unionByName(opened, allowMissingColumns=True).fillna(0, ADDITIVE_MEASURES)
+
+
+def daily_tallies(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Events, or earlier tallies, summed per repository, day and commit author.
+
+    All pull requests of a repository and day share the one tally that has no author. With the author in the
+    key, the busiest day of the busiest repository is still spread over many tasks.
+    """
+    sums = (F.sum(name).alias(name) for name in ADDITIVE_MEASURES)
+    return events.groupBy(*per, *FACT_KEYS, "author_login").agg(*sums)
 
 
 def as_activity_parts(tallies: DataFrame) -> DataFrame:
@@ -123,15 +127,15 @@ def as_activity_parts(tallies: DataFrame) -> DataFrame:
     )
 
 
-def activity_from_tallies(tallies: DataFrame) -> DataFrame:
-    """The daily fact from tallies that hold each author once per repository and day.
+def daily_fact(events: DataFrame) -> DataFrame:
+    """One row per repository and day with a commit or a new pull request, from events or tallies.
 
     Rows without a day or a repository leave a trace, a row with zero counts, but count nowhere.
     """
     placed = F.col("repo_id").isNotNull() & F.col("activity_date").isNotNull()
     counts = ("commits_count", "unique_committers", "prs_opened", "prs_merged")
     return (
-        as_activity_parts(tallies)
+        as_activity_parts(daily_tallies(events))
         .groupBy(*FACT_KEYS)
         .agg(
             date_key("activity_date").alias("date_id"),
@@ -141,17 +145,6 @@ def activity_from_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def activity_from_batches(tallies: DataFrame) -> DataFrame:
-    """The daily fact from the tallies of several batches, in which an author's day may recur."""
-    keys = [*FACT_KEYS, "author_login"]
-    sums = (F.sum(name).alias(name) for name in tallies.columns if name not in keys)
-    return activity_from_tallies(tallies.groupBy(*keys).agg(*sums))
-
-
 def daily_activity(commits: DataFrame, pull_requests: DataFrame) -> DataFrame:
-    """One row per repository and day with a commit or a new pull request.
-
-    A merge and its close time belong to the day on which the pull request was created. Both inputs go
-    through one aggregation, so there is no join.
-    """
-    return activity_from_tallies(daily_tallies(commits, pull_requests))
+    """The daily fact of cleaned commits and pull requests. Both go through the same aggregations, with no join."""
+    return daily_fact(activity_events(commits, pull_requests))

@@ -15,7 +15,7 @@ from forgelake.sources.inputs import known_at_each_run, new_at_each_run, read_ta
 from forgelake.timeline import AS_OF, CALENDAR, RUN_DATES
 from forgelake.warehouse import maintenance
 from forgelake.warehouse.cleaning import DELIVERY_ORDER, clean_commits, clean_pull_requests
-from forgelake.warehouse.marts import calendar_of_snapshots
+from forgelake.warehouse.marts import activity_events, calendar_of_snapshots
 from forgelake.warehouse.models import Models
 from forgelake.warehouse.store import Warehouse, publish_view
 
@@ -108,6 +108,6 @@ def extend_fact_incremental(spark: SparkSession, data_dir: str, output_dir: str
     fact, tallies = warehouse.table("daily_activity", layer="gold"), warehouse.table("daily_tallies", layer="silver")
     batches = (new_at_each_run(read_table(spark, data_dir, name)) for name in ("raw_commits", "raw_pull_requests"))
     for run_date, commits, pull_requests in zip(RUN_DATES, *batches):
-        cleaned = (clean_commits(commits), clean_pull_requests(pull_requests))
-        maintenance.extend_activity(fact, tallies, *cleaned, batch_id=run_date.isoformat())
+        events = activity_events(clean_commits(commits), clean_pull_requests(pull_requests))
+        maintenance.extend_activity(fact, tallies, events, batch_id=run_date.isoformat())
     return fact.read()
