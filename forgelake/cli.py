@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +65,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the cleaned layer, the history and the marts up to date, and show the leaderboard."""
     warehouse = Warehouse(spark, args.warehouse)
-    transform(warehouse, _raw_tables(warehouse, args), args.as_of, args.full_refresh)
+    transform(warehouse, _raw_tables(warehouse, args), args.as_of, args.full_refresh, timedelta(days=args.look_back))
     warehouse.table("scoring_repositories").read().show(truncate=False)
 
 
@@ -154,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep looking for files at this interval, such as '10 minutes'")
 
     build = command("transform", _transform, "warehouse")
+    build.add_argument("--look-back", type=int, default=0, metavar="DAYS", help="also merge rows this many days late")
+
     score = command("score", _score, "drop_folder", "warehouse")
     test = command("test", _test, "warehouse")
     sql = command("sql", _sql, "warehouse", "statement")

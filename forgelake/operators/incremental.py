@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,18 +42,25 @@ def past_mark(cursor: str, mark: Column) -> Column:
 
 
 def merge_incremental(
-    table: StoredTable, source: DataFrame, keys: Sequence[str], cursor: str, full_refresh: bool = False
+    table: StoredTable,
+    source: DataFrame,
+    keys: Sequence[str],
+    cursor: str,
+    full_refresh: bool = False,
+    look_back: timedelta | None = None,
 ) -> None:
-    """Upsert the source rows that are later than everything stored.
+    """Upsert the source rows that are later than everything stored, or less than ``look_back`` earlier.
 
     This reads little, at a price: late, undated and changed old rows are left out until the next
     ``full_refresh``. Most rows that get replaced are undated ones, so these are stored apart from the rest.
     """
     if full_refresh:
         table.replace(source)
-    else:
-        newer = source.where(past_mark(cursor, stored_mark(table, cursor)))
-        table.partitioned_by(f"`{cursor}` IS NULL").upsert(newer, keys)
+        return
+    mark = stored_mark(table, cursor)
+    if look_back and table.exists():
+        mark -= F.lit(look_back)
+    table.partitioned_by(f"`{cursor}` IS NULL").upsert(source.where(past_mark(cursor, mark)), keys)
 
 
 def with_drop_marks(rows: DataFrame, cursor: str) -> DataFrame:

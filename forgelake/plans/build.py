@@ -7,7 +7,7 @@ finished by running it again. ``raw`` maps the names of the four raw tables to t
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,18 +55,30 @@ def refresh(warehouse: Warehouse, delivery: Mapping[str, DataFrame], as_of: date
     transform(warehouse, raw_from_warehouse(warehouse), as_of)
 
 
-def transform(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date, full_refresh: bool = False) -> None:
+def transform(
+    warehouse: Warehouse,
+    raw: Mapping[str, DataFrame],
+    as_of: date,
+    full_refresh: bool = False,
+    look_back: timedelta | None = None,
+) -> None:
     """Update the models and extend the repository history, which even a full refresh keeps."""
     history, snapshots = warehouse.table("snap_repositories"), _dated_snapshots(raw["raw_repositories"])
     run_together(
         warehouse.spark,
-        lambda: update_models(warehouse, raw, as_of, full_refresh),
+        lambda: update_models(warehouse, raw, as_of, full_refresh, look_back),
         lambda: maintenance.extend_repository_history(history, snapshots),
     )
 
 
 @scratch_scope()
-def update_models(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date, full_refresh: bool = False) -> None:
+def update_models(
+    warehouse: Warehouse,
+    raw: Mapping[str, DataFrame],
+    as_of: date,
+    full_refresh: bool = False,
+    look_back: timedelta | None = None,
+) -> None:
     """Merge or rebuild the cleaned tables, then rebuild the five marts from the published cleaned layer."""
     commit_table, pull_request_table = warehouse.table("stg_commits"), warehouse.table("stg_pull_requests")
     snapshots = _dated_snapshots(raw["raw_repositories"])
@@ -75,8 +87,8 @@ def update_models(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: dat
         warehouse.spark,
         lambda: warehouse.publish_table("dim_repository", marts.repository_dimension(repositories)),
         lambda: warehouse.publish_table("dim_date", marts.calendar_of_snapshots(snapshots)),
-        lambda: maintenance.merge_commits(commit_table, raw["raw_commits"], full_refresh),
-        lambda: maintenance.merge_pull_requests(pull_request_table, raw["raw_pull_requests"], full_refresh),
+        lambda: maintenance.merge_commits(commit_table, raw["raw_commits"], full_refresh, look_back),
+        lambda: maintenance.merge_pull_requests(pull_request_table, raw["raw_pull_requests"], full_refresh, look_back),
     )
     commits = publish_view("stg_commits", commit_table.read())
     pull_requests = publish_view("stg_pull_requests", pull_request_table.read())

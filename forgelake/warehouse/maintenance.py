@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from forgelake.operators.history import changed_versions, extend_history
@@ -15,9 +17,11 @@ from forgelake.warehouse.marts import FACT_KEYS, daily_fact, daily_tallies
 _HISTORY_COLUMNS = {"key": "full_name", "updated": "updated_at", "taken": "snapshot_date"}
 
 
-def merge_commits(table: StoredTable, raw: DataFrame, full_refresh: bool = False) -> None:
+def merge_commits(
+    table: StoredTable, raw: DataFrame, full_refresh: bool = False, look_back: timedelta | None = None
+) -> None:
     """Clean and merge the commits written after the latest stored one."""
-    merge_incremental(table, clean_commits(raw), ["commit_sha"], COMMITS.cursor, full_refresh)
+    merge_incremental(table, clean_commits(raw), ["commit_sha"], COMMITS.cursor, full_refresh, look_back)
 
 
 def merge_delivered_commits(table: StoredTable, raw: DataFrame) -> None:
@@ -31,9 +35,12 @@ def merge_delivered_commits(table: StoredTable, raw: DataFrame) -> None:
     table.upsert(greatest_rows(new, keys, ["file_date", "author_date"]), keys)
 
 
-def merge_pull_requests(table: StoredTable, raw: DataFrame, full_refresh: bool = False) -> None:
+def merge_pull_requests(
+    table: StoredTable, raw: DataFrame, full_refresh: bool = False, look_back: timedelta | None = None
+) -> None:
     """Clean and merge the pull requests created after the latest stored one."""
-    merge_incremental(table, clean_pull_requests(raw), PULL_REQUESTS.keys, PULL_REQUESTS.cursor, full_refresh)
+    cleaned = clean_pull_requests(raw)
+    merge_incremental(table, cleaned, PULL_REQUESTS.keys, PULL_REQUESTS.cursor, full_refresh, look_back)
 
 
 def extend_repository_history(table: StoredTable, snapshots: DataFrame) -> None:

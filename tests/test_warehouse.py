@@ -1,10 +1,11 @@
 """Cases worked by hand for the cleaned layer and the star schema."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 from forgelake.scoring.metrics import repository_metrics
 from forgelake.warehouse import cleaning, marts
+from forgelake.warehouse.maintenance import merge_commits
 from tests.support import bag, frame, values
 
 AS_OF = date(2026, 2, 10)
@@ -98,3 +99,11 @@ def test_recent_metrics_count_author_days_and_average_daily_means(spark):
     assert bag(metrics.select("repo_id", "recent_contributors", "avg_pr_close_hours", "pr_merge_ratio")) == Counter(
         [("o/r", 2, 6.0, 0.25), ("o/idle", 0, None, 0.0)]
     )
+
+
+def test_a_merge_that_looks_back_catches_a_late_commit_once(spark, table):
+    written = {"stored": "2026-01-10", "late": "2026-01-08", "too late": "2026-01-07"}
+    raw = frame(spark, "raw_commits", *({"sha": sha, "author_date": day} for sha, day in written.items()))
+    for known in (raw.where("sha = 'stored'"), raw, raw):
+        merge_commits(table, known, look_back=timedelta(days=3))
+    assert values(table.read(), "commit_sha") == ["late", "stored"]
