@@ -78,6 +78,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data tests. The exit status is 1 if any fails."""
     warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.table("scoring_repositories").exists():
+        raise SystemExit(f"There is nothing to test in {args.warehouse} yet. Run transform first.")
     result = run_suite(open_relations(warehouse, _raw_tables(warehouse, args), args.as_of), warehouse.test_failures())
     result.report().show(len(result.failures), truncate=False)
     print("PASSED" if result.passed else "FAILED")

@@ -34,7 +34,7 @@ class Folder:
         return self._fs.isFile(self._hadoop_path(self.path))
 
     def size(self) -> int:
-        """The bytes of all files below the folder."""
+        """The bytes of all files below the folder, or of the file in its place."""
         return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
 
     def glob(self, pattern: str) -> list[str]:

@@ -28,16 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of texts that cost far more to parse than to move.
 
-    A scan gives each row group to one task. A table that may have fewer row groups than there are cores is
-    therefore dealt out evenly first. A larger one is parsed where it is read.
+    A scan gives each row group to one task. A table that may have too few of them to occupy even half of the
+    cores is therefore dealt out evenly first. A larger one is parsed where it is read.
     """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    files = len(rows.inputFiles())
-    if files >= cores:
-        return rows
-    size = Folder(spark, f"{data_dir}/{name}.parquet").size()
-    tasks = min(cores, size // LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > max(files, size // ROW_GROUP_BYTES) else rows
+    rows, table = read_table(spark, data_dir, name), Folder(spark, f"{data_dir}/{name}.parquet")
+    size = table.size()
+    row_groups = max(table.count("[^_]*"), size // ROW_GROUP_BYTES, 1)
+    tasks = min(spark.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * row_groups else rows
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
