@@ -14,35 +14,33 @@ from forgelake.schemas import PULL_REQUESTS, Entity
 
 
 def describe_drops(tables: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Volume, null keys, new and known keys and freshness of each drop of the given raw tables.
-
-    Rows are first reduced to one per key and drop, and all rows with a null in the key to one per drop,
-    so no window sees more rows in a group than there are days.
-    """
+    """Volume, null keys, new and known keys and freshness of each drop of the given raw tables."""
     drops = reduce(DataFrame.unionByName, (_count_drops(rows, entity) for entity, rows in tables.items()))
     so_far = Window.partitionBy("table_name").orderBy("drop_date")
     return drops.withColumn("mark_after", F.max("max_cursor").over(so_far))
 
 
 def _count_drops(rows: DataFrame, entity: Entity) -> DataFrame:
-    has_key = " AND ".join(f"{name} IS NOT NULL" for name in entity.keys)
-    deliveries = rows.groupBy(
-        *(F.expr(f"if({has_key}, {name}, NULL) AS {name}") for name in entity.keys),
-        F.col(entity.drop_date).alias("drop_date"),
-    ).agg(F.count("*").alias("copies"), F.max(entity.cursor).alias("cursor"))
-    first_seen = F.min("drop_date").over(Window.partitionBy(*entity.keys))
-    drops = (
-        deliveries.withColumns({"has_key": F.expr(has_key), "is_new": F.col("drop_date") == first_seen})
+    """The figures of one table's drops. Keys are shuffled once, each with a set of at most one entry a day."""
+    rows = rows.withColumnRenamed(entity.drop_date, "drop_date")
+    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in entity.keys))
+    volumes = rows.groupBy(F.lit(entity.table).alias("table_name"), "drop_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~has_key).alias("null_key_rows"),
+        F.max(entity.cursor).alias("max_cursor"),
+    )
+    keys = (
+        rows.where(has_key)
+        .groupBy(*entity.keys)
+        .agg(F.sort_array(F.collect_set("drop_date")).alias("drops"))
+        .select(F.posexplode("drops").alias("earlier_drops", "drop_date"))
         .groupBy("drop_date")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(if(has_key, 0, copies)) AS null_key_rows"),
-            F.expr("count_if(has_key AND is_new) AS new_keys"),
-            F.expr("count_if(has_key AND NOT is_new) AS known_keys"),
-            F.expr("max(cursor) AS max_cursor"),
-        )
+        .agg(F.expr("count_if(earlier_drops = 0) AS new_keys"), F.expr("count_if(earlier_drops > 0) AS known_keys"))
+    )
+    figures = volumes.join(keys, "drop_date", "left").fillna(0, ["new_keys", "known_keys"])
+    return figures.select(
+        "table_name", "drop_date", "row_count", "null_key_rows", "new_keys", "known_keys", "max_cursor"
     )
-    return drops.select(F.lit(entity.table).alias("table_name"), "*")
 
 
 def commits_behind_mark(commits: DataFrame) -> DataFrame:

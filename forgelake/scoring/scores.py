@@ -50,6 +50,7 @@ POINTS_PER_BUCKET = {
 
 SCORE_COLUMNS = ("repo_id", *COMPONENTS, "score_global", "repo_rank")
 
+# What all metrics are sorted by at once: the metric's number, a flag that places nulls, and a count or a fraction.
 _SORT_KEY = ("metric", "late", "whole", "real")
 
 
@@ -72,11 +73,10 @@ def comparable(metric: str) -> Column:
 
 def _sort_key(number: int, metric: str, data_type: str, direction: Direction) -> Column:
     """A struct of ``_SORT_KEY`` that sorts ascending in the wanted order. Counts stay integers to stay exact."""
-    value = or_zero(comparable(metric))
-    if data_type == "double":
-        whole, real = F.lit(0), -value if direction.descending else value
-    else:
-        whole, real = F.bitwise_not(value) if direction.descending else value, F.lit(0.0)
+    value, is_count = or_zero(comparable(metric)), data_type != "double"
+    if direction.descending:
+        value = F.bitwise_not(value) if is_count else -value
+    whole, real = (value, F.lit(0.0)) if is_count else (F.lit(0), value)
     late = F.col(metric).isNull() != direction.nulls_first
     parts = (F.lit(number), late, whole.cast("bigint"), real)
     return F.struct(*(part.alias(name) for part, name in zip(parts, _SORT_KEY)))
