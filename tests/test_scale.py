@@ -1,12 +1,14 @@
-"""Properties of the physical plans that decide whether the jobs hold up on a cluster."""
+"""What decides whether the jobs hold up on a cluster: their physical plans, and their recovery from lost data."""
 
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forgelake.catalog import named_queries
 from forgelake.extract.sql import AUDIT_API_RESPONSES
 from forgelake.ingest.records import check_records
+from forgelake.network.sql import COLLABORATION_COMPONENTS, NETWORK_INFLUENCE
 from forgelake.operators import joins
 from forgelake.operators.incremental import past_mark, stored_mark
 from forgelake.operators.ranking import top_per_group
@@ -15,6 +17,7 @@ from forgelake.scoring.queries import base_metrics, leaderboard_by_language
 from forgelake.scoring.sql import LEADERBOARD_BY_LANGUAGE
 from forgelake.sources import inputs
 from forgelake.sources.csv_drops import archived_drops
+from forgelake.streaming.sql import STREAM_COMMIT_SESSIONS
 from forgelake.warehouse.models import Models
 from tests.support import assert_matches_sql, executed_plan
 
@@ -103,3 +106,35 @@ def test_the_mark_of_a_merge_reaches_the_scan(spark, sample_dir, table, set_conf
 def test_no_python_no_cross_join_and_no_single_task(spark, sample_dir, name):
     plan = executed_plan(named_queries()[name](spark, sample_dir))
     assert not re.search("Python|MapInArrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def lose_executor_data(spark):
+    """Forget all shuffle output and cached rows, as if every executor had been replaced."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        pytest.param("collaboration_components", COLLABORATION_COMPONENTS, id="components"),
+        pytest.param("network_influence", NETWORK_INFLUENCE, id="influence"),
+        pytest.param("leaderboard_by_language", LEADERBOARD_BY_LANGUAGE, id="leaderboard"),
+        pytest.param("stream_commit_sessions", STREAM_COMMIT_SESSIONS, id="sessions"),
+    ],
+)
+def test_a_job_survives_the_loss_of_all_executors_before_each_write(spark, awkward_dir, monkeypatch, name, sql):
+    write = DataFrameWriter.parquet
+
+    def write_after_loss(writer, path):
+        lose_executor_data(spark)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_loss)
+    result = named_queries()[name](spark, awkward_dir)
+    result.collect()
+    lose_executor_data(spark)
+    assert_matches_sql(result, awkward_dir, sql)
