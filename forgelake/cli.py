@@ -20,6 +20,7 @@ from forgelake.quality.suite import run_suite
 from forgelake.schemas import ENTITIES
 from forgelake.session import build_session
 from forgelake.sources.inputs import read_for_parsing
+from forgelake.sources.tables import StoredTable
 from forgelake.streaming.loads import append_csv_drops
 from forgelake.streaming.runner import StreamRun
 from forgelake.timeline import CALENDAR, DropCalendar
@@ -97,9 +98,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite small files as large ones, and list the files that are no longer needed."""
-    for table in map(Warehouse(spark, args.warehouse).table, LAYER_OF):
-        if table.exists():
-            print(*table.compact().unused_files(), sep="\n")
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = [*map(warehouse.table, LAYER_OF), *(warehouse.quarantine(entity.table) for entity in ENTITIES)]
+    for table in filter(StoredTable.exists, tables):
+        for path in table.compact().unused_files():
+            print(path)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

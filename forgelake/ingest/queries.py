@@ -39,13 +39,13 @@ def _under_any_name(spark: SparkSession, data_dir: str, entity: Entity) -> DataF
 
 def resolve_repository_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned repository records, with the licence taken from whichever column their file offers."""
-    records = _under_any_name(spark, data_dir, REPOSITORIES).withColumnRenamed("license_source", "taken_from")
-    return clean_repositories(records, AS_OF, keep=["file_name", "taken_from"]).selectExpr(
+    records = _under_any_name(spark, data_dir, REPOSITORIES)
+    return clean_repositories(records, AS_OF, keep=["file_name", "license_source"]).select(
         "file_name",
         "repo_id",
         "updated_at",
         "language",
-        "taken_from AS license_source",
+        "license_source",
         "license_name",
         *OPTIONAL_REPOSITORY_COLUMNS,
     )

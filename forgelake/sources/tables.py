@@ -114,9 +114,9 @@ class StoredTable:
 
     def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> StoredTable:
         """Rewrite the many small files of frequent loads as few large ones. Other files stay as they are."""
-        version = self._current()
-        paths = self.read().where(F.col("_metadata.file_size") < small_bytes).select("_metadata.file_path")
-        small = {_relative(file.file_path) for file in paths.distinct().collect()}
+        version, stored = self._current(), self.read()
+        large = stored.where(F.col("_metadata.file_size") >= small_bytes).select("_metadata.file_path").distinct()
+        small = set(map(_relative, stored.inputFiles())) - {_relative(file.file_path) for file in large.collect()}
         if len(small) > 1:
             merged = self._scan(version.schema, sorted(small)).hint("rebalance")
             self._publish(version, version.schema, self._swap(version, small, merged), None)

@@ -45,6 +45,8 @@ def _each_alone(names: Sequence[str]) -> list[tuple[Sequence[str], Column]]:
 def with_repository_columns(rows: DataFrame) -> DataFrame:
     """Settle ``license_name``, record its ``license_source`` and add absent optional columns as null."""
     present = {name.lower() for name in rows.columns}
+    if "license_source" in present:
+        return rows
     absent = {name: F.lit(None).cast(kind) for name, kind in OPTIONAL_REPOSITORY_COLUMNS.items() if name not in present}
     return rows.withColumns(
         {

@@ -95,7 +95,7 @@ def test_compaction_keeps_the_rows_and_names_the_leftovers(table, rows):
 
 def test_compaction_leaves_large_files_alone(table, rows):
     (large,) = table.append(rows(*((key, key) for key in range(5000)))).read().inputFiles()
-    table.append(rows((-1, 0))).append(rows((-2, 0))).compact(small_bytes=5000)
+    table.append(rows((-1, 0))).append(rows((-2, 0))).append(rows()).compact(small_bytes=5000)
     assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 2
     assert values(table.read(), "key") == list(range(-2, 5000))
 
