@@ -88,11 +88,13 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL statement on the relations of a warehouse, and on test_failures once the tests have run."""
+    """Run a SQL statement on the relations of a warehouse, on quarantine_<raw table> and on test_failures."""
     warehouse = Warehouse(spark, args.warehouse)
     open_relations(warehouse, _raw_tables(warehouse, args), args.as_of)
-    if warehouse.test_failures().exists():
-        publish_view("test_failures", warehouse.test_failures().read())
+    findings = {f"quarantine_{entity.table}": warehouse.quarantine(entity.table) for entity in ENTITIES}
+    for name, table in {**findings, "test_failures": warehouse.test_failures()}.items():
+        if table.exists():
+            publish_view(name, table.read())
     _deliver(spark.sql(args.statement), args)
 
 

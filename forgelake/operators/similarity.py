@@ -36,12 +36,13 @@ def most_similar_sets(memberships: DataFrame, count: int, hub_degree: int = HUB_
     links = materialize(lookup_join(connecting, sizes, ["set_id"]), "memberships")
     ordinary, hubs = links.where(F.col("degree") <= hub_degree), links.where(F.col("degree") > hub_degree)
 
-    shared = _meetings(ordinary, ordinary).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    meetings = _meetings(ordinary, ordinary).withColumn("shared", F.lit(1))
     if not hubs.isEmpty():
-        through_hubs = _meetings(hubs, _worthwhile_partners(hubs, count, hub_degree))
-        candidates = shared.select(*_PAIR).union(through_hubs).distinct()
-        shared = shared.union(_shared_hubs(candidates, hubs)).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-    scored = shared.withColumn("jaccard", F.expr("shared / (size + other_size - shared)"))
+        # Meeting at a hub only makes a pair a candidate. All its common hubs are then counted in one go.
+        through_hubs = _meetings(hubs, _worthwhile_partners(hubs, count, hub_degree)).withColumn("shared", F.lit(0))
+        candidates = materialize(_per_pair(meetings.union(through_hubs)), "candidates")
+        meetings = candidates.union(_shared_hubs(candidates, hubs))
+    scored = _per_pair(meetings).withColumn("jaccard", F.expr("shared / (size + other_size - shared)"))
     return top_per_group(scored, ["set_id"], [F.desc("jaccard"), "other_id"], count)
 
 
@@ -51,6 +52,10 @@ def _meetings(links: DataFrame, partners: DataFrame) -> DataFrame:
     return links.join(others, "member").where("set_id != other_id").select(*_PAIR)
 
 
+def _per_pair(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+
 def _worthwhile_partners(hubs: DataFrame, count: int, longest_trail: int) -> DataFrame:
     """The hub memberships that are not outdone by smaller sets with the same trail.
 

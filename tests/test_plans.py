@@ -98,6 +98,8 @@ def test_the_commands_lead_from_responses_to_a_tested_warehouse(spark, awkward_d
     assert main(["transform", warehouse, "--as-of", "2025-12-31"], spark) == 0
     assert main(["test", warehouse], spark) == 1
     assert main(["compact", warehouse], spark) == 0
+    assert main(["sql", warehouse, "SELECT DISTINCT reason FROM quarantine_raw_commits"], spark) == 0
+    assert "|  type|" in capsys.readouterr().out
     assert main(["sql", warehouse, "SELECT * FROM scoring_repositories", "--output", result], spark) == 0
     assert spark.read.parquet(result).count() == 10
 
