@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import matching_rows, on_days_of, unmatched_rows
+from forgelake.operators.joins import common_keys, matching_rows, on_days_of, unmatched_rows
 from forgelake.operators.versions import greatest_rows
 from forgelake.sources.scratch import materialize, scratch_scope
 from forgelake.sources.tables import StoredTable
@@ -23,7 +23,7 @@ def append_new(table: StoredTable, batch: DataFrame, keys: Sequence[str], batch_
     """
     if table.exists():
         # Few keys of a batch are known already. Finding those first spares its full rows the shuffle.
-        known = materialize(matching_rows(table.read().select(*keys), batch, keys), "known-keys")
+        known = materialize(common_keys(table.read(), batch, keys), "known-keys")
         batch = unmatched_rows(batch, known, keys)
     table.append(batch, batch_id)
 

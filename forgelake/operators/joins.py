@@ -57,6 +57,16 @@ def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return _filter_by_keys(rows, other, keys, "left_anti")
 
 
+def common_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
+    """One row per key that occurs on both sides, with any aggregates of its ``rows``.
+
+    Copies of a key compress so well that adaptive execution may not notice a hot one. So both sides are
+    reduced before their shuffle, and then joined in place.
+    """
+    reduced = rows.groupBy(*keys).agg(*details) if details else rows.select(*keys).distinct()
+    return reduced.join(other.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def on_days_of(other: DataFrame, day: str) -> Column:
     """Whether a row's ``day`` occurs in ``other``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgelake.operators.joins import matching_rows, unmatched_rows
+from forgelake.operators.joins import common_keys, matching_rows, unmatched_rows
 from forgelake.session import local_table
 from forgelake.sources.files import Folder, escape_glob
 from forgelake.sources.scratch import NO_MARKER, materialize, scratch_folder, scratch_scope
@@ -134,10 +134,10 @@ class StoredTable:
         """Find the outdated keys by reading key columns only, then rewrite the files that hold any."""
         stored = self._scan(version.schema, version.paths)
         located = stored.where(among).select(*keys, _file_id("_metadata.file_path"))
-        found = materialize(matching_rows(located, outdated, keys), "outdated")
+        found = materialize(common_keys(located, outdated, keys, F.collect_set("_file").alias("_files")), "outdated")
         files = local_table(self.spark, [(_relative(path),) for path in stored.inputFiles()], "path string")
-        holding = matching_rows(files.select("path", _file_id("path")), found, ["_file"])
-        touched = {file.path for file in holding.collect()}
+        hits = found.select(F.explode("_files").alias("_file"))
+        touched = {file.path for file in matching_rows(files.select("*", _file_id("path")), hits, ["_file"]).collect()}
         if not touched:
             return version.paths
         return self._swap(version, touched, unmatched_rows(self._scan(version.schema, sorted(touched)), found, keys))

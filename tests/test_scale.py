@@ -19,7 +19,7 @@ from forgelake.sources import inputs
 from forgelake.sources.csv_drops import archived_drops
 from forgelake.streaming.sql import STREAM_COMMIT_SESSIONS
 from forgelake.warehouse.models import Models
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, executed_plan, values
 
 
 @pytest.fixture
@@ -40,6 +40,13 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(skewed_rows, join):
     assert "skew=true" in executed_plan(joined.groupBy("key", "payload").count())
 
 
+def test_common_keys_are_reduced_before_their_only_shuffle(skewed_rows):
+    common = joins.common_keys(skewed_rows, skewed_rows.where("key < 5"), ["key"])
+    plan = executed_plan(common)
+    assert len(re.findall(r"Exchange hashpartitioning.*\n.*HashAggregate", plan)) == plan.count("Exchange") == 2
+    assert values(common, "key") == [0, 2, 4]
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed_rows):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(top_per_group(skewed_rows, ["key"], ["payload"], 3)))
 
