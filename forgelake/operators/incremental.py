@@ -14,7 +14,6 @@ from forgelake.sources.scratch import materialize, scratch_scope
 from forgelake.sources.tables import StoredTable
 
 
-@scratch_scope()
 def append_new(table: StoredTable, batch: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> None:
     """Add the rows whose key is not stored yet. Stored rows never change.
 
@@ -22,9 +21,8 @@ def append_new(table: StoredTable, batch: DataFrame, keys: Sequence[str], batch_
     keeps a repeated load from adding them again.
     """
     if table.exists():
-        # Few keys of a batch are known already. Finding those first spares its full rows the shuffle.
-        known = materialize(common_keys(table.read(), batch, keys), "known-keys")
-        batch = unmatched_rows(batch, known, keys)
+        # Narrowing the stored keys to those of the batch lets a small batch spare the table any shuffle.
+        batch = unmatched_rows(batch, common_keys(table.read(), batch, keys), keys)
     table.append(batch, batch_id)
 
 
