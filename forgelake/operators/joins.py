@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.numbers import whole_quotient
 
 BROADCAST_ROWS = 100_000
+BROADCAST_KEYS = 500_000
 
 
 def broadcast_if_few(summary: DataFrame) -> DataFrame:
@@ -57,14 +58,21 @@ def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return _filter_by_keys(rows, other, keys, "left_anti")
 
 
-def common_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
-    """One row per key that occurs on both sides, with any aggregates of its ``rows``.
+def common_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
+    """One row per key that occurs on both sides, with any aggregates of its ``stored`` rows.
 
-    Copies of a key compress so well that adaptive execution may not notice a hot one. So both sides are
-    reduced before their shuffle, and then joined in place.
+    The keys of a batch of at most ``BROADCAST_KEYS`` rows are broadcast. Beyond that, both sides are reduced before
+    their one shuffle, because copies of a key compress so well that adaptive execution may not notice a hot one.
     """
-    reduced = rows.groupBy(*keys).agg(*details) if details else rows.select(*keys).distinct()
-    return reduced.join(other.select(*keys).distinct(), list(keys), "left_semi")
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*details) if details else rows.select(*keys).distinct()
+
+    wanted = batch.select(*keys)
+    if wanted.count() <= BROADCAST_KEYS:
+        return reduced(stored.join(F.broadcast(wanted), list(keys), "left_semi"))
+    # The optimizer might move a semi join below the reduction. It leaves an inner join where it is.
+    return reduced(stored).join(wanted.distinct(), list(keys))
 
 
 def on_days_of(other: DataFrame, day: str) -> Column:

@@ -40,10 +40,12 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(skewed_rows, join):
     assert "skew=true" in executed_plan(joined.groupBy("key", "payload").count())
 
 
-def test_common_keys_are_reduced_before_their_only_shuffle(skewed_rows):
+@pytest.mark.parametrize(("most_broadcast", "shuffles"), [(0, 2), (10**6, 1)])
+def test_common_keys_are_reduced_before_any_shuffle(skewed_rows, monkeypatch, most_broadcast, shuffles):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", most_broadcast)
     common = joins.common_keys(skewed_rows, skewed_rows.where("key < 5"), ["key"])
-    plan = executed_plan(common)
-    assert len(re.findall(r"Exchange hashpartitioning.*\n.*HashAggregate", plan)) == plan.count("Exchange") == 2
+    below_each_shuffle = re.findall(r"Exchange hashpartitioning.*\n(.*)", executed_plan(common))
+    assert ["HashAggregate" in step for step in below_each_shuffle] == [True] * shuffles
     assert values(common, "key") == [0, 2, 4]
 
 

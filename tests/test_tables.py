@@ -46,7 +46,9 @@ def test_a_restarted_upsert_applies_once(table, rows, stop_once, after_publishin
     assert bag(table.read()) == Counter([(1, 2), (3, 1), (None, 2)])
 
 
-def test_an_upsert_rewrites_only_the_files_with_a_replaced_key(table, rows):
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_an_upsert_rewrites_only_the_files_with_a_replaced_key(table, rows, monkeypatch, most_broadcast):
+    monkeypatch.setattr("forgelake.operators.joins.BROADCAST_KEYS", most_broadcast)
     untouched = set(table.replace(rows((1, 1), (None, 1))).read().inputFiles())
     table.append(rows((2, 1), (3, 1)))
     table.upsert(rows((2, 2), (2, 3), (None, 2)), ["key"])
