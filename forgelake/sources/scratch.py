@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
@@ -25,16 +27,22 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forgelake-"))
+    own = tempfile.mkdtemp(prefix="forgelake-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that all executors share. It lasts for the current scope, else for the application."""
+def _removable_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], None]]:
     path, remove = Folder(spark, _shared_folder(spark)).create_temporary(label)
     if scope := _scope.get():
         scope.callback(remove)
-    return path
+    return path, remove
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that all executors share. It lasts for the current scope, else for the application."""
+    return _removable_folder(spark, label)[0]
 
 
 @contextmanager
@@ -51,10 +59,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Being Parquet, the copy
     also tells the optimizer its true size and lets each consumer read only the columns it needs.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return _written_to(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _written_to(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").options(**NO_MARKER).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+class LoopState:
+    """A table that each pass of a loop computes from that of the pass before. Only the latest takes up space."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._remove_previous: Callable[[], None] = lambda: None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the result of the previous call can no longer be read afterwards."""
+        folder, remove = _removable_folder(rows.sparkSession, self._label)
+        written = _written_to(rows, folder)
+        self._remove_previous()
+        self._remove_previous = remove
+        return written
 
 
 def in_new_session(materialized: DataFrame) -> DataFrame:
