@@ -33,7 +33,7 @@ def with_loads(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"size": size, "n_tokens": of_text(word_counts, "bigint"), "text_hash": F.xxhash64("text")})
 
 
-def pack_shards(docs: DataFrame, shards: int, leading_groups: int = 4096, lane_groups: int = 50_000) -> DataFrame:
+def pack_shards(docs: DataFrame, shards: int, leading_groups: int = 4096, lane_groups: int = 8192) -> DataFrame:
     """Add or replace ``shard`` and ``slot``, both from 0, on rows that have the columns of :func:`with_loads`.
 
     Bytes come first: the shards end up nearly equal in bytes, and as equal in tokens and rows as that allows. Rows of
@@ -65,8 +65,8 @@ def place_by_dot_product(loads: np.ndarray, residual: np.ndarray) -> np.ndarray:
     bins = np.empty(len(loads), np.int32)
     for index, load in enumerate(loads):
         fits = residual[:, 0] >= load[0]
-        bins[index] = best = np.where(fits, residual @ load, -np.inf).argmax() if fits.any() else residual[:, 0].argmax()
-        residual[best] -= load
+        bins[index] = np.argmax(np.where(fits, residual @ load, -np.inf) if fits.any() else residual[:, 0])
+        residual[bins[index]] -= load
     return bins
 
 
