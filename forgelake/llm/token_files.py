@@ -45,7 +45,8 @@ def write_token_files(
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = min(spark.sparkContext.defaultParallelism, text_bytes // _SEGMENT_TEXT_BYTES + 1)
     files = max(cores, text_bytes // text_bytes_per_file)
-    ordered = texts.repartitionByRange(files, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENT))
     encode = partial(_encode_part, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, schema)
