@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.arrays import (
     equal_runs,
+    factorize,
     find,
     mix,
     offsets_of,
@@ -48,6 +49,7 @@ from forgelake.operators.joins import lookup_join
 _SCREEN_MARGIN = 10
 _SCREEN_BATCH_BYTES = 16 << 20
 _SHINGLES_PER_BUCKET = 4_000_000
+_BUCKETS_PER_TALLY = 4
 
 
 @dataclass(frozen=True)
@@ -142,8 +144,10 @@ def _screen(docs: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFra
     parcels = docs.select("text").mapInArrow(
         partial(_post_prefixes, settings, buckets), "bucket int, postings binary, owners binary"
     )
-    found = parcels.groupBy("bucket").applyInArrow(_count_shared, "set_id bigint, shared bigint")
-    shared = found.groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    tallies = -(-buckets // _BUCKETS_PER_TALLY)
+    by_bucket = parcels.groupBy("bucket")
+    found = by_bucket.applyInArrow(lambda bucket: _count_shared(bucket, tallies), "tally bigint, counts binary")
+    shared = found.groupBy("tally").applyInArrow(_total_shared, "set_id bigint, shared bigint")
     sets = rows.groupBy("set_id").agg(F.min("row").alias("row"), F.min("n_shingles").alias("size"))
     enough = _at_least(F.col("shared"), settings.threshold / _SCREEN_MARGIN, F.col("size"))
     return stored(sets.join(shared, "set_id").where(enough).select("row"), "screened")
@@ -172,7 +176,8 @@ def _post_prefixes(settings: JoinSettings, buckets: int, batches: Iterator[pa.Re
             sent = sent[np.argsort(owners[sent])]
             named, counts = np.unique(owners[sent][owners[sent] >= 0], return_counts=True)
             parcels["postings"].append(shingles[sent].tobytes())
-            parcels["owners"].append(pack(set_ids[np.r_[named, due]], np.r_[counts, 0 * due], np.r_[0 * named, credit[due]]))
+            accounts = set_ids[np.append(named, due)], np.append(counts, 0 * due), np.append(0 * named, credit[due])
+            parcels["owners"].append(pack(*accounts))
         if posted:
             yield pa.record_batch(parcels)
 
@@ -185,8 +190,11 @@ def _longer_prefixes(texts: pa.Array, settings: JoinSettings) -> tuple[np.ndarra
     return _set_ids(sets), lengths, sets.values[ranges(sets.offsets[:-1], lengths)]
 
 
-def _count_shared(parcels: pa.Table) -> pa.Table:
-    """How many of one bucket's shingles each set shares. A parcel lists ownerless shingles first, then each owner's."""
+def _count_shared(parcels: pa.Table, tallies: int) -> pa.Table:
+    """How many of one bucket's shingles each set shares, packed for the tallies that add these numbers up.
+
+    A parcel lists the shingles without an owner first, then those of each owner.
+    """
     postings = [np.frombuffer(payload, np.int64) for payload in parcels["postings"].to_pylist()]
     shingles = np.sort(np.concatenate(postings))
     repeated = np.unique(shingles[1:][shingles[1:] == shingles[:-1]])
@@ -195,8 +203,21 @@ def _count_shared(parcels: pa.Table) -> pa.Table:
         set_ids, counts, credit = unpack(payload)
         met = find(repeated, posted[len(posted) - counts.sum() :]) >= 0
         shared = credit + run_sums(met.astype(np.int64), offsets_of(counts))
-        found.append(pa.table({"set_id": set_ids[shared > 0], "shared": shared[shared > 0]}))
-    return pa.concat_tables(found).combine_chunks()
+        found.append([set_ids[shared > 0], shared[shared > 0]])
+    set_ids, shared = _sum_by_set(found)
+    packed = {tally: pack(set_ids[chosen], shared[chosen]) for tally, chosen in positions_by_key(set_ids % tallies)}
+    return pa.table({"tally": pa.array(packed, pa.int64()), "counts": pa.array(packed.values(), pa.binary())})
+
+
+def _total_shared(tally: pa.Table) -> pa.Table:
+    set_ids, shared = _sum_by_set([unpack(payload) for payload in tally["counts"].to_pylist()])
+    return pa.table({"set_id": set_ids, "shared": shared})
+
+
+def _sum_by_set(parts: list) -> tuple[np.ndarray, np.ndarray]:
+    set_ids, counts = np.concatenate(parts, axis=1)
+    distinct, numbers = factorize(set_ids)
+    return distinct, np.bincount(numbers, counts).astype(np.int64)
 
 
 def _ordered_sets(docs: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -214,7 +235,9 @@ def _ordered_sets(docs: DataFrame, rows: DataFrame, settings: JoinSettings) -> D
     expanded = texts.select(of_text(expand, "struct<set_id: bigint, shingles: array<bigint>>").alias("set"))
     sets = stored(expanded.selectExpr("set.*", "bigint(size(set.shingles)) AS size"), "shingle-sets")
     postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.expr("bit_xor(xxhash64(set_id)) element"))
+    holders = postings.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.expr("bit_xor(xxhash64(set_id)) AS element")
+    )
     elements = (
         lookup_join(postings, holders.where("holders > 1"), ["shingle"], "inner")
         .groupBy("set_id", "holders", "element")
@@ -243,7 +266,8 @@ def _prefix_elements(threshold: Fraction, batches: Iterator[pa.RecordBatch]) ->
         prefix = np.flatnonzero(remaining * threshold.denominator >= sizes * threshold.numerator)
         early = remaining[prefix] * with_larger.denominator >= sizes[prefix] * with_larger.numerator
         described = batch.select(["set_id", "centrality"]).take(owners[prefix])
-        yield described.append_column("element", elements.field("element").take(prefix)).append_column("early", pa.array(early))
+        named = described.append_column("element", elements.field("element").take(prefix))
+        yield named.append_column("early", pa.array(early))
 
 
 def _cells(sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -324,7 +348,8 @@ def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """The summary of each row with its ``component_id``, ``component_size`` and the component's ``kept_row``."""
     rows = _summaries(docs, settings)
     links = _spanning_links(_ordered_sets(docs, rows, settings), settings)
-    labelled = lookup_join(rows.where("n_shingles > 0"), connected_components(links).toDF("set_id", "label"), ["set_id"])
+    labels = connected_components(links).toDF("set_id", "label")
+    labelled = lookup_join(rows.where("n_shingles > 0"), labels, ["set_id"])
     labelled = stored(labelled.withColumn("label", F.coalesce("label", "set_id")), "labelled-rows")
     least = F.expr("min(struct(doc_id IS NULL, doc_id, row))")
     components = labelled.groupBy("label").agg(
