@@ -1,8 +1,8 @@
 """A generative label model: how likely a class is, given the votes of many noisy and correlated voters.
 
-The hidden class generates each vote, together with the vote of at most one other voter. Those dependencies form the
-tree of Chow and Liu (1968) over the voters' mutual information given the class, so voters that repeat each other are
-not counted twice. Expectation maximisation fits the tree and its tables on the counts of distinct vote patterns.
+The hidden class generates each vote, together with the vote of at most one other voter. Those dependencies form a
+forest of Chow and Liu (1968) over the voters' mutual information given the class, so voters that repeat each other are
+not counted twice. Expectation maximisation fits the forest and its tables on the counts of the vote patterns.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ _PRIOR_VOTES = np.array([[0.985, 0.014, 0.001], [0.85, 0.05, 0.10]])
 _PRIOR_CLASSES = np.array([0.9, 0.1])
 _PRIOR_ROWS = 2.0
 
+# Two voters are linked if one explains this share of what the class leaves open about the other. With weaker links too,
+# the model could explain all agreement without the class.
+_LEAST_DEPENDENCE = 0.2
+
 # Where some labels are known, unlabelled rows weigh as much as this many rows or the labelled ones, if they are more.
 _LEAST_UNLABELLED_WEIGHT = 200
 
@@ -45,12 +49,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, passes: int = 30) -> LabelModel:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, passes: int = 200) -> LabelModel:
     """Fit on distinct rows of ``votes``, each seen ``counts`` times with a label of 0, 1 or ``UNLABELLED``.
 
     No label is needed. Those that are known anchor the meaning of the classes, and the unlabelled rows are weighed
     down so that they cannot drown them. ``accuracies`` is the share of each voter's votes that fall on positive rows,
-    and ``dependence`` the mutual information of each two voters given the class.
+    and ``dependence`` the mutual information of each two voters given the class, as a share of the lesser entropy.
     """
     known, weights = labels != UNLABELLED, counts.astype(float)
     if known.any() and not known.all():
@@ -61,7 +65,9 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, p
 
     model = refit(np.maximum(labels, 0), weights * known)
     for _ in range(passes):
-        model = refit(np.where(known, labels, model.posterior(votes)), weights)
+        before, model = model, refit(np.where(known, labels, model.posterior(votes)), weights)
+        if np.allclose(before.tables, model.tables, atol=1e-5):
+            break
     return model
 
 
@@ -74,9 +80,10 @@ def _maximize(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     pairs = pairs.transpose(3, 1, 0, 2, 4)
     apart = pairs.sum(axis=3, keepdims=True) * pairs.sum(axis=4, keepdims=True)
     lift = (pairs * pairs.sum(axis=(3, 4), keepdims=True) + 1e-12) / (apart + 1e-12)
-    dependence = (pairs * np.log(lift)).sum(axis=(2, 3, 4)) / max(mass.sum(), 1)
+    information = (pairs * np.log(lift)).sum(axis=(2, 3, 4))
+    dependence = information / (np.minimum.outer(information.diagonal(), information.diagonal()) + 1)
 
-    parents, alone = _spanning_tree(dependence), pairs[voters, voters].sum(axis=2, keepdims=True)
+    parents, alone = _spanning_forest(dependence), pairs[voters, voters].sum(axis=2, keepdims=True)
     seen = np.where((parents == voters)[:, None, None, None], alone, pairs[voters, parents])
     smoothed = seen + _PRIOR_ROWS * _PRIOR_VOTES[:, None, :]
     classes = mass.sum(axis=1) + _PRIOR_ROWS * _PRIOR_CLASSES
@@ -85,9 +92,9 @@ def _maximize(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     return LabelModel(classes / classes.sum(), parents, tables, spoken[:, 1] / spoken.sum(axis=1), dependence)
 
 
-def _spanning_tree(dependence: np.ndarray) -> np.ndarray:
+def _spanning_forest(dependence: np.ndarray) -> np.ndarray:
     """The parents in a maximum spanning forest, by Prim's algorithm. Independent voters stay without one."""
-    parents, strongest = np.arange(len(dependence)), np.full(len(dependence), 1e-9)
+    parents, strongest = np.arange(len(dependence)), np.full(len(dependence), _LEAST_DEPENDENCE)
     outside = np.ones(len(dependence), bool)
     while outside.any():
         voter = np.where(outside, strongest, -1).argmax()
