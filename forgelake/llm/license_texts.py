@@ -120,6 +120,17 @@ MENTIONS = [
     "The city issued a business license to the shop.",
 ]
 
+# Everyday permits, and sentences about them.
+PERMITS = ["driving license", "hunting license", "liquor license", "marriage license", "medical license", "permission"]
+PERMIT_SENTENCES = [
+    "He applied for his {} in March.",
+    "Her {} was suspended on Friday.",
+    "They had no {} when the police stopped them.",
+    "I have to renew my {} next week.",
+    "How much does a {} cost?",
+    "We finally got our {} after a long wait.",
+]
+
 # A paragraph with none of these, in lower case, says nothing about licences. Every notice and grant above has one.
 CUES = [
     "licen",
@@ -150,7 +161,8 @@ def examples() -> list[dict[str, object]]:
 
     Unknown licences are held out by name, so that calibration meets names that training never saw.
     """
-    rows = [(NO_LICENSE, text, index % 5 == 0) for index, text in enumerate(MENTIONS)]
+    mentions = MENTIONS + [sentence.format(permit) for permit, sentence in product(PERMITS, PERMIT_SENTENCES)]
+    rows = [(NO_LICENSE, text, index % 5 == 0) for index, text in enumerate(mentions)]
     for (index, name), grant in product(enumerate(OTHER_NAMES), GRANTS):
         rows.append((UNKNOWN, grant.format(name), index % 4 == 0))
     for family, names in NAMES.items():

@@ -25,8 +25,8 @@ from forgelake.llm.license_texts import CUES, NO_LICENSE, UNKNOWN
 
 FAMILIES = [*license_texts.NAMES, UNKNOWN, NO_LICENSE]
 
-# A paragraph ends at a blank line, or at a line break after a sentence. Lines that were merely wrapped stay together.
-_PARAGRAPH_BREAK = r"(?<=[.!?])[ \t\r]*+\n|\n[ \t\r]*+\n"
+# A paragraph ends at a blank line, or at a line break after a full stop or a symbol. Wrapped lines stay together.
+_PARAGRAPH_BREAK = r"""(?<=[^\p{L}\p{N}\s,;:()"'-])[ \t\r]*+\n|\n[ \t\r]*+\n"""
 
 _TEMPERATURES = [0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0]
 _UNKNOWN_OFFSETS = [-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0]
