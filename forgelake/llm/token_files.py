@@ -24,6 +24,7 @@ from forgelake.llm.arrays import offsets_of
 from forgelake.llm.text import slices
 from forgelake.llm.tokenizing import CachingTokenizer
 from forgelake.operators.joins import broadcast_if_few
+from forgelake.session import set_defaults
 from forgelake.sources.files import escape_glob
 
 _SEGMENT = "position bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, " + ", ".join(
@@ -31,9 +32,12 @@ _SEGMENT = "position bigint, n_ids bigint, doc_ids array<bigint>, lengths array<
 )
 _SEGMENT_TEXT_BYTES = 2 << 20
 
+# Texts and segments are long, so their batches are better bounded by size than by number.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, text_bytes_per_file: int = 128 << 20
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, text_bytes_per_file: int = 64 << 20
 ) -> None:
     """Encode each whole ``text``, append ``end_id``, and write the ids in ascending order of ``doc_id``.
 
@@ -42,6 +46,7 @@ def write_token_files(
     an empty stream, and other columns are ignored. It is an error if the folder holds token files already.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    set_defaults(spark, _SMALL_BATCHES)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = min(spark.sparkContext.defaultParallelism, text_bytes // _SEGMENT_TEXT_BYTES + 1)
     files = max(cores, text_bytes // text_bytes_per_file)
@@ -64,6 +69,7 @@ def read_token_files(spark: SparkSession, folder: str, start: int = 0, stop: int
 
     ``start`` and ``stop`` pick the documents that begin in that range of the stream. Only their blocks are decoded.
     """
+    set_defaults(spark, _SMALL_BATCHES)
     stop = np.iinfo(np.int64).max if stop is None else stop
     parts = spark.read.schema("part int, part_start bigint").parquet(escape_glob(f"{folder}/parts"))
     placed = _segments(spark, folder).join(broadcast_if_few(parts), "part")

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from forgelake.llm.arrays import offsets_of, ranges
 from forgelake.llm.text import Ragged, between, is_space, utf8
 
 # The cache starts afresh once it holds this many pieces or ids.
-_CACHED_PIECES = 1_000_000
-_CACHED_IDS = 8_000_000
+_CACHED_PIECES = 450_000
+_CACHED_IDS = 4_000_000
 _PIECES_PER_CALL = 64
 
 
@@ -26,6 +28,8 @@ class CachingTokenizer:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task per core. Threads of the library's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_padding()
@@ -37,14 +41,14 @@ class CachingTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
+        self._pieces = pa.array([], pa.large_binary())
         self._known = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
         if not self._cuts_at_spaces:
             return self._call_library(texts.fill_null("").to_pylist())
-        if len(self._numbers) > _CACHED_PIECES or len(self._known.values) > _CACHED_IDS:
+        if len(self._pieces) > _CACHED_PIECES or len(self._known.values) > _CACHED_IDS:
             self._forget()
 
         data, offsets = utf8(texts)
@@ -66,13 +70,12 @@ class CachingTokenizer:
         Pieces that can be joined without changing their ids are encoded many to a call. The ids are told apart again
         by the number of bytes that each stands for.
         """
-        spellings, number_of = pieces.to_numpy(zero_copy_only=False), self._numbers.get
-        numbers = np.array([number_of(piece, -1) for piece in spellings], np.int64)
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._numbers) + np.arange(len(new))
-        self._numbers.update(zip(spellings[new], numbers[new].tolist()))
+        numbers = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().astype(np.int64)
+        new = pieces.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
 
-        data, bounds = utf8(pieces.take(new))
+        data, bounds = utf8(new)
         joinable = (np.append(is_space(data), False) & _follows_visible(data))[bounds]
         joinable[::_PIECES_PER_CALL] = False
         calls, raw = bounds[~joinable].tolist(), data.tobytes()
