@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,14 @@ from forgelake.catalog import named_queries
 from forgelake.extract.drops import write_drops, write_history
 from forgelake.ingest.loader import STRATEGIES, Mode, load_folder
 from forgelake.ingest.records import Leniency
-from forgelake.plans.build import open_relations, raw_from_folder, raw_from_warehouse, transform
+from forgelake.plans.build import (
+    open_relations,
+    publish_all,
+    publish_views,
+    raw_from_folder,
+    raw_from_warehouse,
+    transform,
+)
 from forgelake.plans.leaderboards import score_csv_folder
 from forgelake.quality.suite import run_suite
 from forgelake.schemas import ENTITIES
@@ -24,7 +31,7 @@ from forgelake.sources.tables import StoredTable
 from forgelake.streaming.loads import append_csv_drops
 from forgelake.streaming.runner import StreamRun
 from forgelake.timeline import CALENDAR, DropCalendar
-from forgelake.warehouse.store import LAYER_OF, Warehouse, publish_view
+from forgelake.warehouse.store import LAYER_OF, Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -49,7 +56,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV drops into the raw tables."""
     strategies = {entity: Mode.UPSERT if entity.name in args.upsert else mode for entity, mode in STRATEGIES.items()}
     warehouse = Warehouse(spark, args.warehouse)
-    reports = load_folder(warehouse, args.drop_folder, args.full_refresh, args.run_id, strategies, _leniency(args))
+    reports = load_folder(
+        warehouse, args.drop_folder, args.full_refresh, args.run_id, strategies, _leniency(args), args.keep_undeclared
+    )
     for report in reports:
         print(f"{report.table_name}: {report.mode}, {report.file_count} files, {report.row_count} rows stored")
 
@@ -58,7 +67,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one entity's CSV drops as a stream, which reads only the files that are new."""
     entity, warehouse = _APPENDED[args.entity], Warehouse(spark, args.warehouse)
     table, quarantine = warehouse.table(entity.table), warehouse.quarantine(entity.table)
-    run = StreamRun(f"{warehouse.root}/checkpoints/{entity.table}", args.every)
+    run = StreamRun(f"{warehouse.root}/checkpoints/{entity.table}", args.every, args.drops_per_batch)
     stream = append_csv_drops(spark, args.drop_folder, entity, table, quarantine, run, leniency=_leniency(args))
     stream.awaitTermination()
 
@@ -66,7 +75,9 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the cleaned layer, the history and the marts up to date, and show the leaderboard."""
     warehouse = Warehouse(spark, args.warehouse)
-    transform(warehouse, _raw_tables(warehouse, args), args.as_of, args.full_refresh, timedelta(days=args.look_back))
+    raw = _raw_tables(warehouse, args)
+    transform(warehouse, raw, args.as_of, args.full_refresh, args.look_back, args.calendar_to_as_of)
+    publish_views(warehouse, args.as_of, args.raw)
     warehouse.table("scoring_repositories").read().show(truncate=False)
 
 
@@ -89,21 +100,16 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement on the relations of a warehouse, on quarantine_<raw table> and on test_failures."""
-    warehouse = Warehouse(spark, args.warehouse)
-    open_relations(warehouse, _raw_tables(warehouse, args), args.as_of)
-    findings = {f"quarantine_{entity.table}": warehouse.quarantine(entity.table) for entity in ENTITIES}
-    for name, table in {**findings, "test_failures": warehouse.test_failures()}.items():
-        if table.exists():
-            publish_view(name, table.read())
+    publish_all(Warehouse(spark, args.warehouse), args.as_of, args.raw)
     _deliver(spark.sql(args.statement), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite small files as large ones, and list the files that are no longer needed."""
+    """Merge small writes and drop superseded rows, and list the folders that are no longer needed."""
     warehouse = Warehouse(spark, args.warehouse)
     tables = [*map(warehouse.table, LAYER_OF), *(warehouse.quarantine(entity.table) for entity in ENTITIES)]
     for table in filter(StoredTable.exists, tables):
-        for path in table.compact().unused_files():
+        for path in table.compact().unused_folders():
             print(path)
 
 
@@ -154,14 +160,17 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "drop_folder", "warehouse")
     load.add_argument("--run-id", help="give a restarted load the id of the stopped one")
+    load.add_argument("--keep-undeclared", action="store_true", help="a full load also keeps unknown columns, as text")
     load.add_argument("--upsert", nargs="*", default=[], choices=[entity.name for entity in ENTITIES])
 
     watch = command("watch", _watch, "drop_folder", "warehouse")
     watch.add_argument("entity", choices=list(_APPENDED))
     watch.add_argument("--every", help="keep looking for files at this interval, such as '10 minutes'")
+    watch.add_argument("--drops-per-batch", type=int, help="load a backlog this many drops at a time")
 
     build = command("transform", _transform, "warehouse")
     build.add_argument("--look-back", type=int, default=0, metavar="DAYS", help="also merge rows this many days late")
+    build.add_argument("--calendar-to-as-of", action="store_true", help="extend the calendar past the last snapshot")
 
     score = command("score", _score, "drop_folder", "warehouse")
     test = command("test", _test, "warehouse")

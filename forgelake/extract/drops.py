@@ -9,13 +9,14 @@ from posixpath import basename
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.extract.responses import FLATTEN
+from forgelake.extract.responses import flatten, flatten_together
 from forgelake.functions.dates import written_day
 from forgelake.functions.evaluation import once
 from forgelake.schemas import ENTITIES, REPOSITORIES, Entity
 from forgelake.session import local_table, run_together
-from forgelake.sources.csv_export import count_exported, export_csv, read_export
+from forgelake.sources.csv_export import export_csv, read_export
 from forgelake.sources.files import Folder
+from forgelake.sources.scratch import materialize, scratch_scope
 from forgelake.timeline import CALENDAR, HISTORY, DropCalendar
 
 
@@ -42,7 +43,7 @@ def write_history(responses: DataFrame, entity: Entity, folder: str, calendar: D
 
     Activity is limited to the history window. Repositories have no event time, so all of them are kept.
     """
-    rows = FLATTEN[entity](responses)
+    rows = flatten(responses, entity)
     if entity is REPOSITORIES:
         rows = rows.drop("snapshot_date")
     else:
@@ -52,15 +53,18 @@ def write_history(responses: DataFrame, entity: Entity, folder: str, calendar: D
     return read_export(responses.sparkSession, path, rows.schema)
 
 
+@scratch_scope()
 def write_drops(
     responses: DataFrame, folder: str, calendar: DropCalendar = CALENDAR, entities: Sequence[Entity] = ENTITIES
 ) -> DataFrame:
     """Write one drop per entity and bucket of the calendar, replacing earlier ones, and return the manifest.
 
-    A day without rows is delivered as a header alone, so a consumer can tell a quiet day from a missing one.
+    The responses are read and parsed once. A day without rows is delivered as a header alone, so a consumer can tell a
+    quiet day from a missing one.
     """
     spark = responses.sparkSession
-    counts = run_together(spark, *(partial(_write_entity, responses, entity, folder, calendar) for entity in entities))
+    flattened = materialize(flatten_together(responses, entities), "flattened")
+    counts = run_together(spark, *(partial(_write_entity, flattened, entity, folder, calendar) for entity in entities))
     manifest = [
         (entity.name, bucket, rows_by_file.get(entity.file_name(bucket), 0))
         for entity, rows_by_file in zip(entities, counts)
@@ -69,16 +73,18 @@ def write_drops(
     return local_table(spark, manifest, "entity string, bucket string, row_count bigint")
 
 
-def _write_entity(responses: DataFrame, entity: Entity, folder: str, calendar: DropCalendar) -> dict[str, int]:
-    """Write all drops of an entity in one pass, and count the records that each of them then holds."""
-    spark = responses.sparkSession
+def _write_entity(flattened: DataFrame, entity: Entity, folder: str, calendar: DropCalendar) -> dict[str, int]:
+    """Write all drops of an entity in one pass, and count the records of each."""
+    spark = flattened.sparkSession
     target = Folder(spark, f"{folder}/{entity.name}")
-    rows = with_bucket(FLATTEN[entity](responses), entity, calendar)
+    rows = with_bucket(flattened.where(f"{entity.name} IS NOT NULL").select(f"{entity.name}.*"), entity, calendar)
     named = rows.withColumn("file_name", F.format_string(entity.file_name("%s"), "bucket"))
     # Rebalancing gathers a small day into one file and cuts the large history into many.
-    export_csv(named.hint("rebalance", "file_name"), target.path, list(entity.columns), split_by=["file_name"])
+    balanced = named.hint("rebalance", "file_name")
+    write = partial(export_csv, balanced, target.path, list(entity.columns), split_by=["file_name"])
+    _, counts = run_together(spark, write, named.groupBy("file_name").count().collect)
 
     expected = {f"file_name={entity.file_name(bucket)}" for bucket in calendar.buckets}
     for quiet_drop in expected - set(map(basename, target.glob("file_name=*"))):
         target.create_text(f"{quiet_drop}/part-00000.csv", ",".join(entity.columns) + "\n")
-    return dict(count_exported(spark, target.path, list(entity.columns), "file_name").collect())
+    return dict(counts)

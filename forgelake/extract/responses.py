@@ -6,6 +6,8 @@ the CSV files that the rows are bound for. The functions work on streams as well
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,23 +52,37 @@ _PULL_REQUEST_PAYLOAD = f"{_TICKET_PAYLOAD}, merged_at string, draft variant, re
 _ISSUE_PAYLOAD = f"{_TICKET_PAYLOAD}, pull_request variant"
 
 
-def _payloads(responses: DataFrame, entity: Entity, fields: str) -> DataFrame:
-    """One row per object in the entity's good responses, with the declared keys as columns."""
-    if entity is REPOSITORIES:
-        objects = F.array_compact(F.array(parse_object(F.col("body"), fields)))
-    else:
-        objects = parse_objects(F.col("body"), fields)
-    answered = responses.where((F.col("endpoint") == entity.name) & (F.col("http_status") == HTTP_OK))
-    return answered.select("repo_full_name", "fetched_at", F.inline(objects))
+def flatten(responses: DataFrame, entity: Entity) -> DataFrame:
+    """One row per fetched repository, or per listed commit, pull request or issue, with the columns in file order."""
+    return flatten_together(responses, [entity]).select(f"{entity.name}.*")
 
 
-def _as_rows(payloads: DataFrame, entity: Entity, derived: dict[str, Column]) -> DataFrame:
-    """The entity's columns in file order: those not ``derived`` copy the key of the same name."""
-    rows = payloads.withColumns(derived)
-    types = dict(rows.dtypes)
-    return rows.selectExpr(
-        *(f"nullif({name}, '') AS {name}" if types[name] == "string" else name for name in entity.columns)
-    )
+def flatten_together(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """The rows of several entities from one pass. Each has a struct column named after it, and a row fills one."""
+    names = [entity.name for entity in entities]
+    answered = responses.where(F.col("endpoint").isin(names) & (F.col("http_status") == HTTP_OK))
+    bodies = (F.when(F.col("endpoint") == name, F.col("body")).alias(name) for name in names)
+    rows = answered.select("endpoint", "repo_full_name", "fetched_at", *bodies)
+    for entity in entities:
+        rows = _expanded(rows, entity)
+    return rows.select(*names)
+
+
+def _expanded(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Turn the entity's column from a body into a row, once per object in it. Other responses pass through."""
+    fields, derive = _LAYOUTS[entity]
+    body, is_own = F.col(entity.name), F.col("endpoint") == entity.name
+    if entity is REPOSITORIES:
+        objects = F.array_compact(F.array(parse_object(body, fields)))
+    else:
+        objects = parse_objects(body, fields)
+    others = rows.drop(entity.name).columns
+    payloads = rows.select(*others, F.inline(F.when(is_own, objects).otherwise(F.array(F.lit(None)))))
+    # The columns that are not derived copy the key of the same name.
+    values = payloads.withColumns(derive())
+    types = dict(values.dtypes)
+    columns = (f"nullif({name}, '') AS {name}" if types[name] == "string" else name for name in entity.columns)
+    return values.select(*others, F.when(is_own, F.expr(f"struct({', '.join(columns)})")).alias(entity.name))
 
 
 def _login(account: str) -> Column:
@@ -84,9 +100,9 @@ def _ticket_columns() -> dict[str, Column]:
     }
 
 
-def flatten_repositories(responses: DataFrame) -> DataFrame:
-    """One row per fetched repository. ``snapshot_date`` is the day of the fetch."""
-    derived = {
+def _repository_columns() -> dict[str, Column]:
+    """``snapshot_date`` is the day of the fetch."""
+    return {
         "owner_login": F.col("owner.login"),
         "description": F.substring("description", 1, DESCRIPTION_LENGTH),
         "license_name": default_if_absent(F.col("license.spdx_id"), "string", NO_LICENSE),
@@ -95,45 +111,40 @@ def flatten_repositories(responses: DataFrame) -> DataFrame:
         **{name: default_if_absent(F.col(name), "bigint", 0) for name in _COUNTERS},
         **{name: default_if_absent(F.col(name), "boolean", False) for name in _FLAGS},
     }
-    return _as_rows(_payloads(responses, REPOSITORIES, _REPOSITORY_PAYLOAD), REPOSITORIES, derived)
 
 
-def flatten_commits(responses: DataFrame) -> DataFrame:
-    """One row per listed commit, with its message on a single line."""
-    derived = {
+def _commit_columns() -> dict[str, Column]:
+    """A message is put on a single line."""
+    return {
         "author_login": _login("author"),
         "author_date": F.col("commit.author.date"),
         "committer_login": _login("committer"),
         "committer_date": F.col("commit.committer.date"),
         "message": F.replace(F.substring("commit.message", 1, MESSAGE_LENGTH), F.lit("\n"), F.lit(" ")),
     }
-    return _as_rows(_payloads(responses, COMMITS, _COMMIT_PAYLOAD), COMMITS, derived)
 
 
-def flatten_pull_requests(responses: DataFrame) -> DataFrame:
-    """One row per listed pull request."""
-    derived = {
+def _pull_request_columns() -> dict[str, Column]:
+    return {
         **_ticket_columns(),
         "pr_number": F.col("number"),
         "draft": default_if_absent(F.col("draft"), "boolean", False),
         "review_comments": default_if_absent(F.col("review_comments"), "bigint", 0),
     }
-    return _as_rows(_payloads(responses, PULL_REQUESTS, _PULL_REQUEST_PAYLOAD), PULL_REQUESTS, derived)
 
 
-def flatten_issues(responses: DataFrame) -> DataFrame:
-    """One row per entry of the issue feed. The key ``pull_request``, even if null, marks a pull request."""
-    derived = {
+def _issue_columns() -> dict[str, Column]:
+    """The key ``pull_request``, even if null, marks a pull request."""
+    return {
         **_ticket_columns(),
         "issue_number": F.col("number"),
         "is_pull_request": F.col("pull_request").isNotNull(),
     }
-    return _as_rows(_payloads(responses, ISSUES, _ISSUE_PAYLOAD), ISSUES, derived)
 
 
-FLATTEN = {
-    REPOSITORIES: flatten_repositories,
-    COMMITS: flatten_commits,
-    PULL_REQUESTS: flatten_pull_requests,
-    ISSUES: flatten_issues,
+_LAYOUTS = {
+    REPOSITORIES: (_REPOSITORY_PAYLOAD, _repository_columns),
+    COMMITS: (_COMMIT_PAYLOAD, _commit_columns),
+    PULL_REQUESTS: (_PULL_REQUEST_PAYLOAD, _pull_request_columns),
+    ISSUES: (_ISSUE_PAYLOAD, _issue_columns),
 }

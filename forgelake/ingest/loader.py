@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 from enum import StrEnum
 from functools import partial
 from typing import NamedTuple
@@ -10,12 +11,23 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.ingest.inference import infer_columns
-from forgelake.ingest.records import STRICT, Leniency, bad_records, check_entity, check_records, good_records
+from forgelake.ingest.records import (
+    STRICT,
+    Leniency,
+    bad_records,
+    check_entity,
+    check_records,
+    good_records,
+    undeclared_columns,
+)
+from forgelake.operators.deliveries import drops_id, loaded_days, of_drops
 from forgelake.operators.incremental import append_new
+from forgelake.operators.joins import unmatched_rows
 from forgelake.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity, ddl
 from forgelake.session import cached, local_table, run_together
 from forgelake.sources.csv_drops import find_drops, read_drops
-from forgelake.sources.tables import StoredTable
+from forgelake.sources.scratch import scratch_scope
+from forgelake.sources.tables import BatchId, StoredTable
 from forgelake.warehouse.store import Warehouse
 
 
@@ -58,7 +70,7 @@ def loaded_rows(table: StoredTable, entity: Entity) -> DataFrame:
     return local_table(table.spark, [], ddl({**entity.columns, "file_date": "date"}))
 
 
-def store_batch(table: StoredTable, batch: DataFrame, entity: Entity, mode: Mode, batch_id: str | None = None) -> None:
+def store_batch(table: StoredTable, batch: DataFrame, entity: Entity, mode: Mode, batch_id: BatchId = None) -> None:
     """Bring typed rows into an entity's raw table."""
     if mode is Mode.APPEND:
         append_new(table, batch, entity.keys, batch_id)
@@ -68,6 +80,35 @@ def store_batch(table: StoredTable, batch: DataFrame, entity: Entity, mode: Mode
         table.replace(batch, batch_id)
 
 
+def load_drops(table: StoredTable, rows: DataFrame, entity: Entity, mode: Mode, days: Sequence[date]) -> None:
+    """Append or upsert the drops of ``days`` as one batch, as far as the table does not hold them yet.
+
+    The table ends up as if the batch had been complete from the start and loaded in its turn: when appending, a key
+    stays with the earliest batch that has it, and when upserting with the latest.
+    """
+    loaded = loaded_days(table, entity.table)
+    new, others = set(days) - loaded, loaded - set(days)
+    if not new and table.exists():
+        return
+    batch, batch_id = rows.where(of_drops(new)), drops_id(entity.table, new)
+    later = {day for day in others if day > max(days)}
+    is_later = of_drops(later)
+    is_earlier = ~is_later.eqNullSafe(True)
+    if mode is Mode.APPEND:
+        winning, losing = is_earlier, is_later if later else None
+    else:
+        winning, losing = is_later if later else None, is_earlier
+    of_other_batch = ~of_drops(loaded & set(days)).eqNullSafe(True)
+
+    if winning is not None and table.exists():
+        batch = unmatched_rows(batch, table.read_near(batch, entity.keys).where(winning & of_other_batch), entity.keys)
+    if losing is None:
+        table.append(batch, batch_id)
+    else:
+        table.upsert(batch, entity.keys, batch_id, among=losing & of_other_batch)
+
+
+@scratch_scope()
 def load_folder(
     warehouse: Warehouse,
     folder: str,
@@ -75,11 +116,15 @@ def load_folder(
     run_id: str | None = None,
     strategies: Mapping[Entity, Mode] = STRATEGIES,
     leniency: Leniency = STRICT,
+    keep_undeclared: bool = False,
 ) -> list[LoadReport]:
     """Read all drops of each entity in ``strategies``, store the good records and quarantine the bad.
 
     Each table changes at once or not at all. To finish a stopped run, start it again with the same
     ``run_id``: the tables that it had loaded are left alone.
+
+    With ``keep_undeclared``, a table that is written as a whole also gets the other columns of its files, as text.
+    Later appends and upserts fill the columns that the table has.
     """
 
     def load(entity: Entity) -> LoadReport:
@@ -87,9 +132,15 @@ def load_folder(
         paths = find_drops(warehouse.spark, folder, entity.file_name("*"))
         mode = _choose_mode(bool(paths), table.exists(), full_refresh, strategies[entity])
         if mode is not Mode.SKIP:
-            with cached(check_entity(read_drops(warehouse.spark, paths), entity, leniency)) as checked:
+            drops = read_drops(warehouse.spark, paths)
+            if mode in (Mode.APPEND, Mode.UPSERT):
+                further = table.read().drop(*entity.columns, "file_date").columns
+            else:
+                further = undeclared_columns(drops, entity) if keep_undeclared else []
+            with cached(check_entity(drops, entity, leniency, further)) as checked:
                 warehouse.quarantine(entity.table).replace(bad_records(checked), run_id)
-                store_batch(table, good_records(checked).select(*entity.columns, "file_date"), entity, mode, run_id)
+                rows = good_records(checked).select(*entity.columns, "file_date", *(f"`{name}`" for name in further))
+                store_batch(table, rows, entity, mode, run_id)
         return LoadReport(entity.table, mode, len(paths), table.read().count() if table.exists() else 0)
 
     return run_together(warehouse.spark, *(partial(load, entity) for entity in strategies))

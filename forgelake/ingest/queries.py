@@ -10,12 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.ingest.inference import profile_columns
-from forgelake.ingest.loader import Mode, store_batch
+from forgelake.ingest.loader import Mode, load_drops
 from forgelake.ingest.records import Leniency, bad_records, check_entity, good_records
+from forgelake.operators.deliveries import drop_days
 from forgelake.schemas import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity
 from forgelake.sources.csv_drops import archived_drops
-from forgelake.sources.inputs import new_at_each_run, read_table
-from forgelake.timeline import AS_OF, RUN_DATES
+from forgelake.sources.inputs import read_table
+from forgelake.timeline import AS_OF, RUN_DROPS
 from forgelake.warehouse.cleaning import clean_pull_requests, clean_repositories
 from forgelake.warehouse.layouts import OPTIONAL_REPOSITORY_COLUMNS
 from forgelake.warehouse.store import Warehouse
@@ -58,9 +59,10 @@ def resolve_pull_request_columns(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _load_in_batches(warehouse: Warehouse, data_dir: str, entity: Entity, mode: Mode) -> DataFrame:
-    table = warehouse.table(entity.table)
-    for run_date, batch in zip(RUN_DATES, new_at_each_run(read_table(warehouse.spark, data_dir, entity.table))):
-        store_batch(table, batch, entity, mode, batch_id=run_date.isoformat())
+    table, rows = warehouse.table(entity.table), read_table(warehouse.spark, data_dir, entity.table)
+    days = drop_days(rows)
+    for first, last in RUN_DROPS:
+        load_drops(table, rows, entity, mode, [day for day in days if first <= day <= last])
     return table.read()
 
 

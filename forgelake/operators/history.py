@@ -45,11 +45,8 @@ def changed_versions(
 
 
 def extend_history(table: StoredTable, snapshots: DataFrame, key: str, updated: str, taken: str) -> None:
-    """Close and open versions in a stored history. Snapshots that it has seen change nothing.
-
-    Closed versions are stored apart from the open ones, and are never written again.
-    """
+    """Close and open versions in a stored history. Snapshots that it has seen change nothing."""
     is_open = "valid_to IS NULL"
     open_versions = table.read().where(is_open) if table.exists() else None
     changed = changed_versions(snapshots, key, updated, taken, open_versions)
-    table.partitioned_by(is_open).upsert(changed, [key, "valid_from"], among=is_open)
+    table.upsert(changed, [key, "valid_from"], among=is_open)

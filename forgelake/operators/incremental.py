@@ -3,34 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import common_keys, matching_rows, on_days_of, unmatched_rows
+from forgelake.functions.dates import start_of
+from forgelake.operators.joins import broadcast_if_few, matching_rows, on_days_of, unmatched_rows
 from forgelake.operators.versions import greatest_rows
 from forgelake.sources.scratch import materialize, scratch_scope
-from forgelake.sources.tables import StoredTable
+from forgelake.sources.tables import BatchId, StoredTable
 
 
-def append_new(table: StoredTable, batch: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> None:
+class LookBack(NamedTuple):
+    """How many ``days`` late a row may be for a merge that runs on ``as_of``."""
+
+    days: int
+    as_of: date
+
+
+def append_new(table: StoredTable, batch: DataFrame, keys: Sequence[str], batch_id: BatchId = None) -> None:
     """Add the rows whose key is not stored yet. Stored rows never change.
 
     Rows that share a new key all stay. Rows with a null key are always added, so only ``batch_id``
     keeps a repeated load from adding them again.
     """
     if table.exists():
-        # Narrowing the stored keys to those of the batch lets a small batch spare the table any shuffle.
-        batch = unmatched_rows(batch, common_keys(table.read(), batch, keys), keys)
+        batch = unmatched_rows(batch, table.read_near(batch, keys), keys)
     table.append(batch, batch_id)
 
 
-def stored_mark(table: StoredTable, cursor: str) -> Column:
+def stored_mark(table: StoredTable, cursor: str, among: Column | str = "true") -> Column:
     """The greatest stored ``cursor`` as a constant that a scan can filter on; null if there is none."""
     if not table.exists():
         return F.lit(None)
-    stored = table.read()
+    stored = table.read(with_superseded=True).where(among)
     return F.lit(stored.agg(F.max(cursor).cast("string")).first()[0]).cast(stored.schema[cursor].dataType)
 
 
@@ -45,40 +53,44 @@ def merge_incremental(
     keys: Sequence[str],
     cursor: str,
     full_refresh: bool = False,
-    look_back: timedelta | None = None,
+    look_back: LookBack | None = None,
 ) -> None:
     """Upsert the source rows that are later than everything stored, or less than ``look_back`` earlier.
 
     This reads little, at a price: late, undated and changed old rows are left out until the next
-    ``full_refresh``. Most rows that get replaced are undated ones, so these are stored apart from the rest.
+    ``full_refresh``. A look-back starts from the latest row that is not dated in the future, so that one wrong clock
+    cannot hold back all others.
     """
     if full_refresh:
         table.replace(source)
         return
-    mark = stored_mark(table, cursor)
     if look_back and table.exists():
-        mark -= F.lit(look_back)
-    table.partitioned_by(f"`{cursor}` IS NULL").upsert(source.where(past_mark(cursor, mark)), keys)
+        is_past = F.col(cursor) < start_of(look_back.as_of + timedelta(days=1))
+        mark = stored_mark(table, cursor, is_past) - F.lit(timedelta(days=look_back.days))
+    else:
+        mark = stored_mark(table, cursor)
+    table.upsert(source.where(past_mark(cursor, mark)), keys)
 
 
 def with_drop_marks(rows: DataFrame, cursor: str) -> DataFrame:
     """Add ``mark``: the greatest ``cursor`` of all rows with an earlier ``file_date``.
 
-    That is the mark which a merge run after every drop would meet. There is one mark per day, which
-    bounds both the window and the broadcast.
+    That is the mark which a merge run after every drop would meet. The window sees one row per day.
     """
     earlier = Window.orderBy("file_date").rowsBetween(Window.unboundedPreceding, -1)
     drops = rows.groupBy("file_date").agg(F.max(cursor).alias("latest"))
     marks = drops.select("file_date", F.max("latest").over(earlier).alias("mark"))
-    return rows.join(F.broadcast(marks), "file_date", "left")
+    return rows.join(broadcast_if_few(marks), "file_date", "left")
 
 
-def merge_greatest(table: StoredTable, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+def merge_greatest(
+    table: StoredTable, batch: DataFrame, keys: Sequence[str], order: Sequence[str], batch_id: BatchId = None
+) -> None:
     """Keep one row per key: the greatest ever seen, whatever the order and repetition of batches."""
     candidates = batch.dropna(subset=list(keys))
     if table.exists():
-        candidates = candidates.unionByName(matching_rows(table.read(), candidates, keys))
-    table.upsert(greatest_rows(candidates, keys, order), keys)
+        candidates = candidates.unionByName(matching_rows(table.read_near(candidates, keys), candidates, keys))
+    table.upsert(greatest_rows(candidates, keys, order), keys, batch_id)
 
 
 @scratch_scope()
@@ -88,7 +100,7 @@ def extend_daily_summary(
     batch: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
-    batch_id: str,
+    batch_id: BatchId,
 ) -> None:
     """Append ``batch`` to ``details``, then ``summarize`` all details of its keys again, old and new.
 
@@ -96,10 +108,10 @@ def extend_daily_summary(
     stored in its order, and both tables are searched only on the days of the batch.
     """
     day = keys[-1]
-    if details.batch_ids() in ([], [batch_id]):
+    if not summary.exists():
         summary.replace(summarize(details.append(batch.sortWithinPartitions(day), batch_id).read()), batch_id)
         return
     batch = materialize(batch.sortWithinPartitions(day), "batch")
     on_its_days = on_days_of(batch, day)
-    affected = matching_rows(details.append(batch, batch_id).read().where(on_its_days), batch, keys)
+    affected = matching_rows(details.append(batch, batch_id).read_near(batch, keys).where(on_its_days), batch, keys)
     summary.upsert(summarize(affected), keys, batch_id, among=on_its_days)

@@ -7,15 +7,17 @@ otherwise splits the partitions of hot keys over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.numbers import whole_quotient
-
 BROADCAST_ROWS = 100_000
-BROADCAST_KEYS = 500_000
+
+# A Bloom filter has a 64-bit word for every few keys, and at most 32 MB. A fuller one only lets more rows through.
+FILTER_WORDS = 1 << 22
+_KEYS_PER_WORD = 3
+
+_MOST_LISTED_DAYS = 400
 
 
 def broadcast_if_few(summary: DataFrame) -> DataFrame:
@@ -58,58 +60,48 @@ def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return _filter_by_keys(rows, other, keys, "left_anti")
 
 
-def common_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
-    """One row per key that occurs on both sides, with any aggregates of its ``stored`` rows.
+def may_occur_in(other: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that every row meets whose key occurs in ``other``, and few other rows do: a Bloom filter.
 
-    The keys of a batch of at most ``BROADCAST_KEYS`` rows are broadcast. Beyond that, both sides are reduced before
-    their one shuffle, because copies of a key compress so well that adaptive execution may not notice a hot one.
+    It thins out a large table at the scan, so that a join need not shuffle it. The keys must agree in type.
     """
-
-    def reduced(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*details) if details else rows.select(*keys).distinct()
-
-    wanted = batch.select(*keys)
-    if wanted.count() <= BROADCAST_KEYS:
-        return reduced(stored.join(F.broadcast(wanted), list(keys), "left_semi"))
-    # The optimizer might move a semi join below the reduction. It leaves an inner join where it is.
-    return reduced(stored).join(wanted.distinct(), list(keys))
+    words = min(other.count() // _KEYS_PER_WORD + 1, FILTER_WORDS)
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"int(shiftrightunsigned({digest}, 18) % {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned({digest}, {at}) & 63))" for at in (0, 6, 12)))
+    blank = other.sparkSession.range(words).selectExpr("int(id) AS word", "0L AS bits")
+    filled = blank.union(other.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = filled.agg(F.expr("sort_array(collect_list(struct(word, bits))).bits")).scalar()
+    return F.bitwise_not(in_order[word]).bitwiseAND(bits) == 0
 
 
 def on_days_of(other: DataFrame, day: str) -> Column:
-    """Whether a row's ``day`` occurs in ``other``.
+    """A condition that every row meets whose ``day`` occurs in ``other``.
 
-    The days, of which the calendar allows only so many, become constants in the condition. A scan of stored
-    rows can then skip the row groups of all other days.
+    The days become constants, so that a scan of stored rows can skip the row groups of all other days. Should wrong
+    clocks make them many, only the latest are listed and all before those pass.
     """
-    days = [f"DATE '{row[0]}'" for row in other.selectExpr(f"string({day})").distinct().collect() if row[0]]
-    return F.expr(f"{day} IN ({', '.join(days)})" if days else "false")
-
-
-def join_valid_version(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    time: str,
-    busy_span: tuple[date, date],
-    slice_days: int = 28,
-) -> DataFrame:
-    """Attach to each event the version of its key with ``valid_from <= time < valid_to``, if there is one.
+    latest = other.select(day).dropna().distinct().orderBy(F.desc(day)).limit(_MOST_LISTED_DAYS)
+    days = [f"DATE '{row[0]}'" for row in latest.selectExpr(f"string({day})").collect()]
+    listed = f"{day} IN ({', '.join(days)})" if days else "false"
+    return F.expr(f"{listed} OR {day} < least({', '.join(days)})" if len(days) == _MOST_LISTED_DAYS else listed)
 
-    Time is cut into slices that become part of the join key, so an event meets only the few versions
-    of its own slice and a hot key is spread over its slices. Times outside ``busy_span`` share the first
-    or the last slice: the span affects speed, never the result.
-    """
-    first, last = busy_span
 
-    def slice_of(day: Column) -> Column:
-        inside = F.least(F.greatest(F.datediff(day, F.lit(first)), F.lit(0)), F.lit((last - first).days))
-        return whole_quotient(inside, slice_days)
+def join_valid_version(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    """Attach to each event the version of its key with ``valid_from <= time < valid_to``, if there is one.
 
-    end = F.coalesce(F.to_date("valid_to"), F.lit(last))
-    sliced = versions.withColumnRenamed(key, "_key").withColumn(
-        "_slice", F.explode(F.sequence(slice_of(F.col("valid_from")), slice_of(end)))
-    )
+    The days on which a key has events are put in order with its versions, and the last version is carried forward to
+    each. The day then becomes part of the join key, so an event meets only the versions of its own day, and a hot key
+    is spread over its days, in whatever years those lie.
+    """
+    details = F.struct(*versions.drop(key).columns).alias("_version")
+    changes = versions.select(key, F.col("valid_from").alias("_at"), details)
+    days = events.select(key, F.to_date(time).cast("timestamp_ntz").alias("_at")).distinct()
+    in_force = F.last("_version", ignorenulls=True).over(Window.partitionBy(key).orderBy("_at"))
+    timeline = changes.unionByName(days, allowMissingColumns=True)
+    by_day = timeline.select(F.col(key).alias("_key"), F.to_date("_at").alias("_day"), in_force.alias("_version"))
+    candidates = _with_own_shuffle(by_day.dropna().distinct(), ["_key"]).select("_key", "_day", "_version.*")
     at = F.col(time)
     valid = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
-    same_slice = (F.col(key) == F.col("_key")) & (slice_of(at) == F.col("_slice"))
-    return events.join(sliced, same_slice & valid, "left").drop("_key", "_slice")
+    same_day = (F.col(key) == F.col("_key")) & (F.to_date(at) == F.col("_day"))
+    return events.join(candidates, same_day & valid, "left").drop("_key", "_day")

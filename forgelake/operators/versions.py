@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import lookup_join, matching_rows
+from forgelake.operators.joins import lookup_join
 
 # A drop without a date is a history file, which comes before all daily ones.
 _DROP = "coalesce(file_date, DATE '0001-01-01')"
@@ -37,12 +37,9 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return best.selectExpr(*(f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns))
 
 
-def first_drop_rows(rows: DataFrame, keys: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
-    """The rows whose key has no earlier ``file_date``, here or in ``stored``. Null keys all stay."""
-    seen = rows.select(*keys, "file_date")
-    if stored is not None:
-        seen = seen.unionByName(matching_rows(stored, rows, keys).select(*keys, "file_date"))
-    return _rows_of_drop(rows, seen.groupBy(*keys).agg(F.expr(f"min({_DROP}) AS _drop")), keys)
+def first_drop_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key has no earlier ``file_date``. Null keys all stay."""
+    return _rows_of_drop(rows, rows.groupBy(*keys).agg(F.expr(f"min({_DROP}) AS _drop")), keys)
 
 
 def last_drop_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

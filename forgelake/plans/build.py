@@ -7,20 +7,22 @@ finished by running it again. ``raw`` maps the names of the four raw tables to t
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.ingest.loader import STRATEGIES, loaded_rows, store_batch
-from forgelake.schemas import ENTITIES
+from forgelake.ingest.loader import STRATEGIES, Mode, load_drops, loaded_rows
+from forgelake.operators.deliveries import drop_days, loaded_days
+from forgelake.operators.incremental import LookBack
+from forgelake.schemas import ENTITIES, Entity
 from forgelake.scoring.metrics import repository_metrics
 from forgelake.scoring.scores import leaderboard
 from forgelake.session import run_together
-from forgelake.sources.inputs import read_table
+from forgelake.sources.inputs import read_table, table_sql
 from forgelake.sources.scratch import scratch_scope
-from forgelake.warehouse import cleaning, maintenance, marts
+from forgelake.warehouse import cleaning, maintenance, marts, views
 from forgelake.warehouse.store import LAYER_OF, Warehouse, publish_view
 
 
@@ -38,21 +40,39 @@ def build(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: dat
     """Build everything from the raw tables of a data folder and return all relations by name."""
     warehouse, raw = Warehouse(spark, output_dir), raw_from_folder(spark, data_dir)
     transform(warehouse, raw, as_of, full_refresh=True)
+    publish_views(warehouse, as_of, data_dir)
     return open_relations(warehouse, raw, as_of)
 
 
-def refresh(warehouse: Warehouse, delivery: Mapping[str, DataFrame], as_of: date, run_id: str) -> None:
+def refresh(
+    warehouse: Warehouse,
+    delivery: Mapping[str, DataFrame],
+    as_of: date,
+    drops: tuple[date, date] | None = None,
+    full_refresh: bool = False,
+) -> None:
     """One recurring run: load a delivery into the raw layer, then bring everything above it up to date.
 
-    The delivery holds all repository snapshots, which replace the stored ones, and the new activity.
-    A restart must use the same ``run_id``.
+    The delivery's repository snapshots replace the stored ones. Of its activity, the drops that are not loaded yet are
+    appended as one batch. To replay a past run, name the first and last day of its ``drops``; later ones stay unseen.
     """
-    loads = (
-        partial(store_batch, warehouse.table(entity.table), delivery[entity.table], entity, mode, run_id)
-        for entity, mode in STRATEGIES.items()
-    )
-    run_together(warehouse.spark, *loads)
-    transform(warehouse, raw_from_warehouse(warehouse), as_of)
+    first, last = drops or (date.min, date.max)
+
+    def known(rows: DataFrame, entity: Entity) -> DataFrame:
+        return rows.where(F.col(entity.drop_date) <= last) if last < date.max else rows
+
+    def load(entity: Entity, mode: Mode) -> None:
+        table, rows = warehouse.table(entity.table), known(delivery[entity.table], entity)
+        if mode is Mode.REPLACE:
+            table.replace(rows)
+            return
+        settled = set() if drops else loaded_days(table, entity.table)
+        load_drops(table, rows, entity, mode, [day for day in drop_days(rows) if day >= first and day not in settled])
+
+    run_together(warehouse.spark, *(partial(load, entity, mode) for entity, mode in STRATEGIES.items()))
+    raw = {entity.table: known(warehouse.table(entity.table).read(), entity) for entity in ENTITIES}
+    transform(warehouse, raw, as_of, full_refresh)
+    publish_views(warehouse, as_of)
 
 
 def transform(
@@ -60,14 +80,20 @@ def transform(
     raw: Mapping[str, DataFrame],
     as_of: date,
     full_refresh: bool = False,
-    look_back: timedelta | None = None,
+    look_back_days: int = 0,
+    calendar_to_as_of: bool = False,
 ) -> None:
     """Update the models and extend the repository history, which even a full refresh keeps."""
     history, snapshots = warehouse.table("snap_repositories"), _dated_snapshots(raw["raw_repositories"])
+
+    def extend_history() -> None:
+        maintenance.extend_repository_history(history, snapshots)
+        warehouse.publish("snap_repositories")
+
     run_together(
         warehouse.spark,
-        lambda: update_models(warehouse, raw, as_of, full_refresh, look_back),
-        lambda: maintenance.extend_repository_history(history, snapshots),
+        lambda: update_models(warehouse, raw, as_of, full_refresh, look_back_days, calendar_to_as_of),
+        extend_history,
     )
 
 
@@ -77,21 +103,31 @@ def update_models(
     raw: Mapping[str, DataFrame],
     as_of: date,
     full_refresh: bool = False,
-    look_back: timedelta | None = None,
+    look_back_days: int = 0,
+    calendar_to_as_of: bool = False,
 ) -> None:
-    """Merge or rebuild the cleaned tables, then rebuild the five marts from the published cleaned layer."""
+    """Merge or rebuild the cleaned tables, then rebuild the five marts from the published cleaned layer.
+
+    The calendar ends on the day of the latest snapshot, or with ``calendar_to_as_of`` on the day of the run.
+    """
+    look_back = LookBack(look_back_days, as_of) if look_back_days else None
     commit_table, pull_request_table = warehouse.table("stg_commits"), warehouse.table("stg_pull_requests")
     snapshots = _dated_snapshots(raw["raw_repositories"])
-    repositories = _publish_cleaned_views(raw, as_of)["stg_repositories"]
+    repositories = _cleaned_views(raw, as_of)["stg_repositories"]
+
+    def calendar() -> DataFrame:
+        if calendar_to_as_of:
+            return marts.date_dimension(warehouse.spark, as_of)
+        return marts.calendar_of_snapshots(snapshots)
+
     dimension, *_ = run_together(
         warehouse.spark,
         lambda: warehouse.publish_table("dim_repository", marts.repository_dimension(repositories)),
-        lambda: warehouse.publish_table("dim_date", marts.calendar_of_snapshots(snapshots)),
+        lambda: warehouse.publish_table("dim_date", calendar()),
         lambda: maintenance.merge_commits(commit_table, raw["raw_commits"], full_refresh, look_back),
         lambda: maintenance.merge_pull_requests(pull_request_table, raw["raw_pull_requests"], full_refresh, look_back),
     )
-    commits = publish_view("stg_commits", commit_table.read())
-    pull_requests = publish_view("stg_pull_requests", pull_request_table.read())
+    commits, pull_requests = commit_table.read(), pull_request_table.read()
 
     def publish_fact_and_leaderboard() -> None:
         activity = warehouse.publish_table("fact_repo_activity", marts.daily_activity(commits, pull_requests))
@@ -101,22 +137,51 @@ def update_models(
         warehouse.spark,
         publish_fact_and_leaderboard,
         lambda: warehouse.publish_table("dim_contributor", marts.contributor_dimension(commits, pull_requests)),
+        lambda: warehouse.publish("stg_commits"),
+        lambda: warehouse.publish("stg_pull_requests"),
     )
 
 
 def open_relations(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
-    """All relations that a warehouse has so far, by name. They can then be queried in SQL too."""
+    """All relations that a warehouse has so far, by name."""
     tables = {name: warehouse.table(name) for name in LAYER_OF if name not in raw}
-    stored = {**raw, **{name: table.read() for name, table in tables.items() if table.exists()}}
-    return {name: publish_view(name, rows) for name, rows in stored.items()} | _publish_cleaned_views(raw, as_of)
+    stored = {name: table.read() for name, table in tables.items() if table.exists()}
+    return {**raw, **stored, **_cleaned_views(raw, as_of)}
+
+
+def publish_views(warehouse: Warehouse, as_of: date, data_dir: str | None = None) -> None:
+    """Enter the raw tables, of a data folder or else of the warehouse, and the two cleaned views in the catalog."""
+    spark, names = warehouse.spark, [entity.table for entity in ENTITIES]
+    if data_dir:
+        queries = {name: table_sql(spark, data_dir, name) for name in names}
+    else:
+        queries = {name: warehouse.table(name).sql() for name in names if warehouse.table(name).exists()}
+    if repositories := queries.get("raw_repositories"):
+        from_files = not data_dir and "file_date" in warehouse.table("raw_repositories").read().columns
+        queries["stg_repositories"] = views.repositories_view(repositories, as_of, from_files)
+    if issues := queries.get("raw_issues"):
+        queries["stg_issues"] = views.issues_view(issues)
+    run_together(spark, *(partial(publish_view, spark, name, query) for name, query in queries.items()))
+
+
+def publish_all(warehouse: Warehouse, as_of: date, data_dir: str | None = None) -> None:
+    """Enter everything that a warehouse has in the catalog, such as that of a new application without a metastore.
+
+    Besides the relations these are ``test_failures``, and ``quarantine_<table>`` for each raw table.
+    """
+    tables = {name: warehouse.table(name) for name, layer in LAYER_OF.items() if layer != "bronze"}
+    tables |= {f"quarantine_{entity.table}": warehouse.quarantine(entity.table) for entity in ENTITIES}
+    for name, table in {**tables, "test_failures": warehouse.test_failures()}.items():
+        if table.exists():
+            publish_view(warehouse.spark, name, table.sql())
+    publish_views(warehouse, as_of, data_dir)
 
 
-def _publish_cleaned_views(raw: Mapping[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
-    views = {
+def _cleaned_views(raw: Mapping[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
+    return {
         "stg_repositories": cleaning.clean_repositories(_current_states(raw["raw_repositories"]), as_of),
         "stg_issues": cleaning.clean_issues(raw["raw_issues"]),
     }
-    return {name: publish_view(name, rows) for name, rows in views.items()}
 
 
 def _current_states(repositories: DataFrame) -> DataFrame:
@@ -130,5 +195,4 @@ def _dated_snapshots(repositories: DataFrame) -> DataFrame:
     """Date the rows of CSV files that lack ``snapshot_date`` by their file, else by their last update."""
     if "file_date" not in repositories.columns:
         return repositories
-    taken = F.coalesce("snapshot_date", "file_date", F.to_date("updated_at"))
-    return repositories.withColumn("snapshot_date", taken).drop("file_date")
+    return repositories.withColumn("snapshot_date", F.expr(cleaning.SNAPSHOT_DAY)).drop("file_date")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.plans.build import build, raw_from_folder, refresh
 from forgelake.plans.leaderboards import score_api_responses
 from forgelake.session import local_table, run_together
-from forgelake.sources.inputs import known_at_each_run, new_at_each_run, read_for_parsing
-from forgelake.timeline import AS_OF, RUN_DATES
+from forgelake.sources.inputs import read_for_parsing
+from forgelake.timeline import AS_OF, RUN_DATES, RUN_DROPS
 from forgelake.warehouse.store import LAYER_OF, VIEWS, Warehouse
 
 
@@ -27,12 +27,9 @@ def build_warehouse(
 
 def refresh_warehouse_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the recurring refresh once for each run date, and return the daily fact that it leaves."""
-    warehouse = Warehouse(spark, output_dir)
-    raw = raw_from_folder(spark, data_dir)
-    batches = {"raw_repositories": known_at_each_run(raw.pop("raw_repositories"), "snapshot_date")}
-    batches |= {name: new_at_each_run(rows) for name, rows in raw.items()}
-    for run, as_of in enumerate(RUN_DATES):
-        refresh(warehouse, {name: of_table[run] for name, of_table in batches.items()}, as_of, as_of.isoformat())
+    warehouse, raw = Warehouse(spark, output_dir), raw_from_folder(spark, data_dir)
+    for as_of, drops in zip(RUN_DATES, RUN_DROPS):
+        refresh(warehouse, raw, as_of, drops, full_refresh=as_of == RUN_DATES[0])
     return warehouse.table("fact_repo_activity").read()
 
 

@@ -13,7 +13,6 @@ from forgelake.functions.text import is_person, owner_of
 from forgelake.operators.joins import join_valid_version, lookup_join, matching_rows
 from forgelake.operators.ranking import with_rank_of_value
 from forgelake.sources.scratch import materialize
-from forgelake.timeline import CALENDAR, DropCalendar
 from forgelake.warehouse.cleaning import active_repositories
 
 WATCHED_ATTRIBUTES = ("description", "language", "license_name", "default_branch", "archived")
@@ -57,12 +56,11 @@ def attribute_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def commits_with_version(commits: DataFrame, history: DataFrame, calendar: DropCalendar = CALENDAR) -> DataFrame:
+def commits_with_version(commits: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct dated commit with the state that the type-2 history gives its repository at that time."""
     events = commits.where("author_date IS NOT NULL").select("repo_id", "commit_sha", "author_date").distinct()
     versions = history.selectExpr("full_name AS repo_id", "valid_from", "valid_to", *VERSION_ATTRIBUTES)
-    span = (calendar.history_start, calendar.last_day)
-    return join_valid_version(events, versions, "repo_id", "author_date", span).drop("valid_to")
+    return join_valid_version(events, versions, "repo_id", "author_date").drop("valid_to")
 
 
 def portfolios(snapshots: DataFrame, commits: DataFrame, pull_requests: DataFrame) -> DataFrame:

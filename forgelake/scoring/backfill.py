@@ -3,40 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.dates import start_of
+from forgelake.operators.versions import latest_rows
 from forgelake.scoring.metrics import repository_metrics, scored_activity
 from forgelake.scoring.scores import rank_repositories
 from forgelake.session import local_table
 from forgelake.sources.tables import StoredTable
 from forgelake.timeline import RECENT_DAYS
 from forgelake.warehouse.cleaning import active_repositories, clean_commits, clean_pull_requests
+from forgelake.warehouse.marts import as_activity_parts, daily_tallies
 
 
-def _known_on(rows: DataFrame, drop_date: str, dates: Sequence[date]) -> DataFrame:
-    """Each row once for every date by which it had been delivered, as ``as_of``."""
-    delivered = rows.where(F.col(drop_date) <= max(dates))
-    return delivered.withColumn("as_of", F.explode(F.lit(sorted(set(dates))))).where(F.col(drop_date) <= F.col("as_of"))
+def _with_first_date(rows: DataFrame, drop_date: str, dates: Sequence[date]) -> DataFrame:
+    """The rows delivered by any of the dates, each with the first such date as ``as_of``."""
+    first = F.coalesce(*(F.when(F.col(drop_date) <= day, day) for day in sorted(dates)))
+    return rows.where(F.col(drop_date) <= max(dates)).withColumn("as_of", first)
+
+
+def _from_then_on(summary: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each row once for its ``as_of`` and for every later date."""
+    later = F.filter(F.lit(sorted(set(dates))), lambda day: day >= F.col("as_of"))
+    return summary.withColumn("as_of", F.explode(later))
 
 
 def scores_on_dates(
     snapshots: DataFrame, commits: DataFrame, pull_requests: DataFrame, dates: Sequence[date]
 ) -> DataFrame:
-    """Score and rank all repositories on each date, in a single pass over the raw tables."""
+    """Score and rank all repositories on each date, in a single pass over the raw tables.
+
+    Rows are first summed up under the first date that knows them. Only those summaries are carried to later dates.
+    """
     per = ["as_of"]
-    # Unlike the start of each date's own window, this one is a constant that the scan can filter on.
-    oldest = start_of(min(dates) - timedelta(days=RECENT_DAYS))
-    activity = scored_activity(
-        clean_commits(_known_on(commits.where(F.col("author_date") >= oldest), "file_date", dates), keep=per),
-        clean_pull_requests(_known_on(pull_requests, "file_date", dates), keep=per),
-        F.col("as_of"),
+    arrivals = scored_activity(
+        clean_commits(_with_first_date(commits, "file_date", dates), keep=per),
+        clean_pull_requests(_with_first_date(pull_requests, "file_date", dates), keep=per),
+        min(dates),
         per,
     )
-    repositories = active_repositories(_known_on(snapshots, "snapshot_date", dates), per).withColumnsRenamed(
+    still_counts = F.expr(f"prs_opened > 0 OR activity_date >= as_of - {RECENT_DAYS}")
+    activity = as_activity_parts(daily_tallies(_from_then_on(arrivals, dates).where(still_counts), per))
+    states = latest_rows(_with_first_date(snapshots, "snapshot_date", dates), [*per, "full_name"], "snapshot_date")
+    repositories = active_repositories(_from_then_on(states, dates), per).withColumnsRenamed(
         {"full_name": "repo_id", "stargazers_count": "stars_count"}
     )
     metrics = repository_metrics(repositories, activity, F.col("as_of"), per)
@@ -46,10 +57,10 @@ def scores_on_dates(
 def backfill_scores(
     table: StoredTable, snapshots: DataFrame, commits: DataFrame, pull_requests: DataFrame, dates: Sequence[date]
 ) -> None:
-    """Store the scores of ``dates`` in place of any stored for them. The files of other dates are not touched."""
+    """Store the scores of ``dates`` in place of any stored for them. Those of other dates are not touched."""
     scores = scores_on_dates(snapshots, commits, pull_requests, dates)
     rerun = local_table(table.spark, [(day,) for day in dates], "as_of date")
-    table.partitioned_by("as_of").upsert(scores, ["as_of"], replacing=rerun)
+    table.upsert(scores.sortWithinPartitions("as_of"), ["as_of"], replacing=rerun)
 
 
 def with_previous_rank(scores: DataFrame, days: int = 7) -> DataFrame:

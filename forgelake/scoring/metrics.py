@@ -46,12 +46,17 @@ def repository_metrics(
     ``avg_pr_close_hours`` is the plain mean of the daily means. Recent and lifetime figures come from one
     pass over the fact. ``per`` names further keys of both inputs; ``keep`` carries dimension columns along.
     """
+    return with_activity_totals(repositories, activity_totals(activity, as_of, per), per, keep)
+
+
+def activity_totals(activity: DataFrame, as_of: date | Column, per: Sequence[str] = ()) -> DataFrame:
+    """The recent and lifetime figures of each repository that has any activity."""
     is_recent = F.col("activity_date") >= _first_recent_day(as_of)
 
     def recent(column: str) -> Column:
         return F.when(is_recent, F.col(column))
 
-    totals = activity.groupBy(*per, "repo_id").agg(
+    return activity.groupBy(*per, "repo_id").agg(
         F.sum(recent("commits_count")).alias("recent_commits"),
         F.sum(recent("prs_merged")).alias("recent_merged_prs"),
         F.sum(recent("unique_committers")).alias("recent_contributors"),
@@ -59,6 +64,12 @@ def repository_metrics(
         F.sum("prs_opened").alias("total_prs"),
         F.sum("prs_merged").alias("merged_prs"),
     )
+
+
+def with_activity_totals(
+    repositories: DataFrame, totals: DataFrame, per: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """The metrics of the repositories, given their :func:`activity_totals`."""
     return repositories.join(totals, [*per, "repo_id"], "left").select(
         *per,
         "repo_id",

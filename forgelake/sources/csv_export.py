@@ -53,11 +53,6 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return fields.withColumns({name: F.from_json(name, types[name]) for name in lists})
 
 
-def count_exported(spark: SparkSession, path: str, columns: Sequence[str], split_by: str) -> DataFrame:
-    """The ``count`` of the records in each part of an export that was split by one column."""
-    return read_fields(spark, path, dict.fromkeys([*columns, split_by], "string")).groupBy(split_by).count()
-
-
 def read_fields(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The records of an export under the given names and types. One that does not fit is an error."""
     return spark.read.schema(ddl(columns)).options(**_READ_OPTIONS).csv(escape_glob(path))

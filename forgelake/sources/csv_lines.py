@@ -2,86 +2,69 @@
 
 Spark's ``multiLine`` mode gives a whole file to one task, and a history file can be a third of all data.
 Here files are read as lines, split by split. Only a line with an odd number of quotes can begin or end
-a record of several lines. Such lines are rare, so a first pass can sum them up per split, which tells
-where a record runs across the border of two splits. Those few records are put together by a shuffle,
-and all others by the task that reads them.
+a record of several lines. Such lines are rare, so a first pass sets them aside, and they alone are paired up and
+shuffled. All other lines are records as they stand, unless they lie between such a pair.
 
-A line that opens a quote is joined to the next odd line only if that one closes it properly. A record
-that was cut off therefore stays alone and does not swallow its neighbours.
+A line that opens a quote is joined to the next odd line only if that one closes it properly, and not if the result is
+misshapen while a line in between is a good record. Broken records therefore do not swallow their neighbours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass, fields
-from itertools import groupby
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.csv_text import FIELD, INSIDE_QUOTES
-from forgelake.session import local_table, set_defaults
+from forgelake.functions.csv_text import FIELD, INSIDE_QUOTES, split_fields
+from forgelake.operators.joins import may_occur_in
+from forgelake.session import set_defaults
 from forgelake.sources.files import escape_glob
+from forgelake.sources.scratch import materialize
 
-# Up to this many splits (some 60 TB of text) their description, under 100 bytes each, is broadcast.
-BROADCAST_SPLITS = 500_000
+# Up to this many splits (some 250 TB of text) their description, under 100 bytes each, is broadcast.
+BROADCAST_SPLITS = 2_000_000
+
+# Quotes further apart than this many lines are taken for two broken records, so no record can outgrow a task.
+LONGEST_RECORD_LINES = 100_000
 
 _OPENS_QUOTE = rf'^(?:{FIELD},)*+"{INSIDE_QUOTES}\z'
 _CLOSES_QUOTE = rf'^{INSIDE_QUOTES}"(?:,{FIELD})*+\r?\z'
-_IN_WHOLE_RECORD = """CASE WHEN line BETWEEN top AND bottom THEN line BETWEEN first AND last
+_NUMBER_IN_FILE = """CASE WHEN line BETWEEN top AND bottom THEN line - top + lines_before
     ELSE raise_error('CSV files or the settings for splitting them changed while they were being read') END"""
 
 
-@dataclass
-class _Split:
-    """Of the lines ``top`` to ``bottom``, those from ``first`` to ``last`` hold whole records.
+def read_records(
+    spark: SparkSession, paths: Sequence[str], labels: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The sources (``source``, the ``labels``, ``header_line``) and all records (``source``, ``record_text``).
 
-    The lines before belong to the record ``head`` and those after to ``tail``, each named by its first
-    line. Without a ``head``, only the file's header can come before.
+    ``labels`` are derived from a file's ``path``. Files with equal labels and headers are one source, so that the many
+    parts of a drop make one row. Blank lines are no records.
     """
+    lines = _read_lines(spark, paths)
+    summaries = materialize(_summarize_splits(lines), "splits")
+    count, has_odd_lines = summaries.selectExpr("count(*)", "any(size(odd_lines) > 0)").first()
+    splits = _place_splits(summaries, labels)
+    places = splits.select("split", "top", "bottom", "lines_before", "file", "source")
+    numbered = lines.join(F.broadcast(places) if count <= BROADCAST_SPLITS else places, "split", "left")
+    records = numbered.withColumn("number", F.expr(_NUMBER_IN_FILE)).where("number > 0 AND NOT odd")
+    if has_odd_lines:
+        records = _join_lines(records, materialize(_pair_odd_lines(summaries, splits), "quoted-spans"))
+    texts = records.where(r"text NOT IN ('', '\r')").selectExpr("source", f"{_without_return('text')} AS record_text")
+    return splits.select("source", *labels, "header_line").distinct(), texts
 
-    split: int
-    source: int
-    top: int
-    bottom: int
-    first: int
-    last: int
-    head: int | None = None
-    tail: int | None = None
-
-
-def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[list[tuple[str, str]], DataFrame]:
-    """Each file's path and header line, and all records as (``source``, ``record_text``).
 
-    ``source`` is the index of the record's file in that list. Blank lines are no records.
-    """
-    lines = _read_lines(spark, paths)
-    summaries = _summarize_splits(lines)
-    headers, splits = [], []
-    for source, (path, of_file) in enumerate(groupby(summaries, key=lambda summary: summary.path)):
-        of_file = list(of_file)
-        headers.append((path, of_file[0].header.removesuffix("\r")))
-        splits += _trace_records(source, of_file)
-
-    placed = _join_splits(lines, splits)
-    whole = placed.where(_IN_WHOLE_RECORD)
-    has_line_breaks = any(summary.first_odd for summary in summaries)
-    records = _join_lines(whole) if has_line_breaks else whole.select("source", "text")
-    if any(split.tail is not None for split in splits):
-        records = records.unionByName(_join_across_splits(placed))
-    without_line_end = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text"
-    return headers, records.where(r"text NOT IN ('', '\r')").selectExpr("source", without_line_end)
+def _without_return(line: str) -> str:
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each numbered ``line`` with its ``split``, and whether it is ``odd`` and ``opens`` or ``closes`` a quote."""
-    # Both passes must cut the files alike. By default that depends on how many executors are alive.
+    """Each ``line``, numbered within its ``split``, and whether it has an ``odd`` number of quotes."""
+    # All passes must cut the files alike. By default that depends on how many executors are alive.
     set_defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
     text = spark.read.text([escape_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
-    lines = text.selectExpr(
+    return text.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS offset",
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
@@ -89,95 +72,87 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "value AS text",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS odd""",
     )
-    return lines.selectExpr(
-        "*", f"odd AND text RLIKE r'{_OPENS_QUOTE}' AS opens", f"odd AND text RLIKE r'{_CLOSES_QUOTE}' AS closes"
-    )
-
 
-def _summarize_splits(lines: DataFrame) -> list[Row]:
-    """One small row per split, in file order."""
 
-    def ends_open(begins_open: bool) -> str:
-        return f"aggregate(odd_lines, {begins_open}, (open, odd) -> odd.opens AND NOT (open AND odd.closes))"
-
-    splits = lines.groupBy("path", "offset", "split").agg(
+def _summarize_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its ``top`` and ``bottom`` line, the file's header if it has that, and its ``odd_lines``."""
+    odd_line = f"struct(line, text RLIKE r'{_OPENS_QUOTE}' AS opens, text RLIKE r'{_CLOSES_QUOTE}' AS closes, text)"
+    return lines.groupBy("path", "offset", "split").agg(
         F.expr("min(line) AS top"),
         F.expr("max(line) AS bottom"),
         F.expr("min_by(if(offset = 0, text, NULL), line) AS header"),
-        F.expr("sort_array(collect_list(if(odd, struct(line, opens, closes), NULL))) AS odd_lines"),
+        F.expr(f"sort_array(collect_list(if(odd, {odd_line}, NULL))) AS odd_lines"),
+    )
+
+
+def _phase(line: str, index: str) -> str:
+    """After an odd line a quote is open if the latest phase plus the line's index among the odd ones is odd.
+
+    A line that can only open, or cannot open, sets the phase. One that could do either turns the state around.
+    """
+    return f"if({line}.opens AND {line}.closes, NULL, int({line}.opens) + {index})"
+
+
+def _place_splits(summaries: DataFrame, labels: Mapping[str, Column]) -> DataFrame:
+    """What each split needs to know of the splits before it in its file."""
+    phases = f"array_compact(transform(odd_lines, (odd, index) -> {_phase('odd', 'index')}))"
+    narrow = summaries.selectExpr("* EXCEPT (odd_lines)", "size(odd_lines) odd", f"try_element_at({phases}, -1) phase")
+    in_file = Window.partitionBy("path").orderBy("offset")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    running = {
+        "header_line": F.first(F.expr(_without_return("header"))).over(in_file),
+        "lines_before": F.coalesce(F.sum(F.expr("bottom - top + 1")).over(earlier), F.lit(0)),
+        "odd_before": F.coalesce(F.sum("odd").over(earlier), F.lit(0)),
+    }
+    derived = {
+        "phase_before": F.last(F.expr("phase + odd_before"), ignorenulls=True).over(earlier),
+        "file": F.xxhash64("path"),
+        "source": F.xxhash64(*labels, "header_line"),
+    }
+    return narrow.withColumns({**running, **labels}).withColumns(derived)
+
+
+def _pair_odd_lines(summaries: DataFrame, splits: DataFrame) -> DataFrame:
+    """One row for each line that opens a quote with the one that closes it, and for each other odd line."""
+    odd = summaries.select("split", F.posexplode("odd_lines").alias("index", "this")).join(splits, "split")
+    odd = odd.withColumns({"index": F.expr("odd_before + index"), "line": F.col("this.line")})
+    phase = F.last(F.expr(_phase("this", "index")), ignorenulls=True).over(Window.partitionBy("split").orderBy("index"))
+    is_open = (F.coalesce(phase, "phase_before", F.lit(1)) + F.col("index")) % 2 == 1
+    span = F.when(is_open, F.col("index")).otherwise(F.expr("if(this.closes, index - 1, -2 - index)"))
+    return (
+        odd.withColumns({"span": span, "number": F.expr(_NUMBER_IN_FILE)})
+        .where("number > 0")
+        .groupBy("file", "span", "source", F.expr(f"size({split_fields('header_line')}) AS width"))
+        .agg(
+            F.min("number").alias("first"),
+            F.max("number").alias("last"),
+            F.expr("collect_list(struct(number, this.text)) AS lines"),
+        )
     )
-    summaries = splits.selectExpr(
-        "* EXCEPT (odd_lines)",
-        "get(odd_lines, 0) AS first_odd",
-        "array_max(odd_lines.line) AS last_odd",
-        f"{ends_open(False)} AS ends_open",
-        f"{ends_open(True)} AS ends_open_after_head",
+
+
+def _join_lines(even_lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """All records (``source``, ``text``). Lines inside the spans are picked out by a Bloom filter, if there are any."""
+    is_joinable = f"last - first < {LONGEST_RECORD_LINES}"
+    inner = spans.where(f"last - first > 1 AND {is_joinable}").selectExpr(
+        "file", "span", "explode(sequence(first + 1, last - 1)) AS number"
     )
-    return sorted(summaries.collect(), key=lambda summary: (summary.path, summary.offset))
-
-
-def _trace_records(source: int, summaries: Sequence[Row]) -> list[_Split]:
-    """Follow one file's splits to find the records that run from one into a later one."""
-    splits = [_Split(each.split, source, each.top, each.bottom, first=each.top, last=each.bottom) for each in summaries]
-    splits[0].first += 1
-    opened_in = None
-    for index, summary in enumerate(summaries):
-        if summary.first_odd is None:
-            continue
-        continues = opened_in is not None and summary.first_odd.closes
-        if continues:
-            record = summaries[opened_in].last_odd
-            splits[opened_in].last, splits[opened_in].tail = record - 1, record
-            for split in splits[opened_in + 1 : index]:
-                split.first, split.head = split.last + 1, record
-            splits[index].first, splits[index].head = summary.first_odd.line + 1, record
-        ends_open = summary.ends_open_after_head if continues else summary.ends_open
-        opened_in = index if ends_open else None
-    return splits
-
-
-def _join_splits(lines: DataFrame, splits: Sequence[_Split]) -> DataFrame:
-    """Attach to each line what is known of its split, keeping the lines of a split together and in order."""
-    schema = ", ".join(f"{field.name} bigint" for field in fields(_Split))
-    known = local_table(lines.sparkSession, [astuple(split) for split in splits], schema)
-    if len(splits) <= BROADCAST_SPLITS:
-        return lines.join(F.broadcast(known), "split", "left")
-    return lines.join(known, "split", "left").repartition("split").sortWithinPartitions("split", "line")
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record within a split. Python visits the odd lines only."""
-
-    # Defined here so that it travels with the job and executors need not have this package installed.
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            batch = pa.concat_batches([*waiting, batch])
-            split, odd, opens, closes = (
-                batch[name].to_numpy(zero_copy_only=False) for name in ("split", "odd", "opens", "closes")
-            )
-            begins_record = np.ones(len(batch), dtype=bool)
-            opened = None
-            for line in np.flatnonzero(odd):
-                if opened is not None and closes[line] and split[line] == split[opened]:
-                    begins_record[opened + 1 : line + 1] = False
-                    opened = None
-                else:
-                    opened = line if opens[line] else None
-            settled = opened if opened is not None and split[opened] == split[-1] else len(batch)
-            waiting = [batch.slice(settled)]
-            starts = np.flatnonzero(begins_record[:settled])
-            records = pa.ListArray.from_arrays(np.append(starts, settled), batch["text"])
-            line_feed = pa.scalar("\n", batch["text"].type)
-            yield pa.record_batch({"source": batch["source"].take(starts), "text": pc.binary_join(records, line_feed)})
-        yield from (never_closed.select(["source", "text"]) for never_closed in waiting)
-
-    needed = lines.select("source", "split", "text", "odd", "opens", "closes")
-    return needed.mapInArrow(join, "source bigint, text string")
-
-
-def _join_across_splits(placed: DataFrame) -> DataFrame:
-    """The records that cross the border of a split. Each group holds the lines of one record."""
-    pieces = placed.withColumn("record", F.expr("CASE WHEN line < first THEN head WHEN line > last THEN tail END"))
-    text = F.expr(r"array_join(sort_array(collect_list(struct(line, text))).text, '\n') AS text")
-    return pieces.where("record IS NOT NULL").groupBy("source", "record").agg(text).drop("record")
+    plain = even_lines.select("source", "text")
+    if not inner.isEmpty():
+        may_be_inner = may_occur_in(inner, ["file", "number"])
+        suspects = even_lines.where(may_be_inner).select("file", "number", "source", "text")
+        suspects = materialize(suspects.join(inner, ["file", "number"], "left"), "inner-lines")
+        cleared = suspects.where("span IS NULL").select("source", "text")
+        plain = even_lines.where(~may_be_inner).select("source", "text").union(cleared)
+        between = suspects.dropna().groupBy("file", "span").agg(F.expr("collect_list(struct(number, text)) AS middle"))
+        spans = spans.join(between, ["file", "span"], "left")
+        spans = spans.withColumn("lines", F.expr("lines || coalesce(middle, array())"))
+
+    def fits(text: str) -> str:
+        return f"exists(array({_without_return(text)}), record -> size({split_fields('record')}) <=> width)"
+
+    texts = spans.selectExpr("*", "sort_array(lines).text AS texts")
+    texts = texts.selectExpr("*", r"array_join(texts, '\n') AS whole")
+    swallows = f"NOT {fits('whole')} AND exists(texts, line -> {fits('line')})"
+    records = f"if({is_joinable} AND NOT ({swallows}), array(whole), texts)"
+    return plain.union(texts.selectExpr("source", f"explode({records})"))

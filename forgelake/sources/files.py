@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The subfolders that this application has claimed, and per folder those of them that it retired last.
+_claimed: set[str] = set()
+_retired: dict[str, list[str]] = {}
+
 
 def escape_glob(path: str) -> str:
     """Protect a literal path from the pattern matching that Spark's readers apply."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def parquet_sql(folder: str, names: Sequence[str]) -> str:
+    """The Parquet files or subfolders of these names, as a relation in Spark SQL."""
+    pattern = f"{escape_glob(folder)}/{{{','.join(names)}}}"
+    return f"parquet.`{pattern.replace('`', '``')}`"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -70,6 +80,21 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def claim(self, label: str) -> str:
+        """A unique name for a subfolder that this application is about to write."""
+        _claimed.add(name := f"{label}-{uuid4().hex}")
+        return name
+
+    def retire(self, names: Sequence[str]) -> None:
+        """Mark subfolders as no longer used, and remove those marked the time before, which readers have now left.
+
+        Only what this application has claimed is ever removed. What earlier ones wrote stays where it is.
+        """
+        for name in _retired.get(self.path, []):
+            self._fs.delete(self._child(name), True)
+            _claimed.discard(name)
+        _retired[self.path] = [name for name in names if name in _claimed]
+
     def create_temporary(self, label: str) -> tuple[str, Callable[[], None]]:
         """Create a uniquely named subfolder that lasts until the application ends.
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from forgelake.schemas import TABLES, ddl
 from forgelake.session import SKEW_SETTINGS, set_defaults
-from forgelake.sources.files import Folder, escape_glob
+from forgelake.sources.files import Folder, escape_glob, parquet_sql
 from forgelake.timeline import RUN_DATES
 
 # The usual size of a Parquet row group, and the least compressed text that is worth a task of its own.
@@ -25,6 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
+def table_sql(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A query for the rows of one table that any Spark session can run."""
+    columns = ", ".join(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in TABLES[name].items())
+    return f"SELECT {columns} FROM {parquet_sql(Folder(spark, data_dir).path, [f'{name}.parquet'])}"
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of texts that cost far more to parse than to move.
 
@@ -38,18 +44,17 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return rows.repartition(tasks) if tasks > 2 * row_groups else rows
 
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader of arriving files. Unlike Spark's default, it also takes a file whose own date is over a week old."""
     set_defaults(spark, SKEW_SETTINGS)
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table as a stream of its files, oldest first, with its declared schema."""
     if not Folder(spark, data_dir).count(f"{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
-    reader, path = file_stream(spark, ddl(TABLES[name]), files_per_batch), f"{data_dir}/{name}.parquet"
+    reader, path = file_stream(spark, ddl(TABLES[name])), f"{data_dir}/{name}.parquet"
     if Folder(spark, path).is_file():
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")

@@ -1,191 +1,195 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half written.
 
 Spark cannot overwrite a folder that it is reading, and a failed overwrite loses the old rows. So each
-write goes to a new subfolder, and a small list of the table's current paths is published after it.
+write goes to a new subfolder, and a small list of the table's current subfolders is published after it.
 A job that stops before that moment has changed nothing. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from uuid import uuid4
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from forgelake.operators.joins import common_keys, matching_rows, unmatched_rows
-from forgelake.session import local_table
-from forgelake.sources.files import Folder, escape_glob
-from forgelake.sources.scratch import NO_MARKER, materialize, scratch_folder, scratch_scope
+from forgelake.operators.joins import matching_rows, may_occur_in
+from forgelake.schemas import ddl
+from forgelake.session import broadcast_threshold
+from forgelake.sources.files import Folder, escape_glob, parquet_sql
+from forgelake.sources.scratch import NO_MARKER, scratch_folder
 
-REMEMBERED_BATCHES = 1000
-SMALL_FILE_BYTES = 16 << 20
+SMALL_WRITE_BYTES = 128 << 20
 
-# The end of a data file's path, from the subfolder of its write on.
-_RELATIVE_PATH = r"rows-[0-9a-f]{32}/.*"
+# The name of a batch, or for each source of its rows the position that the batch reaches there.
+BatchId = str | Mapping[str, list[int]] | None
 
 
 @dataclass(frozen=True)
 class _Version:
+    """The subfolders of the ``writes``, and of the lists of ``superseded`` rows, which go by ``keys`` and write."""
+
     number: int = 0
-    schema: dict | None = None
-    paths: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
+    columns: dict[str, str] = field(default_factory=dict)
+    writes: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+    superseded: list[str] = field(default_factory=list)
+    batches: dict[str, list[int]] = field(default_factory=dict)
 
 
 class StoredTable:
     """A table under ``path``, or in scratch space if there is none.
 
-    A write may carry a ``batch_id``. A write whose id the table has seen is skipped, which lets a
+    A write may carry a ``batch_id``. A write whose id the table has seen, however long ago, is skipped, which lets a
     stopped job start again from the top without adding anything twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, partition: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, path or scratch_folder(spark, "table"))
-        self._partition = partition
         self.path = self._folder.path
 
-    def partitioned_by(self, expression: str) -> StoredTable:
-        """The same table, written with separate files for each value of a SQL expression that gives a flag or a date.
-
-        Keeping the rows that may yet be replaced apart from the settled ones lets an upsert leave the latter alone.
-        """
-        return StoredTable(self.spark, self.path, expression)
-
     def exists(self) -> bool:
         """Whether the table has been written, if only with no rows."""
         return self._current().number > 0
 
-    def batch_ids(self) -> list[str]:
-        """The ids of the latest writes that carried one, oldest first."""
-        return self._current().batches
+    def batch_names(self) -> set[str]:
+        """The names of all batches and sources that writes have carried."""
+        return set(self._current().batches)
+
+    def read(self, with_superseded: bool = False) -> DataFrame:
+        """The rows as they are now. The frame stays readable through later writes, and through one replacement.
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not affect the returned frame."""
+        ``with_superseded`` adds the rows that upserts have taken out since the last compaction, and so needs no join.
+        """
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return self._scan(version.schema, version.paths)
+        return self._rows(replace(version, superseded=[]) if with_superseded else version)
+
+    def read_near(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All rows whose key is in ``batch``, and few enough others that joining the two costs what the batch does."""
+        return self.read().where(self._near(batch, keys))
+
+    def sql(self) -> str:
+        """A query for what :meth:`read` gives that any Spark session can run."""
+        version = self._current()
+        rows = parquet_sql(self.path, version.writes)
+        if version.superseded:
+            rows += f" ANTI JOIN {parquet_sql(self.path, version.superseded)} USING ({_quoted(version.keys)}, _write)"
+        return f"SELECT {_quoted(version.columns)} FROM {rows}"
 
-    def replace(self, rows: DataFrame, batch_id: str | None = None) -> StoredTable:
+    def replace(self, rows: DataFrame, batch_id: BatchId = None) -> StoredTable:
         """Make ``rows`` the whole content. The schema may change."""
         version = self._current()
-        if batch_id not in version.batches:
-            self._publish(version, rows.schema.jsonValue(), [self._write(rows)], batch_id)
+        if _is_new(batch_id, version):
+            blank = _Version(version.number, dict(rows.dtypes), batches=version.batches)
+            self._publish(replace(blank, writes=[self._write(blank, rows)]), batch_id)
+            self._folder.retire([*version.writes, *version.superseded])
         return self
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> StoredTable:
-        """Add ``rows``, matching columns by name. No stored file is touched."""
+    def append(self, rows: DataFrame, batch_id: BatchId = None) -> StoredTable:
+        """Add ``rows``, matching columns by name."""
         version = self._current()
         if not version.number:
             return self.replace(rows, batch_id)
-        if batch_id not in version.batches:
-            added = self._write(_aligned(rows, version.schema))
-            self._publish(version, version.schema, [*version.paths, added], batch_id)
+        if _is_new(batch_id, version):
+            self._publish(replace(version, writes=[*version.writes, self._write(version, rows)]), batch_id)
         return self
 
     def upsert(
         self,
         rows: DataFrame,
         keys: Sequence[str],
-        batch_id: str | None = None,
+        batch_id: BatchId = None,
         replacing: DataFrame | None = None,
         among: Column | str = "true",
     ) -> StoredTable:
         """Take out the stored rows whose key is in ``replacing`` (by default, in ``rows``) and add ``rows``.
 
-        A null key matches nothing. Only the files that hold a replaced key are written again. ``among`` is a
-        condition that all replaced rows are known to meet, and lets the search for them skip the rest.
+        A null key matches nothing, and only rows that meet ``among`` are taken out. No stored file is written again:
+        the keys of those rows are listed, and readers leave them out until the next :meth:`compact`.
         """
         version = self._current()
         if not version.number:
             return self.replace(rows, batch_id)
-        if batch_id not in version.batches:
-            added = self._write(_aligned(rows, version.schema))
-            outdated = self._scan(version.schema, [added]) if replacing is None else replacing
-            kept = self._paths_without(version, outdated, keys, among)
-            self._publish(version, version.schema, [*kept, added], batch_id)
+        if version.superseded and version.keys != list(keys):
+            version = self.compact()._current()
+        if _is_new(batch_id, version):
+            added = self._write(version, rows)
+            outdated = self._scan(version, keys, [added]) if replacing is None else replacing
+            stored = self._scan(version, version.columns, version.writes).where(among).where(self._near(outdated, keys))
+            listed = [self._save(matching_rows(stored.select(*keys, "_write").distinct(), outdated, keys))]
+            superseded = version.superseded + ([] if self._scan(version, keys, listed).isEmpty() else listed)
+            changed = replace(version, writes=[*version.writes, added], keys=list(keys), superseded=superseded)
+            self._publish(changed, batch_id)
         return self
 
-    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> StoredTable:
-        """Rewrite the many small files of frequent loads as few large ones. Other files stay as they are."""
-        version, stored = self._current(), self.read()
-        large = stored.where(F.col("_metadata.file_size") >= small_bytes).select("_metadata.file_path").distinct()
-        small = set(map(_relative, stored.inputFiles())) - {_relative(file.file_path) for file in large.collect()}
-        if len(small) > 1:
-            merged = self._scan(version.schema, sorted(small)).hint("rebalance")
-            self._publish(version, version.schema, self._swap(version, small, merged), None)
+    def compact(self, small_bytes: int = SMALL_WRITE_BYTES) -> StoredTable:
+        """Merge the small writes of frequent loads into one. After upserts, write the current rows anew."""
+        version = self._current()
+        small = [name for name in version.writes if Folder(self.spark, f"{self.path}/{name}").size() < small_bytes]
+        merged = version.writes if version.superseded else small
+        if len(merged) > 1:
+            written = self._write(version, self._rows(replace(version, writes=merged)).hint("rebalance"))
+            kept = [name for name in version.writes if name not in merged]
+            self._publish(replace(version, writes=[*kept, written], superseded=[]), None)
+            self._folder.retire([*merged, *version.superseded])
         return self
 
-    def unused_files(self) -> list[str]:
-        """Files left by earlier versions and stopped jobs, for a retention job to remove between runs."""
-        in_use = set(map(_relative, self.read().inputFiles())) if self.exists() else set()
-        return [path for path in self._folder.glob("rows-*/{,*=*/}*.parquet") if _relative(path) not in in_use]
-
-    @scratch_scope()
-    def _paths_without(
-        self, version: _Version, outdated: DataFrame, keys: Sequence[str], among: Column | str
-    ) -> list[str]:
-        """Find the outdated keys by reading key columns only, then rewrite the files that hold any."""
-        stored = self._scan(version.schema, version.paths)
-        located = stored.where(among).select(*keys, _file_id("_metadata.file_path"))
-        found = materialize(common_keys(located, outdated, keys, F.collect_set("_file").alias("_files")), "outdated")
-        files = local_table(self.spark, [(_relative(path),) for path in stored.inputFiles()], "path string")
-        hits = found.select(F.explode("_files").alias("_file"))
-        touched = {file.path for file in matching_rows(files.select("*", _file_id("path")), hits, ["_file"]).collect()}
-        if not touched:
-            return version.paths
-        return self._swap(version, touched, unmatched_rows(self._scan(version.schema, sorted(touched)), found, keys))
-
-    def _swap(self, version: _Version, files: set[str], rows: DataFrame) -> list[str]:
-        """The paths of ``version`` with ``rows`` written in place of ``files``. Untouched subfolders stay one path."""
-        broken_up = set(map(_subfolder, files))
-        intact = [path for path in version.paths if _subfolder(path) not in broken_up]
-        others = self._scan(version.schema, [path for path in version.paths if _subfolder(path) in broken_up])
-        return [*intact, *sorted(set(map(_relative, others.inputFiles())) - files), self._write(rows)]
+    def unused_folders(self) -> list[str]:
+        """The subfolders left by earlier versions and stopped jobs, for a retention job to remove between runs."""
+        version = self._current()
+        in_use = {f"{self.path}/{name}" for name in (*version.writes, *version.superseded)}
+        return [path for path in self._folder.glob("rows-*") if path not in in_use]
+
+    def _near(self, batch: DataFrame, keys: Sequence[str]) -> Column:
+        """A Bloom filter of the batch, unless the table is so small that Spark will broadcast it anyway."""
+        if self._folder.size() <= broadcast_threshold(self.spark):
+            return F.lit(True)
+        types = self._current().columns
+        return may_occur_in(batch.select(*(F.col(key).cast(types[key]) for key in keys)), keys)
+
+    def _rows(self, version: _Version) -> DataFrame:
+        rows = self._scan(version, version.columns, version.writes)
+        if not version.superseded:
+            return rows.drop("_write")
+        taken_out = self._scan(version, version.keys, version.superseded)
+        is_listed = [rows[name] == taken_out[name] for name in taken_out.columns]
+        return rows.join(taken_out, is_listed, "left_anti").drop("_write")
+
+    def _scan(self, version: _Version, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+        schema = ddl({name: version.columns[name] for name in columns} | {"_write": "int"})
+        return self.spark.read.schema(schema).parquet(*(escape_glob(f"{self.path}/{name}") for name in names))
+
+    def _write(self, version: _Version, rows: DataFrame) -> str:
+        if dict(rows.dtypes) != version.columns:
+            raise ValueError(f"The rows have columns {dict(rows.dtypes)}, but the table has {version.columns}")
+        return self._save(rows.withColumn("_write", F.lit(version.number + 1)))
+
+    def _save(self, rows: DataFrame) -> str:
+        name = self._folder.claim("rows")
+        rows.write.options(**NO_MARKER).parquet(f"{self.path}/{name}")
+        return name
 
     def _current(self) -> _Version:
         latest = self._folder.last_name("versions/*.json")
         return _Version(**json.loads(self._folder.read_text(f"versions/{latest}"))) if latest else _Version()
 
-    def _publish(self, previous: _Version, schema: dict, paths: list[str], batch_id: str | None) -> None:
-        batches = previous.batches if batch_id is None else [*previous.batches, batch_id]
-        version = _Version(previous.number + 1, schema, paths, batches[-REMEMBERED_BATCHES:])
+    def _publish(self, changed: _Version, batch_id: BatchId) -> None:
+        version = replace(changed, number=changed.number + 1, batches=changed.batches | _positions(batch_id))
         self._folder.create_text(f"versions/{version.number:010d}.json", json.dumps(asdict(version)))
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"rows-{uuid4().hex}"
-        writer = rows.write
-        if self._partition:
-            writer = rows.withColumn("_partition", F.expr(self._partition)).write.partitionBy("_partition")
-        writer.options(**NO_MARKER).parquet(f"{self.path}/{name}")
-        return name
-
-    def _scan(self, schema: dict, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema)).option("recursiveFileLookup", True)
-        return reader.parquet(*(escape_glob(f"{self.path}/{path}") for path in paths))
-
-
-def _relative(file_path: str) -> str:
-    return re.search(_RELATIVE_PATH, file_path).group()
-
 
-def _file_id(file_path: str) -> Column:
-    """A number to shuffle in place of a long path. A collision would cost one needless rewrite and nothing else."""
-    return F.xxhash64(F.substring_index(file_path, "/", -2)).alias("_file")
+def _positions(batch_id: BatchId) -> dict[str, list[int]]:
+    return {batch_id: []} if isinstance(batch_id, str) else dict(batch_id or {})
 
 
-def _subfolder(relative_path: str) -> str:
-    return relative_path.partition("/")[0]
+def _is_new(batch_id: BatchId, version: _Version) -> bool:
+    reached, positions = version.batches, _positions(batch_id)
+    return not positions or any(name not in reached or reached[name] < position for name, position in positions.items())
 
 
-def _aligned(rows: DataFrame, schema: dict) -> DataFrame:
-    stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(schema)}
-    if dict(rows.dtypes) != stored:
-        raise ValueError(f"The rows have columns {dict(rows.dtypes)}, but the table has {stored}")
-    return rows if rows.columns == list(stored) else rows.select(*stored)
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)

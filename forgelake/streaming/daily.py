@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.functions.dates import date_key, day_of
 from forgelake.operators.incremental import extend_daily_summary
-from forgelake.sources.tables import StoredTable
+from forgelake.sources.tables import BatchId, StoredTable
 from forgelake.streaming.runner import StreamRun
 from forgelake.warehouse.cleaning import clean_commits
 from forgelake.warehouse.marts import FACT_KEYS
@@ -17,12 +17,13 @@ from forgelake.warehouse.marts import FACT_KEYS
 def count_daily_commits(commits: DataFrame, seen: StoredTable, daily: StoredTable, run: StreamRun) -> StreamingQuery:
     """Keep ``daily`` current. ``seen`` remembers the commits, from which the days of a batch are recounted."""
     dated = (
-        clean_commits(commits)
+        clean_commits(commits, keep=["file_date"])
         .where("author_date IS NOT NULL")
-        .select("repo_id", day_of("author_date").alias("activity_date"), "commit_sha", "author_login", "author_date")
+        .withColumn("activity_date", day_of("author_date"))
+        .select(*FACT_KEYS, "commit_sha", "author_login", "author_date", "file_date")
     )
 
-    def recount(batch: DataFrame, batch_id: str) -> None:
+    def recount(batch: DataFrame, batch_id: BatchId) -> None:
         extend_daily_summary(daily, seen, batch, _count_days, FACT_KEYS, batch_id)
 
     return run.for_each_batch(dated, recount)

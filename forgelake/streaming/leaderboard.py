@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.operators.incremental import merge_greatest
-from forgelake.scoring.metrics import repository_metrics
+from forgelake.operators.joins import matching_rows
+from forgelake.scoring.metrics import activity_totals, with_activity_totals
 from forgelake.scoring.scores import leaderboard
 from forgelake.session import run_together
-from forgelake.sources.tables import StoredTable
+from forgelake.sources.tables import BatchId, StoredTable
 from forgelake.streaming.runner import StreamRun
 from forgelake.warehouse.cleaning import clean_commits, clean_pull_requests
 from forgelake.warehouse.maintenance import extend_activity
@@ -30,30 +32,49 @@ def track_leaderboard(
     as_of: date,
     run: StreamRun,
 ) -> StreamingQuery:
-    """Update the repository states and the daily activity under ``state_dir``, then replace ``board``.
+    """Update the repository states, the daily activity and its totals under ``state_dir``, then replace ``board``.
 
     The three streams run as one, so each table has a single writer and each published leaderboard
     reflects one consistent position in all of them.
     """
     spark = board.spark
-    states = StoredTable(spark, f"{state_dir}/states")
-    tallies, activity = StoredTable(spark, f"{state_dir}/tallies"), StoredTable(spark, f"{state_dir}/activity")
+    names = ("states", "tallies", "activity", "totals")
+    states, tallies, activity, totals = (StoredTable(spark, f"{state_dir}/{name}") for name in names)
 
-    def update(batch: DataFrame, batch_id: str) -> None:
+    def count(events: DataFrame, batch_id: BatchId) -> None:
+        extend_activity(activity, tallies, events, batch_id)
+        _update_totals(totals, activity, events, as_of, batch_id)
+
+    def update(batch: DataFrame, batch_id: BatchId) -> None:
         run_together(
             spark,
             lambda: merge_greatest(states, _part(batch, "snapshot"), ["repo_id"], ["snapshot_date"]),
-            lambda: extend_activity(activity, tallies, _part(batch, "event"), batch_id),
+            lambda: count(_part(batch, "event"), batch_id),
         )
-        metrics = repository_metrics(states.read().where("NOT archived"), activity.read(), as_of)
-        board.replace(leaderboard(metrics), batch_id)
+        board.replace(leaderboard(with_activity_totals(states.read().where("NOT archived"), totals.read())), batch_id)
 
-    changes = snapshots.selectExpr(f"struct({_STATE}) AS snapshot")
-    events = activity_events(clean_commits(commits), clean_pull_requests(pull_requests))
-    both = changes.unionByName(events.selectExpr("struct(*) AS event"), allowMissingColumns=True)
+    drop = ["file_date"]
+    changes = snapshots.selectExpr("snapshot_date AS file_date", f"struct({_STATE}) AS snapshot")
+    events = activity_events(clean_commits(commits, drop), clean_pull_requests(pull_requests, drop), drop)
+    both = changes.unionByName(events.selectExpr(*drop, "struct(*) AS event"), allowMissingColumns=True)
     return run.for_each_batch(both, update)
 
 
+def _update_totals(
+    totals: StoredTable, activity: StoredTable, events: DataFrame, as_of: date, batch_id: BatchId
+) -> None:
+    """Sum up again the repositories that the events touch; all of them only at first and for another ``as_of``."""
+
+    def summed(days: DataFrame) -> DataFrame:
+        return activity_totals(days, as_of).withColumn("as_of", F.lit(as_of))
+
+    if totals.exists() and totals.read().select("as_of").first() == (as_of,):
+        touched = matching_rows(activity.read_near(events, ["repo_id"]), events, ["repo_id"])
+        totals.upsert(summed(touched), ["repo_id"], batch_id)
+    else:
+        totals.replace(summed(activity.read()))
+
+
 def _part(batch: DataFrame, name: str) -> DataFrame:
     """The snapshots or the events of a batch."""
     return batch.where(f"{name} IS NOT NULL").select(f"{name}.*")

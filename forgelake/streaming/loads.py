@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.extract.drops import with_bucket
-from forgelake.extract.responses import FLATTEN
+from forgelake.extract.responses import flatten
 from forgelake.ingest.records import STRICT, Leniency, bad_records, check_entity, good_records
-from forgelake.operators.incremental import past_mark, stored_mark, with_drop_marks
+from forgelake.operators.incremental import append_new, past_mark, stored_mark, with_drop_marks
 from forgelake.operators.versions import first_drop_rows, last_drop_rows
 from forgelake.schemas import PULL_REQUESTS, Entity
 from forgelake.session import cached
-from forgelake.sources.csv_drops import drop_glob, read_drops
+from forgelake.sources.csv_drops import drop_glob, landing_day, read_drops
 from forgelake.sources.csv_export import WRITE_OPTIONS, as_csv_fields, read_fields
 from forgelake.sources.files import escape_glob
 from forgelake.sources.inputs import file_stream
-from forgelake.sources.tables import StoredTable
+from forgelake.sources.tables import BatchId, StoredTable
 from forgelake.streaming.runner import StreamRun
 from forgelake.timeline import CALENDAR, DropCalendar
 from forgelake.warehouse.cleaning import clean_pull_requests
@@ -34,7 +34,7 @@ def extract_to_csv(
     responses: DataFrame, entity: Entity, folder: str, run: StreamRun, calendar: DropCalendar = CALENDAR
 ) -> StreamingQuery:
     """Flatten responses as they land and append the rows to ``folder/bucket=<history or day>``."""
-    rows = with_bucket(FLATTEN[entity](responses), entity, calendar)
+    rows = with_bucket(flatten(responses, entity), entity, calendar)
     fields = as_csv_fields(rows, [*entity.columns, "bucket"])
     return run.writer(fields).format("csv").options(**WRITE_OPTIONS).partitionBy("bucket").start(folder)
 
@@ -52,32 +52,31 @@ def append_csv_drops(
     table: StoredTable,
     quarantine: StoredTable,
     run: StreamRun,
-    files_per_batch: int | None = None,
     leniency: Leniency = STRICT,
 ) -> StreamingQuery:
-    """Load each new CSV file once, appending the records whose key no earlier drop has brought.
+    """Load each new CSV file once, appending the records whose key is neither stored nor in an earlier drop.
 
     The stream carries only the names of the files. Each is then read under its own header.
     """
     if table.exists() and not run.is_resumed(spark):
         raise ValueError(f"{table.path} was not loaded by this stream, which would add the same drops again")
-    reader = file_stream(spark, _FILE_LISTING, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
-    arrivals = reader.load(f"{escape_glob(str(folder))}/{drop_glob(entity.file_name('*'))}").select("path")
+    reader = file_stream(spark, _FILE_LISTING).format("binaryFile").option("recursiveFileLookup", True)
+    arrivals = reader.load(f"{escape_glob(str(folder))}/{drop_glob(entity.file_name('*'))}")
 
-    def load(files: DataFrame, batch_id: str) -> None:
+    def load(files: DataFrame, batch_id: BatchId) -> None:
         drops = read_drops(spark, [file.path for file in files.collect()])
         with cached(check_entity(drops, entity, leniency)) as checked:
             quarantine.append(bad_records(checked), batch_id)
             rows = good_records(checked).select(*entity.columns, "file_date")
-            table.append(first_drop_rows(rows, entity.keys, table.read() if table.exists() else None), batch_id)
+            append_new(table, first_drop_rows(rows, entity.keys), entity.keys, batch_id)
 
-    return run.for_each_batch(arrivals, load)
+    return run.for_each_batch(arrivals.select("path", landing_day("path").alias("file_date")), load)
 
 
 def upsert_drops(rows: DataFrame, entity: Entity, table: StoredTable, run: StreamRun) -> StreamingQuery:
     """Let each drop replace the stored rows whose key it holds."""
 
-    def upsert(drops: DataFrame, batch_id: str) -> None:
+    def upsert(drops: DataFrame, batch_id: BatchId) -> None:
         table.upsert(last_drop_rows(drops, entity.keys), entity.keys, batch_id)
 
     return run.for_each_batch(rows, upsert)
@@ -87,7 +86,7 @@ def merge_pull_request_drops(rows: DataFrame, table: StoredTable, run: StreamRun
     """Clean each drop and merge the pull requests created after all those stored before it."""
     keys, cursor = PULL_REQUESTS.keys, PULL_REQUESTS.cursor
 
-    def merge(drops: DataFrame, batch_id: str) -> None:
+    def merge(drops: DataFrame, batch_id: BatchId) -> None:
         mark = F.greatest(F.col("mark"), stored_mark(table, cursor))
         taken = with_drop_marks(drops, cursor).where(past_mark(cursor, mark)).select(*drops.columns)
         table.upsert(last_drop_rows(taken, keys).drop("file_date"), keys, batch_id)
@@ -97,4 +96,5 @@ def merge_pull_request_drops(rows: DataFrame, table: StoredTable, run: StreamRun
 
 def track_repository_history(snapshots: DataFrame, table: StoredTable, run: StreamRun) -> StreamingQuery:
     """Close and open versions as snapshots arrive. A replayed snapshot is never newer, so it changes nothing."""
-    return run.for_each_batch(snapshots, lambda drops, _: extend_repository_history(table, drops))
+    dated = snapshots.withColumn("file_date", F.col("snapshot_date"))
+    return run.for_each_batch(dated, lambda drops, _: extend_repository_history(table, drops.drop("file_date")))

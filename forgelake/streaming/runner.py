@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forgelake.operators.deliveries import drop_days, of_drops
 from forgelake.sources.files import Folder
 from forgelake.sources.scratch import scratch_scope
+from forgelake.sources.tables import BatchId
 
 
 @dataclass(frozen=True)
@@ -17,10 +21,13 @@ class StreamRun:
     """Where a stream records its progress, and how often it looks for input.
 
     Without ``every`` (an interval such as ``"10 minutes"``) it takes what has arrived and then ends.
+    ``drops_per_batch`` bounds how much of a backlog is handled and stored at once. It never cuts through a drop,
+    however many files that has. Change it only after a run that ended well.
     """
 
     checkpoint: str
     every: str | None = None
+    drops_per_batch: int | None = None
 
     def is_resumed(self, spark: SparkSession) -> bool:
         """Whether the stream has begun a batch before."""
@@ -31,16 +38,24 @@ class StreamRun:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger)
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
-        """Call ``handle(rows, batch_id)`` for each micro-batch.
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, BatchId], None]) -> StreamingQuery:
+        """Call ``handle(rows, batch_id)`` for each batch of a stream whose ``file_date`` names each row's drop.
 
         A batch that is replayed after a stop has the id it had before, and no other stream shares that
         id, so a stored table can tell that it has seen it.
         """
 
-        def run(batch: DataFrame, number: int) -> None:
-            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope():
-                handle(batch, f"{stream_id}/{number}")
+        def run(arrived: DataFrame, number: int) -> None:
+            stream_id = arrived.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            for rows, last_day in self._whole_drops(arrived):
+                with scratch_scope():
+                    handle(rows, {stream_id: [number, last_day.toordinal()]})
 
         return self.writer(stream).foreachBatch(run).start()
+
+    def _whole_drops(self, arrived: DataFrame) -> Iterator[tuple[DataFrame, date]]:
+        if not self.drops_per_batch or not (days := drop_days(arrived)):
+            yield arrived, date.max
+            return
+        for together in batched(days, self.drops_per_batch):
+            yield arrived.where(of_drops(together)), together[-1]

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from forgelake.functions.dates import day_of
 from forgelake.functions.text import is_person
 from forgelake.operators.joins import lookup_join, matching_rows, on_days_of
-from forgelake.session import cached
-from forgelake.sources.tables import StoredTable
+from forgelake.sources.scratch import materialize
+from forgelake.sources.tables import BatchId, StoredTable
 from forgelake.streaming.runner import StreamRun
 
 PAUSE_MINUTES = 30
@@ -36,13 +36,15 @@ def track_sessions(commits: DataFrame, seen: StoredTable, sessions: StoredTable,
         "author_date",
         "sha",
         "repo_full_name",
+        "file_date",
     )
 
-    def update(batch: DataFrame, batch_id: str) -> None:
+    def update(batch: DataFrame, batch_id: BatchId) -> None:
         seen.append(batch.sortWithinPartitions("day"), batch_id)
-        with cached(_affected_spans(batch, sessions.read() if sessions.exists() else None)) as spans:
-            absorbed = spans.where("is_stored").selectExpr("login", "first AS session_start")
-            sessions.upsert(_count_sessions(spans, seen.read()), ["login", "session_start"], batch_id, absorbed)
+        stored = sessions.read_near(batch, ["login"]) if sessions.exists() else None
+        spans = materialize(_affected_spans(batch, stored), "spans")
+        absorbed = spans.where("is_stored").selectExpr("login", "first AS session_start")
+        sessions.upsert(_count_sessions(spans, seen), ["login", "session_start"], batch_id, absorbed)
 
     return run.for_each_batch(by_people, update)
 
@@ -66,12 +68,13 @@ def _affected_spans(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     )
 
 
-def _count_sessions(spans: DataFrame, seen: DataFrame) -> DataFrame:
+def _count_sessions(spans: DataFrame, seen: StoredTable) -> DataFrame:
     """The sessions that the spans make up, counted from all commits seen in their slots."""
     slots = spans.select("login", "session_start", F.explode(F.sequence(_slot("first"), _slot("last"))).alias("slot"))
     days = spans.selectExpr("explode(sequence(date(first), date(last))) AS day")
+    nearby = seen.read_near(slots, ["login", "slot"]).where(on_days_of(days, "day"))
     return (
-        lookup_join(seen.where(on_days_of(days, "day")), slots.distinct(), ["login", "slot"], "inner")
+        lookup_join(nearby, slots.distinct(), ["login", "slot"], "inner")
         .groupBy("login", "session_start")
         .agg(
             F.max("author_date").alias("session_end"),

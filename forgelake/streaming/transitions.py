@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.operators.joins import matching_rows
 from forgelake.schemas import PULL_REQUESTS
-from forgelake.sources.tables import StoredTable
+from forgelake.sources.tables import BatchId, StoredTable
 from forgelake.streaming.runner import StreamRun
 
 _STATUS = "CASE WHEN count(merged_at) > 0 THEN 'merged' WHEN count(closed_at) > 0 THEN 'closed' ELSE 'open' END"
@@ -37,7 +37,7 @@ def new_transitions(drops: DataFrame, log: DataFrame | None = None) -> DataFrame
 def log_transitions(pull_requests: DataFrame, log: StoredTable, run: StreamRun) -> StreamingQuery:
     """Append each event once. The log is also the memory of each status, so the two cannot drift apart."""
 
-    def append(drops: DataFrame, batch_id: str) -> None:
-        log.append(new_transitions(drops, log.read() if log.exists() else None), batch_id)
+    def append(drops: DataFrame, batch_id: BatchId) -> None:
+        log.append(new_transitions(drops, log.read_near(drops, PULL_REQUESTS.keys) if log.exists() else None), batch_id)
 
     return run.for_each_batch(pull_requests.select(*PULL_REQUESTS.keys, "file_date", "closed_at", "merged_at"), append)

@@ -37,5 +37,8 @@ AS_OF = CALENDAR.last_day
 # The days on which the recurring loads run: after the history drop, at month end, and today.
 RUN_DATES = (CALENDAR.history_end, date(2026, 1, 31), AS_OF)
 
+# The first and the last day of the drops that each of those runs loads. The last run takes all that are left.
+RUN_DROPS = tuple(zip((date.min, *(day + timedelta(days=1) for day in RUN_DATES)), (*RUN_DATES[:-1], date.max)))
+
 # Activity counts as recent from this many days before the as-of date on.
 RECENT_DAYS = 30

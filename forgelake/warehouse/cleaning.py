@@ -1,6 +1,7 @@
 """The cleaned layer: raw rows with keys, defaults and derived columns.
 
-``keep`` names further raw columns to carry along, such as the date of the delivery.
+``keep`` names further raw columns to carry along, such as the date of the delivery. Raw columns may also come as text,
+as those of flattened API responses do.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.dates import day_of_week, days_between, hours_between
+from forgelake.functions.dates import day_of_week, days_between, hours_between, utc_time
 from forgelake.functions.text import is_person, login_or_placeholder, truthy
 from forgelake.operators.versions import greatest_rows, latest_rows
-from forgelake.schemas import ISSUES, PULL_REQUESTS
+from forgelake.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity
 from forgelake.warehouse.layouts import with_pull_request_columns, with_repository_columns
 
 # What stands in for missing repository text, and the length of a cleaned commit message.
@@ -28,6 +29,20 @@ DELIVERY_ORDER = ("file_date", "updated_at")
 # Which of two different states of a repository wins if both were delivered on one day.
 STATE_ORDER = ("updated_at", "stargazers_count", "forks_count", "watchers_count", "archived")
 
+# The day of a repository row from a CSV file, which may lack the first and the second.
+SNAPSHOT_DAY = "coalesce(snapshot_date, file_date, date(updated_at))"
+
+
+def with_declared_types(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Cast the entity's columns that come as text. Times may have any ISO 8601 form; a misfit becomes null."""
+    kinds = {name: entity.columns.get(name, kind) for name, kind in raw.dtypes if kind == "string"}
+    casts = {
+        name: utc_time(F.col(name)) if kind == "timestamp_ntz" else F.col(name).try_cast(kind)
+        for name, kind in kinds.items()
+        if kind != "string"
+    }
+    return raw.withColumns(casts) if casts else raw
+
 
 def active_repositories(snapshots: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each repository's latest snapshot, unless it is archived there or its flag is missing."""
@@ -64,7 +79,7 @@ def hours_to_finish() -> Column:
 
 def clean_repositories(states: DataFrame, as_of: date, keep: Sequence[str] = ()) -> DataFrame:
     """The unarchived rows of ``states``, with defaults for missing text and their age on ``as_of``."""
-    return with_repository_columns(states.where("NOT archived")).select(
+    return with_repository_columns(with_declared_types(states, REPOSITORIES).where("NOT archived")).select(
         F.col("full_name").alias("repo_id"),
         "created_at",
         "updated_at",
@@ -88,7 +103,7 @@ def clean_repositories(states: DataFrame, as_of: date, keep: Sequence[str] = ())
 
 def clean_commits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Commits that have a sha, with an author and the weekday and hour in which they were written."""
-    return raw.where("sha IS NOT NULL").select(
+    return with_declared_types(raw, COMMITS).where("sha IS NOT NULL").select(
         F.col("sha").alias("commit_sha"),
         F.col("repo_full_name").alias("repo_id"),
         login_or_placeholder("author_login").alias("author_login"),
@@ -103,7 +118,7 @@ def clean_commits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def clean_pull_requests(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Numbered pull requests. Their state follows from their times, as the raw one is spelled many ways."""
-    return with_pull_request_columns(raw.where("pr_number IS NOT NULL")).select(
+    return with_pull_request_columns(with_declared_types(raw, PULL_REQUESTS).where("pr_number IS NOT NULL")).select(
         "pr_number",
         "created_at",
         "merged_at",
@@ -120,7 +135,8 @@ def clean_pull_requests(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def clean_issues(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Numbered issues, without the pull requests that the issue feed also lists."""
-    return raw.where(F.col("issue_number").isNotNull() & ~truthy("is_pull_request")).select(
+    typed = with_declared_types(raw, ISSUES)
+    return typed.where(F.col("issue_number").isNotNull() & ~truthy("is_pull_request")).select(
         "issue_number",
         "title",
         "state",

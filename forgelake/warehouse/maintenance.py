@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from forgelake.operators.deliveries import drop_days, drops_id, loaded_days, of_drops
 from forgelake.operators.history import changed_versions, extend_history
-from forgelake.operators.incremental import extend_daily_summary, merge_incremental, past_mark, stored_mark
-from forgelake.operators.versions import greatest_rows
+from forgelake.operators.incremental import LookBack, extend_daily_summary, merge_greatest, merge_incremental
 from forgelake.schemas import COMMITS, PULL_REQUESTS
-from forgelake.sources.tables import StoredTable
+from forgelake.sources.tables import BatchId, StoredTable
 from forgelake.warehouse.cleaning import clean_commits, clean_pull_requests
-from forgelake.warehouse.marts import FACT_KEYS, daily_fact, daily_tallies
+from forgelake.warehouse.marts import FACT_KEYS, activity_events, daily_fact, daily_tallies
 
 _HISTORY_COLUMNS = {"key": "full_name", "updated": "updated_at", "taken": "snapshot_date"}
 
 
 def merge_commits(
-    table: StoredTable, raw: DataFrame, full_refresh: bool = False, look_back: timedelta | None = None
+    table: StoredTable, raw: DataFrame, full_refresh: bool = False, look_back: LookBack | None = None
 ) -> None:
     """Clean and merge the commits written after the latest stored one."""
     merge_incremental(table, clean_commits(raw), ["commit_sha"], COMMITS.cursor, full_refresh, look_back)
 
 
 def merge_delivered_commits(table: StoredTable, raw: DataFrame) -> None:
-    """Clean and merge the commits of all drops after the latest stored one, whenever they were written.
+    """Clean and merge the commits of all drops not merged yet, whenever they were written and however late they land.
 
     Each commit is kept once per repository, as last delivered, so late rows, wrong clocks and forks lose
     nothing. A drop must be complete when it is merged.
     """
-    keys = ["repo_id", "commit_sha"]
-    new = clean_commits(raw, keep=["file_date"]).where(past_mark("file_date", stored_mark(table, "file_date")))
-    table.upsert(greatest_rows(new, keys, ["file_date", "author_date"]), keys)
+    days = set(drop_days(raw)) - loaded_days(table, COMMITS.table)
+    if days or not table.exists():
+        new = clean_commits(raw.where(of_drops(days)), keep=["file_date"])
+        order = ["file_date", "author_date"]
+        merge_greatest(table, new, ["repo_id", "commit_sha"], order, drops_id(COMMITS.table, days))
 
 
 def merge_pull_requests(
-    table: StoredTable, raw: DataFrame, full_refresh: bool = False, look_back: timedelta | None = None
+    table: StoredTable, raw: DataFrame, full_refresh: bool = False, look_back: LookBack | None = None
 ) -> None:
     """Clean and merge the pull requests created after the latest stored one."""
     cleaned = clean_pull_requests(raw)
@@ -53,10 +55,31 @@ def repository_versions(snapshots: DataFrame) -> DataFrame:
     return changed_versions(snapshots, **_HISTORY_COLUMNS)
 
 
-def extend_activity(fact: StoredTable, tallies: StoredTable, events: DataFrame, batch_id: str) -> None:
+def extend_activity(fact: StoredTable, tallies: StoredTable, events: DataFrame, batch_id: BatchId) -> None:
     """Add a batch of activity events to the daily fact, recounting only the repository-days that it touches.
 
     ``tallies`` keeps the counts per author, without which a late commit could not tell if its author is new.
     """
     new = daily_tallies(events.dropna(subset=list(FACT_KEYS)))
     extend_daily_summary(fact, tallies, new, daily_fact, FACT_KEYS, batch_id)
+
+
+def extend_activity_by_drops(
+    fact: StoredTable, tallies: StoredTable, commits: DataFrame, pull_requests: DataFrame
+) -> None:
+    """Add to the daily fact those drops of the raw rows that it lacks. A stopped call is finished first."""
+
+    def extend(commit_days: set[date], pull_request_days: set[date]) -> None:
+        new_commits = clean_commits(commits.where(of_drops(commit_days)))
+        events = activity_events(new_commits, clean_pull_requests(pull_requests.where(of_drops(pull_request_days))))
+        batch_id = drops_id(COMMITS.table, commit_days) | drops_id(PULL_REQUESTS.table, pull_request_days)
+        extend_activity(fact, tallies, events, batch_id)
+
+    sources = {COMMITS.table: commits, PULL_REQUESTS.table: pull_requests}
+    missing = {name: set(drop_days(rows)) - loaded_days(fact, name) for name, rows in sources.items()}
+    half_done = [days & loaded_days(tallies, name) for name, days in missing.items()]
+    untouched = [days - loaded_days(tallies, name) for name, days in missing.items()]
+    if any(half_done):
+        extend(*half_done)
+    if any(untouched) or not fact.exists():
+        extend(*untouched)

@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.operators.incremental import merge_greatest
 from forgelake.schemas import PULL_REQUESTS
-from forgelake.sources.inputs import known_at_each_run, new_at_each_run, read_table
-from forgelake.timeline import AS_OF, CALENDAR, RUN_DATES
+from forgelake.sources.inputs import known_at_each_run, new_at_each_run, read_table, table_sql
+from forgelake.timeline import AS_OF, CALENDAR
 from forgelake.warehouse import maintenance
-from forgelake.warehouse.cleaning import DELIVERY_ORDER, clean_commits, clean_pull_requests
-from forgelake.warehouse.marts import activity_events, calendar_of_snapshots
+from forgelake.warehouse.cleaning import DELIVERY_ORDER
+from forgelake.warehouse.marts import calendar_of_snapshots
 from forgelake.warehouse.models import Models
 from forgelake.warehouse.store import Warehouse, publish_view
+from forgelake.warehouse.views import issues_view, repositories_view
 
 
 def stg_repositories(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The current state of each unarchived repository, with defaults and age, published as a view."""
-    return publish_view("stg_repositories", Models(spark, data_dir, as_of).stg_repositories)
+    raw = table_sql(spark, data_dir, "raw_repositories")
+    publish_view(spark, "stg_repositories", repositories_view(raw, as_of, from_files=False))
+    return Models(spark, data_dir, as_of).stg_repositories
 
 
 def stg_commits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +40,8 @@ def stg_pull_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stg_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true issues of the issue feed with their hours to close, published as a view."""
-    return publish_view("stg_issues", Models(spark, data_dir).stg_issues)
+    publish_view(spark, "stg_issues", issues_view(table_sql(spark, data_dir, "raw_issues")))
+    return Models(spark, data_dir).stg_issues
 
 
 def merge_commits_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +53,7 @@ def merge_commits_incremental(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def merge_commits_by_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One cleaned row per repository and commit, from merges that advance on the drop date and so miss nothing."""
+    """One cleaned row per repository and commit, from merges that take every new drop and so miss nothing."""
     table = Warehouse(spark, output_dir).table("delivered_commits", layer="silver")
     for known in known_at_each_run(read_table(spark, data_dir, "raw_commits")):
         maintenance.merge_delivered_commits(table, known)
@@ -107,7 +111,6 @@ def extend_fact_incremental(spark: SparkSession, data_dir: str, output_dir: str
     warehouse = Warehouse(spark, output_dir)
     fact, tallies = warehouse.table("daily_activity", layer="gold"), warehouse.table("daily_tallies", layer="silver")
     batches = (new_at_each_run(read_table(spark, data_dir, name)) for name in ("raw_commits", "raw_pull_requests"))
-    for run_date, commits, pull_requests in zip(RUN_DATES, *batches):
-        events = activity_events(clean_commits(commits), clean_pull_requests(pull_requests))
-        maintenance.extend_activity(fact, tallies, events, batch_id=run_date.isoformat())
+    for commits, pull_requests in zip(*batches):
+        maintenance.extend_activity_by_drops(fact, tallies, commits, pull_requests)
     return fact.read()

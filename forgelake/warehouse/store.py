@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.sources.scratch import scratch_folder
@@ -16,15 +19,18 @@ LAYERS = {
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 VIEWS = ("stg_repositories", "stg_issues")
 
+# A catalog replaces a view in two steps, so the jobs of one application take turns at each name.
+_VIEW_LOCKS: dict[str, Lock] = defaultdict(Lock)
+
 
-def publish_view(name: str, rows: DataFrame) -> DataFrame:
-    """Give ``rows`` a name in SQL without storing them."""
-    rows.createOrReplaceTempView(name)
-    return rows
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Give a query a name in the current database of the catalog, where every session that shares it can read it."""
+    with _VIEW_LOCKS[name]:
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {query}")
 
 
 class Warehouse:
-    """Tables under ``root/<layer>/<name>``. What is published can also be queried by name in SQL.
+    """Tables under ``root/<layer>/<name>``. What is published can be read by name from Spark's catalog.
 
     Without a ``root`` the warehouse starts empty, in scratch space, and lasts until the application ends.
     """
@@ -46,5 +52,12 @@ class Warehouse:
         return self.table("test_failures", layer="audit")
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the named table as a whole and return its stored rows."""
-        return publish_view(name, self.table(name).replace(rows).read())
+        """Replace the named table as a whole, and :meth:`publish` it."""
+        self.table(name).replace(rows)
+        return self.publish(name)
+
+    def publish(self, name: str) -> DataFrame:
+        """Point the table's name in the catalog to its current rows, and return those."""
+        table = self.table(name)
+        publish_view(self.spark, name, table.sql())
+        return table.read()

@@ -16,7 +16,7 @@ from forgelake.sources import csv_lines
 from forgelake.sources.csv_drops import find_drops, read_drops
 from forgelake.sources.csv_export import export_csv, read_export
 from forgelake.warehouse.store import Warehouse
-from tests.support import Stopped, bag, values
+from tests.support import Stopped, bag, executed_plan, values
 
 PIECES = ["a", ",", '"', "\n", "\r\n", "\\", " ", "é🚀", "1,2,3\n4,5,6\n", "x" * 40 + "\n" + "y" * 300 + "\nz"]
 
@@ -31,9 +31,8 @@ def records_of(spark, folder):
 
 
 @pytest.mark.parametrize(("split_bytes", "line_end"), [(97, "\n"), (701, "\r\n"), (1 << 20, "\n")])
-def test_records_survive_any_cut_into_splits_and_batches(spark, tmp_path, set_conf, split_bytes, line_end):
+def test_records_survive_any_cut_into_splits(spark, tmp_path, set_conf, split_bytes, line_end):
     set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     files = {"one.csv": random_rows(1, 50), "two.csv": random_rows(2, 20)}
     for name, rows in files.items():
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
@@ -60,6 +59,43 @@ def test_broken_quotes_do_not_swallow_neighbours(spark, tmp_path, set_conf, spli
     assert records_of(spark, tmp_path) == records
 
 
+@pytest.mark.parametrize("split_bytes", [1500, 1 << 20])
+def test_two_broken_records_do_not_swallow_the_good_ones_between(spark, tmp_path, set_conf, split_bytes):
+    set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = ["sha,author_login,message", '0,x,"cut off', *(f"{n},x,fine" for n in range(1, 1001)), '1001,5 inch",y']
+    (tmp_path / "raw_commits_history.csv").write_text("\n".join([*lines, "1002,x,last"]))
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    (report,) = load_folder(warehouse, tmp_path, strategies={COMMITS: Mode.APPEND})
+    assert report.row_count == 1001
+    assert values(warehouse.quarantine("raw_commits").read(), "record_text") == [lines[1], lines[-1]]
+
+
+def test_a_record_cannot_grow_without_bound_and_needs_no_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "LONGEST_RECORD_LINES", 3)
+    (tmp_path / "drop.csv").write_text('n,text\n1,"a\nb\nc"\n2,"d\ne\nf\ng"\n3,too,"many\nfields"')
+    assert records_of(spark, tmp_path) == ['1,"a\nb\nc"', '2,"d', '3,too,"many\nfields"', "e", "f", 'g"']
+    plan = executed_plan(read_drops(spark, find_drops(spark, tmp_path, "*.csv")).records)
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_the_parts_of_a_drop_are_one_source(spark, tmp_path):
+    (tmp_path / "drop.csv").mkdir()
+    for part in range(5):
+        (tmp_path / "drop.csv" / f"part-{part}").write_text(f"n\n{part}\n")
+    drops = read_drops(spark, find_drops(spark, tmp_path, "*.csv"))
+    assert (drops.files.count(), drops.records.count()) == (1, 5)
+
+
+def test_a_full_load_can_keep_undeclared_columns(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    for bucket, text in (("history", "sha,Verified,reason\na,yes,x\n"), ("2026-01-01", "verified,sha,new\nno,b,y\n")):
+        (tmp_path / COMMITS.file_name(bucket)).write_text(text)
+        load_folder(warehouse, tmp_path, keep_undeclared=True)
+    loaded = warehouse.table("raw_commits").read()
+    assert loaded.columns == [*COMMITS.columns, "file_date", "verified"]
+    assert bag(loaded.select("sha", "verified")) == Counter([("a", "yes"), ("b", "no")])
+
+
 def test_a_changed_cut_fails_instead_of_losing_records(spark, tmp_path, set_conf):
     (tmp_path / "drop.csv").write_text("n\n" + "1\n" * 50)
     records = read_drops(spark, find_drops(spark, tmp_path, "*.csv")).records

@@ -3,14 +3,16 @@
 import csv
 import json
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 from forgelake.extract.audit import cut_listings, troubled_requests
 from forgelake.extract.drops import with_bucket, write_drops
-from forgelake.extract.responses import flatten_commits, flatten_issues, flatten_repositories
-from forgelake.schemas import COMMITS
+from forgelake.extract.responses import flatten, flatten_together
+from forgelake.schemas import COMMITS, ENTITIES, ISSUES, REPOSITORIES
+from forgelake.sources.inputs import read_table
 from forgelake.timeline import DropCalendar
-from tests.support import bag, frame
+from forgelake.warehouse.cleaning import clean_commits
+from tests.support import bag, executed_plan, frame
 
 SHORT_CALENDAR = DropCalendar(date(2026, 1, 10), history_days=2, daily_days=2)
 
@@ -29,7 +31,7 @@ def test_defaults_apply_to_absent_keys_but_not_to_null_ones(spark):
     absent = {"name": "absent", "license": None}
     null = {"name": "null", "size": None, "archived": None, "topics": None, "license": {"spdx_id": None}}
     responses = (response("repositories", document) for document in (absent, null))
-    rows = flatten_repositories(frame(spark, "api_responses", *responses))
+    rows = flatten(frame(spark, "api_responses", *responses), REPOSITORIES)
     assert sorted(rows.select("name", "size", "archived", "topics", "license_name").collect()) == [
         ("absent", 0, False, [], "Unknown"),
         ("null", None, None, None, None),
@@ -38,7 +40,7 @@ def test_defaults_apply_to_absent_keys_but_not_to_null_ones(spark):
 
 def test_a_message_is_cut_by_code_points_and_loses_line_feeds_only(spark):
     page = [{"commit": {"message": "a\r\nb" + "🚀" * 400}}]
-    (row,) = flatten_commits(frame(spark, "api_responses", response("commits", page))).collect()
+    (row,) = flatten(frame(spark, "api_responses", response("commits", page)), COMMITS).collect()
     assert (row.message, row.author_login) == ("a\r b" + "🚀" * 296, "unknown")
 
 
@@ -47,13 +49,13 @@ def test_only_a_top_level_key_marks_a_pull_request(spark):
         {"number": 1, "pull_request": None},
         {"number": 2, "linked": {"pull_request": {}}, "title": '"pull_request"'},
     ]
-    rows = flatten_issues(frame(spark, "api_responses", response("issues", page)))
+    rows = flatten(frame(spark, "api_responses", response("issues", page)), ISSUES)
     assert dict(rows.select("issue_number", "is_pull_request").collect()) == {1: True, 2: False}
 
 
 def test_an_odd_element_does_not_cost_the_page(spark):
     page = '[7, null, {"number": "many", "title": "odd"}, {"number": 1, "number": 2, "title": "twice"}]'
-    rows = flatten_issues(frame(spark, "api_responses", response("issues", page)))
+    rows = flatten(frame(spark, "api_responses", response("issues", page)), ISSUES)
     assert bag(rows.select("issue_number", "title")) == Counter(
         [(None, None), (None, None), (None, "odd"), (2, "twice")]
     )
@@ -62,7 +64,8 @@ def test_an_odd_element_does_not_cost_the_page(spark):
 def test_rows_go_by_the_day_as_written(spark):
     times = ["2026-01-07", "2026-01-08", "2026-01-10T23:30:00-08:00", "2026-01-11T00:10:00+09:00", "2026-01-13"]
     times += [None, "?"]
-    rows = with_bucket(flatten_commits(frame(spark, "api_responses", commits_written(*times))), COMMITS, SHORT_CALENDAR)
+    commits = flatten(frame(spark, "api_responses", commits_written(*times)), COMMITS)
+    rows = with_bucket(commits, COMMITS, SHORT_CALENDAR)
     assert dict(rows.select("sha", "bucket").collect()) == {**dict.fromkeys("1256", "history"), "3": "2026-01-11"}
 
 
@@ -94,3 +97,16 @@ def test_listings_are_cut_by_a_skipped_page_or_a_full_last_one(spark):
     assert bag(cut.select("endpoint", "last_page", "missing_pages", "ends_full")) == Counter(
         [("commits", 3, 1, False), ("issues", 1, 0, True)]
     )
+
+
+def test_flattened_rows_can_be_cleaned_without_a_trip_through_csv(spark):
+    commits = flatten(frame(spark, "api_responses", commits_written("2026-01-05T01:30:00+09:00", "soon")), COMMITS)
+    cleaned = clean_commits(commits).select("commit_sha", "author_date", "day_of_week", "hour_of_day")
+    assert sorted(cleaned.collect()) == [("0", datetime(2026, 1, 4, 16, 30), 0, 16), ("1", None, None, None)]
+
+
+def test_all_entities_are_flattened_in_one_scan(spark, awkward_dir):
+    responses = read_table(spark, awkward_dir, "api_responses")
+    together = flatten_together(responses, ENTITIES)
+    assert executed_plan(together).count("FileScan") == 1
+    assert bag(together.where("commits IS NOT NULL").select("commits.*")) == bag(flatten(responses, COMMITS))

@@ -10,7 +10,7 @@ from forgelake.extract.sql import AUDIT_API_RESPONSES
 from forgelake.ingest.records import check_records
 from forgelake.network.sql import COLLABORATION_COMPONENTS, NETWORK_INFLUENCE
 from forgelake.operators import joins
-from forgelake.operators.incremental import past_mark, stored_mark
+from forgelake.operators.incremental import append_new, past_mark, stored_mark
 from forgelake.operators.ranking import top_per_group
 from forgelake.schemas import REPOSITORIES
 from forgelake.scoring.queries import base_metrics, leaderboard_by_language
@@ -40,13 +40,34 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(skewed_rows, join):
     assert "skew=true" in executed_plan(joined.groupBy("key", "payload").count())
 
 
-@pytest.mark.parametrize(("most_broadcast", "shuffles"), [(0, 2), (10**6, 1)])
-def test_common_keys_are_reduced_before_any_shuffle(skewed_rows, monkeypatch, most_broadcast, shuffles):
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", most_broadcast)
-    common = joins.common_keys(skewed_rows, skewed_rows.where("key < 5"), ["key"])
-    below_each_shuffle = re.findall(r"Exchange hashpartitioning.*\n(.*)", executed_plan(common))
-    assert ["HashAggregate" in step for step in below_each_shuffle] == [True] * shuffles
-    assert values(common, "key") == [0, 2, 4]
+def test_an_append_has_one_join_and_shuffles_few_stored_keys(skewed_rows, table, monkeypatch):
+    batch = skewed_rows.sparkSession.range(29_900, 30_100).selectExpr("id AS key", "'new' AS payload")
+    table.replace(skewed_rows)
+    near = set(values(table.read_near(batch, ["key"]), "key"))
+    assert near >= {key for key in range(29_900, 30_000) if key % 3} and len(near) < 400
+
+    plans = []
+    monkeypatch.setattr(table, "append", lambda rows, _: plans.append(executed_plan(rows)))
+    append_new(table, batch, ["key"])
+    assert len(re.findall(r"\w+Join", plans[0])) == 1
+
+
+@pytest.mark.parametrize("year", [1999, 2026, 2040])
+def test_events_meet_only_the_versions_of_their_day_in_any_year(spark, year):
+    # Comparing every event with every version would take ten billion steps.
+    start = f"TIMESTAMP_NTZ '{year}-03-01'"
+    hours = (f"timestampadd(HOUR, id + {n}, {start}) AS {name}" for n, name in enumerate(["valid_from", "valid_to"]))
+    versions = spark.range(40_000).selectExpr("'o/r' AS key", "id AS version", *hours)
+    events = spark.range(-6, 240_000).selectExpr("'o/r' AS key", "id", f"timestampadd(MINUTE, id * 10, {start}) AS at")
+    joined = joins.join_valid_version(events, versions, "key", "at")
+    counts = joined.selectExpr("count(*)", "count(version)", "count_if(version = id div 6)")
+    assert counts.first() == (240_006, 240_000, 240_000)
+
+
+def test_very_many_days_do_not_all_become_constants(spark):
+    days = spark.range(5000).selectExpr("date_add(DATE '2000-01-01', int(id * 2)) AS day")
+    condition = joins.on_days_of(days, "day")
+    assert days.where(condition).count() == 5000 and len(str(condition)) < 20_000
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed_rows):

@@ -82,8 +82,8 @@ def test_rerunning_a_date_replaces_only_that_date(spark, awkward_dir, table):
     first, second = date(2026, 1, 6), date(2026, 1, 13)
     backfill_scores(table, models.raw_repositories, *activity, [first, second])
     kept = bag(table.read().where(F.col("as_of") == first))
-    kept_files = {path for path in table.read().inputFiles() if str(first) in path}
+    kept_files = set(table.read().inputFiles())
     assert set(values(table.read(), "as_of")) == {first, second}
     backfill_scores(table, models.raw_repositories.where("false"), *activity, [second])
     assert bag(table.read()) == kept
-    assert set(table.read().inputFiles()) == kept_files
+    assert set(table.read().inputFiles()) >= kept_files

@@ -12,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from forgelake.schemas import COMMITS, ISSUES
 from forgelake.sources.inputs import stream_table
 from forgelake.streaming import queries, sql
-from forgelake.streaming.loads import append_csv_drops, upsert_drops
+from forgelake.streaming.loads import append_csv_drops, merge_pull_request_drops, upsert_drops
 from forgelake.streaming.runner import StreamRun
+from forgelake.streaming.transitions import log_transitions
 from tests.support import arrow_table, assert_matches_sql, bag, values
 
 SCORED_TABLES = ["raw_repositories", "raw_commits", "raw_pull_requests"]
@@ -74,10 +75,10 @@ def test_extraction_appends_each_response_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(rows, awkward_dir, sql.STREAM_EXTRACT_COMMITS)
 
 
-def test_a_running_stream_takes_one_file_at_a_time(spark, awkward_dir, tmp_path, table):
+def test_a_running_stream_takes_files_as_they_arrive(spark, awkward_dir, tmp_path, table):
     first, *later = in_date_order(awkward_dir, "raw_issues")
     land(tmp_path, "raw_issues", first)
-    drops = stream_table(spark, tmp_path, "raw_issues", files_per_batch=1)
+    drops = stream_table(spark, tmp_path, "raw_issues")
     stream = upsert_drops(drops, ISSUES, table, StreamRun(tmp_path / "checkpoint", every="100 milliseconds"))
     try:
         for number, rows in enumerate(later):
@@ -89,6 +90,36 @@ def test_a_running_stream_takes_one_file_at_a_time(spark, awkward_dir, tmp_path,
     assert_matches_sql(table.read(), awkward_dir, sql.STREAM_UPSERT_ISSUES)
 
 
+@pytest.mark.parametrize(
+    ("name", "start", "expected"),
+    [
+        pytest.param("raw_pull_requests", merge_pull_request_drops, sql.STREAM_MERGE_PULL_REQUESTS, id="merge"),
+        pytest.param("raw_pull_requests", log_transitions, sql.STREAM_PULL_REQUEST_TRANSITIONS, id="transitions"),
+        pytest.param(
+            "raw_issues", lambda rows, *sink: upsert_drops(rows, ISSUES, *sink), sql.STREAM_UPSERT_ISSUES, id="upsert"
+        ),
+    ],
+)
+def test_bounded_batches_never_cut_a_drop(spark, awkward_dir, tmp_path, table, stop_once, name, start, expected):
+    for part_of_every_drop in in_any_order(awkward_dir, name):
+        land(tmp_path, name, part_of_every_drop)
+    drops = len(pq.read_table(f"{awkward_dir}/{name}.parquet")["file_date"].unique())
+    run = StreamRun(tmp_path / "checkpoint", drops_per_batch=drops // 3 + 1)
+    stop_once("table", after_publishing=True)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        start(stream_table(spark, tmp_path, name), table, run).awaitTermination()
+    start(stream_table(spark, tmp_path, name), table, run).awaitTermination()
+    assert_matches_sql(table.read(), awkward_dir, expected)
+
+
+def test_a_late_history_file_doubles_no_key(spark, tmp_path):
+    out = queries.StreamFolder(spark, str(tmp_path / "output"))
+    for name, shas in (("2026-01-01", "a\nb\n"), ("history", "a\nc\n")):
+        (tmp_path / COMMITS.file_name(name)).write_text(f"sha\n{shas}")
+        append_csv_drops(spark, tmp_path, COMMITS, out.result, out.table("bad"), out.run).awaitTermination()
+    assert values(out.result.read(), "sha") == ["a", "b", "c"]
+
+
 def test_a_late_commit_bridges_two_sessions(spark, tmp_path):
     def sessions_after(*times):
         shared = {"repo_full_name": "o/r", "author_login": "ada"}
@@ -117,8 +148,8 @@ def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path, stop_once):
     inbox.mkdir()
 
     def run():
-        stream = append_csv_drops(spark, inbox, COMMITS, out.result, out.table("bad"), out.run, files_per_batch=1)
-        stream.awaitTermination()
+        drop_by_drop = StreamRun(out.run.checkpoint, drops_per_batch=1)
+        append_csv_drops(spark, inbox, COMMITS, out.result, out.table("bad"), drop_by_drop).awaitTermination()
 
     # The records, the misshapen one too, are made up for the test.
     (inbox / "raw_commits_history.csv").write_text("sha,message\na,first\n")

@@ -1,6 +1,7 @@
 """Stored tables and the ways of loading them."""
 
 from collections import Counter
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,10 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from forgelake.ingest.loader import Mode, load_drops
 from forgelake.operators.history import extend_history
-from forgelake.operators.incremental import append_new, merge_greatest, merge_incremental
+from forgelake.operators.incremental import LookBack, append_new, merge_greatest, merge_incremental
+from forgelake.schemas import COMMITS
 from forgelake.session import local_table, run_together
-from forgelake.sources.scratch import materialize, scratch_folder, scratch_scope
+from forgelake.sources.scratch import LoopState, materialize, scratch_folder, scratch_scope
 from forgelake.sources.tables import StoredTable
 from tests.support import Stopped, bag, values
 
@@ -46,28 +49,46 @@ def test_a_restarted_upsert_applies_once(table, rows, stop_once, after_publishin
     assert bag(table.read()) == Counter([(1, 2), (3, 1), (None, 2)])
 
 
-@pytest.mark.parametrize("most_broadcast", [0, 100])
-def test_an_upsert_rewrites_only_the_files_with_a_replaced_key(table, rows, monkeypatch, most_broadcast):
-    monkeypatch.setattr("forgelake.operators.joins.BROADCAST_KEYS", most_broadcast)
-    untouched = set(table.replace(rows((1, 1), (None, 1))).read().inputFiles())
-    table.append(rows((2, 1), (3, 1)))
+@pytest.mark.parametrize("most_broadcast", [-1, "10m"])
+def test_an_upsert_rewrites_no_stored_file(table, rows, set_conf, most_broadcast):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", most_broadcast)
+    stored = set(table.replace(rows((1, 1), (None, 1))).append(rows((2, 1), (3, 1))).read().inputFiles())
     table.upsert(rows((2, 2), (2, 3), (None, 2)), ["key"])
-    assert bag(table.read()) == Counter([(1, 1), (None, 1), (2, 2), (2, 3), (3, 1), (None, 2)])
-    assert untouched < set(table.read().inputFiles())
+    expected = Counter([(1, 1), (None, 1), (2, 2), (2, 3), (3, 1), (None, 2)])
+    assert bag(table.read()) == bag(table.spark.newSession().sql(table.sql())) == expected
+    assert stored < set(table.read().inputFiles())
+    assert bag(table.compact().read(with_superseded=True)) == expected
 
 
-def test_settled_rows_in_their_own_partition_are_not_rewritten(table, rows):
-    split = table.partitioned_by("value IS NULL")
-    before = set(split.replace(rows((1, 1), (2, None), (3, None))).read().inputFiles())
-    after = set(split.upsert(rows((2, 2)), ["key"]).read().inputFiles())
-    assert bag(table.read()) == Counter([(1, 1), (2, 2), (3, None)])
-    assert len(before) == 2 and len(before & after) == len(table.unused_files()) == 1
+def test_upserts_may_change_their_keys(table, rows):
+    table.replace(rows((1, 1), (2, 5))).upsert(rows((1, 2)), ["key"]).upsert(rows((3, 5)), ["value"])
+    assert bag(table.read()) == Counter([(1, 2), (3, 5)])
+
+
+def test_replaying_any_old_batch_adds_nothing(table, rows):
+    batches = ["first run", {"stream": [7, 1]}, {"stream": [7, 2]}, {f"run {n}": [] for n in range(2000)}]
+    for key, batch_id in enumerate(batches):
+        table.append(rows((key, 0)), batch_id)
+    for batch_id in (*batches, "run 0", {"stream": [3, 9]}):
+        table.append(rows((9, 9)), batch_id)
+    assert values(table.read(), "key") == [0, 1, 2, 3]
+
+
+def test_replaced_copies_do_not_pile_up_but_those_of_earlier_runs_are_left_alone(table, rows, monkeypatch):
+    table.replace(rows((0, 0)))
+    monkeypatch.setattr("forgelake.sources.files._claimed", set())
+    (of_earlier_run,) = table.replace(rows((1, 0))).unused_folders()
+    for key in range(2, 6):
+        previous = table.read()
+        table.replace(rows((key, 0)))
+    assert values(previous, "key") == [4]
+    assert len(table.unused_folders()) == 2 and of_earlier_run in table.unused_folders()
 
 
 def test_of_two_writers_at_once_the_later_fails(table, rows, monkeypatch):
     table.replace(rows((1, 1)))
-    rival, write = StoredTable(table.spark, table.path), table._write
-    monkeypatch.setattr(table, "_write", lambda batch: rival.append(rows((2, 2))) and write(batch))
+    rival, write = StoredTable(table.spark, table.path), table._save
+    monkeypatch.setattr(table, "_save", lambda batch: rival.append(rows((2, 2))) and write(batch))
     with pytest.raises(FileExistsError):
         table.append(rows((3, 3)))
     assert values(table.read(), "key") == [1, 2]
@@ -89,10 +110,10 @@ def test_columns_match_by_name_and_must_agree(table, rows):
 def test_compaction_keeps_the_rows_and_names_the_leftovers(table, rows):
     for key in range(3):
         table.append(rows((key, 0)))
-    small_files = {Path(path).name for path in table.read().inputFiles()}
+    small_writes = {Path(path).parent.name for path in table.read().inputFiles()}
     assert len(table.compact().read().inputFiles()) == 1
     assert values(table.read(), "key") == [0, 1, 2]
-    assert {Path(path).name for path in table.unused_files()} == small_files
+    assert {Path(path).name for path in table.unused_folders()} == small_writes
 
 
 def test_compaction_leaves_large_files_alone(table, rows):
@@ -105,7 +126,7 @@ def test_compaction_leaves_large_files_alone(table, rows):
 def test_paths_may_hold_spaces_and_pattern_characters(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path / "my [first] table")
     table.replace(rows((1, 1), (2, 1))).upsert(rows((1, 2)), ["key"])
-    assert bag(table.read()) == Counter([(1, 2), (2, 1)])
+    assert bag(table.read()) == bag(spark.sql(table.sql())) == Counter([(1, 2), (2, 1)])
 
 
 def test_append_new_keeps_stored_rows_and_repeats_within_a_batch(table, rows):
@@ -127,6 +148,30 @@ def test_an_incremental_merge_takes_only_rows_past_the_mark(table, rows):
     assert bag(table.read()) == bag(source)
 
 
+def test_a_look_back_is_not_held_up_by_a_wrong_clock(spark, table):
+    def written(*times):
+        keyed = [(time, datetime.fromisoformat(time)) for time in times]
+        return local_table(spark, keyed, "key string, at timestamp_ntz")
+
+    table.replace(written("2026-02-09", "2028-06-10"))
+    source = written("2025-12-01", "2026-01-20", "2026-02-09", "2026-02-10")
+    merge_incremental(table, source, ["key"], "at", look_back=LookBack(30, date(2026, 2, 10)))
+    assert values(table.read(), "key") == ["2026-01-20", "2026-02-09", "2026-02-10", "2028-06-10"]
+
+
+@pytest.mark.parametrize(
+    ("mode", "expected"),
+    [(Mode.APPEND, ["a1", "b2", "b3", "c2", "d4"]), (Mode.UPSERT, ["a2", "b2", "b3", "c4", "d4"])],
+)
+def test_a_drop_that_lands_late_takes_its_place_in_its_batch(spark, table, mode, expected):
+    delivered = ["a1", "a2", "b2", "c2", "b3", "c4", "d4"]
+    dated = [(row[0], row, date(2026, 1, int(row[1]))) for row in delivered]
+    rows = local_table(spark, dated, "sha string, name string, file_date date")
+    for days in ([1], [3], [4], [1], [2, 3], [4]):
+        load_drops(table, rows, COMMITS, mode, [date(2026, 1, day) for day in days])
+    assert values(table.read(), "name") == expected
+
+
 def test_the_greatest_row_wins_in_any_order(table, rows):
     for batch in (rows((1, 5), (2, None), (None, 9)), rows((1, 3), (2, 1)), rows((1, 5), (2, None))):
         merge_greatest(table, batch, ["key"], ["value"])
@@ -158,6 +203,14 @@ def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     assert [Path(path.removeprefix("file:")).exists() for path in (outside, inside)] == [True, False]
 
 
+def test_a_loop_keeps_only_its_latest_state(rows):
+    state = LoopState("example")
+    first = state.advance(rows((1, 1)))
+    (first_file,) = first.inputFiles()
+    assert bag(state.advance(first.selectExpr("key + 1 AS key", "value"))) == Counter([(2, 1)])
+    assert not Path(first_file.removeprefix("file://")).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
