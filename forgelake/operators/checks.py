@@ -1,13 +1,18 @@
-"""Data checks. Each returns what violates it, so no rows means a pass."""
+"""Data checks. Each finds what violates it, so finding nothing means a pass."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import unmatched_rows
+from forgelake.operators.joins import lookup_join
+
+_AS_JSON = {"ignoreNullFields": "false"}
+_COPIES_PER_STEP = 10_000
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,16 +21,71 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where("row_count > 1")
 
 
-def null_rows(rows: DataFrame, column: str) -> DataFrame:
-    """The rows without a value in ``column``."""
-    return rows.where(F.col(column).isNull())
+def has_no_value(column: str) -> Column:
+    """Whether a row lacks a value in ``column``."""
+    return F.col(column).isNull()
+
+
+def is_unaccepted(column: str, accepted: Sequence[object]) -> Column:
+    """Whether a row's value is outside ``accepted``. Null is not."""
+    return ~F.col(column).isin(*accepted)
 
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[object], *details: Column) -> DataFrame:
     """The values outside ``accepted``, with their ``row_count`` and any further aggregates. Null passes."""
-    return rows.where(~F.col(column).isin(*accepted)).groupBy(column).agg(F.count("*").alias("row_count"), *details)
+    return rows.where(is_unaccepted(column, accepted)).groupBy(column).agg(F.count("*").alias("row_count"), *details)
+
+
+def with_orphan_flag(child: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the column ``flag``: whether the row's key is set but has no parent row."""
+    found = lookup_join(child, parent.select(key).distinct().withColumn(flag, F.lit(False)), [key])
+    return found.select(*child.columns, F.coalesce(flag, F.col(key).isNotNull()).alias(flag))
+
+
+def as_json(*columns: Column | str) -> Column:
+    """Columns as the text of one JSON object, nulls included."""
+    return F.to_json(F.struct(*columns), _AS_JSON)
+
+
+def violations_in_one_pass(
+    rows: DataFrame,
+    columns: Sequence[str],
+    row_tests: Mapping[str, Column],
+    value_tests: Mapping[str, tuple[str, Column, int]],
+) -> DataFrame:
+    """(``test_name``, ``row`` as JSON) for any number of tests of one relation, from one scan and at most one shuffle.
+
+    A row test is a condition, and reports the ``columns`` of each row that meets it. A value test is (column,
+    condition, least count), and reports each value that so many of the rows that meet it have, with its ``row_count``.
+    """
+
+    def finding(name: str, row: Column, value_of: str | None) -> Column:
+        values = (F.when(F.lit(column == value_of), F.col(column)).alias(column) for column in counted)
+        return F.struct(F.lit(name).alias("test_name"), row.cast("string").alias("row"), *values)
+
+    counted = sorted({column for column, _, _ in value_tests.values()})
+    conditions = {**row_tests, **{name: condition for name, (_, condition, _) in value_tests.items()}}
+    findings = {name: finding(name, as_json(*columns), None) for name in row_tests}
+    findings |= {name: finding(name, F.lit(None), column) for name, (column, _, _) in value_tests.items()}
+    suspects = rows.where(reduce(or_, conditions.values()))
+    found = suspects.select(F.inline(F.array(*(F.when(conditions[name], each) for name, each in findings.items()))))
+    found = found.where("test_name IS NOT NULL")
+    if not value_tests:
+        return found
+
+    times = F.col("count")
+    values = (
+        F.when((F.col("test_name") == name) & (times >= least), as_json(column, times.alias("row_count")))
+        for name, (column, _, least) in value_tests.items()
+    )
+    grouped = found.groupBy(*found.columns).count()
+    copies = F.expr("if(row IS NULL, 1, count) AS copies")
+    reported = grouped.select("test_name", F.coalesce("row", *values).alias("row"), copies)
+    return _repeated(reported.where("row IS NOT NULL"), "copies")
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The child rows whose key is set but has no parent row."""
-    return unmatched_rows(child.where(F.col(key).isNotNull()), parent, [key])
+def _repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as a column says, in two steps so that no array gets long."""
+    steps = rows.selectExpr("*", f"explode(sequence({copies}, 1, -{_COPIES_PER_STEP})) AS _left")
+    each = steps.selectExpr("*", f"explode(sequence(1, least(_left, {_COPIES_PER_STEP}))) AS _copy")
+    return each.drop(copies, "_left", "_copy")

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.operators.checks import orphan_rows, repeated_keys, unaccepted_values
+from forgelake.operators.checks import repeated_keys, unaccepted_values, with_orphan_flag
 from forgelake.plans.build import open_relations, raw_from_folder, update_models
 from forgelake.quality import feeds, profiles, suite
 from forgelake.schemas import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, Entity
@@ -74,11 +74,11 @@ def check_fact_relationships(spark: SparkSession, data_dir: str, as_of: date = A
     """The fact rows whose repository or day is missing from its dimension."""
     models = Models(spark, data_dir, as_of)
     parents = {"dim_repository": (models.dim_repository, "repo_id"), "dim_date": (models.dim_date, "date_id")}
-    findings = (
-        orphan_rows(models.fact_repo_activity, parent, key).select(*FACT_KEYS, F.lit(name).alias("missing_parent"))
-        for name, (parent, key) in parents.items()
-    )
-    return reduce(DataFrame.unionByName, findings)
+    fact = models.fact_repo_activity
+    for name, (parent, key) in parents.items():
+        fact = with_orphan_flag(fact, parent, key, name)
+    missing = F.array_compact(F.array(*(F.when(F.col(name), name) for name in parents)))
+    return fact.select(*FACT_KEYS, F.explode(missing).alias("missing_parent"))
 
 
 def check_chronology(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -10,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.checks import null_rows, orphan_rows, repeated_keys, unaccepted_values
+from forgelake.operators.checks import as_json, has_no_value, is_unaccepted, violations_in_one_pass, with_orphan_flag
 from forgelake.operators.joins import unmatched_rows
 from forgelake.session import local_table
 from forgelake.sources.tables import StoredTable
@@ -47,10 +48,12 @@ ACCEPTED_VALUES = {
     "dim_date.is_weekend": (True, False),
 }
 
+_FINISHED_TOO_EARLY = "closed_at < created_at OR merged_at < created_at"
+
 
 def finished_before_created(pull_requests: DataFrame) -> DataFrame:
     """The cleaned pull requests that were closed or merged before they were created."""
-    return pull_requests.where("closed_at < created_at OR merged_at < created_at").selectExpr(
+    return pull_requests.where(_FINISHED_TOO_EARLY).selectExpr(
         "repo_full_name AS repo_id", "pr_number", "created_at", "closed_at", "merged_at"
     )
 
@@ -72,28 +75,37 @@ def unscored_repositories(repositories: DataFrame, scores: DataFrame) -> DataFra
     return unmatched_rows(repositories.select("repo_id"), scores, ["repo_id"])
 
 
-def violations_by_test(relations: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every test's violating rows, not yet computed."""
-
-    def locate(target: str) -> tuple[DataFrame, str]:
-        relation, column = target.split(".")
-        return relations[relation], column
-
-    tests = {f"not_null:{target}": null_rows(*locate(target)) for target in NOT_NULL}
-    for target in UNIQUE:
-        rows, column = locate(target)
-        tests[f"unique:{target}"] = repeated_keys(rows, [column])
-    for target, accepted in ACCEPTED_VALUES.items():
-        tests[f"accepted_values:{target}"] = unaccepted_values(*locate(target), accepted)
-    for target, parent in PARENTS.items():
-        rows, column = locate(target)
-        tests[f"relationships:{target}"] = orphan_rows(rows, relations[parent], column)
-    return tests | {
-        "chronology": finished_before_created(relations["stg_pull_requests"]),
+def find_violations(relations: Mapping[str, DataFrame]) -> tuple[list[str], DataFrame]:
+    """The names of all tests, and what violates them as (``test_name``, ``row``), not yet computed.
+
+    The tests of one relation's rows and values share one pass over it.
+    """
+    row_tests, value_tests, flagged = defaultdict(dict), defaultdict(dict), dict(relations)
+    for relation, column in map(_located, NOT_NULL):
+        row_tests[relation][f"not_null:{relation}.{column}"] = has_no_value(column)
+    for relation, column in map(_located, UNIQUE):
+        value_tests[relation][f"unique:{relation}.{column}"] = (column, ~has_no_value(column), 2)
+    for (relation, column), accepted in zip(map(_located, ACCEPTED_VALUES), ACCEPTED_VALUES.values()):
+        value_tests[relation][f"accepted_values:{relation}.{column}"] = (column, is_unaccepted(column, accepted), 1)
+    for (relation, column), parent in zip(map(_located, PARENTS), PARENTS.values()):
+        flagged[relation] = with_orphan_flag(flagged[relation], relations[parent], column, f"lacks_{parent}")
+        row_tests[relation][f"relationships:{relation}.{column}"] = F.col(f"lacks_{parent}")
+    row_tests["stg_pull_requests"]["chronology"] = F.expr(_FINISHED_TOO_EARLY)
+
+    across_rows = {
         "merge_rate": more_merged_than_opened(relations["fact_repo_activity"]),
         "ranking": false_leaders(relations["scoring_repositories"]),
         "completeness": unscored_repositories(relations["dim_repository"], relations["scoring_repositories"]),
     }
+    found = [rows.select(F.lit(name), as_json("*")).toDF("test_name", "row") for name, rows in across_rows.items()]
+    for name in {**row_tests, **value_tests}:
+        found.append(violations_in_one_pass(flagged[name], relations[name].columns, row_tests[name], value_tests[name]))
+    names = [name for tests in (*row_tests.values(), *value_tests.values(), across_rows) for name in tests]
+    return sorted(names), reduce(DataFrame.union, found)
+
+
+def _located(target: str) -> list[str]:
+    return target.split(".")
 
 
 @dataclass(frozen=True)
@@ -116,12 +128,8 @@ class SuiteResult:
 
 def run_suite(relations: Mapping[str, DataFrame], evidence: StoredTable) -> SuiteResult:
     """Run all tests as one job, whichever of them fail, and store their violating rows in ``evidence``."""
-    tests = violations_by_test(relations)
-    labelled = (
-        rows.selectExpr(f"'{name}' AS test_name", "to_json(struct(*), map('ignoreNullFields', 'false')) AS row")
-        for name, rows in tests.items()
-    )
-    violations = evidence.replace(reduce(DataFrame.union, labelled)).read()
+    tests, found = find_violations(relations)
+    violations = evidence.replace(found).read()
     counts = dict(violations.groupBy("test_name").count().collect())
     logger.info("%d of %d data tests failed", len(counts), len(tests))
     return SuiteResult({name: counts.get(name, 0) for name in tests}, violations)

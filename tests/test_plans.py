@@ -1,22 +1,27 @@
 """The end-to-end jobs, the data tests and the command line."""
 
 import json
+from datetime import date
 from functools import partial
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from forgelake.cli import main
 from forgelake.ingest.sql import LOAD_COMMITS_APPEND_NEW
-from forgelake.plans.build import build, raw_from_folder, refresh
+from forgelake.plans.build import build, open_relations, raw_from_folder, raw_from_warehouse, refresh
 from forgelake.plans.queries import api_to_leaderboard, refresh_warehouse_incremental
 from forgelake.plans.sql import API_TO_LEADERBOARD, REFRESH_WAREHOUSE_INCREMENTAL, RELATIONS
-from forgelake.quality.suite import run_suite
+from forgelake.quality.suite import find_violations, run_suite
+from forgelake.schemas import ENTITIES
 from forgelake.session import run_together
 from forgelake.sources.tables import StoredTable
 from forgelake.timeline import AS_OF
-from forgelake.warehouse.store import Warehouse
-from tests.support import Stopped, assert_matches_sql, values, write_data_folder
+from forgelake.warehouse.store import VIEWS, Warehouse
+from tests.support import Stopped, assert_matches_sql, bag, values, write_data_folder
+from tests.test_queries_match_sql import QUERIES, sql_of
 
 
 @pytest.fixture(scope="module")
@@ -33,13 +38,14 @@ def sound_relations(spark, tmp_path_factory):
     return build(spark, data_dir, folder / "warehouse", AS_OF)
 
 
-def test_a_stopped_build_restarts_and_publishes_every_relation(spark, awkward_dir, tmp_path, stop_once):
+def test_a_stopped_build_restarts_and_publishes_to_other_sessions(spark, awkward_dir, tmp_path, stop_once):
     stop_once("scoring_repositories")
     with pytest.raises(Stopped):
         build(spark, awkward_dir, tmp_path, AS_OF)
     build(spark, awkward_dir, tmp_path, AS_OF)
+    other = spark.newSession()
     checks = (
-        partial(assert_matches_sql, spark.table(name), awkward_dir, sql) for name, (_, _, sql) in RELATIONS.items()
+        partial(assert_matches_sql, other.table(name), awkward_dir, sql) for name, (_, _, sql) in RELATIONS.items()
     )
     run_together(spark, *checks)
 
@@ -50,12 +56,33 @@ def test_a_refresh_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path, sto
         refresh_warehouse_incremental(spark, awkward_dir, tmp_path)
     refresh_warehouse_incremental(spark, awkward_dir, tmp_path)
     warehouse = Warehouse(spark, tmp_path)
-    refresh(warehouse, raw_from_folder(spark, awkward_dir), AS_OF, AS_OF.isoformat())
+    refresh(warehouse, raw_from_folder(spark, awkward_dir), AS_OF)
     assert_matches_sql(warehouse.table("fact_repo_activity").read(), awkward_dir, REFRESH_WAREHOUSE_INCREMENTAL)
     assert_matches_sql(warehouse.table("raw_commits").read(), awkward_dir, LOAD_COMMITS_APPEND_NEW)
     assert_matches_sql(warehouse.table("snap_repositories").read(), awkward_dir, RELATIONS["snap_repositories"][2])
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_commits_append_new",
+        "load_issues_append_new",
+        "load_pull_requests_upsert",
+        "merge_commits_by_delivery",
+        "extend_fact_incremental",
+        "refresh_warehouse_incremental",
+    ],
+)
+def test_a_second_call_on_grown_input_equals_a_fresh_run(spark, sample_dir, tmp_path, name):
+    for entity in ENTITIES:
+        day = pc.field(entity.drop_date)
+        landed = (day <= date(2026, 2, 4)) & (day != date(2026, 1, 20))
+        rows = pq.read_table(f"{sample_dir}/{entity.table}.parquet").filter(landed)
+        pq.write_table(rows, tmp_path / f"{entity.table}.parquet")
+    QUERIES[name](spark, str(tmp_path), tmp_path / "output")
+    assert_matches_sql(QUERIES[name](spark, sample_dir, tmp_path / "output"), sample_dir, sql_of(name))
+
+
 def test_a_rerun_from_responses_replaces_all_outputs(spark, sample_dir, awkward_dir, tmp_path):
     api_to_leaderboard(spark, sample_dir, tmp_path)
     assert_matches_sql(api_to_leaderboard(spark, awkward_dir, tmp_path), awkward_dir, API_TO_LEADERBOARD)
@@ -68,6 +95,11 @@ def test_a_sound_warehouse_passes_all_data_tests(sound_relations, table):
     assert result.passed and len(result.failures) == 33
 
 
+def test_the_data_tests_pass_over_each_relation_about_once(sound_relations):
+    plan = find_violations(sound_relations)[1]._jdf.queryExecution().executedPlan().toString()
+    assert len(sound_relations) == 14 and plan.count("FileScan") <= 20
+
+
 def test_the_data_tests_find_planted_faults(sound_relations, table):
     faults = {
         "stg_commits": {"day_of_week": F.lit(7)},
@@ -95,7 +127,12 @@ def test_the_commands_lead_from_responses_to_a_tested_warehouse(spark, awkward_d
     assert main(["extract", awkward_dir, drops, "--history-only"], spark) == 0
     assert main(["load", drops, warehouse, "--any-iso-time"], spark) == 0
     assert "raw_commits: CREATE, 1 files" in capsys.readouterr().out
-    assert main(["transform", warehouse, "--as-of", "2025-12-31"], spark) == 0
+    assert main(["transform", warehouse, "--as-of", "2026-03-01", "--calendar-to-as-of"], spark) == 0
+    assert values(spark.table("dim_date"), "date_id")[-1] == 20260301
+    loaded = Warehouse(spark, warehouse)
+    for name, rows in open_relations(loaded, raw_from_warehouse(loaded), date(2026, 3, 1)).items():
+        if name in VIEWS:
+            assert (spark.table(name).dtypes, bag(spark.table(name))) == (rows.dtypes, bag(rows))
     assert main(["test", warehouse], spark) == 1
     assert main(["compact", warehouse], spark) == 0
     assert main(["sql", warehouse, "SELECT DISTINCT reason FROM quarantine_raw_commits"], spark) == 0
