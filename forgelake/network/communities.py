@@ -3,76 +3,98 @@
 Modularity is the share of links inside communities, less the share that chance would put there. Every
 repository starts as a community, which its people join. Communities then merge on a graph that shrinks
 with each pass, and at last each node may move to where it fits best. Unlike plain label propagation, the
-chance term keeps one giant repository from pulling everything in.
+chance term keeps one giant repository from pulling everything in. Chance is reckoned within each connected part of
+the network, so the communities of one part do not depend on what else there is.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.network.graph import Graph
+from forgelake.operators.components import connected_components
 from forgelake.operators.joins import lookup_join, unmatched_rows
-from forgelake.sources.scratch import materialize
+from forgelake.session import run_together
+from forgelake.sources.scratch import LoopState, materialize
 
-# Merging ends once a pass would raise modularity by less than this.
-LEAST_GAIN = 0.002
 
+def find_communities(graph: Graph) -> DataFrame:
+    """Every node with its community, which is named after its best-connected repository.
 
-def find_communities(graph: Graph, least_gain: float = LEAST_GAIN) -> DataFrame:
-    """Every node with its community, which is named after its best-connected repository."""
-    link_count = max(graph.edges.count(), 1)
-    alone = graph.edges.selectExpr("*", "repository AS community", "repository_degree AS volume", "1L AS links")
-    people = _best_community(alone, "person", link_count)
+    Merging goes on until no merge would raise modularity.
+    """
+    edges = _with_scale(graph.edges)
+    alone = edges.selectExpr("*", "repository AS community", "repository_degree AS volume", "1L AS links")
+    people = _best_community(alone, "person")
     repositories = graph.nodes.where("node_kind = 'repository'").selectExpr("node AS repository", "node AS community")
 
     # Links from the people of community a to the repositories of community b.
-    flows = lookup_join(graph.edges, people, ["person"]).selectExpr("community AS a", "repository AS b", "1L AS links")
-    while True:
-        flows = materialize(flows.groupBy("a", "b").agg(F.sum("links").alias("links")), "flows")
-        merges = materialize(_merges(flows, link_count), "merges")
-        if (merges.agg(F.sum("gain")).first()[0] or 0) <= least_gain * link_count:
-            break
-        flows = _relabel(_relabel(flows, "a", merges), "b", merges)
-        repositories = _relabel(repositories, "community", merges)
-
-    people = _move(graph, "person", repositories, "repository", link_count)
-    repositories = _move(graph, "repository", people, "person", link_count)
-    people = _move(graph, "person", repositories, "repository", link_count)
+    placed = lookup_join(edges, people, ["person"])
+    flows = placed.selectExpr("community AS a", "repository AS b", "scale", "1L AS links")
+    flow_state, merge_state, label_state = map(LoopState, ("flows", "merges", "labels"))
+    flows = flow_state.advance(_summed(flows))
+    while not (merges := merge_state.advance(_merges(flows))).isEmpty():
+        flows, repositories = run_together(
+            edges.sparkSession,
+            partial(flow_state.advance, _summed(_relabel(_relabel(flows, "a", merges), "b", merges))),
+            partial(label_state.advance, _relabel(repositories, "community", merges)),
+        )
+
+    people = _move(edges, "person", repositories, "repository")
+    repositories = _move(edges, "repository", people, "person")
+    people = _move(edges, "person", repositories, "repository")
     return _describe(graph.nodes.join(people.union(repositories).toDF("node", "community"), "node"))
 
 
-def _best_community(options: DataFrame, side: str, link_count: int) -> DataFrame:
+def _with_scale(edges: DataFrame) -> DataFrame:
+    """Add ``scale``, the number of links in each link's connected part."""
+    anchors = edges.groupBy("person").agg(F.min("repository").alias("anchor"))
+    ties = lookup_join(edges, anchors, ["person"]).selectExpr("repository AS a", "anchor AS b")
+    sizes = edges.select("repository", "repository_degree").distinct()
+    parts = sizes.join(connected_components(ties).toDF("repository", "part"), "repository", "left")
+    parts = materialize(parts.withColumn("part", F.coalesce("part", "repository")), "parts")
+    scales = lookup_join(parts, parts.groupBy("part").agg(F.sum("repository_degree").alias("scale")), ["part"])
+    return materialize(lookup_join(edges, scales.select("repository", "scale"), ["repository"]), "scaled-edges")
+
+
+def _summed(flows: DataFrame) -> DataFrame:
+    return flows.groupBy("a", "b", "scale").agg(F.sum("links").alias("links"))
+
+
+def _best_community(options: DataFrame, side: str) -> DataFrame:
     """For each node of one side, the community to which it has the most links beyond chance."""
-    surplus = F.col("links") - F.col(f"{side}_degree") * (F.col("volume") / link_count)
+    surplus = F.expr(f"links - {side}_degree * (volume / scale)")
     return options.groupBy(side).agg(F.max(F.struct(surplus, "community"))["community"].alias("community"))
 
 
-def _move(graph: Graph, side: str, placed: DataFrame, other_side: str, link_count: int) -> DataFrame:
+def _move(edges: DataFrame, side: str, placed: DataFrame, other_side: str) -> DataFrame:
     """Place all nodes of one side at once. None is another's neighbour, so each choice is the best one."""
     options = (
-        lookup_join(graph.edges, placed, [other_side])
-        .groupBy(side, f"{side}_degree", "community")
+        lookup_join(edges, placed, [other_side])
+        .groupBy(side, f"{side}_degree", "scale", "community")
         .agg(F.count("*").alias("links"))
     )
     volumes = options.groupBy("community").agg(F.sum("links").alias("volume"))
-    return materialize(_best_community(lookup_join(options, volumes, ["community"]), side, link_count), side)
+    return materialize(_best_community(lookup_join(options, volumes, ["community"]), side), side)
 
 
-def _merges(flows: DataFrame, link_count: int) -> DataFrame:
-    """(``source``, ``target``, ``gain``): a community joins its best partner if that is larger and stays put."""
-    ends = flows.selectExpr("stack(2, a, b, links, 0L, b, a, 0L, links) AS (source, target, sent, received)")
+def _merges(flows: DataFrame) -> DataFrame:
+    """(``source``, ``target``): a community joins its best partner if that is larger and stays put."""
+    ends = flows.selectExpr("scale", "stack(2, a, b, links, 0L, b, a, 0L, links) AS (source, target, sent, received)")
     volumes = ends.groupBy("source").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
-    pairs = ends.where("source != target").groupBy("source", "target").agg(F.expr("sum(sent + received) AS links"))
-    pairs = lookup_join(pairs, volumes, ["source"])
+    between = ends.where("source != target").groupBy("source", "target", "scale")
+    pairs = lookup_join(between.agg(F.expr("sum(sent + received) AS links")), volumes, ["source"])
     pairs = lookup_join(pairs, volumes.toDF("target", "target_sent", "target_received"), ["target"])
-    choice = f"""struct(
-        links - (double(sent) * target_received + double(target_sent) * received) / {link_count} AS gain,
+    choice = """struct(
+        links - (double(sent) * target_received + double(target_sent) * received) / scale AS gain,
         target,
         (target_sent + target_received, target) > (sent + received, source) AS is_larger
     )"""
     best = pairs.groupBy("source").agg(F.expr(f"max({choice}) AS best")).select("source", "best.*")
-    wishes = best.where("gain > 0 AND is_larger").select("source", "target", "gain")
+    wishes = best.where("gain > 0 AND is_larger").select("source", "target")
     return unmatched_rows(wishes, wishes.selectExpr("source AS target"), ["target"])
 
 

@@ -1,13 +1,15 @@
 """Each set's most similar other sets by Jaccard index, exactly, without pairing up the sets of a hub.
 
-A member of at most ``hub_degree`` sets contributes its few pairs directly. A *hub*, a member of more, would
-contribute a quadratic number, of which nearly all can be shown not to matter:
+Members that belong to exactly the same sets, such as the people whom a family of forks has in common, first become one
+member with a weight. A member of at most ``hub_degree`` sets contributes its few pairs directly. A *hub*, a member of
+more, would contribute a quadratic number, of which nearly all can be shown not to matter:
 
 Order each set's hubs from the largest down, and take the smallest hub that two sets share. Their common
 hubs all lie on the *trail* of hubs that leads to it. Sets with the same trail therefore overlap equally
 with any partner that they meet at its end, and the smallest of them are the most similar. So only the
 ``count + 1`` smallest sets of each trail need to be offered as partners. The largest hub has one trail,
-the next at most two, and so on.
+the next at most two, and so on. The weights of two trails also bound the overlap, so an offer is passed over
+if it cannot match the partners that a set is already sure of.
 """
 
 from __future__ import annotations
@@ -15,12 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import lookup_join, matching_rows, unmatched_rows
+from forgelake.operators.joins import lookup_join, matching_rows
 from forgelake.operators.ranking import top_per_group
 from forgelake.sources.scratch import materialize
 
 HUB_DEGREE = 32
 
+# A hub's sets meet its offers in lanes of about this many, so that no hub is left to one task.
+_SETS_PER_LANE = 4096
+
 _PAIR = ["set_id", "other_id", "size", "other_size"]
 
 
@@ -30,41 +35,70 @@ def most_similar_sets(memberships: DataFrame, count: int, hub_degree: int = HUB_
     Returns ``set_id``, ``position``, ``other_id``, both sizes, the number of ``shared`` members and
     ``jaccard``. Sets that share nobody are no partners, and ties go by ascending ``other_id``.
     """
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
-    degrees = memberships.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1")
-    connecting = lookup_join(memberships, degrees, ["member"], "inner")
-    links = materialize(lookup_join(connecting, sizes, ["set_id"]), "memberships")
-    ordinary, hubs = links.where(F.col("degree") <= hub_degree), links.where(F.col("degree") > hub_degree)
+    return _closest(candidate_pairs(memberships, count, hub_degree), count)
 
-    meetings = _meetings(ordinary, ordinary).withColumn("shared", F.lit(1))
+
+def candidate_pairs(memberships: DataFrame, count: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """The pairs among which each set's ``count`` closest partners lie, with their ``shared`` members."""
+    links = _weighted_links(memberships)
+    ordinary, hubs = links.where(F.col("degree") <= hub_degree), links.where(F.col("degree") > hub_degree)
+    meetings = _meetings(ordinary, ordinary, ["member"]).selectExpr(*_PAIR, "weight AS shared")
     if not hubs.isEmpty():
         # Meeting at a hub only makes a pair a candidate. All its common hubs are then counted in one go.
-        through_hubs = _meetings(hubs, _worthwhile_partners(hubs, count, hub_degree)).withColumn("shared", F.lit(0))
+        through_hubs = _hopeful_meetings(hubs, count).selectExpr(*_PAIR, "0L")
         candidates = materialize(_per_pair(meetings.union(through_hubs)), "candidates")
         meetings = candidates.union(_shared_hubs(candidates, hubs))
-    scored = _per_pair(meetings).withColumn("jaccard", F.expr("shared / (size + other_size - shared)"))
-    return top_per_group(scored, ["set_id"], [F.desc("jaccard"), "other_id"], count)
+    return _per_pair(meetings)
+
+
+def _weighted_links(memberships: DataFrame) -> DataFrame:
+    """The memberships that connect sets. A ``member`` is now a digest of its sets, and stands for ``weight`` alike."""
+    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
+    digest = F.bit_xor(F.xxhash64("set_id")).alias("digest")
+    digests = memberships.groupBy("member").agg(F.count("*").alias("degree"), digest)
+    connecting = lookup_join(memberships, digests.where("degree > 1"), ["member"], "inner")
+    merged = connecting.groupBy("set_id", F.col("digest").alias("member"), "degree").agg(F.count("*").alias("weight"))
+    return materialize(lookup_join(merged, sizes, ["set_id"]), "memberships")
 
 
-def _meetings(links: DataFrame, partners: DataFrame) -> DataFrame:
-    """One row for each member that a set of ``links`` shares with another set among the ``partners``."""
-    others = partners.selectExpr("member", "set_id AS other_id", "size AS other_size")
-    return links.join(others, "member").where("set_id != other_id").select(*_PAIR)
+def _meetings(links: DataFrame, partners: DataFrame, keys: list[str], *details: str) -> DataFrame:
+    """Each link with each of the ``partners`` of another set that has the same ``keys``."""
+    others = partners.selectExpr(*keys, "set_id AS other_id", "size AS other_size", *details)
+    return links.join(others, keys).where("set_id != other_id")
 
 
 def _per_pair(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
 
-def _worthwhile_partners(hubs: DataFrame, count: int, longest_trail: int) -> DataFrame:
-    """The hub memberships that are not outdone by smaller sets with the same trail.
+def _with_jaccard(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("jaccard", F.expr("shared / (size + other_size - shared)"))
+
+
+def _closest(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_group(_with_jaccard(pairs), ["set_id"], [F.desc("jaccard"), "other_id"], count)
+
+
+def _hopeful_meetings(hubs: DataFrame, count: int) -> DataFrame:
+    """The meetings at a hub with the smallest sets of each trail that could be among a set's closest.
 
-    Trails are compared up to ``longest_trail`` hubs. Memberships further down are all kept.
+    A trail is named by a digest of its hubs, and its ``reach`` is their weight. The sets of one trail share at least
+    that much, which gives each set a similarity that it is ``assured`` of with ``count`` partners.
     """
-    leading = top_per_group(hubs, ["set_id"], [F.desc("degree"), "member"], longest_trail)
-    trail = F.collect_list("member").over(Window.partitionBy("set_id").orderBy("position"))
-    smallest = top_per_group(leading.withColumn("trail", trail), ["trail"], ["size", "set_id"], count + 1)
-    return smallest.select(*hubs.columns).union(unmatched_rows(hubs, leading, ["set_id", "member"]))
+    along = Window.partitionBy("set_id").orderBy(F.desc("degree"), "member")
+    trails = {"trail": F.bit_xor(F.xxhash64("member")).over(along), "reach": F.sum("weight").over(along)}
+    hubs = materialize(hubs.withColumns(trails), "trails")
+    offers = materialize(top_per_group(hubs, ["trail"], ["size", "set_id"], count + 1), "offers")
+
+    largest_offers = offers.where(F.col("position") > count).selectExpr("trail", "size AS other_size")
+    on_own_trail = _with_jaccard(lookup_join(hubs, largest_offers, ["trail"]).withColumn("shared", F.col("reach")))
+    assured = F.coalesce(F.max("jaccard").over(Window.partitionBy("set_id")), F.lit(0.0))
+    lanes = f"degree div {_SETS_PER_LANE} + 1"
+    lane = F.expr(f"pmod(xxhash64(set_id), {lanes}) AS lane")
+    seekers = on_own_trail.select(*hubs.columns, assured.alias("assured"), lane)
+    in_all_lanes = offers.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes} - 1))"))
+    met = _meetings(seekers, in_all_lanes, ["member", "lane"], "reach AS other_reach")
+    return _with_jaccard(met.withColumn("shared", F.least("reach", "other_reach"))).where("jaccard >= assured")
 
 
 def _shared_hubs(candidates: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -72,6 +106,6 @@ def _shared_hubs(candidates: DataFrame, hubs: DataFrame) -> DataFrame:
     ordered = candidates.selectExpr(
         "*", "if(size <= other_size, set_id, other_id) AS smaller", "if(size <= other_size, other_id, set_id) AS larger"
     )
-    probes = ordered.join(hubs.selectExpr("set_id AS smaller", "member"), "smaller")
+    probes = ordered.join(hubs.selectExpr("set_id AS smaller", "member", "weight"), "smaller")
     found = matching_rows(probes, hubs.selectExpr("set_id AS larger", "member"), ["larger", "member"])
-    return found.selectExpr(*_PAIR, "1L AS shared")
+    return found.selectExpr(*_PAIR, "weight AS shared")

@@ -11,7 +11,7 @@ from forgelake.network.graph import Graph
 from forgelake.network.influence import page_rank
 from forgelake.network.sql import LINKS
 from forgelake.operators.components import connected_components
-from forgelake.operators.similarity import most_similar_sets
+from forgelake.operators.similarity import candidate_pairs, most_similar_sets
 from forgelake.session import local_table
 from tests.support import bag, run_sql
 
@@ -55,6 +55,12 @@ def test_two_members_of_every_set_do_not_cause_all_pairs(spark):
     assert bag(partners) == Counter([(0, 0.5, 59_999), (1, 0.5, 59_999), (2, 0.5, 2)])
 
 
+def test_a_family_of_forks_gives_candidates_in_proportion_to_its_size(spark):
+    members = "explode(sequence(-100L, -1L) || sequence(id * 10, id * 10 + id % 3)) AS member"
+    forks = spark.range(20_000).selectExpr("id AS set_id", members)
+    assert candidate_pairs(forks, 5).selectExpr("count(*)", "min(shared)", "max(shared)").first() == (119_994, 100, 100)
+
+
 def test_page_rank_equals_brute_force_when_hubs_are_salted(spark):
     links = {(f"p{n}", "hub") for n in range(40)} | {(f"p{n}", f"r{n % 7}") for n in range(0, 50, 2)} | {("hub", "r1")}
     neighbours = defaultdict(list)
@@ -71,11 +77,13 @@ def test_page_rank_equals_brute_force_when_hubs_are_salted(spark):
     assert {(row.node_kind, row.node_id): row.influence for row in ranks} == pytest.approx(value)
 
 
-def test_planted_communities_are_found_despite_a_giant_repository(spark):
+@pytest.mark.parametrize("unrelated_links", [0, 100_000])
+def test_planted_communities_are_found_despite_a_giant_repository(spark, unrelated_links):
     pick = random.Random(5)
     links = {(f"{team}/p{n}", f"{team}/r{r}") for team in "abcde" for n in range(30) for r in pick.sample(range(6), 3)}
     links |= {(f"{team}/p{n}", "giant") for team in "abcde" for n in range(10)}
-    rows = [row for row in find_communities(graph_of(spark, links)).collect() if row.node_id != "giant"]
+    links |= {(f"loner{n}", f"apart{n}") for n in range(unrelated_links)}
+    rows = find_communities(graph_of(spark, links)).where("node_id LIKE '%/%'").collect()
     assert groups_of((row.node_id, row.community_id) for row in rows) == groups_of(
         (row.node_id, row.node_id[0]) for row in rows
     )
