@@ -1,6 +1,6 @@
 """Forecasting each repository's commits for the coming week by exponential smoothing.
 
-The forecast is ``growth * level - offset``, at least zero. The level is a decaying average of past weeks,
+The forecast is ``growth * level - offset``, at least zero. The level is a decaying average of all past weeks,
 held down if the last week was nearly silent, and the offset turns the mean of a small count into its
 median, which has the lower absolute error. The settings are those that would have done best in the weeks
 just past, given only what had been delivered when each of them began.
@@ -17,9 +17,11 @@ from forgelake.functions.dates import start_of
 from forgelake.learning.outcome import Outcome
 from forgelake.sources.scratch import materialize
 
-PAST_WEEKS = 8
 TRIAL_WEEKS = 2
 
+# A repository with a shorter history counts as idle for the rest of this many weeks.
+LEAST_AGE_WEEKS = 8
+
 # The level is at most this many times the last week's commits plus one.
 SILENCE_FACTOR = 3
 
@@ -38,54 +40,51 @@ def forecast_commits(commits: DataFrame, week_start: date) -> Outcome:
     quality = forecasts.selectExpr(
         "count(*) AS judged",
         "avg(abs(predicted_commits - actual_commits)) AS mean_error",
-        "avg(abs(past[0] - actual_commits)) AS mean_error_of_last_week",
+        "avg(abs(last_week - actual_commits)) AS mean_error_of_last_week",
     )
     return Outcome(forecasts.select("repo_id", "predicted_commits", "actual_commits"), quality.first().asDict())
 
 
-def _first_deliveries(commits: DataFrame, week_start: date) -> DataFrame:
-    """When each commit was first ``delivered``, with its ``week``: 0 is the one to forecast, -1 the one before.
+def _weekly_counts(commits: DataFrame, week_start: date) -> DataFrame:
+    """Per known repository: its ``past`` weeks, the ``last_week``, the ``trials`` and the ``actual_commits``.
 
-    Weeks too old to be counted only show that a repository is known, so they are reduced to one row before the shuffle.
+    Days and weeks are counted from ``week_start``. A past week has its ``commits``, its ``lag`` from 0, and the ``age``
+    in days of its first commit. Columns that end in ``_n`` hold what was known ``n`` weeks earlier.
     """
-    too_old = -(PAST_WEEKS + TRIAL_WEEKS + 1)
-    week = F.greatest(F.floor(F.datediff("author_date", F.lit(week_start)) / 7), F.lit(too_old))
-    return (
+    day, viewpoints = F.datediff("author_date", F.lit(week_start)), range(TRIAL_WEEKS + 1)
+    known_days = (F.when(F.col("file_date") < week_start - timedelta(weeks=n), day) for n in viewpoints)
+    deliveries = (
         commits.where(F.col("sha").isNotNull() & (F.col("author_date") < start_of(week_start + timedelta(weeks=1))))
-        .withColumns({"repo_id": F.col("repo_full_name"), "week": week, "sha": F.when(week > too_old, F.col("sha"))})
-        .groupBy("repo_id", "week", "sha")
-        .agg(F.min("file_date").alias("delivered"))
+        .groupBy(F.col("repo_full_name").alias("repo_id"), F.floor(day / 7).alias("week"), "sha")
+        .agg(*(F.min(known_day).alias(f"day_{n}") for n, known_day in enumerate(known_days)))
+    )
+    seen = (
+        f"struct(-week - {n + 1} AS lag, count(day_{n}) AS commits, -min(day_{n}) - {7 * n} AS age) AS seen_{n}"
+        for n in viewpoints
     )
+    weeks = deliveries.groupBy("repo_id", "week").agg(F.count("*").alias("commits"), *map(F.expr, seen))
 
+    def known(n: int) -> list[str]:
+        return [
+            f"sort_array(collect_list(if(seen_{n}.lag >= 0 AND seen_{n}.commits > 0, seen_{n}, NULL))) AS past",
+            f"sum(if(seen_{n}.lag = 0, seen_{n}.commits, 0)) AS last_week",
+        ]
 
-def _weekly_counts(commits: DataFrame, week_start: date) -> DataFrame:
-    """Per known repository: its ``past`` weeks, latest first, the ``trials`` and the ``actual_commits``."""
-
-    def count(week: int, known_in_week: int) -> str:
-        return f"count_if(week = {week} AND delivered < DATE '{week_start + timedelta(weeks=known_in_week)}')"
-
-    def past(week: int) -> str:
-        return f"array({', '.join(count(week - n - 1, week) for n in range(PAST_WEEKS))}) AS past"
-
-    trials = ", ".join(f"struct({past(week)}, {count(week, 0)} AS outcome)" for week in range(-TRIAL_WEEKS, 0))
-    return (
-        _first_deliveries(commits, week_start)
-        .groupBy("repo_id")
-        .agg(
-            F.expr(past(0)),
-            F.expr(f"array({trials}) AS trials"),
-            F.expr("count_if(week = 0) AS actual_commits"),
-            F.expr(f"bool_or(week < 0 AND delivered < DATE '{week_start}') AS is_known"),
-        )
-        .where("is_known")
-    )
+    def trial(n: int) -> str:
+        return f"struct({', '.join(known(n))}, sum(if(week = -{n}, seen_0.commits, 0)) AS outcome)"
+
+    trials = f"array({', '.join(map(trial, viewpoints[1:]))}) AS trials"
+    columns = [*known(0), trials, "sum(if(week = 0, commits, 0)) AS actual_commits"]
+    return weeks.groupBy("repo_id").agg(*map(F.expr, columns)).where("size(past) > 0")
 
 
 def _level(decay: float) -> str:
-    """SQL for the level of the weeks in ``past``."""
-    weights = [decay**n for n in range(PAST_WEEKS)]
-    average = " + ".join(f"past[{n}] * {weight / sum(weights)}D" for n, weight in enumerate(weights))
-    return f"least({average}, {SILENCE_FACTOR} * (past[0] + 1))"
+    """SQL for the level: the decayed sum of the ``past``, over the decayed length of the repository's history."""
+    total = f"aggregate(past, 0D, (total, week) -> total + week.commits * pow({decay}D, week.lag))"
+    days = f"greatest(array_max(past.age), {7 * LEAST_AGE_WEEKS})"
+    oldest = f"pow({decay}D, {days} div 7)"
+    length = f"(1 - {oldest}) / {1 - decay}D + {oldest} * ({days} % 7) / 7"
+    return f"least({total} / ({length}), {SILENCE_FACTOR} * (last_week + 1))"
 
 
 def _best_settings(weeks: DataFrame) -> tuple[float, float, float]:
@@ -94,7 +93,7 @@ def _best_settings(weeks: DataFrame) -> tuple[float, float, float]:
     settings = ["decay", "growth", "offset"]
     errors = (
         weeks.select(F.inline("trials"))
-        .where("array_max(past) > 0")
+        .where("size(past) > 0")
         .selectExpr("outcome", f"inline(array({levels}))")
         .withColumn("growth", F.explode(F.lit(list(GROWTHS))))
         .withColumn("offset", F.explode(F.lit(list(OFFSETS))))

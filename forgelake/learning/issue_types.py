@@ -1,53 +1,64 @@
-"""Suggesting an issue's type label from its title, with naive Bayes over words and word pairs."""
+"""Suggesting an issue's type label from its title, with naive Bayes over words and word pairs.
+
+The model is a table with a row for each term and each type that it was seen with, so any number of either will do.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.json_text import distinct_strings
-from forgelake.learning.features import with_features, words
+from forgelake.learning.features import words
 from forgelake.learning.outcome import Outcome
+from forgelake.operators.joins import lookup_join
 from forgelake.schemas import ISSUES
 from forgelake.sources.scratch import materialize
 
 TYPE_PREFIX = "type: "
-SMOOTHING = 0.5
 
-# The model holds a weight per type and slot. With very many types it gets fewer slots, and so never exceeds 64 MB.
-TERM_SLOTS = 1 << 16
-MODEL_WEIGHTS = 1 << 23
+# A type draws this share of its terms from the titles of all types, which smooths its own counts.
+BACKGROUND_SHARE = 0.3
 
 
 def suggest_types(issues: DataFrame, cutoff: date) -> Outcome:
     """The ``predicted_type`` of each issue created from ``cutoff`` on, learned from earlier ones with one type."""
     examples = materialize(_examples(issues, cutoff), "examples")
-    is_training = ~F.col("is_later") & F.col("actual_type").isNotNull()
-    indexer = StringIndexer(inputCol="actual_type", outputCol="label").fit(examples.where(is_training))
-    types = indexer.labels
-    if len(types) > 1:
-        examples = with_features(examples, min(TERM_SLOTS, MODEL_WEIGHTS // len(types)))
-        model = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(examples.where(is_training)))
-        later = model.transform(examples.where("is_later"))
-    else:
-        later = examples.where("is_later").withColumn("prediction", F.lit(0))
-    commonest_first = F.lit(types).cast("array<string>")
-    predicted = F.get(commonest_first, F.col("prediction").cast("int"))
-    predictions = materialize(later.select(*ISSUES.keys, predicted.alias("predicted_type"), "actual_type"), "types")
+    training, later = examples.where("NOT is_later AND actual_type IS NOT NULL"), examples.where("is_later")
+    sizes = training.groupBy("actual_type").agg(F.count("*").alias("issues"), F.expr("sum(size(terms)) AS type_terms"))
+    commonest, its_issues = sizes.orderBy(F.desc("issues"), "actual_type").drop("type_terms").first() or (None, 1)
+
+    # A type that shares no term with a title scores its prior alone, so of those only the commonest can win.
+    evidence = later.select(*ISSUES.keys, F.explode("terms").alias("term")).join(_weights(training, sizes), "term")
+    scores = evidence.groupBy(*ISSUES.keys, "actual_type", "issues").agg(F.sum("weight").alias("weight"))
+    lead = F.round(F.col("weight") + F.log(F.col("issues") / its_issues), 9)
+    best = scores.where(lead > 0).groupBy(*ISSUES.keys).agg(F.min(F.struct(-lead, "actual_type")).alias("best"))
+    predicted = F.coalesce("best.actual_type", F.lit(commonest)).alias("predicted_type")
+    suggested = later.join(best, list(ISSUES.keys), "left").select(*ISSUES.keys, predicted, "actual_type")
+    predictions = materialize(suggested, "types")
 
     actual = F.col("actual_type")
     quality = predictions.agg(
         F.count(actual).alias("judged"),
         F.avg((actual == F.col("predicted_type")).cast("int")).alias("accuracy"),
-        F.avg((actual == F.get(commonest_first, 0)).cast("int")).alias("accuracy_of_commonest"),
+        F.avg((actual == F.lit(commonest)).cast("int")).alias("accuracy_of_commonest"),
     )
     return Outcome(predictions, quality.first().asDict())
 
 
+def _weights(training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each ``term`` and type, the log of how much likelier the term is for having been seen with that type."""
+    counts = training.select("actual_type", F.explode("terms").alias("term")).groupBy("term", "actual_type").count()
+    overall = counts.groupBy("term").agg(F.sum("count").alias("overall"))
+    all_terms = sizes.agg(F.sum("type_terms")).scalar()
+    lift = F.expr("count / type_terms") / (F.col("overall") / all_terms)
+    weight = F.log1p((1 - BACKGROUND_SHARE) / BACKGROUND_SHARE * lift).alias("weight")
+    known = lookup_join(lookup_join(counts, overall, ["term"]), sizes, ["actual_type"])
+    return known.select("term", "actual_type", "issues", weight)
+
+
 def _examples(issues: DataFrame, cutoff: date) -> DataFrame:
     """Dated issues with the ``terms`` of their title, and their ``actual_type`` if they have exactly one."""
     types = F.filter(distinct_strings(F.col("labels")), lambda label: label.startswith(TYPE_PREFIX))
@@ -55,7 +66,7 @@ def _examples(issues: DataFrame, cutoff: date) -> DataFrame:
     dated = issues.where("created_at IS NOT NULL").withColumns({"types": types, "words": words("title")})
     return dated.selectExpr(
         *ISSUES.keys,
-        f"concat(words, {word_pairs}) AS terms",
+        f"array_union(words, {word_pairs}) AS terms",
         "if(size(types) = 1, types[0], NULL) AS actual_type",
         f"date(created_at) >= DATE '{cutoff}' AS is_later",
     )

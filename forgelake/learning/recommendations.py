@@ -1,11 +1,12 @@
-"""Recommending repositories to people with a nearest-neighbour model.
+"""Recommending repositories to people with a block model of all their links.
 
-A score estimates where a person turns next: to a repository whose people overlap with those of one of
-theirs, to another of the same owner, or to one that is simply popular.
+Repositories fall into groups: the communities of the network, their owners, and all of them together. A person turns
+to a group in proportion to the links they have there, and within a group to a repository in proportion to its people.
+A score is the likeliest of these ways to get to a repository.
 
-Every repository is eligible. One that is no nearest neighbour of a person's repositories is scored by its
-popularity alone, so the best of those can be read off the order of popularity. The result is thus the exact
-top of the model's scores, and the work grows with the links and not with people times repositories.
+Every repository is eligible. The order within a group is the same for everybody, so a person's best new repositories
+can be read off the orders of their groups. The result is thus the exact top of the model's scores, and the work grows
+with the links and not with people times repositories.
 """
 
 from __future__ import annotations
@@ -18,23 +19,19 @@ from pyspark.sql import functions as F
 from forgelake.functions.dates import day_of
 from forgelake.functions.text import owner_of
 from forgelake.learning.outcome import Outcome
+from forgelake.network.communities import find_communities
+from forgelake.network.graph import Graph
 from forgelake.operators.joins import lookup_join, matching_rows
 from forgelake.operators.ranking import top_per_group, with_positions
-from forgelake.operators.similarity import most_similar_sets
-from forgelake.session import run_together
 from forgelake.sources.scratch import materialize
 
 RECOMMENDATIONS = 5
-NEIGHBOURS = 10
 
-# The weights of shared people and of a shared owner, relative to that of popularity.
-OVERLAP_WEIGHT = 0.5
-OWNER_WEIGHT = 0.2
-
-# Added to a repository's people, so that an overlap seen in only a few of them counts for less.
-OVERLAP_DAMPING = 5
+# How likely a person is to choose among each kind of group.
+GROUP_WEIGHTS = {"community": 0.45, "owner": 0.1, "everything": 0.45}
 
 _LINK = ["login", "repo_id"]
+_GROUP = ["kind", "group_id"]
 
 
 def recommend(activities: DataFrame, cutoff: date, count: int = RECOMMENDATIONS) -> Outcome:
@@ -42,52 +39,40 @@ def recommend(activities: DataFrame, cutoff: date, count: int = RECOMMENDATIONS)
     dated = activities.where("activity_at IS NOT NULL")
     links = materialize(dated.groupBy(*_LINK).agg((day_of(F.min("activity_at")) < cutoff).alias("is_known")), "links")
     known = links.where("is_known").select(*_LINK)
-    sizes = known.groupBy("repo_id").agg(F.count("*").alias("people"))
-    degrees, popular, overlapping = run_together(
-        activities.sparkSession,
-        lambda: materialize(known.groupBy("login").agg(F.count("*").alias("degree")), "degrees"),
-        lambda: with_positions(sizes, [F.desc("people"), "repo_id"]),
-        lambda: _by_overlap(known),
-    )
-    offers = _offers(known, degrees, popular, overlapping.unionByName(_by_owner(popular)), count)
-    popularity = F.max("people") / max(known.count(), 1)
-    scores = offers.groupBy(*_LINK).agg((F.sum("pull") + popularity).alias("score"))
+    scores = _offers(known, _group_orders(known), count).groupBy(*_LINK).agg(F.max("score").alias("score"))
     best = top_per_group(scores.join(known, _LINK, "left_anti"), ["login"], [F.desc("score"), "repo_id"], count)
     picks = materialize(best.select("login", "position", "repo_id", "score"), "recommendations")
 
-    later = matching_rows(matching_rows(links.where("NOT is_known"), degrees, ["login"]), popular, ["repo_id"])
+    later = matching_rows(matching_rows(links.where("NOT is_known"), known, ["login"]), known, ["repo_id"])
     hits = later.join(picks, _LINK, "left").groupBy("login").agg(F.expr("int(count(position) > 0) AS hit"))
     return Outcome(picks, hits.agg(F.count("*").alias("judged"), F.avg("hit").alias("hit_rate")).first().asDict())
 
 
-def _by_overlap(known: DataFrame) -> DataFrame:
-    """For each repository, the candidates that share the most of its people, and how strongly each pulls."""
-    similar = most_similar_sets(known.selectExpr("repo_id AS set_id", "login AS member"), NEIGHBOURS)
-    pull = f"{OVERLAP_WEIGHT}D * shared / (size + {OVERLAP_DAMPING}) AS pull"
-    return similar.selectExpr("set_id AS repo_id", "other_id AS candidate", "other_size AS people", pull)
-
-
-def _by_owner(sizes: DataFrame) -> DataFrame:
-    """For each repository, its owner's largest ones as candidates. Each pulls by its share of the owner's people."""
-    owned = sizes.withColumn("owner", owner_of("repo_id"))
-    totals = owned.groupBy("owner").agg(F.sum("people").alias("total"))
-    flagships = top_per_group(owned, ["owner"], [F.desc("people"), "repo_id"], NEIGHBOURS).join(totals, "owner")
-    entry = f"struct(repo_id AS candidate, people, {OWNER_WEIGHT}D * people / total AS pull)"
-    per_owner = flagships.groupBy("owner").agg(F.expr(f"collect_list({entry}) AS flagships"))
-    return lookup_join(owned, per_owner, ["owner"]).select("repo_id", F.inline("flagships"))
+def _group_orders(known: DataFrame) -> DataFrame:
+    """Each repository's ``position`` in each of its groups, and its ``pull`` on somebody who is at home there."""
+    repositories = find_communities(Graph.from_links(known)).where("node_kind = 'repository'")
+    sizes = known.groupBy(F.col("repo_id").alias("node_id")).agg(F.count("*").alias("people"))
+    names = {"community": F.col("community_id"), "owner": owner_of("node_id"), "everything": F.lit("")}
+    groups = F.create_map(*(part for kind, name in names.items() for part in (F.lit(kind), name)))
+    members = repositories.join(sizes, "node_id").select("node_id", "people", F.explode(groups).alias(*_GROUP))
+    ordered = with_positions(materialize(members, "groups"), [F.desc("people"), "node_id"], _GROUP)
+    volumes = ordered.groupBy(*_GROUP).agg(F.sum("people").alias("volume"))
+    weight = F.coalesce(*(F.when(F.col("kind") == kind, share) for kind, share in GROUP_WEIGHTS.items()))
+    pulls = lookup_join(ordered, volumes, _GROUP).withColumn("pull", weight * F.expr("people / volume"))
+    return materialize(pulls.selectExpr("node_id AS repo_id", *_GROUP, "position", "pull"), "group-orders")
 
 
-def _offers(known: DataFrame, degrees: DataFrame, popular: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
-    """Each person's candidates: the neighbours of their repositories, and the most popular new ones.
+def _offers(known: DataFrame, orders: DataFrame, count: int) -> DataFrame:
+    """Each person's candidates with a ``score``: the first new repositories of each of their groups.
 
-    In the order of popularity, the latter stand at the very top or closely after one of the person's own
-    repositories, and no lower than their number of links plus ``count``.
+    In a group's order, these stand at the very top or closely after one of the person's own
+    repositories, and no lower than the number of those plus ``count``.
     """
-    links = lookup_join(known, degrees, ["login"])
-    nearby = links.join(neighbours, "repo_id").selectExpr(
-        "login", "candidate AS repo_id", "people", "pull / degree AS pull"
-    )
-    owned_places = lookup_join(links, popular, ["repo_id"]).where(f"position < degree + {count}")
-    starts = owned_places.select("login", "position").union(degrees.selectExpr("login", "0L"))
-    places = starts.selectExpr("login", f"explode(sequence(position + 1, position + {count})) AS position")
-    return nearby.union(lookup_join(places, popular, ["position"], "inner").selectExpr(*_LINK, "people", "0D"))
+    degrees = known.groupBy("login").agg(F.count("*").alias("degree"))
+    places = lookup_join(known, degrees, ["login"]).join(orders, "repo_id").drop("repo_id", "pull")
+    ties = places.groupBy("login", "degree", *_GROUP).agg(F.count("*").alias("links"))
+    own = lookup_join(places, ties, ["login", "degree", *_GROUP]).where(f"position < links + {count}")
+    starts = own.unionByName(ties.withColumn("position", F.lit(0)))
+    following = starts.withColumn("position", F.expr(f"explode(sequence(position + 1, position + {count}))"))
+    offered = lookup_join(following, orders, [*_GROUP, "position"], "inner")
+    return offered.selectExpr(*_LINK, "pull * links / degree AS score")

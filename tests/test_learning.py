@@ -114,6 +114,17 @@ def test_a_suggested_type_depends_on_the_title_alone(spark, awkward_dir):
     assert {kind for _, kind in pairs} <= {"type: defect", "type: docs"}
 
 
+def test_thousands_of_types_are_told_apart(spark):
+    issues = spark.range(20_000).selectExpr(
+        "'o/r' AS repo_full_name",
+        "id AS issue_number",
+        "concat('part', id % 10000) AS title",
+        "to_json(array(concat('type: ', id % 10000))) AS labels",
+        "if(id < 10000, TIMESTAMP_NTZ '2026-01-01', TIMESTAMP_NTZ '2026-02-01') AS created_at",
+    )
+    assert suggest_types(issues, TRAINING_CUTOFF).quality["accuracy"] == 1
+
+
 def test_segments_are_tight_and_distances_exact(spark, large_dir):
     metrics = run_sql(large_dir, BASE_METRICS).to_pandas().set_index("repo_id")
     found = queries.segment_repositories(spark, large_dir).toPandas().set_index("repo_id").loc[metrics.index]
@@ -203,6 +214,18 @@ def test_a_steady_repository_is_forecast_to_stay_steady(spark):
     assert sorted(forecasts.collect()) == [("o/ancient", 0, 0), ("o/steady", pytest.approx(14), 14)]
 
 
+def test_every_past_week_bears_on_the_forecast(spark):
+    def commits(repository, weeks_ago, count):
+        day = FORECAST_WEEK - timedelta(weeks=weeks_ago)
+        written = {"repo_full_name": repository, "author_date": datetime.combine(day, time(12)), "file_date": day}
+        return [{**written, "sha": f"{day}/{n}"} for n in range(count)]
+
+    alike = [row for name in ("o/calm", "o/once_busy") for weeks in range(1, 14) for row in commits(name, weeks, 5)]
+    rows = frame(spark, "raw_commits", *alike, *commits("o/once_busy", 12, 50))
+    forecasts = dict(forecast_commits(rows, FORECAST_WEEK).predictions.drop("actual_commits").collect())
+    assert forecasts["o/once_busy"] > forecasts["o/calm"]
+
+
 @pytest.mark.parametrize(
     "query",
     [
