@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from forgelake.functions.dates import day_of, start_of, within_days
 from forgelake.functions.numbers import or_zero, safe_ratio
 from forgelake.functions.text import ROBOT_SUFFIX, is_person
+from forgelake.sources.scratch import materialize
 from forgelake.timeline import RECENT_DAYS
 
 # A spike lies this many standard deviations above the mean of the days before it.
 SPIKE_DEVIATIONS = 4
 BASELINE_DAYS = 28
 
+# The feed begins on the first day with this share of a typical day's commits. Earlier dates are wrong clocks.
+LIVE_FEED_SHARE = 0.1
+
 _CHANGES = ("commits", "prs", "authors")
 
 
@@ -112,24 +116,23 @@ def punch_card(commits: DataFrame) -> DataFrame:
     return cells.withColumn("share", F.col("commits") / F.sum("commits").over(Window.partitionBy("repo_id")))
 
 
-def spikes(commits: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def spikes(commits: DataFrame, first_day: date | None = None) -> DataFrame:
     """The days on which a repository had far more distinct commits than in the four weeks before.
 
     Idle days count as zero. One is added to the variance, so that a few commits after a silence are no spike.
-    The commits must be complete from ``first_day`` on, and the first four weeks serve only as a baseline.
+    The four weeks from ``first_day`` on serve only as a baseline. Unless given, it is the day on which the feed begins.
     """
-    days = (
-        commits.withColumn("activity_date", day_of("author_date"))
-        .where(within_days("author_date", first_day, last_day))
-        .groupBy("repo_id", "activity_date")
-        .agg(F.count_distinct("commit_sha").alias("commits"))
-    )
+    by_day = commits.where("author_date IS NOT NULL").groupBy("repo_id", day_of("author_date").alias("activity_date"))
+    days = materialize(by_day.agg(F.count_distinct("commit_sha").alias("commits")), "daily-commits")
+    totals = days.groupBy("activity_date").agg(F.sum("commits").alias("total"))
+    typical = totals.agg(F.expr("sum(pow(total, 2)) / sum(total)")).scalar()
+    feed_start = totals.where(F.col("total") >= LIVE_FEED_SHARE * typical).agg(F.min("activity_date")).scalar()
     before = Window.partitionBy("repo_id").orderBy(F.unix_date("activity_date")).rangeBetween(-BASELINE_DAYS, -1)
     mean, mean_square = (or_zero(F.sum(F.pow("commits", power)).over(before)) / BASELINE_DAYS for power in (1, 2))
     deviations = (F.col("commits") - mean) / F.sqrt(mean_square - mean * mean + 1)
     return (
         days.withColumns({"usual_commits": mean, "deviations": deviations})
-        .where(F.col("activity_date") >= first_day + timedelta(days=BASELINE_DAYS))
+        .where(F.col("activity_date") >= F.date_add(F.lit(first_day) if first_day else feed_start, BASELINE_DAYS))
         .where(F.col("deviations") > SPIKE_DEVIATIONS)
     )
 

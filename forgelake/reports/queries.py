@@ -60,9 +60,9 @@ def commit_punch_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.punch_card(Models(spark, data_dir).stg_commits)
 
 
-def commit_spikes(spark: SparkSession, data_dir: str, calendar: DropCalendar = CALENDAR) -> DataFrame:
+def commit_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with a burst of commits, such as an import or a rewritten history, that can distort a score."""
-    return activity.spikes(Models(spark, data_dir).stg_commits, calendar.history_start, calendar.last_day)
+    return activity.spikes(Models(spark, data_dir).stg_commits)
 
 
 def robot_commit_share(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -111,13 +111,15 @@ FROM (SELECT repo_id, day_of_week, hour_of_day,
 COMMIT_SPIKES = f"""
 WITH days AS (
     SELECT repo_id, author_date::DATE AS activity_date, count(DISTINCT commit_sha) AS commits
-    FROM ({STG_COMMITS}) GROUP BY ALL)
+    FROM ({STG_COMMITS}) WHERE author_date IS NOT NULL GROUP BY ALL),
+totals AS (SELECT activity_date, sum(commits) AS total FROM days GROUP BY ALL),
+live AS (FROM totals WHERE total >= 0.1::DOUBLE * (SELECT sum(total ** 2) / sum(total) FROM totals))
 SELECT this.repo_id, this.activity_date, this.commits, ifnull(sum(past.commits), 0) / 28 AS usual_commits,
        (this.commits - usual_commits) / sqrt(ifnull(sum(past.commits ** 2), 0) / 28 - usual_commits ** 2 + 1)
            AS deviations
 FROM days this LEFT JOIN days past
   ON past.repo_id = this.repo_id AND this.activity_date - past.activity_date BETWEEN 1 AND 28
-WHERE this.activity_date BETWEEN '2025-10-29' AND '2026-02-10'
+WHERE this.activity_date >= (SELECT min(activity_date) + 28 FROM live)
 GROUP BY this.repo_id, this.activity_date, this.commits HAVING deviations > 4
 """
 

@@ -87,8 +87,8 @@ def test_an_earlier_commit_ends_being_a_newcomer(spark):
 
 
 def test_a_spike_is_judged_against_the_four_weeks_before(spark):
-    counts = {"2026-01-01": 28, "2026-01-29": 20, "2026-03-01": 4, "2026-03-02": 20}
+    counts = {"1970-01-01": 1, "2026-01-01": 28, "2026-01-29": 20, "2026-03-01": 4, "2026-03-02": 20}
     commits = clean_commits(raw_commits(spark, *(("ada", day) for day, count in counts.items() for _ in range(count))))
-    (spike,) = activity.spikes(commits, date(2026, 1, 1), date(2026, 3, 2)).collect()
+    (spike,) = activity.spikes(commits).collect()
     assert spike[:3] == ("o/r", date(2026, 3, 2), 20)
     assert spike.deviations == pytest.approx((20 - 1 / 7) / math.sqrt(16 / 28 - 1 / 49 + 1))
