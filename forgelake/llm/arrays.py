@@ -56,9 +56,14 @@ def equal_runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The positions that sort non-negative keys, equal ones staying in order. Small keys get a radix sort."""
+    return np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+
+
 def positions_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct non-negative key with its positions, both in ascending order."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    order = stable_order(keys)
     offsets = equal_runs(keys[order])
     for start, end in zip(offsets, offsets[1:]):
         yield int(keys[order[start]]), order[start:end]
@@ -97,12 +102,33 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer columns of one length. Bytes of equal significance lie together, so small values cost little."""
-    planes = (np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for column in columns)
-    return bytes([len(columns)]) + zstandard.compress(b"".join(planes), 1)
+    """Compress integer columns of one length.
+
+    An ascending column is stored as its steps. Bytes of equal significance lie together, and those that are zero
+    throughout are left out, so small values cost little. A header has each column's first value, kind and width.
+    """
+    header, planes = [len(columns), len(columns[0])], []
+    for column in columns:
+        values = np.ascontiguousarray(column, "<i8")
+        ascends = len(values) > 0 and bool((values[1:] >= values[:-1]).all())
+        first = values[0] if ascends else 0
+        values = values - np.append(first, values[:-1]) if ascends else values
+        width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
+        header += [first, ascends, width]
+        planes.append(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T[:width]).tobytes())
+    return zstandard.compress(b"".join([np.array(header, "<i8").tobytes(), *planes]), 1)
 
 
 def unpack(payload: bytes) -> np.ndarray:
     """The columns given to :func:`pack`, as the rows of a matrix."""
-    planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(payload[0], 8, -1)
-    return planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
+    data = zstandard.decompress(payload)
+    count, length = np.frombuffer(data, "<i8", 2).tolist()
+    header = np.frombuffer(data, "<i8", 2 + 3 * count)
+    columns, at = np.zeros((count, length), "<i8"), header.nbytes
+    for column, (first, ascends, width) in zip(columns, header[2:].reshape(count, 3).tolist()):
+        for plane in column.view(np.uint8).reshape(length, 8).T[:width]:
+            plane[:] = np.frombuffer(data, np.uint8, length, at)
+            at += length
+        if ascends:
+            column[:] = np.cumsum(column) + first
+    return columns

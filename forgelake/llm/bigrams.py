@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.arrays import GOLDEN, examples_of, factorize, find, mix, pack, positions_by_key, unpack
+from forgelake.llm.arrays import GOLDEN, examples_of, factorize, find, mix, pack
 from forgelake.llm.frames import stored
+from forgelake.llm.parcels import PARCEL, deliver, post, unwrap
 from forgelake.llm.text import hash_strings, slices, word_hashes
 
 BLOCK_BYTES = 6 << 20
@@ -50,11 +51,10 @@ class Block(NamedTuple):
         """For each token, ``context * len(keys) + token``. The last token, a boundary, is the first one's context."""
         return np.roll(self.tokens, 1) * len(self.keys) + self.tokens
 
-    def by_shard(self, codes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each shard, which of the pairs belong to it, and the keys of their contexts and words."""
+    def pairs(self, codes: np.ndarray, shards: int) -> list[np.ndarray]:
+        """The shard of each coded pair, and the keys of its context and its word."""
         contexts, words = (self.keys[part] for part in np.divmod(codes, len(self.keys)))
-        for shard, chosen in positions_by_key(pair_hashes(contexts, words) % np.uint64(shards)):
-            yield shard, chosen, contexts[chosen], words[chosen]
+        return [(pair_hashes(contexts, words) % np.uint64(shards)).view(np.int64), contexts, words]
 
 
 def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -62,18 +62,6 @@ def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(mix(contexts.view(np.uint64) + GOLDEN) + words.view(np.uint64))
 
 
-def pack_pairs(contexts: np.ndarray, words: np.ndarray, *values: np.ndarray) -> bytes:
-    """A parcel of pairs that are sorted by context, with any integers that belong to them."""
-    return pack(np.diff(contexts, prepend=0), words, *values)
-
-
-def unpack_pairs(parcel: bytes) -> np.ndarray:
-    """The columns given to :func:`pack_pairs`."""
-    columns = unpack(parcel)
-    columns[0] = np.cumsum(columns[0])
-    return columns
-
-
 def read_block(batch: pa.RecordBatch, ranks: Ranks) -> Block:
     """Tokenize the ``text`` of a batch. A null text is empty, and so has only its boundary."""
     hashes, lengths = _token_hashes(batch)
@@ -98,14 +86,14 @@ def count_words(docs: DataFrame, ranked_words: int) -> tuple[DataFrame, Ranks]:
 
 
 def count_pairs(docs: DataFrame, ranks: Ranks, shards: int) -> DataFrame:
-    """Two rows per ``shard``: a parcel of the ``pairs`` seen once, and one of those ``repeated``, with their counts.
+    """Two rows per ``shard``: a parcel of the ``pairs`` seen once, and one of those ``repeated``.
 
-    ``n_pairs`` says how many a parcel holds and ``n_twice`` how many of them were seen exactly twice.
+    A parcel packs contexts, words and counts. It has ``n_pairs``, of which ``n_twice`` were seen exactly twice.
     """
     texts = docs.select(F.col("text").cast("string"))
-    parcels = texts.mapInArrow(partial(_post_counts, ranks, shards), "shard bigint, pairs binary")
+    parcels = deliver(texts.mapInArrow(partial(_post_counts, ranks, shards), PARCEL), shards)
     schema = "shard bigint, repeated boolean, n_pairs bigint, n_twice bigint, pairs binary"
-    return stored(parcels.groupBy("shard").applyInArrow(_merge_counts, schema), "pair-counts")
+    return stored(parcels.groupBy("route").applyInArrow(_merge_counts, schema), "pair-counts")
 
 
 def _token_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -128,15 +116,11 @@ def _post_counts(ranks: Ranks, shards: int, batches: Iterator[pa.RecordBatch]) -
     for batch in slices(batches, BLOCK_BYTES):
         block = read_block(batch, ranks)
         codes, counts = np.unique(block.pair_codes(), return_counts=True)
-        parcels = [
-            {"shard": shard, "pairs": pack_pairs(contexts, words, counts[chosen])}
-            for shard, chosen, contexts, words in block.by_shard(codes, shards)
-        ]
-        yield pa.RecordBatch.from_pylist(parcels)
+        yield from post([*block.pairs(codes, shards), counts], shards).to_batches()
 
 
 def _merge_counts(parcels: pa.Table) -> pa.Table:
-    contexts, words, counts = np.concatenate([unpack_pairs(parcel) for parcel in parcels["pairs"].to_pylist()], axis=1)
+    shards, contexts, words, counts = unwrap(parcels)
     _, numbers = factorize(pair_hashes(contexts, words))
     examples, counts = examples_of(numbers), np.bincount(numbers, counts).astype(np.int64)
     contexts, words, rows = contexts[examples], words[examples], []
@@ -144,6 +128,6 @@ def _merge_counts(parcels: pa.Table) -> pa.Table:
         chosen = np.flatnonzero((counts > 1) == repeated)
         chosen = chosen[np.lexsort((words[chosen], contexts[chosen]))]
         sizes = {"n_pairs": len(chosen), "n_twice": int((counts[chosen] == 2).sum())}
-        parcel = pack_pairs(contexts[chosen], words[chosen], counts[chosen])
-        rows.append({"shard": parcels["shard"][0].as_py(), "repeated": repeated, **sizes, "pairs": parcel})
+        parcel = pack(contexts[chosen], words[chosen], counts[chosen])
+        rows.append({"shard": shards[0], "repeated": repeated, **sizes, "pairs": parcel})
     return pa.Table.from_pylist(rows)

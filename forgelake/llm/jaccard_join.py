@@ -25,21 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.arrays import (
-    equal_runs,
-    factorize,
-    find,
-    mix,
-    offsets_of,
-    owners_of,
-    pack,
-    positions_by_key,
-    ranges,
-    run_sums,
-    to_lists,
-    unpack,
-)
+from forgelake.llm.arrays import equal_runs, factorize, find, mix, offsets_of, owners_of, ranges, run_sums, to_lists
 from forgelake.llm.frames import filter_by_key, of_text, row_key, stored
+from forgelake.llm.parcels import PARCEL, deliver, post, unwrap
 from forgelake.llm.prefix_tree import PrefixTree
 from forgelake.llm.text import Ragged, slices, window_hashes, word_hashes
 from forgelake.operators.components import connected_components
@@ -49,7 +37,9 @@ from forgelake.operators.joins import lookup_join
 _SCREEN_MARGIN = 10
 _SCREEN_BATCH_BYTES = 16 << 20
 _SHINGLES_PER_BUCKET = 4_000_000
-_BUCKETS_PER_TALLY = 4
+
+# In the screen, stands for the set of a shingle or the shingle of a credit. It is the id of the empty set.
+_NONE = 0
 
 
 @dataclass(frozen=True)
@@ -141,13 +131,9 @@ def _screen(docs: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFra
     """
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism, total // _SHINGLES_PER_BUCKET)
-    parcels = docs.select("text").mapInArrow(
-        partial(_post_prefixes, settings, buckets), "bucket int, postings binary, owners binary"
-    )
-    tallies = -(-buckets // _BUCKETS_PER_TALLY)
-    by_bucket = parcels.groupBy("bucket")
-    found = by_bucket.applyInArrow(lambda bucket: _count_shared(bucket, tallies), "tally bigint, counts binary")
-    shared = found.groupBy("tally").applyInArrow(_total_shared, "set_id bigint, shared bigint")
+    posted = deliver(docs.select("text").mapInArrow(partial(_post_prefixes, settings, buckets), PARCEL), buckets)
+    found = posted.groupBy("route").applyInArrow(lambda bucket: _count_shared(bucket, buckets), PARCEL)
+    shared = deliver(found, buckets).groupBy("route").applyInArrow(_total_shared, "set_id bigint, shared bigint")
     sets = rows.groupBy("set_id").agg(F.min("row").alias("row"), F.min("n_shingles").alias("size"))
     enough = _at_least(F.col("shared"), settings.threshold / _SCREEN_MARGIN, F.col("size"))
     return stored(sets.join(shared, "set_id").where(enough).select("row"), "screened")
@@ -156,7 +142,8 @@ def _screen(docs: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFra
 def _post_prefixes(settings: JoinSettings, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each shingle of the longer prefixes to its bucket, at most once per batch however common it is.
 
-    A shingle that repeats within the batch is credited to its sets at once, and travels without an owner.
+    An entry is (bucket, set, shingle, credit). A shingle that repeats within the batch travels without a set, and
+    its sets are credited with it at once.
     """
     for batch in slices(batches, _SCREEN_BATCH_BYTES):
         parts = [_longer_prefixes(part["text"], settings) for part in slices([batch])]
@@ -166,20 +153,13 @@ def _post_prefixes(settings: JoinSettings, buckets: int, batches: Iterator[pa.Re
         runs = equal_runs(shingles)
         repeats = np.diff(runs) > 1
         credit = np.bincount(owners[np.repeat(repeats, np.diff(runs))], minlength=len(set_ids))
-        shingles, owners = shingles[runs[:-1]].view(np.int64), np.where(repeats, -1, owners[runs[:-1]])
-
-        credited, nothing = np.flatnonzero(credit), np.zeros(0, np.int64)
-        posted, paid = dict(positions_by_key(shingles % buckets)), dict(positions_by_key(credited % buckets))
-        parcels = {"bucket": pa.array(sorted(posted | paid), pa.int32()), "postings": [], "owners": []}
-        for bucket in parcels["bucket"].to_pylist():
-            sent, due = posted.get(bucket, nothing), credited[paid.get(bucket, nothing)]
-            sent = sent[np.argsort(owners[sent])]
-            named, counts = np.unique(owners[sent][owners[sent] >= 0], return_counts=True)
-            parcels["postings"].append(shingles[sent].tobytes())
-            accounts = set_ids[np.append(named, due)], np.append(counts, 0 * due), np.append(0 * named, credit[due])
-            parcels["owners"].append(pack(*accounts))
-        if posted:
-            yield pa.record_batch(parcels)
+        distinct, owners = shingles[runs[:-1]].view(np.int64), np.where(repeats, -1, owners[runs[:-1]])
+
+        by_owner, due = np.argsort(owners), np.flatnonzero(credit)
+        distinct, holders = distinct[by_owner], np.append(set_ids, _NONE)[owners[by_owner]]
+        postings = [distinct % buckets, holders, distinct, np.zeros_like(distinct)]
+        credits = [set_ids[due] % buckets, set_ids[due], np.full_like(due, _NONE), credit[due]]
+        yield from post(list(map(np.append, postings, credits)), buckets).to_batches()
 
 
 def _longer_prefixes(texts: pa.Array, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,34 +170,23 @@ def _longer_prefixes(texts: pa.Array, settings: JoinSettings) -> tuple[np.ndarra
     return _set_ids(sets), lengths, sets.values[ranges(sets.offsets[:-1], lengths)]
 
 
-def _count_shared(parcels: pa.Table, tallies: int) -> pa.Table:
-    """How many of one bucket's shingles each set shares, packed for the tallies that add these numbers up.
+def _count_shared(parcels: pa.Table, buckets: int) -> pa.Table:
+    """How many of one bucket's shingles each set shares, posted to the bucket that adds up that set's numbers."""
+    _, set_ids, shingles, credit = unwrap(parcels)
+    _, numbers = factorize(shingles)
+    shared = np.where(credit > 0, credit, np.bincount(numbers)[numbers] > 1)
+    counted = np.flatnonzero((shared > 0) & (set_ids != _NONE))
+    set_ids, shared = _sum_by_set(set_ids[counted], shared[counted])
+    return post([set_ids % buckets, set_ids, shared], buckets)
 
-    A parcel lists the shingles without an owner first, then those of each owner.
-    """
-    postings = [np.frombuffer(payload, np.int64) for payload in parcels["postings"].to_pylist()]
-    shingles = np.sort(np.concatenate(postings))
-    repeated = np.unique(shingles[1:][shingles[1:] == shingles[:-1]])
-    found = []
-    for posted, payload in zip(postings, parcels["owners"].to_pylist()):
-        set_ids, counts, credit = unpack(payload)
-        met = find(repeated, posted[len(posted) - counts.sum() :]) >= 0
-        shared = credit + run_sums(met.astype(np.int64), offsets_of(counts))
-        found.append([set_ids[shared > 0], shared[shared > 0]])
-    set_ids, shared = _sum_by_set(found)
-    packed = {tally: pack(set_ids[chosen], shared[chosen]) for tally, chosen in positions_by_key(set_ids % tallies)}
-    return pa.table({"tally": pa.array(packed, pa.int64()), "counts": pa.array(packed.values(), pa.binary())})
-
-
-def _total_shared(tally: pa.Table) -> pa.Table:
-    set_ids, shared = _sum_by_set([unpack(payload) for payload in tally["counts"].to_pylist()])
-    return pa.table({"set_id": set_ids, "shared": shared})
-
-
-def _sum_by_set(parts: list) -> tuple[np.ndarray, np.ndarray]:
-    set_ids, counts = np.concatenate(parts, axis=1)
+
+def _total_shared(parcels: pa.Table) -> pa.Table:
+    return pa.table(_sum_by_set(*unwrap(parcels)[1:]), ["set_id", "shared"])
+
+
+def _sum_by_set(set_ids: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     distinct, numbers = factorize(set_ids)
-    return distinct, np.bincount(numbers, counts).astype(np.int64)
+    return [distinct, np.bincount(numbers, counts).astype(np.int64)]
 
 
 def _ordered_sets(docs: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -15,14 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.arrays import offsets_of, pack, run_sums, to_lists, unpack
-from forgelake.llm.bigrams import BLOCK_BYTES, Block, Ranks, pack_pairs, pair_hashes, read_block, unpack_pairs
+from forgelake.llm.arrays import offsets_of, pack, run_sums, stable_order, to_lists, unpack
+from forgelake.llm.bigrams import BLOCK_BYTES, Block, Ranks, pair_hashes, read_block
 from forgelake.llm.frames import stored
+from forgelake.llm.parcels import PARCEL, deliver, post, unwrap
 from forgelake.llm.pitman_yor import PitmanYorModel, WordFigures
 from forgelake.llm.text import slices
 
 _BLOCK = "doc_ids array<bigint>, n_tokens bigint, keys binary, tokens binary, lengths binary, unranked array<bigint>"
-_PARCEL = "block bigint, shard bigint, parcel binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -38,8 +38,7 @@ def score_texts(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     tokenized = texts.mapInArrow(partial(_tokenize, model.ranks), _BLOCK)
     blocks = stored(tokenized.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
 
-    questions = blocks.drop("doc_ids", "unranked").mapInArrow(partial(_ask, model.shards), _PARCEL)
-    answers = stored(_answered(questions, model, blocks.agg(F.sum("n_tokens")).first()[0] or 0), "pair-answers")
+    answers = stored(_answers(blocks, model).withColumnRenamed("route", "block"), "pair-answers")
     answered = blocks.drop("unranked").unionByName(answers, allowMissingColumns=True)
     unranked = blocks.select("block", F.explode("unranked").alias("key")).join(model.words, "key")
     scores = stored(_score_blocks(answered, stored(unranked, "word-answers"), model), "scores")
@@ -54,7 +53,7 @@ def _tokenize(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             {
                 "doc_ids": pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"]),
                 "n_tokens": [len(block.tokens)],
-                "keys": [pack(np.diff(block.keys, prepend=0))],
+                "keys": [pack(block.keys)],
                 "tokens": [pack((block.tokens - len(unranked)) % len(block.keys))],
                 "lengths": [pack(block.lengths)],
                 "unranked": to_lists(unranked, np.array([0, len(unranked)])),
@@ -64,44 +63,52 @@ def _tokenize(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _stored_block(rows: pa.Table | pa.RecordBatch, row: int) -> Block:
     """A block as :func:`_tokenize` stored it: its tokens counted from the first ranked word, so most are small."""
-    steps, tokens, lengths = (unpack(rows[name][row].as_py())[0] for name in Block._fields)
-    keys = np.cumsum(steps)
+    keys, tokens, lengths = (unpack(rows[name][row].as_py())[0] for name in Block._fields)
     return Block(keys, (tokens + np.searchsorted(keys, 0)) % len(keys), lengths)
 
 
-def _ask(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answers(blocks: DataFrame, model: PitmanYorModel) -> DataFrame:
+    """Parcels with (block, shard, customers, summed tables) for each distinct pair of each block.
+
+    Where there is far more text to score than was learned from, several copies of each shard share the work.
+    """
+    askers, tokens = blocks.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    copies = max(1, tokens // (model.shards * model.sampling.shard_tokens))
+    posted = blocks.drop("doc_ids", "unranked").mapInArrow(partial(_ask, model.shards, copies), PARCEL)
+    questions = deliver(posted, model.shards * copies).groupBy("route")
+    shards = model.pairs.selectExpr("pairs", f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1)) route")
+    met = questions.cogroup(shards.groupBy("route"))
+    return deliver(met.applyInArrow(lambda asked, shard: _answer(asked, shard, askers), PARCEL), askers)
+
+
+def _ask(shards: int, copies: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, name in enumerate(batch["block"].to_pylist()):
-            block = _stored_block(batch, row)
+            block, copy = _stored_block(batch, row), np.random.default_rng(name).integers(copies)
             codes, _ = np.unique(block.pair_codes(), return_counts=True)
-            parcels = [
-                {"block": name, "shard": shard, "parcel": pack_pairs(contexts, words)}
-                for shard, _, contexts, words in block.by_shard(codes, shards)
-            ]
-            yield pa.RecordBatch.from_pylist(parcels)
+            shard, contexts, words = block.pairs(codes, shards)
+            entries = [shard * copies + copy, np.full(len(codes), name), contexts, words]
+            yield from post(entries, shards * copies).to_batches()
 
 
-def _answered(questions: DataFrame, model: PitmanYorModel, tokens: int) -> DataFrame:
-    """Where there is far more text to score than was learned from, several copies of each shard share the work."""
-    copies = max(1, tokens // (model.shards * model.sampling.shard_tokens))
-    asking = questions.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)))
-    answering = model.pairs.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))"))
-    return asking.groupBy("shard", "copy").cogroup(answering.groupBy("shard", "copy")).applyInArrow(_answer, _PARCEL)
-
-
-def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    """Replace each parcel of pairs by their customers and summed tables. Pairs seen once are given no tables."""
+def _answer(questions: pa.Table, shard: pa.Table, askers: int) -> pa.Table:
+    """Send back the customers and summed tables of the pairs asked for. Pairs seen once are given no tables."""
     if not questions.num_rows:
-        return questions.drop_columns("copy")
+        return questions
     hashes, figures = [np.zeros(0, np.uint64)], []
-    for contexts, words, customers, *tables in map(unpack_pairs, shard["pairs"].to_pylist()):
+    for contexts, words, customers, *tables in map(unpack, shard["pairs"].to_pylist()):
         hashes.append(pair_hashes(contexts, words))
         figures.append([customers, *(tables or [0 * customers])])
     known = np.concatenate([*figures, [[0], [0]]], axis=1)
-    asked = [pair_hashes(*unpack_pairs(parcel)) for parcel in questions["parcel"].to_pylist()]
-    found = pc.index_in(np.concatenate(asked), pa.array(np.concatenate(hashes))).fill_null(-1).to_numpy()
-    answers = [pack(*known[:, part]) for part in np.split(found, np.cumsum([len(part) for part in asked])[:-1])]
-    return questions.select(["block", "shard"]).append_column("parcel", pa.array(answers))
+    route, block, contexts, words = unwrap(questions)
+    found = pc.index_in(pair_hashes(contexts, words), pa.array(np.concatenate(hashes))).fill_null(-1).to_numpy()
+    return post([block, route, *known.take(found, axis=1)], askers)
+
+
+def _discounted(answers: pa.Table, discount: float, samples: int) -> np.ndarray:
+    """The customers of each pair less the discount for its mean tables, by shard and then as they were asked for."""
+    _, shard, customers, tables = unwrap(answers)
+    return (customers - discount * np.where(customers > 1, tables / samples, customers))[stable_order(shard)]
 
 
 def _score_blocks(answered: DataFrame, unranked: DataFrame, model: PitmanYorModel) -> DataFrame:
@@ -110,13 +117,11 @@ def _score_blocks(answered: DataFrame, unranked: DataFrame, model: PitmanYorMode
     base_total = model.tokens + model.vocabulary + 1
 
     def score(rows: pa.Table, joined: pa.Table) -> pa.Table:
-        row_of = {shard: row for row, shard in enumerate(rows["shard"].to_pylist())}
-        block = _stored_block(rows, row_of[None])
+        row = pc.index(rows["keys"].is_valid(), True).as_py()
+        block = _stored_block(rows, row)
         codes, pair_of_token = np.unique(block.pair_codes(), return_inverse=True)
         seated = np.empty(len(codes))
-        for shard, chosen, _, _ in block.by_shard(codes, shards):
-            customers, tables = unpack(rows["parcel"][row_of[shard]].as_py())
-            seated[chosen] = customers - discount * np.where(customers > 1, tables / sampling.samples, customers)
+        seated[stable_order(block.pairs(codes, shards)[0])] = _discounted(rows, discount, sampling.samples)
 
         context, word = np.divmod(codes, len(block.keys))
         counts, *samples = figures.of(block.keys, joined)
@@ -126,7 +131,7 @@ def _score_blocks(answered: DataFrame, unranked: DataFrame, model: PitmanYorMode
         offsets = offsets_of(block.lengths)
         return pa.table(
             {
-                "doc_id": rows["doc_ids"][row_of[None]].values,
+                "doc_id": rows["doc_ids"][row].values,
                 "n_tokens": block.lengths,
                 "n_known": run_sums((counts > 0).astype(np.int64)[block.tokens], offsets),
                 "base_score": run_sums(np.log10((counts + 1) / base_total)[block.tokens], offsets),

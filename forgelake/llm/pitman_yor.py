@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.arrays import factorize, find
-from forgelake.llm.bigrams import Ranks, count_pairs, count_words, pack_pairs, unpack_pairs
+from forgelake.llm.arrays import factorize, find, pack, unpack
+from forgelake.llm.bigrams import Ranks, count_pairs, count_words
 from forgelake.llm.frames import stored
 from forgelake.llm.seating import draw_appetites, draw_tables
 from forgelake.sources.scratch import LoopState
@@ -130,7 +130,7 @@ def _estimate_discount(once: int | None, twice: int | None) -> float:
 
 def _unranked_keys(column: str) -> Column:
     def keys_of(parcels: pa.Array) -> pa.Array:
-        keys = (unpack_pairs(parcel.as_py())[:2] for parcel in parcels)
+        keys = (unpack(parcel.as_py())[:2] for parcel in parcels)
         return pa.array([np.unique(both[both < 0]) for both in keys], pa.list_(pa.int64()))
 
     return F.arrow_udf(keys_of, "array<bigint>")(column)
@@ -145,7 +145,7 @@ def _reseat_pairs(
     """
 
     def reseat(shard: pa.Table, unranked: pa.Table) -> pa.Table:
-        contexts, dishes, customers, *kept = unpack_pairs(shard["pairs"][0].as_py())
+        contexts, dishes, customers, *kept = unpack(shard["pairs"][0].as_py())
         keys, numbers = factorize(np.append(contexts, dishes))
         (context, dish), (appetite, root) = np.split(numbers, 2), figures.of(keys, unranked)
         random = np.random.default_rng([sampling.seed, sweep + 1, shard["shard"][0].as_py()])
@@ -154,7 +154,7 @@ def _reseat_pairs(
         shared = (np.bincount(side, customers - tables, len(keys)).astype(np.int64) for side in (context, dish))
         by_word = pa.StructArray.from_arrays([keys, *shared], ["key", "in_restaurant", "for_dish"])
         sharing = pa.ListArray.from_arrays([0, len(keys)], by_word)
-        parcel = pack_pairs(contexts, dishes, customers, sum(kept) + tables * (sweep >= sampling.burn_in))
+        parcel = pack(contexts, dishes, customers, sum(kept) + tables * (sweep >= sampling.burn_in))
         return pa.table({"shard": shard["shard"], "pairs": [parcel], "sharing": sharing})
 
     shards = seated.select("shard", "pairs").groupBy("shard")

@@ -69,7 +69,8 @@ def test_groups_equal_those_of_all_pairs(spark, set_conf, chosen):
     assert bag(near_copy_groups(with_clashes(documents(spark, rows)), chosen)) == Counter(expected)
 
 
-def test_every_link_between_different_sets_is_listed(spark):
+def test_every_link_between_different_sets_is_listed(spark, monkeypatch):
+    monkeypatch.setattr("forgelake.llm.parcels.FAN_OUT", 2)
     rows = drifting_families(7)
     links, membership = similar_pairs(documents(spark, rows), JoinSettings(tile_size=5))
     sets = {set_id: shingles(rows[doc_id][1]) for doc_id, set_id in membership.collect()}

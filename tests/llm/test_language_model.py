@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from forgelake.llm import seating
+from forgelake.llm import parcels, seating
 from forgelake.llm.perplexity import score_texts
 from forgelake.llm.pitman_yor import Sampling, fit_pitman_yor
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes, words_of
@@ -109,10 +109,11 @@ def test_each_sample_is_a_distribution_and_predictions_are_their_mean(spark, mod
     assert (10**scores).sum() < 1
 
 
-def test_scores_do_not_depend_on_partitioning_or_on_how_much_is_scored(spark, training, model, set_conf):
+def test_scores_depend_neither_on_partitions_and_relays_nor_on_volume(spark, training, model, set_conf, monkeypatch):
     docs = documents(spark, list(enumerate(training)))
     expected = dict(score_texts(docs, model).select("doc_id", "score").collect())
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)
     again = fit_pitman_yor(docs.repartition(2), QUICK)
     scores = score_texts(documents(spark, list(enumerate(training)) * 3), again).collect()
     assert [row.score for row in scores] == pytest.approx([expected[row.doc_id] for row in scores])

@@ -42,4 +42,5 @@ def test_slices_keep_all_rows_in_order():
 @settings(deadline=None, database=None)
 def test_packed_columns_come_back(values):
     column = np.array(values, np.int64)
-    assert unpack(pack(column, column[::-1])).tolist() == [values, values[::-1]]
+    payload = pack(column, np.sort(column), 0 * column)
+    assert unpack(payload).tolist() == [values, sorted(values), [0] * len(values)]
