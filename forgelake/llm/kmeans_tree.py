@@ -21,7 +21,7 @@ class _Branch(NamedTuple):
 
 
 class KMeansTree:
-    """Clusters within clusters, split until at most ``leaf_points`` of the sample are left or all are equal.
+    """Clusters within clusters, split until about ``leaf_points`` of the sample are left or all are equal.
 
     Leaves are numbered depth first, so that leaves with close numbers tend to be close in space.
     """
@@ -34,7 +34,7 @@ class KMeansTree:
         while pending:
             points, siblings, place = pending.pop()
             is_root = not self._branches
-            clusters = min(branching, -(-len(points) // leaf_points))
+            clusters = min(branching, len(points) // leaf_points)
             centroids = kmeans(points, clusters, random) if clusters > 1 else points[:1]
             used, members = zip(*positions_by_key(nearest_centroid(points, centroids)))
             if len(used) == 1 and not is_root:

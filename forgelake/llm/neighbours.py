@@ -63,10 +63,10 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, recall: floa
     return search(index, queries, k, calibration.visits).withColumn("measured_recall", F.lit(calibration.recall))
 
 
-def build_index(vectors: DataFrame, branching: int = 16, leaf_size: int = 32, sample_size: int = 32_768) -> VectorIndex:
+def build_index(vectors: DataFrame, branching: int = 16, leaf_size: int = 64, sample_size: int = 32_768) -> VectorIndex:
     """Index all usable vectors under a tree fitted on at most ``sample_size`` of them.
 
-    Leaves hold up to about ``leaf_size`` vectors while the sample allows; beyond that they grow with the table.
+    Leaves hold about ``leaf_size`` vectors while the sample allows; beyond that they grow with the table.
     """
     total, dimensions = vectors.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
     sample = _matrix(_sample(vectors, sample_size)["embedding"], dimensions) if total else np.zeros((1, dimensions))
@@ -106,7 +106,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int, visits: int, tile_siz
     dimensions = index.dimensions
     _, cell_of = np.unique(offsets_of(index.leaf_sizes)[:-1] // tile_size, return_inverse=True)
     route = partial(_route, index.tree, dimensions, index.leaf_sizes, cell_of, visits, k)
-    routes = stored(queries.mapInArrow(route, _ROUTE), "routes")
+    # A traversal costs far more than moving its query, so the queries are dealt out whatever their bytes.
+    tasks = max(queries.sparkSession.sparkContext.defaultParallelism, queries.count() // tile_size)
+    routes = stored(queries.repartition(tasks, "vec_id").mapInArrow(route, _ROUTE), "routes")
 
     # A cell's vectors are cut into rows of tiles, and its queries into columns.
     rows = np.maximum(np.bincount(cell_of, index.leaf_sizes).astype(np.int64) // tile_size, 1)
