@@ -77,7 +77,11 @@ def build_index(vectors: DataFrame, branching: int = 16, leaf_size: int = 64, sa
 
 
 def calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, sample_size: int = 256) -> Calibration:
-    """The fewest leaf visits with which at most ``sample_size`` usable queries find ``recall`` of their true ``k``."""
+    """The leaf visits with which usable queries find ``recall`` of their true ``k`` nearest.
+
+    At most ``sample_size`` queries are compared with all vectors. The visits are then widened until the recall of
+    those queries is two standard errors above what is wanted.
+    """
     sample, dimensions = _sample(queries, sample_size), index.dimensions
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,14 +91,16 @@ def calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, sam
     truth = _best(index.vectors.mapInArrow(compare, _FOUND), k).toArrow()
     if not truth.num_rows:
         return Calibration(1, 1.0)
-    askers, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-    found_at_visit = np.zeros(index.tree.leaves)
-    for query_id, query in zip(sample["vec_id"].to_numpy(), _matrix(sample["embedding"], dimensions)):
-        in_leaf = np.bincount(leaves[askers == query_id], minlength=index.tree.leaves)
-        found_at_visit += in_leaf[list(index.tree.best_bins(query))]
-    reached = found_at_visit.cumsum() / truth.num_rows
-    visits = min(int(np.searchsorted(reached, recall)) + 1, index.tree.leaves)
-    return Calibration(visits, float(reached[visits - 1]))
+    askers, leaves = np.searchsorted(sample["vec_id"], truth["query_id"]), truth["leaf"].to_numpy()
+    found_at = np.zeros(len(leaves), np.int64)
+    for asker, query in enumerate(_matrix(sample["embedding"], dimensions)):
+        found_at[askers == asker] = np.argsort(list(index.tree.best_bins(query)))[leaves[askers == asker]]
+    visits = 1
+    while True:
+        recalls = np.bincount(askers, found_at < visits) / np.maximum(np.bincount(askers), 1)
+        if recalls.mean() - 2 * recalls.std() / np.sqrt(len(recalls)) >= recall or visits > found_at.max():
+            return Calibration(visits, float(recalls.mean()))
+        visits += visits // 20 + 1
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, visits: int, tile_size: int = 4096) -> DataFrame:
