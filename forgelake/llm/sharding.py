@@ -1,8 +1,9 @@
 """Sharding by vector bin packing: bytes, tokens and rows are balanced together, and equal texts stay together.
 
-Groups are placed from the largest down, each where the dot product of its load with the shard's residual capacity is
+Each group of equal texts is placed where the dot product of its load with the shard's residual capacity is the
 highest (Panigrahy et al., 2011). A bounded number of the largest groups is placed first, in one sequence. All others
 are hashed into lanes of bounded size, and each lane fills its own share of the capacity that is left, in parallel.
+A few swaps then level the bytes.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ _PLACED = "group bigint, shard int"
 # A group too large for any shard is cut into pieces, about this many of which would fill a shard.
 _PIECES_PER_SHARD = 16
 
+# When levelling, a gap in bytes counts ten times as much as one in tokens or rows, and a shard offers so many groups.
+_GAP_WEIGHTS = np.array([10, 1, 1])
+_OFFERED_GROUPS = 96
+
 
 def with_loads(docs: DataFrame) -> DataFrame:
     """Add or replace ``size`` (UTF-8 bytes plus a separator), ``n_tokens`` (words) and ``text_hash``.
@@ -33,14 +38,14 @@ def with_loads(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"size": size, "n_tokens": of_text(word_counts, "bigint"), "text_hash": F.xxhash64("text")})
 
 
-def pack_shards(docs: DataFrame, shards: int, leading_groups: int = 4096, lane_groups: int = 8192) -> DataFrame:
+def pack_shards(docs: DataFrame, shards: int, leading_groups: int = 32, lane_groups: int = 1024) -> DataFrame:
     """Add or replace ``shard`` and ``slot``, both from 0, on rows that have the columns of :func:`with_loads`.
 
     Bytes come first: the shards end up nearly equal in bytes, and as equal in tokens and rows as that allows. Rows of
     one ``text_hash``, repeated rows among them, share a shard unless together they outweigh a whole shard; such a
     group is split by ``doc_id``. Slots have no gaps and follow ``doc_id``, nulls first. An empty table stays empty.
 
-    ``leading_groups`` are placed before the rest, which is packed in lanes of about ``lane_groups``.
+    Per shard, ``leading_groups`` are placed before the rest, which is packed in lanes of about ``lane_groups``.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
@@ -52,7 +57,8 @@ def pack_shards(docs: DataFrame, shards: int, leading_groups: int = 4096, lane_g
     rows = rows.withColumn("group", _group_key(rows, capacity[0]))
     loads = zip(_LOADS, (F.sum("size"), F.sum("n_tokens"), F.count("*")), capacity.tolist())
     groups = stored(rows.groupBy("group").agg(*((load / room).alias(name) for name, load, room in loads)), "groups")
-    placed = lookup_join(rows, _place_groups(groups, shards, leading_groups, lane_groups), ["group"])
+    placement = _place_groups(groups, shards, shards * leading_groups, shards * lane_groups)
+    placed = lookup_join(rows, placement, ["group"])
     numbered = with_positions(stored(placed, "placed-rows"), ["doc_id", "text_hash"], ["shard"])
     return numbered.select("row.*", "shard", (F.col("position") - 1).alias("slot"))
 
@@ -81,9 +87,41 @@ def _group_key(rows: DataFrame, shard_bytes: float) -> Column:
 
 
 def _pack(groups: pa.Table, residual: np.ndarray) -> pa.Table:
-    keys, loads = groups["group"].to_numpy(), _matrix(groups)
-    order = np.lexsort((keys, -loads.sum(axis=1)))
-    return pa.table({"group": keys[order], "shard": place_by_dot_product(loads[order], residual)})
+    groups = groups.sort_by("group")
+    groups = groups.take(_packing_order(_matrix(groups)))
+    bins = place_by_dot_product(_matrix(groups), residual)
+    _level_bytes(_matrix(groups), bins, residual)
+    return pa.table({"group": groups["group"], "shard": bins})
+
+
+def _packing_order(loads: np.ndarray) -> np.ndarray:
+    """The order in which to place the loads.
+
+    Going by size alone would use up the bytes before most rows were placed. So loads are told apart by their largest
+    dimension, and the kinds are worked off at the same pace, each from the largest down.
+    """
+    by_size = np.argsort(-loads.sum(axis=1), kind="stable")
+    kinds, sizes, progress = loads[by_size].argmax(axis=1), loads[by_size].sum(axis=1), np.zeros(len(loads))
+    for kind in np.unique(kinds):
+        own = sizes[kinds == kind]
+        progress[kinds == kind] = (own.cumsum() - own) / own.sum()
+    return by_size[np.argsort(progress, kind="stable")]
+
+
+def _level_bytes(loads: np.ndarray, bins: np.ndarray, residual: np.ndarray) -> None:
+    """Swap loads between the bins with the least and the most room for bytes, for as long as that narrows the gaps."""
+    for _ in range(4 * len(residual)):
+        full, empty = residual[:, 0].argmin(), residual[:, 0].argmax()
+        held = (np.flatnonzero(bins == side) for side in (full, empty))
+        given, taken = (members[:: len(members) // _OFFERED_GROUPS + 1] for members in held)
+        moved, gap = loads[given, None] - loads[taken], residual[empty] - residual[full]
+        left = np.linalg.norm((gap - 2 * moved) * _GAP_WEIGHTS, axis=2)
+        if left.min(initial=np.inf) >= np.linalg.norm(gap * _GAP_WEIGHTS):
+            return
+        one, other = np.unravel_index(left.argmin(), left.shape)
+        bins[given[one]], bins[taken[other]] = empty, full
+        residual[full] += moved[one, other]
+        residual[empty] -= moved[one, other]
 
 
 def _matrix(groups: pa.Table) -> np.ndarray:

@@ -30,12 +30,12 @@ def test_bytes_tokens_and_rows_are_balanced_together(spark):
     pick = random.Random(1)
     texts = [f"{n} " + pick.choice(["x ", "x" * 40 + " "]) * int(pick.paretovariate(2.5) * 9) for n in range(4000)]
     docs = documents(spark, list(enumerate(texts + pick.choices(texts[:40], k=800))))
-    rows = packed(docs, 8, leading_groups=50, lane_groups=1000)
+    rows = packed(docs, 8, leading_groups=6, lane_groups=125)
     by_shard = rows.groupby("shard")
     assert spread(by_shard["size"].sum()) < 0.002
     assert spread(by_shard.n_tokens.sum()) < 0.03 and spread(by_shard.size()) < 0.03
     assert rows.groupby("text").shard.nunique().max() == 1
-    again = packed(docs.repartition(5), 8, leading_groups=50, lane_groups=1000)
+    again = packed(docs.repartition(5), 8, leading_groups=6, lane_groups=125)
     assert set(zip(again.doc_id, again.shard, again.slot)) == set(zip(rows.doc_id, rows.shard, rows.slot))
 
 
