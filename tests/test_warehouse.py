@@ -1,8 +1,9 @@
 """Cases worked by hand for the cleaned layer and the star schema."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
+from forgelake.operators.incremental import LookBack
 from forgelake.scoring.metrics import repository_metrics
 from forgelake.warehouse import cleaning, marts
 from forgelake.warehouse.maintenance import merge_commits
@@ -105,5 +106,5 @@ def test_a_merge_that_looks_back_catches_a_late_commit_once(spark, table):
     written = {"stored": "2026-01-10", "late": "2026-01-08", "too late": "2026-01-07"}
     raw = frame(spark, "raw_commits", *({"sha": sha, "author_date": day} for sha, day in written.items()))
     for known in (raw.where("sha = 'stored'"), raw, raw):
-        merge_commits(table, known, look_back=timedelta(days=3))
+        merge_commits(table, known, look_back=LookBack(3, AS_OF))
     assert values(table.read(), "commit_sha") == ["late", "stored"]
