@@ -18,6 +18,8 @@ from forgelake.sources.scratch import LoopState, materialize
 
 BROADCAST_KEYS = 1_000_000
 
+# Texts are long, so the batches that Python workers receive are better bounded by size than by number.
+_SETTINGS = {**SKEW_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20)}
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Up to this many rows per group, Spark applies a limit on a row number before the shuffle too.
@@ -39,7 +41,7 @@ def stored(rows: DataFrame, place: str | LoopState) -> DataFrame:
 
     ``place`` is a label for a new table, or the state of a loop to replace.
     """
-    set_defaults(rows.sparkSession, SKEW_SETTINGS)
+    set_defaults(rows.sparkSession, _SETTINGS)
     with _dropping_shuffle_files(rows.sparkSession):
         return materialize(rows, place) if isinstance(place, str) else place.advance(rows)
 
