@@ -26,6 +26,9 @@ QUANTILE_ACCURACY = 10_000
 
 CLOSE_TIME_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
+# Sketches are merged by this many tasks before one task merges their results.
+MERGE_LANES = 32
+
 
 def daily_author_sketches(commits: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the known authors per repository and day."""
@@ -68,14 +71,18 @@ def frequent_values(rows: DataFrame, dimensions: Mapping[str, Column], share: fl
     """In each dimension, every value with at least ``share`` of the rows and none with under half that share.
 
     A frequent-items sketch that tracks k values is off by less than 3.5 / k of the rows. It is sized for
-    an error below a quarter of ``share``, and values are cut halfway between the two limits.
+    an error below a quarter of ``share``, and values are cut halfway between the two limits. The sketches of
+    all tasks are merged in two levels, first within lanes of values.
     """
     reported, tracked = int(2 / share) + 1, int(16 / share) + 1
     pairs = F.array(*(F.struct(F.lit(name).alias("dimension"), key.alias("key")) for name, key in dimensions.items()))
     return (
         rows.select(F.inline(pairs))
+        .groupBy("dimension", F.pmod(F.xxhash64("key"), F.lit(MERGE_LANES)))
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"))
         .groupBy("dimension")
-        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k(key, {reported}, {tracked}) AS top"))
+        .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {reported})"))
         .selectExpr("dimension", "total", "inline(top) AS (key_value, estimated_rows)")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total"))
         .drop("total")
