@@ -22,6 +22,10 @@ from forgelake.sources.scratch import NO_MARKER, scratch_folder
 
 SMALL_WRITE_BYTES = 128 << 20
 
+# An upsert compacts the table once its lists of superseded rows exceed both these bytes and this share of all bytes.
+TOLERATED_LIST_BYTES = 8 << 20
+TOLERATED_LIST_SHARE = 0.02
+
 # The name of a batch, or for each source of its rows the position that the batch reaches there.
 BatchId = str | Mapping[str, list[int]] | None
 
@@ -124,12 +128,14 @@ class StoredTable:
             superseded = version.superseded + ([] if self._scan(version, keys, listed).isEmpty() else listed)
             changed = replace(version, writes=[*version.writes, added], keys=list(keys), superseded=superseded)
             self._publish(changed, batch_id)
+            if self._size(superseded) > max(TOLERATED_LIST_BYTES, TOLERATED_LIST_SHARE * self._folder.size()):
+                self.compact()
         return self
 
     def compact(self, small_bytes: int = SMALL_WRITE_BYTES) -> StoredTable:
         """Merge the small writes of frequent loads into one. After upserts, write the current rows anew."""
         version = self._current()
-        small = [name for name in version.writes if Folder(self.spark, f"{self.path}/{name}").size() < small_bytes]
+        small = [name for name in version.writes if self._size([name]) < small_bytes]
         merged = version.writes if version.superseded else small
         if len(merged) > 1:
             written = self._write(version, self._rows(replace(version, writes=merged)).hint("rebalance"))
@@ -144,6 +150,9 @@ class StoredTable:
         in_use = {f"{self.path}/{name}" for name in (*version.writes, *version.superseded)}
         return [path for path in self._folder.glob("rows-*") if path not in in_use]
 
+    def _size(self, names: Sequence[str]) -> int:
+        return sum(Folder(self.spark, f"{self.path}/{name}").size() for name in names)
+
     def _near(self, batch: DataFrame, keys: Sequence[str]) -> Column:
         """A Bloom filter of the batch, unless the table is so small that Spark will broadcast it anyway."""
         if self._folder.size() <= broadcast_threshold(self.spark):

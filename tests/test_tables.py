@@ -60,6 +60,12 @@ def test_an_upsert_rewrites_no_stored_file(table, rows, set_conf, most_broadcast
     assert bag(table.compact().read(with_superseded=True)) == expected
 
 
+def test_a_table_is_written_anew_once_many_rows_are_superseded(table, rows, monkeypatch):
+    monkeypatch.setattr("forgelake.sources.tables.TOLERATED_LIST_BYTES", 0)
+    table.replace(rows((1, 1), (2, 1))).upsert(rows((1, 2)), ["key"])
+    assert bag(table.read(with_superseded=True)) == Counter([(1, 2), (2, 1)])
+
+
 def test_upserts_may_change_their_keys(table, rows):
     table.replace(rows((1, 1), (2, 5))).upsert(rows((1, 2)), ["key"]).upsert(rows((3, 5)), ["value"])
     assert bag(table.read()) == Counter([(1, 2), (3, 5)])
