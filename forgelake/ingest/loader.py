@@ -87,25 +87,25 @@ def load_drops(table: StoredTable, rows: DataFrame, entity: Entity, mode: Mode,
     stays with the earliest batch that has it, and when upserting with the latest.
     """
     loaded = loaded_days(table, entity.table)
-    new, others = set(days) - loaded, loaded - set(days)
-    if not new and table.exists():
+    new = set(days) - loaded
+    batch, batch_id, keys = rows.where(of_drops(new)), drops_id(entity.table, new), entity.keys
+    if not table.exists():
+        table.replace(batch, batch_id)
+        return
+    if not new:
         return
-    batch, batch_id = rows.where(of_drops(new)), drops_id(entity.table, new)
-    later = {day for day in others if day > max(days)}
-    is_later = of_drops(later)
-    is_earlier = ~is_later.eqNullSafe(True)
+
+    later = {day for day in loaded if day > max(days)}
+    of_later_batch, of_earlier_batch = of_drops(later), ~of_drops(later.union(days)).eqNullSafe(True)
     if mode is Mode.APPEND:
-        winning, losing = is_earlier, is_later if later else None
-    else:
-        winning, losing = is_later if later else None, is_earlier
-    of_other_batch = ~of_drops(loaded & set(days)).eqNullSafe(True)
+        batch = unmatched_rows(batch, table.read_near(batch, keys).where(of_earlier_batch), keys)
+    elif later:
+        batch = unmatched_rows(batch, table.read_near(batch, keys).where(of_later_batch), keys)
 
-    if winning is not None and table.exists():
-        batch = unmatched_rows(batch, table.read_near(batch, entity.keys).where(winning & of_other_batch), entity.keys)
-    if losing is None:
+    if mode is Mode.APPEND and not later:
         table.append(batch, batch_id)
     else:
-        table.upsert(batch, entity.keys, batch_id, among=losing & of_other_batch)
+        table.upsert(batch, keys, batch_id, among=of_later_batch if mode is Mode.APPEND else of_earlier_batch)
 
 
 @scratch_scope()
