@@ -22,8 +22,8 @@ BROADCAST_KEYS = 1_000_000
 _SETTINGS = {**SKEW_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20)}
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Up to this many rows per group, Spark applies a limit on a row number before the shuffle too.
-_EARLY_LIMIT = 1000
+# A sample is drawn in lanes of about this many rows, so that the candidates of a large class meet in many tasks.
+_LANE_ROWS = 16
 
 
 @contextmanager
@@ -73,7 +73,7 @@ def filter_by_key(rows: DataFrame, key: Column, keys: DataFrame, keep: bool) ->
 
 def least_keys(rows: DataFrame, classes: Sequence[str], count: int) -> DataFrame:
     """A repeatable sample of at most ``count`` rows per class, chosen by their hash ``key``."""
-    lanes = -(-count // _EARLY_LIMIT)
+    lanes = -(-count // _LANE_ROWS)
     in_lanes = rows.withColumn("lane", F.pmod("key", F.lit(lanes)))
     return top_per_group(in_lanes, [*classes, "lane"], ["key"], count // lanes).select(rows.columns)
 
