@@ -38,8 +38,11 @@ def stored_mark(table: StoredTable, cursor: str, among: Column | str = "true") -
     """The greatest stored ``cursor`` as a constant that a scan can filter on; null if there is none."""
     if not table.exists():
         return F.lit(None)
-    stored = table.read(with_superseded=True).where(among)
-    return F.lit(stored.agg(F.max(cursor).cast("string")).first()[0]).cast(stored.schema[cursor].dataType)
+    return _greatest(table.read(with_superseded=True).where(among), cursor)
+
+
+def _greatest(rows: DataFrame, cursor: str) -> Column:
+    return F.lit(rows.agg(F.max(cursor).cast("string")).first()[0]).cast(rows.schema[cursor].dataType)
 
 
 def past_mark(cursor: str, mark: Column) -> Column:
@@ -72,6 +75,20 @@ def merge_incremental(
     table.upsert(source.where(past_mark(cursor, mark)), keys)
 
 
+def merge_window(table: StoredTable, source: DataFrame, keys: Sequence[str], cursor: str, look_back: LookBack) -> None:
+    """Upsert the source rows later than ``look_back`` before the stored mark, which counts at most as the run day's end.
+
+    After a row with a wrong clock, each run thus takes a window of fixed length, so runs must be no further apart than
+    that. A finished run has moved the mark, and is therefore repeated only if its source has grown.
+    """
+    run = {f"{look_back.days} days back from {look_back.as_of}": [source.count()]}
+    if table.exists():
+        mark, day_end = _greatest(table.read(), cursor), start_of(look_back.as_of + timedelta(days=1))
+        start = F.when(mark > day_end, day_end).otherwise(mark) - F.lit(timedelta(days=look_back.days))
+        source = source.where(past_mark(cursor, start))
+    table.upsert(source, keys, run)
+
+
 def with_drop_marks(rows: DataFrame, cursor: str) -> DataFrame:
     """Add ``mark``: the greatest ``cursor`` of all rows with an earlier ``file_date``.
 

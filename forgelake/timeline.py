@@ -42,3 +42,9 @@ RUN_DROPS = tuple(zip((date.min, *(day + timedelta(days=1) for day in RUN_DATES)
 
 # Activity counts as recent from this many days before the as-of date on.
 RECENT_DAYS = 30
+
+# How many days before the stored mark a merge with a look-back starts.
+LOOK_BACK_DAYS = 7
+
+# The days on which the catalog is published: at month end, and on the Saturday after the last drop.
+PUBLICATION_DATES = (RUN_DATES[1], date(2026, 2, 14))

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 
 from forgelake.operators.deliveries import drop_days, drops_id, loaded_days, of_drops
 from forgelake.operators.history import changed_versions, extend_history
-from forgelake.operators.incremental import LookBack, extend_daily_summary, merge_greatest, merge_incremental
+from forgelake.operators.incremental import (
+    LookBack,
+    extend_daily_summary,
+    merge_greatest,
+    merge_incremental,
+    merge_window,
+)
 from forgelake.schemas import COMMITS, PULL_REQUESTS
 from forgelake.sources.tables import BatchId, StoredTable
 from forgelake.warehouse.cleaning import clean_commits, clean_pull_requests
@@ -24,6 +30,11 @@ def merge_commits(
     merge_incremental(table, clean_commits(raw), ["commit_sha"], COMMITS.cursor, full_refresh, look_back)
 
 
+def merge_recent_commits(table: StoredTable, raw: DataFrame, look_back: LookBack) -> None:
+    """Clean and merge the commits written in a window before the latest stored one, or after it."""
+    merge_window(table, clean_commits(raw), ["commit_sha"], COMMITS.cursor, look_back)
+
+
 def merge_delivered_commits(table: StoredTable, raw: DataFrame) -> None:
     """Clean and merge the commits of all drops not merged yet, whenever they were written and however late they land.
 

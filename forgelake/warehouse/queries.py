@@ -9,10 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.operators.incremental import merge_greatest
+from forgelake.operators.incremental import LookBack, merge_greatest
 from forgelake.schemas import PULL_REQUESTS
 from forgelake.sources.inputs import known_at_each_run, new_at_each_run, read_table, table_sql
-from forgelake.timeline import AS_OF, CALENDAR
+from forgelake.timeline import AS_OF, CALENDAR, LOOK_BACK_DAYS, RUN_DATES
 from forgelake.warehouse import maintenance
 from forgelake.warehouse.cleaning import DELIVERY_ORDER
 from forgelake.warehouse.marts import calendar_of_snapshots
@@ -52,6 +52,18 @@ def merge_commits_incremental(spark: SparkSession, data_dir: str, output_dir: st
     return table.read()
 
 
+def merge_commits_lookback(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF, days: int = LOOK_BACK_DAYS
+) -> DataFrame:
+    """The cleaned commits after the recurring runs, each reaching a week back from the stored mark for late rows."""
+    table = Warehouse(spark, output_dir).table("stg_commits")
+    run_dates = [*(day for day in RUN_DATES if day < as_of), as_of]
+    seen = known_at_each_run(read_table(spark, data_dir, "raw_commits"), run_dates=run_dates)
+    for run_date, known in zip(run_dates, seen):
+        maintenance.merge_recent_commits(table, known, LookBack(days, run_date))
+    return table.read()
+
+
 def merge_commits_by_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One cleaned row per repository and commit, from merges that take every new drop and so miss nothing."""
     table = Warehouse(spark, output_dir).table("delivered_commits", layer="silver")

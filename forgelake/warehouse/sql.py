@@ -40,11 +40,14 @@ FROM (FROM raw_issues WHERE issue_number IS NOT NULL AND NOT {IS_PULL_REQUEST})
 """
 
 
-def merged_in_three_runs(delivered: str, keys: str, cursor: str) -> str:
-    """The table that three merges leave, each taking the visible rows past the stored mark."""
+def merged_in_three_runs(delivered: str, keys: str, cursor: str, days_back: int | None = None) -> str:
+    """The table that three merges leave, each taking the visible rows past the stored mark, or a window before it."""
     steps = [f"delivered AS ({delivered})", "stored_0 AS (FROM delivered LIMIT 0)"]
     for run, through in enumerate(["2025-12-31", "2026-01-31", "infinity"]):
         mark = f"(SELECT max({cursor}) FROM stored_{run})"
+        if days_back is not None:
+            day_end = f"least(DATE '{through}', DATE '2026-02-10') + INTERVAL 1 DAY"
+            mark = f"(if({mark} > {day_end}, {day_end}, {mark}) - INTERVAL {days_back} DAY)"
         steps += [
             f"taken_{run} AS (FROM delivered WHERE file_date <= '{through}' AND ({mark} IS NULL OR {cursor} > {mark}))",
             f"stored_{run + 1} AS (FROM stored_{run} ANTI JOIN taken_{run} USING ({keys}) UNION ALL FROM taken_{run})",
@@ -53,6 +56,7 @@ def merged_in_three_runs(delivered: str, keys: str, cursor: str) -> str:
 
 
 MERGE_COMMITS_INCREMENTAL = merged_in_three_runs(DELIVERED_COMMITS, "commit_sha", "author_date")
+MERGE_COMMITS_LOOKBACK = merged_in_three_runs(DELIVERED_COMMITS, "commit_sha", "author_date", days_back=7)
 MERGE_PULL_REQUESTS_INCREMENTAL = merged_in_three_runs(
     DELIVERED_PULL_REQUESTS, "repo_full_name, pr_number", "created_at"
 )
