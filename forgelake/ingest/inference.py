@@ -68,3 +68,14 @@ def infer_columns(drops: CsvDrops) -> dict[str, str]:
     """The Spark type of each column, by name, such that no value is lost."""
     inferred = profile_columns(drops).select("column_name", "inferred_type").collect()
     return {name: CANDIDATES.get(kind, "string") for name, kind in sorted(inferred)}
+
+
+def narrowest_types(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """For each named text column the first candidate that all its values fit; ``string`` if none does or it is empty."""
+    if not names:
+        return {}
+    cells = rows.select(F.posexplode(F.array(*(f"`{name}`" for name in names))).alias("place", "field")).dropna()
+    fits = (F.expr(f"every({typed_value('field', kind)} IS NOT NULL)") for kind in CANDIDATES.values())
+    first_fit = F.coalesce(*map(F.when, fits, CANDIDATES))
+    found = dict(cells.groupBy("place").agg(first_fit).collect())
+    return {name: found.get(place) or "string" for place, name in enumerate(names)}

@@ -5,15 +5,17 @@ Tables are stored in the warehouse at ``output_dir``, or in scratch space if non
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.ingest.inference import profile_columns
 from forgelake.ingest.loader import Mode, load_drops
 from forgelake.ingest.records import Leniency, bad_records, check_entity, good_records
+from forgelake.ingest.undeclared import load_all_columns, undeclared_values
 from forgelake.operators.deliveries import drop_days
 from forgelake.schemas import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity
+from forgelake.session import run_together
 from forgelake.sources.csv_drops import archived_drops
 from forgelake.sources.inputs import read_table
 from forgelake.timeline import AS_OF, RUN_DROPS
@@ -34,6 +36,17 @@ def quarantine_csv_records(spark: SparkSession, data_dir: str, output_dir: str |
     return Warehouse(spark, output_dir).quarantine("csv_records").replace(rejects).read()
 
 
+def ingest_undeclared_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the four raw tables with all columns of their files, and list the stored values of the undeclared ones."""
+    warehouse = Warehouse(spark, output_dir)
+
+    def load(entity: Entity) -> DataFrame:
+        columns = load_all_columns(warehouse, entity, archived_drops(spark, data_dir, entity))
+        return undeclared_values(warehouse.table(entity.table).read(), entity, columns)
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(load, entity) for entity in ENTITIES)))
+
+
 def _under_any_name(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return good_records(check_entity(archived_drops(spark, data_dir, entity), entity, Leniency(other_names=True)))
 

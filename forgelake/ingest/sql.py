@@ -92,6 +92,26 @@ SELECT table_name, column_name, file_count, ifnull(n, 0) AS value_count,
 FROM headers LEFT JOIN tallies USING (table_name, column_name)
 """
 
+_KEY_NAME = " ".join(f"WHEN '{entity.table}' THEN '{entity.keys[-1]}'" for entity in ENTITIES)
+_KNOWN = ", ".join(f"('{entity.table}', '{name}')" for entity in ENTITIES for name in entity.table_columns)
+INGEST_UNDECLARED_COLUMNS = f"""
+WITH cells AS (
+    SELECT table_name, file_name, fields[list_position(header, CASE table_name {_KEY_NAME} END)] AS written_key,
+           unnest(header) AS column_name, unnest(fields) AS v
+    FROM ({_JUDGED_RECORDS}) WHERE reason IS NULL),
+typed AS (
+    SELECT *, CASE {" ".join(f"WHEN bool_and({fits}) OVER own THEN '{kind}'" for kind, fits in _FITS.items())}
+              ELSE 'string' END AS data_type
+    FROM cells ANTI JOIN (VALUES {_KNOWN}) AS known (table_name, column_name) USING (table_name, column_name)
+    WHERE v IS NOT NULL WINDOW own AS (PARTITION BY table_name, column_name))
+SELECT table_name, file_name,
+       if(table_name IN ('raw_issues', 'raw_pull_requests'), try_cast(written_key AS BIGINT)::VARCHAR, written_key)
+           AS record_key,
+       column_name, data_type, if(data_type IN ('bigint', 'double'), try_cast(v AS DOUBLE), NULL) AS number_value,
+       CASE WHEN data_type = 'boolean' THEN lower(v) WHEN number_value IS NULL THEN v END AS text_value
+FROM typed
+"""
+
 _LICENSES = ("license_name", "license_spdx_id", "license_key", "license")
 RESOLVE_REPOSITORY_COLUMNS = f"""
 SELECT file_name, full_name AS repo_id, updated_at, ifnull(language, 'Unknown') AS language,
