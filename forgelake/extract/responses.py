@@ -57,15 +57,18 @@ def flatten(responses: DataFrame, entity: Entity) -> DataFrame:
     return flatten_together(responses, [entity]).select(f"{entity.name}.*")
 
 
-def flatten_together(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """The rows of several entities from one pass. Each has a struct column named after it, and a row fills one."""
+def flatten_together(responses: DataFrame, entities: Sequence[Entity], keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of several entities from one pass. Each has a struct column named after it, and a row fills one.
+
+    ``keep`` may name the response's ``endpoint``, ``repo_full_name`` and ``fetched_at`` to carry them along.
+    """
     names = [entity.name for entity in entities]
     answered = responses.where(F.col("endpoint").isin(names) & (F.col("http_status") == HTTP_OK))
     bodies = (F.when(F.col("endpoint") == name, F.col("body")).alias(name) for name in names)
     rows = answered.select("endpoint", "repo_full_name", "fetched_at", *bodies)
     for entity in entities:
         rows = _expanded(rows, entity)
-    return rows.select(*names)
+    return rows.select(*names, *keep)
 
 
 def _expanded(rows: DataFrame, entity: Entity) -> DataFrame:

@@ -47,17 +47,18 @@ _LABELS = """ifnull(list_transform(json_extract(doc, '$.labels[*]'),
 _TICKET = f"""{_text("title", "300")} AS title, {_copied("state")}, {_text_or("user.login", "unknown")} AS user_login,
               {_copied("created_at", "updated_at", "closed_at")}"""
 
-_REPOSITORIES = f"""
+_FETCHED_REPOSITORIES = f"""
 SELECT {_copied("full_name", "name")}, {_text("owner.login")} AS owner_login,
        {_text("description", "500")} AS description, {_copied("language", "created_at", "updated_at", "pushed_at")},
        {_counts("stargazers_count", "watchers_count", "forks_count", "open_issues_count", "size")},
        {_copied("default_branch")}, {_flags("has_wiki", "has_pages", "archived", "disabled")},
        {_text_or("license.spdx_id", "Unknown")} AS license_name,
        {_text_or("topics", "[]")}::JSON::VARCHAR[] AS topics,
-       {_counts("network_count", "subscribers_count")}, fetched_at::DATE AS snapshot_date
+       {_counts("network_count", "subscribers_count")}, fetched_at::DATE AS snapshot_date, fetched_at
 FROM (SELECT try_cast(body AS JSON) AS doc, fetched_at FROM api_responses
       WHERE endpoint = 'repositories' AND http_status = 200 AND {_BODY_KIND} = 'OBJECT')
 """
+_REPOSITORIES = f"SELECT * EXCLUDE (fetched_at) FROM ({_FETCHED_REPOSITORIES})"
 _COMMITS = f"""
 SELECT nullif(repo_full_name, '') AS repo_full_name, {_copied("sha")},
        {_text_or("author.login", "unknown")} AS author_login, {_text("commit.author.date")} AS author_date,
@@ -76,6 +77,13 @@ SELECT nullif(repo_full_name, '') AS repo_full_name, {_text("number")}::BIGINT A
 FROM {_elements("issues")}
 """
 
+FLATTENED_ROWS = {
+    "repositories": _FETCHED_REPOSITORIES,
+    "commits": _COMMITS,
+    "pull_requests": _PULL_REQUESTS,
+    "issues": _ISSUES,
+}
+
 BUCKETED_ROWS = {
     "repositories": _bucketed(_REPOSITORIES, "snapshot_date", first_day="2025-12-31"),
     "commits": _bucketed(_COMMITS, written_day("author_date")),

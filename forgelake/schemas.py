@@ -33,6 +33,10 @@ class Entity:
     def table_columns(self) -> dict[str, str]:
         return {**self.columns, self.drop_date: "date"}
 
+    @property
+    def times(self) -> list[str]:
+        return [name for name, kind in self.columns.items() if kind == "timestamp_ntz"]
+
     def file_name(self, bucket: str) -> str:
         return f"{self.table}_{bucket}.csv"
 
