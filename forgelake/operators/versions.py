@@ -1,14 +1,13 @@
 """Choosing among the several deliveries of a key.
 
-The choice is always made by an aggregate, so each task reduces its own rows of a hot key to one
-before anything is shuffled.
+The rows of a hot key never meet in one task: each input partition's are reduced to one before they are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import lookup_join
@@ -31,12 +30,27 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     The order is total, so the result does not depend on how the rows are partitioned.
     """
-    compared = [*order, *(name for name in rows.columns if name not in keys and name not in order)]
-    fields = ", ".join(f"`{name}`" for name in compared)
+    fields = ", ".join(_total_order(rows, keys, order))
     best = rows.groupBy(*keys).agg(F.expr(f"max(struct({fields})) AS _best"))
     return best.selectExpr(*(f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns))
 
 
+def flag_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
+    """All rows, with a column ``flag`` that is true for exactly one per key: that of :func:`greatest_rows`.
+
+    Each input partition is a lane with a heat of its own. Only the winners leave their lanes to meet in the final.
+    """
+    descending = map(F.desc_nulls_last, _total_order(rows, keys, order))
+    wins = F.row_number().over(Window.partitionBy(*keys, "_lane").orderBy(*descending)) == 1
+    after_heats = rows.withColumn("_lane", F.spark_partition_id()).withColumn("_lane", F.when(~wins, F.col("_lane")))
+    return after_heats.withColumn(flag, F.col("_lane").isNull() & wins).drop("_lane")
+
+
+def _total_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    others = (name for name in rows.columns if name not in keys and name not in order)
+    return [f"`{name}`" for name in (*order, *others)]
+
+
 def first_drop_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key has no earlier ``file_date``. Null keys all stay."""
     return _rows_of_drop(rows, rows.groupBy(*keys).agg(F.expr(f"min({_DROP}) AS _drop")), keys)

@@ -3,16 +3,31 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forgelake.extract.cleaned import clean_responses
 from forgelake.plans.build import build, raw_from_folder, refresh
-from forgelake.plans.leaderboards import score_api_responses
+from forgelake.plans.leaderboards import SCORED_ENTITIES, score_api_responses
+from forgelake.plans.publication import describe_catalog, publish_catalog
+from forgelake.plans.validated import publish_validated
+from forgelake.schemas import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, REPOSITORIES
 from forgelake.session import local_table, run_together
-from forgelake.sources.inputs import read_for_parsing
-from forgelake.timeline import AS_OF, RUN_DATES, RUN_DROPS
+from forgelake.sources.inputs import read_for_parsing, read_table
+from forgelake.timeline import AS_OF, PUBLICATION_DATES, RUN_DATES, RUN_DROPS
 from forgelake.warehouse.store import LAYER_OF, VIEWS, Warehouse
 
+# The columns of each cleaned relation that give an item's repository, key, start and end, then its derived ones.
+_ITEM_COLUMNS = {
+    REPOSITORIES: ("repo_id", "NULL", "created_at", "pushed_at"),
+    COMMITS: ("repo_id", "commit_sha", "author_date", "committer_date", "day_of_week", "hour_of_day"),
+    PULL_REQUESTS: ("repo_full_name", "pr_number", "created_at", "closed_at", "time_to_close_hours"),
+    ISSUES: ("repo_full_name", "issue_number", "created_at", "closed_at", "time_to_close_hours"),
+}
+
 
 def build_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
@@ -39,3 +54,44 @@ def api_to_leaderboard(
     """Extract, load, clean, model and rank the landed API responses, and return every repository's score."""
     responses = read_for_parsing(spark, data_dir, "api_responses")
     return score_api_responses(responses, output_dir, as_of)
+
+
+def api_to_cleaned_layer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Store the four cleaned relations straight from the API responses, and list their rows with keys and times."""
+    cleaned = clean_responses(read_for_parsing(spark, data_dir, "api_responses"), Warehouse(spark, output_dir), as_of)
+    items = (
+        cleaned[entity].selectExpr(
+            f"'{entity.name}' AS entity",
+            f"{repository} AS repo_id",
+            f"string({key}) AS item_key",
+            f"{start} AS started_at",
+            f"{end} AS ended_at",
+            *derived,
+        )
+        for entity, (repository, key, start, end, *derived) in _ITEM_COLUMNS.items()
+    )
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), items)
+
+
+def publish_validated_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Publish marts of only the sound commits and pull requests, and count what became of every raw row."""
+    raw = {entity.table: read_table(spark, data_dir, entity.table) for entity in SCORED_ENTITIES}
+    return publish_validated(Warehouse(spark, output_dir), raw, as_of)
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = PUBLICATION_DATES[-1]
+) -> DataFrame:
+    """Publish all layers by name at month end and again today, and report the columns that another session finds."""
+    warehouse, raw, month_end = Warehouse(spark, output_dir), raw_from_folder(spark, data_dir), PUBLICATION_DATES[0]
+    # A warehouse in scratch space must not take the names of a lasting one.
+    prefix = "" if output_dir else f"scratch_{uuid4().hex}_"
+    earlier = {entity.table: raw[entity.table].where(F.col(entity.drop_date) <= month_end) for entity in ENTITIES}
+    publish_catalog(warehouse, earlier, month_end, prefix)
+    publish_catalog(warehouse, raw, as_of, prefix)
+    report = describe_catalog(spark.newSession(), prefix)
+    return spark.createDataFrame(report.toArrow(), report.schema)

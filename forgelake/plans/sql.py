@@ -1,7 +1,8 @@
 """What the end-to-end jobs return, in plain DuckDB SQL over the input tables. The tests compare the two."""
 
-from forgelake.extract.sql import BUCKETED_ROWS, written_day
+from forgelake.extract.sql import BUCKETED_ROWS, FLATTENED_ROWS, written_day
 from forgelake.ingest.sql import LOAD_COMMITS_APPEND_NEW, LOAD_PULL_REQUESTS_APPEND_NEW
+from forgelake.schemas import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, REPOSITORIES, Entity
 from forgelake.scoring.sql import ALL_SCORES, SCORING_REPOSITORIES, with_tables
 from forgelake.warehouse import sql as warehouse
 
@@ -41,21 +42,85 @@ def newest_repositories(rows: str, delivered: str) -> str:
     """
 
 
-def _with_utc_times(entity: str, *times: str) -> str:
+def _with_utc_times(entity: Entity, sources: dict[str, str]) -> str:
     def in_utc(time: str) -> str:
         zoned = rf"regexp_matches({time}, ':\d\d(\.\d+)?[+-]')"
         return f"if({zoned}, make_timestamp(epoch_us(try_cast({time} AS TIMESTAMPTZ))), try_cast({time} AS TIMESTAMP))"
 
-    converted = ", ".join(f"{in_utc(time)} AS {time}" for time in times)
-    valid = " AND ".join(f"({time} IS NULL OR {written_day(time)} IS NOT NULL)" for time in times)
-    return f"SELECT * REPLACE ({converted}), NULL AS file_date FROM (FROM ({BUCKETED_ROWS[entity]}) WHERE {valid})"
+    converted = ", ".join(f"{in_utc(time)} AS {time}" for time in entity.times)
+    valid = " AND ".join(f"({time} IS NULL OR {written_day(time)} IS NOT NULL)" for time in entity.times)
+    return f"SELECT * REPLACE ({converted}), NULL AS file_date FROM (FROM ({sources[entity.name]}) WHERE {valid})"
 
 
 API_TO_LEADERBOARD = with_tables(
     ALL_SCORES,
-    raw_repositories=newest_repositories(
-        _with_utc_times("repositories", "created_at", "updated_at", "pushed_at"), "snapshot_date"
-    ),
-    raw_commits=_with_utc_times("commits", "author_date", "committer_date"),
-    raw_pull_requests=_with_utc_times("pull_requests", "created_at", "updated_at", "closed_at", "merged_at"),
+    raw_repositories=newest_repositories(_with_utc_times(REPOSITORIES, BUCKETED_ROWS), "snapshot_date"),
+    raw_commits=_with_utc_times(COMMITS, BUCKETED_ROWS),
+    raw_pull_requests=_with_utc_times(PULL_REQUESTS, BUCKETED_ROWS),
+)
+
+API_TO_CLEANED_LAYER = f"""
+SELECT 'repositories' AS entity, full_name AS repo_id, NULL AS item_key, created_at AS started_at,
+       pushed_at AS ended_at, NULL AS day_of_week, NULL AS hour_of_day, NULL AS time_to_close_hours
+FROM ({_with_utc_times(REPOSITORIES, FLATTENED_ROWS)}) WHERE full_name IS NOT NULL
+QUALIFY NOT archived AND 1 = row_number() OVER (
+    PARTITION BY full_name ORDER BY fetched_at DESC, updated_at DESC, pushed_at DESC, created_at DESC, archived DESC)
+UNION ALL
+SELECT 'commits', repo_full_name, sha, author_date, committer_date, dayofweek(author_date), hour(author_date), NULL
+FROM ({_with_utc_times(COMMITS, FLATTENED_ROWS)}) WHERE sha IS NOT NULL
+UNION ALL
+SELECT 'pull_requests', repo_full_name, pr_number::VARCHAR, created_at, closed_at, NULL, NULL,
+       datediff('hour', created_at, ifnull(merged_at, closed_at))
+FROM ({_with_utc_times(PULL_REQUESTS, FLATTENED_ROWS)}) WHERE pr_number IS NOT NULL
+UNION ALL
+SELECT 'issues', repo_full_name, issue_number::VARCHAR, created_at, closed_at, NULL, NULL,
+       datediff('hour', created_at, closed_at)
+FROM ({_with_utc_times(ISSUES, FLATTENED_ROWS)}) WHERE issue_number IS NOT NULL AND NOT is_pull_request
+"""
+
+
+def _outcome_counts(entity: Entity, first: str, ends_early: str) -> str:
+    order = ", ".join(f"{name} DESC" for name in entity.columns)
+    return f"""
+    SELECT '{entity.table}' AS table_name, repo_full_name AS repo_id, file_date, outcome, count(*) AS row_count
+    FROM (SELECT *, CASE
+              WHEN {entity.keys[-1]} IS NULL THEN 'null_key'
+              WHEN row_number() OVER (PARTITION BY {", ".join(entity.keys)} ORDER BY {first}, {order}) > 1
+                  THEN 'duplicate'
+              WHEN repo_full_name NOT IN (SELECT repo_id FROM ({warehouse.DIM_REPOSITORY})) THEN 'no_repository'
+              WHEN ({entity.cursor}::DATE BETWEEN '2021-02-10' AND '2026-02-10') IS NOT TRUE THEN 'no_date'
+              WHEN {ends_early} THEN 'chronology'
+              ELSE 'accepted' END AS outcome
+          FROM {entity.table})
+    GROUP BY ALL
+    """
+
+
+PUBLISH_VALIDATED_MARTS = f"""
+{_outcome_counts(COMMITS, "file_date DESC", "false")}
+UNION ALL
+{_outcome_counts(PULL_REQUESTS, "file_date DESC, updated_at DESC", "closed_at < created_at OR merged_at < created_at")}
+"""
+
+
+def _four_days_later(rows: str) -> str:
+    """A statement with its as-of date moved to that of the last publication."""
+    return rows.replace("2026-02-10", "2026-02-14")
+
+
+_LATER_CALENDAR = with_tables(warehouse.DIM_DATE, raw_repositories="SELECT DATE '2026-02-14' AS snapshot_date")
+_PUBLISHED = {
+    **{entity.table: ("bronze", "table", f"FROM {entity.table}") for entity in ENTITIES},
+    **{name: (layer, kind, _four_days_later(rows)) for name, (layer, kind, rows) in RELATIONS.items()},
+    "dim_date": ("gold", "table", _LATER_CALENDAR),
+}
+
+PUBLISH_WAREHOUSE_CATALOG = " UNION ALL ".join(
+    f"""SELECT '{name}' AS relation_name, column_name, '{layer}' AS layer, '{kind}' AS kind,
+               figures[1] AS row_count, figures[1] - figures[2] AS null_count, figures[3] AS max_value
+        FROM (SELECT [count(*), count(COLUMNS(*)), if(typeof(max(COLUMNS(*))) IN ('INTEGER', 'BIGINT'),
+                                                      try_cast(max(COLUMNS(*))::VARCHAR AS BIGINT), NULL)]
+              FROM ({rows}))
+        UNPIVOT (figures FOR column_name IN (COLUMNS(*)))"""
+    for name, (layer, kind, rows) in _PUBLISHED.items()
 )

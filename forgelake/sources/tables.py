@@ -8,8 +8,9 @@ A job that stops before that moment has changed nothing. Each table takes one wr
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,13 @@ class _Version:
     batches: dict[str, list[int]] = field(default_factory=dict)
 
 
+class Draft(NamedTuple):
+    """Written ``rows`` that become the whole content of their table on ``commit()``, and not before."""
+
+    rows: DataFrame
+    commit: Callable[[], None]
+
+
 class StoredTable:
     """A table under ``path``, or in scratch space if there is none.
 
@@ -84,15 +92,26 @@ class StoredTable:
             rows += f" ANTI JOIN {parquet_sql(self.path, version.superseded)} USING ({_quoted(version.keys)}, _write)"
         return f"SELECT {_quoted(version.columns)} FROM {rows}"
 
+    def location(self) -> str:
+        """The one plain Parquet folder that holds all rows of a table that was last written as a whole."""
+        version = self._current()
+        if len(version.writes) != 1 or version.superseded:
+            raise ValueError(f"The rows of {self.path} do not lie in one folder")
+        return f"{self.path}/{version.writes[0]}"
+
     def replace(self, rows: DataFrame, batch_id: BatchId = None) -> StoredTable:
         """Make ``rows`` the whole content. The schema may change."""
         version = self._current()
         if _is_new(batch_id, version):
-            blank = _Version(version.number, dict(rows.dtypes), batches=version.batches)
-            self._publish(replace(blank, writes=[self._write(blank, rows)]), batch_id)
-            self._folder.retire([*version.writes, *version.superseded])
+            self._switch(version, self._written_anew(version, rows), batch_id)
         return self
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """The first half of :meth:`replace`, after which the new rows can be checked while readers see the old."""
+        version = self._current()
+        drafted = self._written_anew(version, rows)
+        return Draft(self._rows(drafted), lambda: self._switch(version, drafted, None))
+
     def append(self, rows: DataFrame, batch_id: BatchId = None) -> StoredTable:
         """Add ``rows``, matching columns by name."""
         version = self._current()
@@ -172,6 +191,14 @@ class StoredTable:
         schema = ddl({name: version.columns[name] for name in columns} | {"_write": "int"})
         return self.spark.read.schema(schema).parquet(*(escape_glob(f"{self.path}/{name}") for name in names))
 
+    def _written_anew(self, version: _Version, rows: DataFrame) -> _Version:
+        blank = _Version(version.number, dict(rows.dtypes), batches=version.batches)
+        return replace(blank, writes=[self._write(blank, rows)])
+
+    def _switch(self, old: _Version, new: _Version, batch_id: BatchId) -> None:
+        self._publish(new, batch_id)
+        self._folder.retire([*old.writes, *old.superseded])
+
     def _write(self, version: _Version, rows: DataFrame) -> str:
         if dict(rows.dtypes) != version.columns:
             raise ValueError(f"The rows have columns {dict(rows.dtypes)}, but the table has {version.columns}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.dates import date_key, day_of, day_of_week
@@ -61,12 +61,17 @@ def contributor_dimension(
     )
 
 
+def calendar_start(as_of: date | None, years: int = CALENDAR_YEARS) -> Column:
+    """The first day of a calendar that ends on ``as_of``."""
+    return F.add_months(F.lit(as_of).cast("date"), -12 * years)
+
+
 def date_dimension(spark: SparkSession, as_of: date | None, years: int = CALENDAR_YEARS) -> DataFrame:
     """Every day of the ``years`` up to and including ``as_of``, in ascending order in a single partition."""
     last = F.lit(as_of).cast("date")
     day = F.col("full_date")
     days = spark.range(1, numPartitions=1).select(
-        F.explode(F.sequence(F.add_months(last, -12 * years), last)).alias("full_date")
+        F.explode(F.sequence(calendar_start(as_of, years), last)).alias("full_date")
     )
     return days.select(
         date_key(day).alias("date_id"),
