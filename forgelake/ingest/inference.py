@@ -71,7 +71,7 @@ def infer_columns(drops: CsvDrops) -> dict[str, str]:
 
 
 def narrowest_types(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """For each named text column the first candidate that all its values fit; ``string`` if none does or it is empty."""
+    """For each named text column the first candidate that all values fit; ``string`` if none does or it is empty."""
     if not names:
         return {}
     cells = rows.select(F.posexplode(F.array(*(f"`{name}`" for name in names))).alias("place", "field")).dropna()

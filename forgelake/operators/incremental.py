@@ -76,7 +76,7 @@ def merge_incremental(
 
 
 def merge_window(table: StoredTable, source: DataFrame, keys: Sequence[str], cursor: str, look_back: LookBack) -> None:
-    """Upsert the source rows later than ``look_back`` before the stored mark, which counts at most as the run day's end.
+    """Upsert the source rows later than ``look_back`` before the stored mark, or before the run day's end if earlier.
 
     After a row with a wrong clock, each run thus takes a window of fixed length, so runs must be no further apart than
     that. A finished run has moved the mark, and is therefore repeated only if its source has grown.

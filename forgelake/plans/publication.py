@@ -67,7 +67,8 @@ def attach_catalog(warehouse: Warehouse, prefix: str = "") -> None:
     spark = warehouse.spark
     names = {name: f"`{prefix}{layer}`.`{name}`" for name, layer in LAYER_OF.items()}
     for layer in LAYERS:
-        folder = Folder(spark, f"{warehouse.root}/{layer}")
+        # Dropping a schema deletes its folder, so that is not the one with the tables.
+        folder = Folder(spark, f"{warehouse.root}/schemas/{prefix}{layer}")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{prefix}{layer}` LOCATION {_literal(folder.path)}")
     tables = (partial(_name_table, warehouse.table(name), names[name]) for name in names if name not in VIEWS)
     run_together(spark, *tables)

@@ -39,7 +39,7 @@ class Release:
         )
 
     def add_activity_marts(self, as_of: date) -> None:
-        """Add the contributors, the daily fact and the leaderboard, from the parents and cleaned tables added before."""
+        """Add the contributors, the daily fact and the leaderboard, from the parents and cleaned tables added."""
         commits, pull_requests = self["stg_commits"], self["stg_pull_requests"]
 
         def add_fact_and_leaderboard() -> None:
@@ -57,3 +57,8 @@ class Release:
         for draft in self._drafts.values():
             draft.commit()
         return list(self._drafts)
+
+    def discard(self) -> None:
+        """Remove the drafts instead of committing them."""
+        for draft in self._drafts.values():
+            draft.discard()

@@ -39,7 +39,8 @@ def publish_validated(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of:
     ``table_name``, ``repo_id``, ``file_date`` and ``outcome``.
     """
     spark, release = warehouse.spark, Release(warehouse)
-    release.add_parents(cleaning.clean_repositories(cleaning.active_repositories(raw[REPOSITORIES.table]), as_of), as_of)
+    active = cleaning.active_repositories(raw[REPOSITORIES.table])
+    release.add_parents(cleaning.clean_repositories(active, as_of), as_of)
 
     def sort_out(entity: Entity) -> DataFrame:
         judged = materialize(with_outcome(raw[entity.table], entity, release["dim_repository"], as_of), "judged")
@@ -58,7 +59,10 @@ def publish_validated(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of:
         lambda: warehouse.table("row_outcomes", layer="audit").draft(counts),
         lambda: release.add_activity_marts(as_of),
     )
-    if faults := fact_faults(release["fact_repo_activity"], release["dim_repository"], release["dim_date"], account.rows):
+    faults = fact_faults(release["fact_repo_activity"], release["dim_repository"], release["dim_date"], account.rows)
+    if faults:
+        account.discard()
+        release.discard()
         raise UnsoundMarts("; ".join(faults))
     account.commit()
     run_together(spark, *(partial(warehouse.publish, name) for name in release.commit()))
@@ -69,8 +73,8 @@ def with_outcome(rows: DataFrame, entity: Entity, repositories: DataFrame, as_of
     """Add to each raw commit or pull request the first ``outcome`` that applies.
 
     In order these are ``null_key``, ``duplicate`` (not the last delivery of its key), ``no_repository`` (not in the
-    dimension ``repositories``), ``no_date`` (undated or outside the calendar up to ``as_of``), ``chronology`` (closed or
-    merged before it was created) and ``accepted``. An older delivery never stands in for a refused last one.
+    dimension ``repositories``), ``no_date`` (undated or outside the calendar up to ``as_of``), ``chronology`` (closed
+    or merged before it was created) and ``accepted``. An older delivery never stands in for a refused last one.
     """
     order = [name for name in cleaning.DELIVERY_ORDER if name in entity.table_columns]
     known = repositories.selectExpr("repo_id AS repo_full_name", "true AS _has_repository")
@@ -89,7 +93,7 @@ def with_outcome(rows: DataFrame, entity: Entity, repositories: DataFrame, as_of
 
 
 def fact_faults(fact: DataFrame, repositories: DataFrame, calendar: DataFrame, account: DataFrame) -> list[str]:
-    """What is wrong with a daily fact: rows without a parent, and totals other than the accepted rows of ``account``."""
+    """What is wrong with a daily fact: rows without a parent, and totals other than ``account`` has accepted."""
     accepted = account.where(F.col("outcome") == ACCEPTED).groupBy("table_name").sum("row_count")
     no_repository, no_date, totals, counts = run_together(
         fact.sparkSession,

@@ -90,10 +90,14 @@ class Folder:
 
         Only what this application has claimed is ever removed. What earlier ones wrote stays where it is.
         """
-        for name in _retired.get(self.path, []):
+        self.give_up(_retired.get(self.path, []))
+        _retired[self.path] = list(names)
+
+    def give_up(self, names: Sequence[str]) -> None:
+        """Remove those of these subfolders that this application has claimed."""
+        for name in _claimed.intersection(names):
             self._fs.delete(self._child(name), True)
             _claimed.discard(name)
-        _retired[self.path] = [name for name in names if name in _claimed]
 
     def create_temporary(self, label: str) -> tuple[str, Callable[[], None]]:
         """Create a uniquely named subfolder that lasts until the application ends.

@@ -44,10 +44,11 @@ class _Version:
 
 
 class Draft(NamedTuple):
-    """Written ``rows`` that become the whole content of their table on ``commit()``, and not before."""
+    """Written ``rows`` that become the whole content of their table on ``commit()``, or else go on ``discard()``."""
 
     rows: DataFrame
     commit: Callable[[], None]
+    discard: Callable[[], None]
 
 
 class StoredTable:
@@ -110,7 +111,11 @@ class StoredTable:
         """The first half of :meth:`replace`, after which the new rows can be checked while readers see the old."""
         version = self._current()
         drafted = self._written_anew(version, rows)
-        return Draft(self._rows(drafted), lambda: self._switch(version, drafted, None))
+        return Draft(
+            self._rows(drafted),
+            commit=lambda: self._switch(version, drafted, None),
+            discard=lambda: self._folder.give_up(drafted.writes),
+        )
 
     def append(self, rows: DataFrame, batch_id: BatchId = None) -> StoredTable:
         """Add ``rows``, matching columns by name."""

@@ -11,7 +11,7 @@ from forgelake.plans.publication import attach_catalog, publish_catalog
 from forgelake.plans.queries import publish_validated_marts
 from forgelake.plans.validated import UnsoundMarts
 from forgelake.warehouse import marts
-from forgelake.warehouse.store import LAYERS, Warehouse
+from forgelake.warehouse.store import LAYER_OF, LAYERS, VIEWS, Warehouse
 from tests.support import bag, values, write_data_folder
 
 REPOSITORIES = [
@@ -77,6 +77,7 @@ def test_marts_that_fail_their_verification_are_not_published(spark, tmp_path, m
         publish("new", "newer")
     assert values(spark.table("fact_repo_activity"), "commits_count") == [1]
     assert values(warehouse.table("stg_commits").read(), "commit_sha") == ["old"]
+    assert warehouse.table("fact_repo_activity").unused_folders() == []
 
 
 def test_copies_of_one_row_stay_spread_while_one_is_flagged(spark, set_conf):
@@ -94,17 +95,20 @@ def test_the_catalog_serves_other_sessions_and_keeps_no_pile_of_copies(spark, tm
     for day in (1, 2, 3):
         data = write_data_folder(tmp_path / str(day), raw_repositories=REPOSITORIES, raw_commits=[commit(f"c{day}")])
         publish_catalog(warehouse, raw_from_folder(spark, data), date(2026, 2, day), prefix)
-    assert {len(list(table.glob("rows-*"))) for table in root.glob("*/*")} == {2}
+    copies = {name: len(list(root.glob(f"{layer}/{name}/rows-*"))) for name, layer in LAYER_OF.items()}
+    assert copies == {name: 0 if name in VIEWS else 2 for name in LAYER_OF}
 
     reader = spark.newSession()
     assert values(reader.table("served_bronze.raw_commits"), "sha") == ["c3"]
     assert values(reader.table("served_silver.stg_repositories"), "repo_age_days") == [33]
     assert values(reader.table("served_gold.dim_date"), "date_id")[-1] == 20260203
 
-    for layer in LAYERS:
-        spark.sql(f"CREATE SCHEMA taken_{layer} LOCATION '{tmp_path / layer}'")
+    spark.sql(f"CREATE SCHEMA taken_gold LOCATION '{tmp_path / 'taken'}'")
     spark.sql("CREATE VIEW taken_gold.dim_date AS SELECT 1 AS own")
     with pytest.raises(ValueError, match="is taken"):
         attach_catalog(warehouse, "taken_")
-    attach_catalog(Warehouse(spark.newSession(), root), "attached_")
-    assert values(spark.table("attached_silver.stg_repositories"), "repo_age_days") == [33]
+
+    for layer in LAYERS:
+        spark.sql(f"DROP SCHEMA {prefix}{layer} CASCADE")
+    attach_catalog(Warehouse(spark.newSession(), root), prefix)
+    assert values(spark.table("served_silver.stg_repositories"), "repo_age_days") == [33]
