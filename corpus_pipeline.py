@@ -35,7 +35,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample up to half of the tokens, with flatter shares of sources, languages and topics. Null is a level too."""
+    """Sample half of the tokens, with flatter shares of sources, languages and topics. Null is a level too."""
     return sample_mixture(docs)
 
 

@@ -59,7 +59,7 @@ def mix_documents(
 ) -> DataFrame:
     """Per row: ``doc_id``, the margins' columns, ``n_tokens``, its ``probability`` and whether it is ``sampled``.
 
-    The sample is expected to hold ``token_share`` of all tokens, or less if some level has too few for its part.
+    The sample is expected to hold ``token_share`` of all tokens. A level with too few for its part is taken whole.
     Tokens are words. ``topic`` always names the topics of :mod:`forgelake.llm.topics`; to use labels of your own, give
     their column another name. A null or blank text weighs nothing, but is drawn like the others of its cell. Repeated
     rows count each time and are drawn together. An empty table stays empty, and other columns are ignored.
@@ -98,9 +98,11 @@ def rake(described: DataFrame, margins: Sequence[Margin], token_share: float) ->
 
     available = [np.bincount(level, tokens, len(named) + 1) for level, named in zip(cells, values)]
     shares = [_target_shares(margin, held) for margin, held in zip(margins, available)]
-    limits = [(held[share > 0] / share[share > 0]).min(initial=np.inf) for held, share in zip(available, shares)]
-    budget = min(token_share * tokens.sum(), *limits)
-    wanted = [share * budget for share in shares]
+    budget = token_share * tokens.sum()
+    wanted = [_filled(share, held, budget) for share, held in zip(shares, available)]
+    for margin, share, held in zip(margins, shares, available):
+        if (share * budget > held * (1 + _TOLERANCE)).any():
+            warnings.warn(f"scarce levels of {margin.column} are taken whole", stacklevel=2)
     factors, expected = _fit_factors(cells, tokens, wanted)
 
     miss = max(np.abs(got - target).max() for got, target in zip(expected, wanted))
@@ -110,6 +112,17 @@ def rake(described: DataFrame, margins: Sequence[Margin], token_share: float) ->
     return [RakedMargin(margin.column, *figures) for margin, *figures in fitted]
 
 
+def _filled(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
+    """Each level's part of the budget. Scarce levels are taken whole, and the others share what those lack."""
+    whole = np.zeros(len(shares), bool)
+    while True:
+        scale = (budget - available[whole].sum()) / (shares[~whole].sum() or 1)
+        wanted = np.where(whole, available, shares * scale)
+        if (wanted <= available).all():
+            return wanted
+        whole |= wanted > available
+
+
 def _fit_factors(
     cells: list[np.ndarray], tokens: np.ndarray, wanted: list[np.ndarray]
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:

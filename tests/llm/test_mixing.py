@@ -36,10 +36,19 @@ def test_the_sample_meets_all_margins_at_once(lopsided):
         assert dict(drawn.groupby(rows[column]).sum() / drawn.sum()) == pytest.approx(shares, abs=0.04)
 
 
-def test_a_scarce_level_shrinks_the_sample_and_small_levels_are_pooled(lopsided):
+def test_small_levels_are_pooled(lopsided):
     report = {row.value: row for row in mixture_report(lopsided, [Margin("source", power=0, levels=3)], 1.0).collect()}
     assert set(report) == {"web", "books", "code", None} and report[None].pooled
-    assert [row.expected for row in report.values()] == pytest.approx([report[None].available] * 4)
+    assert [row.expected for row in report.values()] == pytest.approx([row.available for row in report.values()])
+
+
+@pytest.mark.parametrize("lang, source", [("en", None), (None, "new")])
+def test_a_stray_row_is_taken_whole_and_the_sample_keeps_its_size(spark, lopsided, lang, source):
+    docs = lopsided.union(documents(spark, [(-1, "one stray row", lang, source)]))
+    with pytest.warns(UserWarning, match="taken whole"):
+        rows = mix_documents(docs, [Margin("source"), Margin("lang", power=0.7)]).toPandas()
+        assert (rows.n_tokens * rows.probability).sum() / rows.n_tokens.sum() == pytest.approx(0.5)
+    assert rows.probability[rows.doc_id == -1].tolist() == pytest.approx([1])
 
 
 def test_raking_keeps_the_odds_ratio(spark):
