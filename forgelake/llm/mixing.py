@@ -10,48 +10,53 @@ from __future__ import annotations
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.llm.frames import filter_by_key, row_key, stored
 from forgelake.llm.topics import ONE_TOPIC, fit_topics, topic_and_length
-from forgelake.session import local_table
+from forgelake.operators.joins import lookup_join
+from forgelake.session import run_together
+from forgelake.sources.scratch import LoopState
+
+# Up to this many cells are raked in memory, which saves several jobs per sweep. More get the same sweeps as joins.
+LOCAL_CELLS = 200_000
 
 _MAX_SWEEPS = 500
 _TOLERANCE = 1e-9
 _NOTABLE_MISS = 0.005
 
+# Targets that conflict would drive the products of factors apart without end.
+_LEAST_PRODUCT, _MOST_PRODUCT = 1e-50, 1e50
+
 
 @dataclass(frozen=True)
 class Margin:
     """The wanted shares of the values of one column.
 
     Either ``shares`` names them, and values that it leaves out get none; or they are the present shares raised to
-    ``power``, which flattens them. Then null is a value like any other, and the values after the ``levels`` largest
-    count as one, which bounds the table of cells whatever the corpus holds.
+    ``power``, which flattens them. Then every value has a share of its own, and null is a value like any other.
     """
 
     column: str
     shares: Mapping[object, float] | None = None
     power: float = 0.5
-    levels: int = 128
 
 
 MARGINS = (Margin("source", power=0.5), Margin("lang", power=0.7), Margin("topic", power=0.5))
 
 
-@dataclass(frozen=True)
-class RakedMargin:
-    """Per level of a margin, the named ``values`` and then all others: its factor and its tokens."""
+class Raking(NamedTuple):
+    """The ``cells`` with the margins' columns, ``n_tokens`` and ``probability``, and a ``report`` on all levels."""
 
-    column: str
-    values: list[object]
-    factors: np.ndarray
-    available: np.ndarray
-    wanted: np.ndarray
-    expected: np.ndarray
+    cells: DataFrame
+    report: DataFrame
 
 
 def mix_documents(
@@ -59,7 +64,8 @@ def mix_documents(
 ) -> DataFrame:
     """Per row: ``doc_id``, the margins' columns, ``n_tokens``, its ``probability`` and whether it is ``sampled``.
 
-    The sample is expected to hold ``token_share`` of all tokens. A level with too few for its part is taken whole.
+    The sample is expected to hold ``token_share`` of all tokens, unless named shares leave out too many. A level with
+    too few for its part is taken whole, with a warning, and the other levels of its margin make up the shortfall.
     Tokens are words. ``topic`` always names the topics of :mod:`forgelake.llm.topics`; to use labels of your own, give
     their column another name. A null or blank text weighs nothing, but is drawn like the others of its cell. Repeated
     rows count each time and are drawn together. An empty table stays empty, and other columns are ignored.
@@ -76,101 +82,153 @@ def sample_mixture(
 
 
 def mixture_report(docs: DataFrame, margins: Sequence[Margin] = MARGINS, token_share: float = 0.5) -> DataFrame:
-    """Per margin and level, the tokens ``available``, ``wanted`` and ``expected``. A ``pooled`` row has the rest."""
-    rows = []
-    for margin in rake(_described(docs, margins), margins, token_share):
-        names = [(None if value is None else str(value), False) for value in margin.values] + [(None, True)]
-        tokens = np.column_stack([margin.available, margin.wanted, margin.expected]).astype(float).tolist()
-        rows += [(margin.column, *name, *figures) for name, figures in zip(names, tokens)]
-    schema = "margin string, value string, pooled boolean, available double, wanted double, expected double"
-    return local_table(docs.sparkSession, rows, schema)
-
-
-def rake(described: DataFrame, margins: Sequence[Margin], token_share: float) -> list[RakedMargin]:
-    """Fit the factors on rows that have ``n_tokens`` and the margins' columns. Warns if the targets conflict."""
+    """Per ``margin`` and ``value``, the tokens ``available``, ``wanted`` and ``expected``.
+
+    ``shortfall`` is what a scarce level lacks for its share. The other levels' ``wanted`` tokens include it.
+    """
+    return rake(_described(docs, margins), margins, token_share).report
+
+
+def rake(described: DataFrame, margins: Sequence[Margin], token_share: float) -> Raking:
+    """Fit the cells of rows that have ``n_tokens`` and the margins' columns. Warns of targets that cannot be met."""
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be in (0, 1]")
-    values = [_named_values(described, margin) for margin in margins]
-    levels = [_level(margin.column, named).alias(margin.column) for margin, named in zip(margins, values)]
-    table = described.groupBy(*levels).agg(F.sum("n_tokens").cast("double").alias("n_tokens")).toArrow()
-    table = table.sort_by([(margin.column, "ascending") for margin in margins])
-    *cells, tokens = (column.to_numpy() for column in table.columns)
-
-    available = [np.bincount(level, tokens, len(named) + 1) for level, named in zip(cells, values)]
-    shares = [_target_shares(margin, held) for margin, held in zip(margins, available)]
-    budget = token_share * tokens.sum()
-    wanted = [_filled(share, held, budget) for share, held in zip(shares, available)]
-    for margin, share, held in zip(margins, shares, available):
-        if (share * budget > held * (1 + _TOLERANCE)).any():
-            warnings.warn(f"scarce levels of {margin.column} are taken whole", stacklevel=2)
-    factors, expected = _fit_factors(cells, tokens, wanted)
-
-    miss = max(np.abs(got - target).max() for got, target in zip(expected, wanted))
-    if miss > _NOTABLE_MISS * budget:
-        warnings.warn(f"the margins conflict: a level is off by {miss / budget:.1%} of the sample", stacklevel=2)
-    fitted = zip(margins, values, factors, available, wanted, expected)
-    return [RakedMargin(margin.column, *figures) for margin, *figures in fitted]
-
-
-def _filled(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Each level's part of the budget. Scarce levels are taken whole, and the others share what those lack."""
-    whole = np.zeros(len(shares), bool)
+    # A level is its value inside a struct, so that null joins like any other value.
+    levels = {f"level_{number}": margin for number, margin in enumerate(margins)}
+    grouped = described.groupBy(*(F.struct(F.col(m.column).alias("value")).alias(name) for name, m in levels.items()))
+    named = [_named_share(level, margin) > 0 for level, margin in levels.items() if margin.shares is not None]
+    cells = grouped.agg(F.sum("n_tokens").cast("double").alias("n_tokens"))
+    cells = stored(cells.withColumn("allowed", reduce(lambda a, b: a & b, named, F.lit(True))), "cells")
+    count, total, allowed = cells.agg(F.count("*"), _total("n_tokens"), _total("IF(allowed, n_tokens, 0)")).first()
+    in_memory, budget = count <= LOCAL_CELLS, min(token_share * total, allowed)
+    cells = cells.coalesce(1) if in_memory else cells
+
+    jobs = (partial(_targets, cells, level, margin, budget) for level, margin in levels.items())
+    targets = dict(zip(levels, run_together(cells.sparkSession, *jobs)))
+    cells = cells.withColumn("free", F.col("allowed"))
+    for level, target in targets.items():
+        cells = lookup_join(cells, target.selectExpr(level, f"wanted AS wanted_{level}", "whole"), [level])
+        cells = cells.withColumn("free", F.expr("free AND NOT whole")).drop("whole")
+    cells = cells.withColumn("taken", F.expr("IF(allowed AND NOT free, n_tokens, 0)"))
+    cells = _with_probability((_sweep_in_memory if in_memory else _sweep_by_joins)(cells, list(levels)), budget)
+
+    reports = (_report(cells, targets[level], level, margin) for level, margin in levels.items())
+    report = stored(reduce(DataFrame.union, reports), "mixture-report")
+    if budget < token_share * total:
+        warnings.warn(f"the named shares leave only {allowed / total:.1%} of the tokens to sample", stacklevel=2)
+    _warn_of_misses(report, budget)
+    columns = (F.col(level)["value"].alias(margin.column) for level, margin in levels.items())
+    return Raking(cells.select(*columns, "n_tokens", "probability"), report)
+
+
+def _total(expression: str) -> Column:
+    return F.expr(f"coalesce(sum({expression}), 0D)")
+
+
+def _named_share(level: str, margin: Margin) -> Column:
+    share = F.when(F.lit(False), 0.0)
+    for value, part in margin.shares.items():
+        share = share.when(F.col(level)["value"].eqNullSafe(value), float(part))
+    return share.otherwise(0.0)
+
+
+def _targets(cells: DataFrame, level: str, margin: Margin, budget: float) -> DataFrame:
+    """Per level, the tokens ``available`` and ``wanted``, its ``shortfall`` and whether it is taken ``whole``."""
+    sizes = cells.groupBy(level).agg(
+        F.sum("n_tokens").alias("available"), _total("IF(allowed, n_tokens, 0)").alias("room")
+    )
+    weight = F.col("available") ** margin.power if margin.shares is None else _named_share(level, margin)
+    sizes = stored(sizes.withColumn("weight", F.when(F.col("available") > 0, weight).otherwise(0.0)), "levels")
+    available, weights = sizes.agg(_total("available"), _total("weight")).first()
+    if any(share < 0 for share in (margin.shares or {}).values()) or available and not weights:
+        raise ValueError(f"the shares of {margin.column} must not be negative, and must name a value that occurs")
+    due, room = F.col("weight") * _filling_scale(sizes, budget), F.col("room")
+    return sizes.select(
+        level,
+        "available",
+        F.least(due, room).alias("wanted"),
+        F.greatest(F.col("weight") * (budget / (weights or 1)) - room, F.lit(0.0)).alias("shortfall"),
+        ((room > 0) & (due >= room * (1 - _TOLERANCE))).alias("whole"),
+    )
+
+
+def _filling_scale(rows: DataFrame, budget: float) -> float:
+    """The scale at which the rows' ``weight``, each cut at its ``room``, adds up to ``budget``."""
+    scale = 0.0
     while True:
-        scale = (budget - available[whole].sum()) / (shares[~whole].sum() or 1)
-        wanted = np.where(whole, available, shares * scale)
-        if (wanted <= available).all():
-            return wanted
-        whole |= wanted > available
+        marked = rows.withColumn("filled", F.col("weight") * scale >= F.col("room"))
+        taken, weights = marked.agg(_total("IF(filled, room, 0)"), _total("IF(filled, 0, weight)")).first()
+        if not weights or (budget - taken) / weights <= scale * (1 + _TOLERANCE):
+            return scale
+        scale = (budget - taken) / weights
 
 
-def _fit_factors(
-    cells: list[np.ndarray], tokens: np.ndarray, wanted: list[np.ndarray]
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The factors and the expected tokens of all levels.
+def _sweep_in_memory(cells: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Add the ``product`` of each cell's factors. The ``free`` cells make up what is wanted and not ``taken`` yet.
 
     Probabilities are cut at 1 inside the loop, so that other cells make up for a full one.
     """
-    factors, product = [np.ones(len(target)) for target in wanted], np.ones(len(tokens))
+    table = cells.sortWithinPartitions(*levels).toArrow()
+    free, tokens, taken = (table[name].to_numpy() for name in ("free", "n_tokens", "taken"))
+    margins, product = [], np.ones(len(tokens))
+    for level in levels:
+        values = table[level].combine_chunks().field("value")
+        numbers = pc.dictionary_encode(values, null_encoding="encode").indices.to_numpy()
+        margins.append((numbers, table[f"wanted_{level}"].to_numpy() - np.bincount(numbers, taken)[numbers]))
+    for _ in range(_MAX_SWEEPS):
+        before = product
+        for numbers, lacking in margins:
+            got = np.bincount(numbers, free * tokens * np.minimum(product, 1))[numbers]
+            step = np.divide(lacking, got, out=np.ones(len(got)), where=free & (got > 0))
+            product = np.clip(product * step, _LEAST_PRODUCT, _MOST_PRODUCT)
+        moved = np.where(product > before, (before < 1) * (product / before - 1), before - product)
+        if moved.max(initial=0) < _TOLERANCE:
+            break
+    return cells.sparkSession.createDataFrame(table.append_column("product", pa.array(product))).coalesce(1)
 
-    def expected(margin: int) -> np.ndarray:
-        return np.bincount(cells[margin], tokens * np.minimum(product, 1), len(wanted[margin]))
 
+def _sweep_by_joins(cells: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Like :func:`_sweep_in_memory`, for any number of cells."""
+    latest = LoopState("raked-cells")
+    cells = stored(cells.withColumn("product", F.lit(1.0)), latest)
+    got = _total("IF(free, n_tokens * least(product, 1), 0)")
+    product = F.expr("IF(free, product * coalesce(step, 1), product)")
+    clipped = F.least(F.greatest(product, F.lit(_LEAST_PRODUCT)), F.lit(_MOST_PRODUCT))
+    moved = F.expr("IF(product > before, IF(before < 1, product / before - 1, 0), before - product)")
     for _ in range(_MAX_SWEEPS):
-        largest_step = 0.0
-        for margin, target in enumerate(wanted):
-            got = expected(margin)
-            step = np.divide(target, got, out=np.ones(len(target)), where=got > 0)
-            factors[margin] *= step
-            product *= step[cells[margin]]
-            largest_step = max(largest_step, np.abs(step - 1).max())
-        # Targets that conflict would drive the factors apart without end.
-        if largest_step < _TOLERANCE or max(factor.max() for factor in factors) > 1e50:
+        cells = cells.withColumn("before", F.col("product"))
+        for level in levels:
+            steps = cells.groupBy(level).agg(F.try_divide(F.max(f"wanted_{level}") - F.sum("taken"), got).alias("step"))
+            cells = stored(lookup_join(cells, steps, [level]).withColumn("product", clipped).drop("step"), latest)
+        if cells.where(moved >= _TOLERANCE).isEmpty():
             break
-    return factors, [expected(margin) for margin in range(len(wanted))]
+    return cells.drop("before")
 
 
-def _target_shares(margin: Margin, available: np.ndarray) -> np.ndarray:
-    """Shares that sum to 1 over the levels that have any tokens."""
-    weights = available**margin.power if margin.shares is None else np.array([*margin.shares.values(), 0.0])
-    weights = np.where(available > 0, weights, 0.0)
-    if weights.min() < 0 or available.any() and not weights.any():
-        raise ValueError(f"the shares of {margin.column} must not be negative, and must name a value that occurs")
-    return weights / weights.sum() if weights.any() else weights
+def _with_probability(cells: DataFrame, budget: float) -> DataFrame:
+    """Scale all products alike to meet the budget, which the last sweep may miss where targets conflict."""
+    free = cells.where("free").selectExpr("n_tokens AS room", "n_tokens * product AS weight")
+    taken, room = cells.agg(_total("taken"), _total("IF(free, n_tokens, 0)")).first()
+    scaled = F.least(F.col("product") * (_filling_scale(free, budget - taken) if room else 1.0), F.lit(1.0))
+    return cells.withColumn("probability", F.when(F.col("free"), scaled).otherwise(F.col("allowed").cast("double")))
 
 
-def _named_values(described: DataFrame, margin: Margin) -> list[object]:
-    if margin.shares is not None:
-        return list(margin.shares)
-    sizes = described.groupBy(margin.column).agg(F.sum("n_tokens").alias("n_tokens"))
-    return [row[0] for row in sizes.orderBy(F.desc("n_tokens"), margin.column).limit(margin.levels).collect()]
+def _report(cells: DataFrame, targets: DataFrame, level: str, margin: Margin) -> DataFrame:
+    expected = cells.groupBy(level).agg(_total("n_tokens * probability").alias("expected"))
+    names = F.lit(margin.column).alias("margin"), F.col(level)["value"].cast("string").alias("value")
+    return targets.join(expected, level).select(*names, "available", "wanted", "expected", "shortfall")
 
 
-def _level(column: str, values: Sequence[object]) -> Column:
-    """The position of a row's value among ``values``, or the one after them."""
-    level = F.when(F.lit(False), 0)
-    for position, value in enumerate(values):
-        level = level.when(F.col(column).eqNullSafe(value), position)
-    return level.otherwise(len(values))
+def _warn_of_misses(report: DataFrame, budget: float) -> None:
+    scarce = F.count_if(F.col("shortfall") > _TOLERANCE * F.col("available"))
+    summary = report.groupBy("margin").agg(scarce, F.sum("shortfall"), F.expr("max(abs(expected - wanted))"))
+    for column, count, shortfall, miss in sorted(summary.collect()):
+        if count:
+            lack = f"{shortfall:,.0f} tokens short of their shares"
+            warnings.warn(f"scarce levels of {column} are taken whole: {count:,}, {lack}", stacklevel=3)
+        if miss > _NOTABLE_MISS * budget:
+            off = f"a level of {column} is off by {miss / budget:.1%} of the sample"
+            warnings.warn(f"the margins conflict: {off}", stacklevel=3)
 
 
 def _described(docs: DataFrame, margins: Sequence[Margin]) -> DataFrame:
@@ -182,9 +240,8 @@ def _described(docs: DataFrame, margins: Sequence[Margin]) -> DataFrame:
 
 
 def _drawn(described: DataFrame, margins: Sequence[Margin], token_share: float, seed: int) -> DataFrame:
-    product = F.lit(1.0)
-    for margin in rake(described, margins, token_share):
-        product *= F.lit(margin.factors.tolist())[_level(margin.column, margin.values)]
+    cell = F.struct(*(margin.column for margin in margins)).alias("_cell")
+    cells = rake(described, margins, token_share).cells.select(cell, "probability")
     draw = F.shiftrightunsigned(F.xxhash64("row", F.lit(seed)), 11) / float(1 << 53)
-    weighed = described.withColumn("probability", F.least(product, F.lit(1.0)))
+    weighed = lookup_join(described.select("*", cell), cells, ["_cell"]).drop("_cell")
     return weighed.withColumn("sampled", draw < F.col("probability"))

@@ -36,10 +36,29 @@ def test_the_sample_meets_all_margins_at_once(lopsided):
         assert dict(drawn.groupby(rows[column]).sum() / drawn.sum()) == pytest.approx(shares, abs=0.04)
 
 
-def test_small_levels_are_pooled(lopsided):
-    report = {row.value: row for row in mixture_report(lopsided, [Margin("source", power=0, levels=3)], 1.0).collect()}
-    assert set(report) == {"web", "books", "code", None} and report[None].pooled
-    assert [row.expected for row in report.values()] == pytest.approx([row.available for row in report.values()])
+def test_the_shortfall_of_a_scarce_level_is_spread_and_reported(lopsided):
+    with pytest.warns(UserWarning, match="taken whole"):
+        report = {row.value: row for row in mixture_report(lopsided, [Margin("source", power=0)], 0.32).collect()}
+    budget, spam = 0.32 * sum(row.available for row in report.values()), report.pop("spam")
+    assert (spam.expected, spam.shortfall) == pytest.approx((spam.available, budget / 4 - spam.available))
+    assert [row.expected for row in report.values()] == pytest.approx([(budget - spam.available) / 3] * 3)
+
+
+def test_each_of_many_sources_has_its_own_target(spark):
+    docs = documents(spark, [(n, "word " * (16 if n % 2 else 4), "en", f"source{n}") for n in range(1000)])
+    rows = mix_documents(docs, [Margin("source"), Margin("lang")]).orderBy("doc_id").collect()
+    assert [row.probability for row in rows] == pytest.approx([5 / 6, 5 / 12] * 500)
+
+
+def test_joins_rake_as_memory_does(spark, monkeypatch):
+    rows = [("a", "x", 4000), ("a", None, 2000), ("b", "x", 2000), ("b", None, 1000), (None, "x", 1), ("c", "x", 0)]
+    cells, fitted = local_table(spark, rows, CELLS).coalesce(1), []
+    for most in (len(rows), 0):
+        monkeypatch.setattr("forgelake.llm.mixing.LOCAL_CELLS", most)
+        with pytest.warns(UserWarning, match="taken whole"):
+            raked = rake(cells, [Margin("source"), Margin("lang")], 0.5).cells
+        fitted.append({row[:2]: row.probability for row in raked.collect()})
+    assert fitted[1] == pytest.approx(fitted[0]) and fitted[1][None, "x"] == 1
 
 
 @pytest.mark.parametrize("lang, source", [("en", None), (None, "new")])
@@ -53,8 +72,8 @@ def test_a_stray_row_is_taken_whole_and_the_sample_keeps_its_size(spark, lopside
 
 def test_raking_keeps_the_odds_ratio(spark):
     cells = local_table(spark, [("a", "x", 400), ("a", "y", 100), ("b", "x", 100), ("b", "y", 100)], CELLS)
-    source, lang = rake(cells, [Margin("source", {"a": 1, "b": 1}), Margin("lang", {"x": 1, "y": 1})], 3 / 7)
-    fitted = np.outer(source.factors[:2], lang.factors[:2]) * [[400, 100], [100, 100]]
+    raked = rake(cells, [Margin("source", {"a": 1, "b": 1}), Margin("lang", {"x": 1, "y": 1})], 3 / 7).cells
+    fitted = np.reshape([row.n_tokens * row.probability for row in sorted(raked.collect())], (2, 2))
     assert fitted == pytest.approx(np.array([[100, 50], [50, 100]]))
 
 
