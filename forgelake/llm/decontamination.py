@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelake.llm.arrays import run_sums
 from forgelake.llm.frames import filter_by_key, stored
-from forgelake.llm.templates import WINDOW_SCHEMA, canonicalize, windows
+from forgelake.llm.templates import LITERAL, WINDOW_SCHEMA, canonicalize, windows
 from forgelake.llm.text import slices
 from forgelake.operators.joins import lookup_join
 
@@ -35,7 +36,8 @@ class Matching:
     Windows have ``width`` terms. A text leaks an item if it has as many of the item's windows as a passage of
     ``passage`` terms would, or all of them. An item shorter than a window is one window, and one under ``shortest``
     terms is too common a phrase to tell anything. ``consistency`` is the least share of slot values that must be
-    replaced one to one.
+    replaced one to one. Placeholders alone would match any table, so a templated match must have, over its whole
+    length, as many literal terms as half a window.
     """
 
     width: int = 8
@@ -96,6 +98,7 @@ def _item_windows(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iter
     widths = range(matching.shortest, matching.width + 1)
     for batch in slices(batches):
         templates = canonicalize(batch["text"])
+        literals = run_sums((templates.kinds == LITERAL).astype(np.int64), templates.offsets)
         for items, width, found in windows(templates, widths, lambda hashes: np.arange(len(hashes))):
             lengths = np.diff(templates.offsets)[items]
             added = {
@@ -104,7 +107,8 @@ def _item_windows(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iter
                 "needed": np.minimum(lengths, matching.passage) - width + 1,
             }
             described = pa.record_batch(dict(zip(found.column_names, found.columns)) | added)
-            yield described.filter(np.minimum(lengths, matching.width) == width)
+            can_match = ~found["templated"].to_numpy(zero_copy_only=False) | (2 * literals[items] >= width)
+            yield described.filter(can_match & (np.minimum(lengths, matching.width) == width))
 
 
 def _bloom_filter(index: DataFrame, size: int) -> np.ndarray:
@@ -139,23 +143,31 @@ def _consistent(matches: DataFrame, least: float) -> DataFrame:
     """The matches at the alignments whose slot values correspond one to one, or nearly so."""
     keys = ["text_hash", "templated", "item_id"]
     alignments = matches.groupBy(*keys, F.expr("position - item_position AS shift")).agg(
-        F.expr("collect_list(struct(position, window, needed)) AS matches"),
+        F.expr("collect_list(struct(position, window, needed, width, literals)) AS matches"),
         F.expr("array_distinct(flatten(collect_list(arrays_zip(item_slots, slots)))) AS pairs"),
     )
     one_to_one = F.expr("least(size(array_distinct(pairs.item_slots)), size(array_distinct(pairs.slots)))")
     changed = F.expr("size(filter(pairs, pair -> pair.item_slots != pair.slots))")
     sound = alignments.where(one_to_one >= least * F.size("pairs")).withColumn("changed_slots", changed)
-    return sound.select(*keys, "changed_slots", F.inline("matches"))
+    counted = sound.withColumn("aligned_literals", F.expr("size(array_distinct(flatten(matches.literals)))"))
+    return counted.select(*keys, "changed_slots", "aligned_literals", F.inline("matches"))
 
 
 def _best_items(matches: DataFrame) -> DataFrame:
-    """For each text with enough matches, of one item or in one unbroken stretch, the item that has most of them."""
+    """For each text with enough matches, of one item or in one unbroken stretch, the item that has most of them.
+
+    Literal terms count over an alignment or over a stretch, as a window that recurs is aligned with one place only.
+    """
     view = Window.partitionBy("text_hash", "templated")
     stretch = F.col("position") - F.dense_rank().over(view.orderBy("position"))
-    unbroken = F.count("*").over(Window.partitionBy("text_hash", "templated", "stretch"))
+    in_stretch = Window.partitionBy("text_hash", "templated", "stretch")
+    earlier = in_stretch.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     items = (
         matches.withColumn("stretch", stretch)
-        .withColumn("unbroken", unbroken)
+        .withColumn("seen", F.coalesce(F.max(F.array_max("literals")).over(earlier), F.lit(-1)))
+        .withColumn("stretch_literals", F.sum(F.expr("size(filter(literals, place -> place > seen))")).over(in_stretch))
+        .withColumn("unbroken", F.count("*").over(in_stretch))
+        .where("NOT templated OR 2 * greatest(aligned_literals, stretch_literals) >= width")
         .groupBy("text_hash", "templated", "item_id")
         .agg(
             F.count_distinct("window").alias("matched_windows"),

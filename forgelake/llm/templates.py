@@ -29,7 +29,7 @@ OPENERS = """a an the this that these those each every all some both i you he sh
     at by for from to of with as is are was were do does did can will would find calculate compute determine solve let
     suppose given assume""".split()
 
-WINDOW_SCHEMA = "position bigint, templated boolean, window bigint, slots array<bigint>"
+WINDOW_SCHEMA = "position bigint, templated boolean, window bigint, slots array<bigint>, literals array<bigint>"
 
 _KINDS = {
     **dict.fromkeys(OPENERS, LITERAL),
@@ -75,7 +75,7 @@ def windows(
     """Yield (the text of each window, their width, the windows as ``WINDOW_SCHEMA``), literal ones and templated ones.
 
     ``choose`` is given the hashes at all positions and returns the positions wanted. ``slots`` are the values that a
-    templated window's placeholders stand for. One that is mostly placeholders would match any table, and is left out.
+    templated window's placeholders stand for, and ``literals`` are the positions of its other terms in the text.
     """
     values, kinds, offsets = templates
     is_slot = kinds != LITERAL
@@ -88,13 +88,12 @@ def windows(
             inside = starts + width <= offsets[texts + 1]
             starts, texts = starts[inside], texts[inside]
             covered = starts[:, None] + np.arange(width)
-            slots = is_slot[covered] & templated
-            kept = 2 * slots.sum(axis=1) <= width
-            starts, texts, covered, slots = starts[kept], texts[kept], covered[kept], slots[kept]
+            slots, literals = is_slot[covered] & templated, ~is_slot[covered] & templated
             columns = {
                 "position": starts - offsets[texts],
                 "templated": np.full(len(starts), templated),
                 "window": hashes[starts].view(np.int64),
                 "slots": to_lists(values[covered[slots]].view(np.int64), offsets_of(slots.sum(axis=1))),
+                "literals": to_lists((covered - offsets[texts, None])[literals], offsets_of(literals.sum(axis=1))),
             }
             yield texts, width, pa.record_batch(columns)

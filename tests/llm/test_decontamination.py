@@ -65,3 +65,29 @@ def test_only_leaking_rows_are_dropped(spark):
     kept = drop_leaks(docs, benchmark(spark))
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == values(documents(spark, ODD_ROWS), "doc_id")
     assert drop_leaks(docs, benchmark(spark, [])).count() == len(ODD_ROWS) + 2
+
+
+def test_questions_dense_with_numbers_are_caught_and_tables_are_not(spark):
+    race = "{} walks {} {unit} in {} hours and {} walks {} {unit} in {} hours. Who is faster?"
+    shop = "{} buys {} kg and {} buys {} kg. How much?"
+
+    def numbers(first, count=12):
+        return " ".join(map(str, range(first, first + count)))
+
+    items = [
+        race.format("Anna", 3, 2, "Ben", 5, 4, unit="miles"),
+        shop.format("Anna", 3, "Ben", 5),
+        f"Find the mean of {numbers(10)}",
+        f"What is the larger sum of {numbers(10, 7)} and {numbers(20, 7)}",
+    ]
+    texts = [
+        race.format("Omar", 7, 6, "Li", 9, 8, unit="km"),
+        shop.format("Omar", 7, "Li", 9),
+        f"Find the mean of {numbers(40)}",
+        race.format("Omar", 7, 7, "Omar", 7, 7, unit="hours"),
+        numbers(500, 60),
+        f"{numbers(60)} and {numbers(80)}",
+    ]
+    found = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items))))
+    leaks = {row.doc_id: (row.item_id, row.matched_windows) for row in found.where("contaminated").collect()}
+    assert leaks == {0: (0, 11), 1: (1, 4), 2: (2, 5)}
