@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.arrays import from_lists, owners_of, run_sums, to_lists
-from forgelake.llm.frames import of_text, sample_by_language
-from forgelake.llm.kmeans import kmeans
-from forgelake.llm.text import word_hashes
+from forgelake.llm.arrays import offsets_of, owners_of, run_sums
+from forgelake.llm.frames import of_text, stored
+from forgelake.llm.kmeans import kmeans, nearest_centroid
+from forgelake.llm.text import utf8, word_hashes
+from forgelake.sources.scratch import scratch_scope
 
 _DIMENSIONS = 1024
+_BLOCK_ROWS = 64
+
+# A record has a slot in its high bits and a count in its low ones. A larger count takes several records.
+_RECORD = np.dtype("<u2")
+_COUNT_BITS = 6
+_FULL_COUNT = (1 << _COUNT_BITS) - 1
+
+# Vectors are summed as whole multiples of this, so that the order of the rows cannot change a sum.
+_GRAIN = 2.0**-20
 
 ONE_TOPIC = np.zeros((_DIMENSIONS, 1), np.float32)
 
 
-def fit_topics(docs: DataFrame, topics: int = 8, max_texts: int = 2000, max_bytes: int = 32 << 20) -> np.ndarray:
-    """A matrix with each hashed word's weight for each of at most ``topics`` topics, fitted on a bounded sample.
+def fit_topics(docs: DataFrame, topics: int = 8, max_texts: int = 2000, passes: int = 12) -> np.ndarray:
+    """A matrix with each hashed word's weight for each of at most ``topics`` topics, fitted on all texts with words.
 
+    A sample of ``max_texts`` gives only the starting centroids, which up to ``passes`` of Lloyd's algorithm then move.
     The directions in which the languages differ are removed first, or the clusters would just be the languages.
     """
-    sample = sample_by_language(docs, max_texts, max_bytes)
-    described = sample.select(F.xxhash64("lang").alias("lang"), F.xxhash64("text").alias("key"), _word_counts())
-    table = described.toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
-    if not table.num_rows:
-        return ONE_TOPIC
-    counts, languages = from_lists(table["counts"])[0].reshape(-1, _DIMENSIONS), table["lang"].to_numpy()
-    rarity = np.log((len(counts) + 1) / (np.count_nonzero(counts, axis=0) + 1))
-    vectors = _unit(counts * rarity)
-    language_axes, _ = np.linalg.qr(vectors.T @ (languages[:, None] == np.unique(languages)))
-    vectors = _unit(vectors - vectors @ language_axes @ language_axes.T)
-    return (_unit(kmeans(vectors, topics, np.random.default_rng(0))) * rarity).T.astype(np.float32, order="C")
+    with scratch_scope():
+        counted = stored(docs.select(F.xxhash64("lang").alias("lang"), _word_counts()), "word-counts").dropna()
+        texts, frequencies = _sums(counted, lambda languages, counts: (np.zeros_like(languages), np.sign(counts)))
+        if not len(texts):
+            return ONE_TOPIC
+        rarity = np.log((texts[0] + 1) / (frequencies[0] + 1))
+        _, by_language = _sums(counted, lambda languages, counts: (languages, _unit(counts * rarity)))
+        _, strengths, directions = np.linalg.svd(_unit(by_language), full_matrices=False)
+        vectors = partial(_subject_vectors, rarity, directions[strengths > 1e-9])
+        centroids = kmeans(vectors(_starting_sample(counted, max_texts)), topics, np.random.default_rng(0))
+        for _ in range(passes):
+            members, sums = _sums(counted, partial(_by_centroid, vectors, centroids))
+            before, centroids = centroids, sums / members[:, None]
+            if before.shape == centroids.shape and np.abs(before - centroids).max() < _GRAIN:
+                break
+    return (_unit(centroids) * rarity).T.astype(np.float32, order="C")
 
 
 def topic_and_length(weights: np.ndarray) -> Column:
@@ -52,13 +71,74 @@ def _word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_counts() -> Column:
+    """The slots that a text's words fall in, with their counts, as the bytes of records. Null without words."""
+
     def count(texts: pa.Array) -> pa.Array:
         slots, offsets = _word_slots(texts)
-        counts = np.bincount(owners_of(offsets) * _DIMENSIONS + slots, minlength=len(texts) * _DIMENSIONS)
-        return to_lists(counts, np.arange(len(texts) + 1) * _DIMENSIONS)
+        places, counts = np.unique(owners_of(offsets) * _DIMENSIONS + slots, return_counts=True)
+        starts = offsets_of(-(-counts // _FULL_COUNT))
+        parts = np.full(starts[-1], _FULL_COUNT)
+        parts[starts[:-1]] = (counts - 1) % _FULL_COUNT + 1
+        records = (np.repeat(places % _DIMENSIONS, np.diff(starts)) << _COUNT_BITS | parts).astype(_RECORD).tobytes()
+        bounds = starts[np.searchsorted(places, np.arange(len(texts) + 1) * _DIMENSIONS)] * _RECORD.itemsize
+        return pa.array([records[start:end] or None for start, end in zip(bounds, bounds[1:])], pa.binary())
 
-    return of_text(count, "array<bigint>").alias("counts")
+    return of_text(count, "binary").alias("counts")
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+def _count_matrix(column: pa.Array) -> np.ndarray:
+    data, offsets = utf8(column)
+    records, size = data.view(_RECORD), len(column) * _DIMENSIONS
+    places = np.repeat(np.arange(0, size, _DIMENSIONS), np.diff(offsets) // _RECORD.itemsize) + (records >> _COUNT_BITS)
+    return np.bincount(places, records & _FULL_COUNT, size).reshape(-1, _DIMENSIONS)
+
+
+def _starting_sample(counted: DataFrame, size: int) -> np.ndarray:
+    keyed = counted.select(F.xxhash64("counts").alias("key"), "counts")
+    chosen = keyed.select("key").distinct().orderBy("key").limit(size)
+    sample = keyed.join(F.broadcast(chosen), "key").distinct().toArrow().sort_by("key")
+    return _count_matrix(sample["counts"].combine_chunks())
+
+
+def _subject_vectors(rarity: np.ndarray, language_axes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Unit vectors without their languages' part, and zero where no more than rounding errors remain."""
+    vectors = _unit(counts * rarity)
+    vectors -= vectors @ language_axes.T @ language_axes
+    return _unit(vectors, least=1e-4)
+
+
+def _by_centroid(
+    vectors: Callable, centroids: np.ndarray, languages: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    points = vectors(counts)
+    return nearest_centroid(points, centroids), points
+
+
+def _sums(counted: DataFrame, place: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """The size and the summed vectors of each group. ``place(languages, counts)`` gives texts a group and a vector."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BLOCK_ROWS):
+                block = batch.slice(start, _BLOCK_ROWS)
+                groups, vectors = place(block["lang"].to_numpy(), _count_matrix(block["counts"]))
+                vectors *= 1 / _GRAIN
+                present = np.unique(groups)
+                members = groups == present[:, None]
+                sums = np.column_stack([members.sum(axis=1), members @ np.rint(vectors, out=vectors)])
+                for group, added in zip(present.tolist(), sums.astype(np.int64)):
+                    totals[group] = totals.get(group, 0) + added
+        for group, total in totals.items():
+            yield pa.record_batch({"group": np.full(len(total), group), "slot": np.arange(len(total)), "total": total})
+
+    parts = counted.mapInArrow(add_up, "group bigint, slot bigint, total bigint")
+    table = parts.groupBy("group", "slot").agg(F.sum("total").alias("total")).toArrow()
+    in_order = table.sort_by([("group", "ascending"), ("slot", "ascending")])
+    totals = in_order["total"].to_numpy().reshape(-1, 1 + _DIMENSIONS)
+    return totals[:, 0], totals[:, 1:] * _GRAIN
+
+
+def _unit(vectors: np.ndarray, least: float = 1e-9) -> np.ndarray:
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    return vectors * ((lengths > least) / np.maximum(lengths, least))[:, None]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from forgelake.llm.mixing import Margin, mix_documents, mixture_report, rake, sample_mixture
-from forgelake.llm.topics import fit_topics, topic_and_length
+from forgelake.llm.topics import _count_matrix, _word_counts, fit_topics, topic_and_length
 from forgelake.session import local_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import values
@@ -104,3 +104,17 @@ def test_topics_follow_subjects_and_not_languages(spark):
     docs = documents(spark, rows)
     found = docs.select("doc_id", topic_and_length(fit_topics(docs, topics=2))["topic"]).collect()
     assert len({(doc_id % 2, topic) for doc_id, topic in found}) == len({topic for _, topic in found}) == 2
+
+
+def test_texts_outside_the_starting_sample_shape_the_topics(spark):
+    texts = [f"{('goal match', 'atom quark')[n % 2]} term{n}" for n in range(300)]
+    docs = documents(spark, list(enumerate(texts)))
+    weights = fit_topics(docs, topics=2, max_texts=16, passes=2)
+    assert (np.abs(weights).max(axis=1) > 1e-4).sum() > 200
+    assert fit_topics(docs.coalesce(1), topics=2, max_texts=16, passes=2) == pytest.approx(weights)
+
+
+def test_word_counts_of_any_size_are_stored_exactly(spark):
+    sizes = [1, 63, 64, 126, 70_000]
+    column = documents(spark, [(n, "word " * n) for n in sizes], 1).select(_word_counts()).toArrow()["counts"]
+    assert sorted(_count_matrix(column.combine_chunks()).max(axis=1)) == sizes
