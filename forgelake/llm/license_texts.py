@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import product
 
 UNKNOWN = "unknown"
@@ -131,8 +132,25 @@ PERMIT_SENTENCES = [
     "We finally got our {} after a long wait.",
 ]
 
-# A paragraph with none of these, in lower case, says nothing about licences. Every notice and grant above has one.
-CUES = [
+# Other bearers of the licences' short names, and sentences about them.
+NAMESAKES = ["MIT", "Apache", "BSD", "MPL", "EPL"]
+NAMESAKE_SENTENCES = [
+    "He worked at {} for ten years.",
+    "The {} team won the game on Sunday.",
+    "We run {} on our old server.",
+    "The {} building is near the station.",
+    "A study by {} researchers was in the news.",
+    "She wrote a book about the history of the {}.",
+    "The event was hosted by the {} club.",
+    "The {} office opens at nine.",
+    "Visitors were met by the {} staff.",
+    "This is a photo of the {} hall.",
+    "They drove to the {} meeting.",
+    "{} announced its new director.",
+]
+
+# Parts of the wording of licence statements, in lower case.
+WORDING_CUES = [
     "licen",
     "copyright",
     "rights reserved",
@@ -156,12 +174,26 @@ def templates() -> list[dict[str, object]]:
     return [{"family": family, "paragraph": text} for family, texts in wordings.items() for text in texts]
 
 
+def _short_names() -> list[str]:
+    """The first word, without its version, of each name or template that has none of ``WORDING_CUES``."""
+    wordings = [text.lower() for text in (*(row["paragraph"] for row in templates()), *OTHER_NAMES)]
+    bare = [text for text in wordings if not any(cue in text for cue in WORDING_CUES)]
+    return sorted({re.split(r"\W|v\d", text)[0] for text in bare})
+
+
+SHORT_NAMES = _short_names()
+
+# A paragraph with none of these, in lower case, says nothing about licences. Every name, notice and grant has one.
+CUES = WORDING_CUES + SHORT_NAMES
+
+
 def examples() -> list[dict[str, object]]:
     """Each labelled ``paragraph`` with its ``family``. Those ``held_out`` serve to calibrate and not to train.
 
     Unknown licences are held out by name, so that calibration meets names that training never saw.
     """
     mentions = MENTIONS + [sentence.format(permit) for permit, sentence in product(PERMITS, PERMIT_SENTENCES)]
+    mentions += [sentence.format(name) for name, sentence in product(NAMESAKES, NAMESAKE_SENTENCES)]
     rows = [(NO_LICENSE, text, index % 5 == 0) for index, text in enumerate(mentions)]
     for (index, name), grant in product(enumerate(OTHER_NAMES), GRANTS):
         rows.append((UNKNOWN, grant.format(name), index % 4 == 0))

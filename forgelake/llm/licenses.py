@@ -1,8 +1,8 @@
 """Licence scans by a trained paragraph classifier. Everything runs in the JVM, as DataFrame operations.
 
 A multinomial logistic regression on sparse word unigrams and bigrams names the family of each paragraph that has a
-licensing cue. Its probabilities are calibrated on held-out paragraphs, by a temperature and an offset for the class of
-unknown licences. A family then stands only if the paragraph also contains one of that family's templates.
+licence's name or wording. Its probabilities are calibrated on held-out paragraphs, by a temperature and an offset for
+the class of unknown licences. A family then stands only if the paragraph also contains one of that family's templates.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from forgelake.llm import license_texts
 from forgelake.llm.frames import stored
-from forgelake.llm.license_texts import CUES, NO_LICENSE, UNKNOWN
+from forgelake.llm.license_texts import NO_LICENSE, SHORT_NAMES, UNKNOWN, WORDING_CUES
 
 FAMILIES = [*license_texts.NAMES, UNKNOWN, NO_LICENSE]
 
@@ -94,8 +94,8 @@ def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
     or empty text. Repeated rows each get their row, an empty table stays empty, and other columns are ignored.
     """
     texts = docs.selectExpr("doc_id", "text", "monotonically_increasing_id() AS row", "lower(text) AS lowered")
-    cued = F.filter(F.split("text", _PARAGRAPH_BREAK), lambda paragraph: _has_cue(F.lower(paragraph)))
-    paragraph = F.explode_outer(F.when(_has_cue(F.col("lowered")), F.array_distinct(cued)))
+    cued = F.filter(F.split("text", _PARAGRAPH_BREAK), lambda paragraph: _has_cue(paragraph, F.lower(paragraph)))
+    paragraph = F.explode_outer(F.when(_has_cue(F.col("text"), F.col("lowered")), F.array_distinct(cued)))
     paragraphs = stored(texts.select("row", "doc_id", paragraph.alias("paragraph")), "cued-paragraphs")
 
     verdicts = stored(classify_paragraphs(paragraphs, classifier), "verdicts").where(F.col("family") != NO_LICENSE)
@@ -113,8 +113,15 @@ def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
     )
 
 
-def _has_cue(lowered: Column) -> Column:
-    return reduce(or_, (lowered.contains(cue) for cue in CUES))
+def _has_cue(written: Column, lowered: Column) -> Column:
+    """Whether a text has licence wording, or a short name as a word of its own, perhaps with a version."""
+
+    def has_name(name: str) -> Column:
+        # In lower case, "mit" is an everyday German word.
+        text, word = (written, name.upper()) if name == "mit" else (lowered, name)
+        return text.contains(word) & text.rlike(rf"{word}(?<![a-zA-Z]{word})(?:v\d|(?![a-zA-Z]))")
+
+    return reduce(or_, [*(lowered.contains(cue) for cue in WORDING_CUES), *map(has_name, SHORT_NAMES)])
 
 
 def _literal_table(spark: SparkSession, rows: list[dict[str, object]], schema: str) -> DataFrame:

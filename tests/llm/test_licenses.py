@@ -57,3 +57,19 @@ def test_a_family_needs_its_template_and_no_python(spark, classifier):
 def test_every_licence_statement_has_a_cue():
     statements = (row["paragraph"].lower() for row in license_texts.examples())
     assert all(any(cue in statement for cue in license_texts.CUES) for statement in statements)
+
+
+def test_a_name_alone_is_enough_to_be_classified(spark, classifier):
+    cases = {
+        "This code is covered by GPLv3.": "GPL",
+        "Provided under the terms of Apache-2.0.": "Apache",
+        "CC0 1.0 Universal": "public-domain",
+        "Offered under MPL-2.0.": "MPL",
+        "You may use it under MIT terms.": "MIT",
+        "Wir fahren mit dem Zug.": "none",
+        "Submit a simple example.": "none",
+        "An Apache helicopter landed at the base.": "none",
+    }
+    found = scan_licenses(documents(spark, list(enumerate(cases))), classifier).orderBy("doc_id").collect()
+    assert dict(zip(cases, (row.license for row in found))) == cases
+    assert all(any(cue in row["paragraph"].lower() for cue in license_texts.CUES) for row in license_texts.templates())
