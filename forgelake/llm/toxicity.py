@@ -28,7 +28,6 @@ Lexicons = Mapping[str, np.ndarray]
 
 # A key is telling if it is this many times as frequent in toxic texts as in others, and beyond doubt so.
 _LEAST_RATE_RATIO = 20
-_MAX_KEYS = 2048
 
 # Votes are the digits of one number in base 3. Most voters are silent on most texts, so few patterns ever occur.
 _MAX_PATTERNS = 200_000
@@ -133,7 +132,7 @@ def _telling_keys(sample: DataFrame) -> pa.Table:
     scored = counts.withColumn("surprise", F.round(surprise("toxic", all_toxic) + surprise("clean", all_clean), 6))
     frequent = F.col("toxic") / all_toxic >= _LEAST_RATE_RATIO * F.col("clean") / all_clean
     telling = scored.where(frequent & (F.col("surprise") >= float(np.log(tested))))
-    return telling.orderBy(F.desc("surprise"), "key").limit(_MAX_KEYS).select("key", "form").toArrow()
+    return telling.select("key", "form").toArrow()
 
 
 def _weak_labels(texts: DataFrame, known: DataFrame, lexicons: Lexicons) -> tuple[LabelModel, DataFrame]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from forgelake.llm.label_model import SILENT, STRONG, UNLABELLED, fit_label_model
-from forgelake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from forgelake.llm.toxicity import _telling_keys, drop_toxic, fit_toxicity, score_toxicity
 from forgelake.llm.voters import LEXICONS, PATTERNS, WordBag, builtin_lexicons
 from forgelake.session import local_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -68,3 +68,10 @@ def test_noisy_labels_teach_slang_that_no_list_has(spark):
     assert len(scores) == len(ODD_ROWS) and all(0 < score < 0.5 and not predicted for score, predicted in scores)
     kept = drop_toxic(odd.union(with_clashes(documents(spark, [(None, rows[6][1])]))), model)
     assert kept.dtypes == odd.dtypes and kept.count() == len(ODD_ROWS)
+
+
+def test_every_telling_word_of_a_large_vocabulary_is_kept(spark):
+    slang, plain = (" ".join(f"{stem}{n}" for n in range(3000)) for stem in ("zorgl", "plain"))
+    sample = local_table(spark, [(slang, 1.0), (plain, 0.0)] * 30, "text string, target double").coalesce(1)
+    words = set(WordBag(pa.array([slang])).keys[:, 0].tolist())
+    assert len(words & set(_telling_keys(sample)["key"].to_pylist())) == 3000
