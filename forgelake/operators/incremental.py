@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.dates import start_of
-from forgelake.operators.joins import broadcast_if_few, matching_rows, on_days_of, unmatched_rows
+from forgelake.operators.joins import broadcast_if_few, matching_rows, may_occur_in, on_days_of, unmatched_rows
 from forgelake.operators.versions import greatest_rows
 from forgelake.sources.scratch import materialize, scratch_scope
 from forgelake.sources.tables import BatchId, StoredTable
@@ -34,6 +34,37 @@ def append_new(table: StoredTable, batch: DataFrame, keys: Sequence[str], batch_
     table.append(batch, batch_id)
 
 
+@scratch_scope()
+def upsert_changes(table: StoredTable, batch: DataFrame, keys: Sequence[str], batch_id: BatchId = None) -> None:
+    """Upsert a batch that repeats many stored rows, without writing those again.
+
+    A key is left alone if it has the same rows, each as often, in the batch and in the table. Otherwise those rows
+    would supersede their own copies, and soon have the whole table compacted.
+    """
+    if not table.exists() or table.has_seen(batch_id):
+        table.upsert(batch, keys, batch_id)
+        return
+    stored = materialize(table.read_near(batch, keys), "stored")
+    may_be_stored = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)) & may_occur_in(stored, keys)
+    new, again = batch.where(~may_be_stored), batch.where(may_be_stored)
+    changed = materialize(_changed_keys(again, stored, keys), "changed")
+    table.upsert(new.unionByName(matching_rows(again, changed, keys)), keys, batch_id, replacing=changed)
+
+
+def _changed_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``batch`` with a row that occurs more often in one of the two frames than in the other."""
+    return (
+        batch.withColumn("_is_stored", F.lit(False))
+        .unionByName(stored.withColumn("_is_stored", F.lit(True)))
+        .groupBy(*batch.columns)
+        .agg(F.expr("count_if(NOT _is_stored) AS _in_batch"), F.expr("count_if(_is_stored) AS _in_table"))
+        .groupBy(*keys)
+        .agg(F.expr("any(_in_batch > 0) AND any(_in_batch != _in_table) AS _is_changed"))
+        .where("_is_changed")
+        .select(*keys)
+    )
+
+
 def stored_mark(table: StoredTable, cursor: str, among: Column | str = "true") -> Column:
     """The greatest stored ``cursor`` as a constant that a scan can filter on; null if there is none."""
     if not table.exists():
@@ -86,7 +117,7 @@ def merge_window(table: StoredTable, source: DataFrame, keys: Sequence[str], cur
         mark, day_end = _greatest(table.read(), cursor), start_of(look_back.as_of + timedelta(days=1))
         start = F.when(mark > day_end, day_end).otherwise(mark) - F.lit(timedelta(days=look_back.days))
         source = source.where(past_mark(cursor, start))
-    table.upsert(source, keys, run)
+    upsert_changes(table, source, keys, run)
 
 
 def with_drop_marks(rows: DataFrame, cursor: str) -> DataFrame:

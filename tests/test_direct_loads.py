@@ -83,3 +83,13 @@ def test_a_repeated_run_with_a_window_changes_nothing_until_its_source_grows(spa
     assert values(table.read(), "commit_sha") == ["a", "a"]
     merge_recent_commits(table, commits(spark, *first, ("late", "2026-02-05")), LookBack(7, AS_OF))
     assert values(table.read(), "commit_sha") == ["a", "late"]
+
+
+def test_a_window_does_not_store_unchanged_commits_again(spark, table):
+    first = [("same", "2026-01-30"), ("same", "2026-01-30"), ("dated later", None)]
+    merge_recent_commits(table, commits(spark, *first), LookBack(7, date(2026, 1, 31)))
+    later = [("dated later", "2026-01-29"), ("new", "2026-02-09")]
+    merge_recent_commits(table, commits(spark, *first, *later), LookBack(7, AS_OF))
+    assert values(table.read(), "commit_sha") == ["dated later", "new", "same", "same"]
+    written = values(table.read(with_superseded=True), "commit_sha")
+    assert written == ["dated later", "dated later", "new", "same", "same"]

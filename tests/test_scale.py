@@ -19,7 +19,7 @@ from forgelake.sources import inputs
 from forgelake.sources.csv_drops import archived_drops
 from forgelake.streaming.sql import STREAM_COMMIT_SESSIONS
 from forgelake.warehouse.models import Models
-from tests.support import assert_matches_sql, executed_plan, values
+from tests.support import assert_matches_sql, bag, executed_plan, values
 
 
 @pytest.fixture
@@ -52,6 +52,47 @@ def test_an_append_has_one_join_and_shuffles_few_stored_keys(skewed_rows, table,
     assert len(re.findall(r"\w+Join", plans[0])) == 1
 
 
+@pytest.fixture
+def shuffled_rows(capsys):
+    """Run a frame and count the rows that pass through its shuffles."""
+
+    def count(rows):
+        rows.collect()
+        rows.explain("formatted")
+        stages = dict(re.findall(r"ShuffleQueryStage \((\d+)\), .*rowCount=([\d.E+]+)", capsys.readouterr().out))
+        return sum(map(float, stages.values()))
+
+    return count
+
+
+@pytest.fixture
+def shuffled_by_write(table, shuffled_rows, monkeypatch):
+    """The rows shuffled for each folder that ``table`` has written so far."""
+    counts, save = [], table._save
+    monkeypatch.setattr(table, "_save", lambda rows: counts.append(shuffled_rows(rows)) or save(rows))
+    return counts
+
+
+def test_an_upsert_shuffles_the_keys_of_its_batch_once(skewed_rows, table, shuffled_by_write):
+    batch = skewed_rows.sparkSession.range(29_900, 39_900).selectExpr("id AS key", "'new' AS payload")
+    table.replace(skewed_rows).upsert(batch.coalesce(1), ["key"])
+    assert 10_000 < sum(shuffled_by_write) < 20_000
+
+
+def test_a_reader_shuffles_few_rows_besides_the_superseded(skewed_rows, table, shuffled_rows):
+    batch = skewed_rows.sparkSession.range(29_700, 30_100).selectExpr("id AS key", "'new' AS payload")
+    current = table.replace(skewed_rows).upsert(batch, ["key"]).read()
+    assert 0 < shuffled_rows(current) < 2000
+    assert bag(current) == bag(skewed_rows.where("key IS NULL OR key < 29700")) + bag(batch)
+
+
+def test_compaction_does_not_shuffle_a_large_write(skewed_rows, table, shuffled_by_write):
+    batch = skewed_rows.sparkSession.range(29_700, 30_100).selectExpr("id AS key", "'new' AS payload")
+    table.replace(skewed_rows).upsert(batch, ["key"]).compact(small_bytes=100_000)
+    assert 0 < shuffled_by_write[-1] < 3000
+    assert bag(table.read(with_superseded=True)) == bag(skewed_rows.where("key IS NULL OR key < 29700")) + bag(batch)
+
+
 @pytest.mark.parametrize("year", [1999, 2026, 2040])
 def test_events_meet_only_the_versions_of_their_day_in_any_year(spark, year):
     # Comparing every event with every version would take ten billion steps.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgelake.ingest.loader import Mode, load_drops
 from forgelake.operators.history import extend_history
-from forgelake.operators.incremental import LookBack, append_new, merge_greatest, merge_incremental
+from forgelake.operators.incremental import LookBack, append_new, merge_greatest, merge_incremental, upsert_changes
 from forgelake.schemas import COMMITS
 from forgelake.session import local_table, run_together
 from forgelake.sources.scratch import LoopState, materialize, scratch_folder, scratch_scope
@@ -143,6 +143,19 @@ def test_append_new_keeps_stored_rows_and_repeats_within_a_batch(table, rows):
     assert values(table.read(), "key") == [None, None, 1, 2, 2]
 
 
+@pytest.mark.parametrize("most_broadcast", [-1, "10m"])
+def test_upserting_only_changes_gives_the_table_of_a_plain_upsert(table, rows, set_conf, most_broadcast):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", most_broadcast)
+    same, untouched = [(1, 1), (1, 1), (1, 2), (2, None)], [(3, 1), (None, 1)]
+    outdated = [(4, 1), (4, 1), (5, 1), (6, 1), (6, 2), (7, None), (8, 1)]
+    fresh = [(4, 1), (5, 1), (5, 1), (6, 1), (7, 1), (8, 1), (8, 2), (9, 1), (None, 1)]
+    upsert_changes(table, rows(*same, *untouched, *outdated), ["key"], "first")
+    for _ in range(2):
+        upsert_changes(table, rows(*same, *fresh), ["key"], "second")
+    assert bag(table.read()) == Counter([*same, *untouched, *fresh])
+    assert bag(table.read(with_superseded=True)) == Counter([*same, *untouched, *outdated, *fresh])
+
+
 def test_an_incremental_merge_takes_only_rows_past_the_mark(table, rows):
     merge_incremental(table, rows(), ["key"], "value")
     merge_incremental(table, rows((1, 10), (2, None)), ["key"], "value")
